@@ -1,6 +1,7 @@
 """Get unchecked batches into the shop's tables: leniently, strictly, or as a fresh database."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from shopstrata.operators import checks
 from shopstrata.operators.joins import union_all
 from shopstrata.operators.loading import accepted_rows, judge, rejected_rows
 from shopstrata.operators.maintenance import synchronised_totals
+from shopstrata.session import run_together
 from shopstrata.sources.shop import Shop
-from shopstrata.sources.warehouse import WHOLE_TABLE, Warehouse
+from shopstrata.sources.warehouse import BASE_PART, Version, Warehouse
 from shopstrata.tables import BATCH_TABLES, ORDER_LINES, ORDERS, PRODUCTS, RFM_SNAPSHOTS, SHOP_TABLES, Table
 
 VIOLATION_REPORT = "load_violations"
@@ -20,61 +22,74 @@ VIOLATION_REPORT = "load_violations"
 def _judged_in_turn(batches: Mapping[Table, DataFrame], stored: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
     """What the batches add to their tables, receipts and quarantines.
 
-    Parents are judged first, and their accepted rows count as stored for their children.
+    A batch is judged once its parents have been, and their accepted rows count as stored for it.
     """
-    stored, additions = dict(stored), {}
-    for table in (table for table in SHOP_TABLES if table in batches):
-        verdict = judge(batches[table], table, stored)
-        accepted = accepted_rows(verdict, table)
-        additions |= {table: accepted, table.receipts: accepted, table.quarantine: rejected_rows(verdict, table)}
-        stored[table] = stored[table].unionByName(accepted.drop("row_no"))
+    waiting, stored, additions = dict(batches), dict(stored), {}
+    while waiting:
+        ready = [table for table in waiting if not any(field.parent in waiting for field in table.references)]
+        spark = waiting[ready[0]].sparkSession
+        verdicts = run_together(spark, *(partial(judge, waiting.pop(table), table, stored) for table in ready))
+        for table, verdict in zip(ready, verdicts):
+            accepted = accepted_rows(verdict, table)
+            additions |= {table: accepted, table.receipts: accepted, table.quarantine: rejected_rows(verdict, table)}
+            stored[table] = stored[table].unionByName(accepted.drop("row_no"))
     return additions
 
 
-def _not_yet_loaded(warehouse: Warehouse, batches: Mapping[Table, DataFrame], name: str) -> dict[Table, DataFrame]:
-    if name == WHOLE_TABLE:
-        raise ValueError(f"A batch cannot be named {WHOLE_TABLE!r}.")
-    version = warehouse.current()
+def _not_yet_loaded(version: Version, batches: Mapping[Table, DataFrame], name: str) -> dict[Table, DataFrame]:
+    if name == BASE_PART:
+        raise ValueError(f"A delivery cannot be named {BASE_PART!r}.")
     return {table: rows for table, rows in batches.items() if name not in version.parts(table.receipts)}
 
 
+def _not_yet_stored(version: Version, seed: Mapping[Table, DataFrame] | None) -> dict[Table, DataFrame]:
+    return {table: rows for table, rows in (seed or {}).items() if not version.parts(table)}
+
+
 def load_batches(
-    warehouse: Warehouse,
-    batches: Mapping[Table, DataFrame],
-    name: str,
-    parents: Mapping[Table, DataFrame] | None = None,
+    warehouse: Warehouse, batches: Mapping[Table, DataFrame], name: str, seed: Mapping[Table, DataFrame] | None = None
 ) -> None:
     """Append the good rows of each batch to its table and quarantine the rest, in one commit.
 
     ``name`` identifies the delivery. A batch that was loaded under that name before is skipped, so
-    a rerun stores nothing twice. ``parents`` supplies parent tables that are kept elsewhere.
+    a rerun stores nothing twice. ``seed`` stands in for tables that the warehouse does not have yet;
+    those among them that receive a batch are copied into it.
     """
     change = warehouse.change()
-    if pending := _not_yet_loaded(warehouse, batches, name):
-        change.put_all(_judged_in_turn(pending, {**change.read_all(), **(parents or {})}), name)
+    if pending := _not_yet_loaded(change, batches, name):
+        seed = _not_yet_stored(change, seed)
+        stored = change.read_all() | seed
+        run_together(
+            warehouse.spark,
+            lambda: change.put_all({table: seed[table] for table in pending if table in seed}, BASE_PART),
+            lambda: change.put_all(_judged_in_turn(pending, stored), name),
+        )
         change.commit()
 
 
 def load_outcome(warehouse: Warehouse, table: Table, name: str) -> DataFrame:
-    """What became of each row of a loaded batch: its ``reason``, or else the row that was stored."""
+    """What became of each row of a loaded batch: its ``reason``, or else the row that is stored."""
     version = warehouse.current()
-    stored = version.read(table.receipts, [name]).join(version.read(table), table.key)
-    rejected = version.read(table.quarantine, [name]).select("row_no", "reason")
-    return union_all([rejected, stored])
+    rows = version.read(table, [name] if name in version.parts(table) else None)
+    accepted = version.read(table.receipts, [name]).join(rows, table.key)
+    return union_all([version.read(table.quarantine, [name]).select("row_no", "reason"), accepted])
 
 
-def load_strictly(warehouse: Warehouse, batches: Mapping[Table, DataFrame], name: str) -> DataFrame:
-    """Load all batches if none has a single violation, and otherwise none of them.
+def load_strictly(
+    warehouse: Warehouse, batches: Mapping[Table, DataFrame], name: str, seed: Mapping[Table, DataFrame] | None = None
+) -> DataFrame:
+    """Like :func:`load_batches` if no batch has a single violation; otherwise load nothing.
 
     The full list of violations is published either way. Returns its summary and ``load_allowed``.
     """
-    pending = _not_yet_loaded(warehouse, batches, name)
+    version = warehouse.current()
+    pending = _not_yet_loaded(version, batches, name)
     to_check = {table: rows if table in pending else rows.limit(0) for table, rows in batches.items()}
-    found = checks.violations(to_check, warehouse.current().read_all())
+    found = checks.violations(to_check, version.read_all() | _not_yet_stored(version, seed))
     report = warehouse.publish({VIOLATION_REPORT: found})[VIOLATION_REPORT]
     allowed = report.isEmpty()
     if allowed:
-        load_batches(warehouse, pending, name)
+        load_batches(warehouse, pending, name, seed)
     return checks.violation_summary(report, batches).withColumn("load_allowed", F.lit(allowed))
 
 

@@ -15,7 +15,7 @@ from shopstrata.session import run_together
 from shopstrata.sources.history import stage_scores, stored_dates, upsert_scores
 from shopstrata.sources.shop import Shop
 from shopstrata.sources.warehouse import Change, Warehouse
-from shopstrata.tables import Table
+from shopstrata.tables import LOOKUP_RESPONSES, Table
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +56,8 @@ def stage_run(shop: Shop, change: Change, snapshot_date: date, enrich: bool) ->
         return scores
 
     def enrich_products() -> DataFrame:
-        products = enriched_products(product_catalog(shop.products, shop.categories), shop.lookup_responses)
+        responses = (change if change.parts(LOOKUP_RESPONSES) else shop).lookup_responses
+        products = enriched_products(product_catalog(shop.products, shop.categories), responses)
         table = Table.from_schema(ENRICHED_PRODUCTS, products.schema)
         change.replace({table: products})
         return change.read(table)
@@ -68,7 +69,8 @@ def run_scoring(shop: Shop, warehouse: Warehouse, snapshot_date: date | None = N
     """Score all buyers for a date, today by default, and upsert them into the history.
 
     With ``enrich``, the enriched products are delivered in the same commit; they never affect the
-    scores. Without it, no product or lookup data is read. The counts and a preview are logged.
+    scores. Search answers that were landed in the warehouse take the place of the shop's. Without
+    ``enrich``, no product or lookup data is read. The counts and a preview are logged.
     """
     snapshot_date = snapshot_date or date.today()
     with warehouse.change() as change:

@@ -15,7 +15,7 @@ def with_clusters(buyers: DataFrame, clusters: int = 5, seed: int = 0) -> DataFr
     """Add a k-means ``cluster`` over the standardised measures. Cluster 1 spends the most."""
     buyers = materialise(buyers, "buyers")
     moments = buyers.selectExpr(*(f"(avg({c}) AS mean, stddev_pop({c}) AS spread)" for c in _COORDINATES)).first()
-    if moments[0].mean is None:
+    if not any(spread for _, spread in moments):
         return buyers.withColumn("cluster", F.lit(1))
     standardised = (
         (F.expr(coordinate) - mean) / spread if spread else F.lit(0.0)

@@ -5,7 +5,6 @@ other rows. Every check reports ``(table_name, rule, column_name, row_key)``.
 """
 
 from collections.abc import Collection, Mapping
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -154,20 +153,13 @@ def violation_summary(found: DataFrame, tables: Collection[Table]) -> DataFrame:
     )
 
 
-def require_complete_scores(scores: DataFrame) -> list[date]:
-    """Refuse scores with a null value or a repeated customer and date. Returns the dates in them."""
+def require_complete_scores(scores: DataFrame) -> None:
+    """Refuse scores with a null value or a repeated customer and date."""
     has_null = " OR ".join(f"{column} IS NULL" for column in RFM_SNAPSHOTS.columns)
-    per_date = (
-        scores.groupBy(SNAPSHOT_KEY)
-        .agg(F.expr("count(*) - 1 repeats"), F.expr(f"count_if({has_null}) nulls"))
-        .groupBy("snapshot_date")
-        .agg(F.sum("repeats").alias("repeats"), F.sum("nulls").alias("nulls"))
-        .collect()
-    )
-    for day, repeats, nulls in per_date:
-        if repeats or nulls:
-            raise InvalidScores(f"Scores of {day}: {nulls} rows with a null value, {repeats} repeated customers.")
-    return [row.snapshot_date for row in per_date]
+    per_key = scores.groupBy(SNAPSHOT_KEY).agg(F.expr("count(*) > 1 repeated"), F.expr(f"any({has_null}) has_null"))
+    if flaw := per_key.where("repeated OR has_null").orderBy(SNAPSHOT_KEY).first():
+        problem = "have a null value" if flaw.has_null else "come more than once"
+        raise InvalidScores(f"The scores of customer {flaw.customer_id} for {flaw.snapshot_date} {problem}.")
 
 
 def score_violations(scores: DataFrame, customers: DataFrame) -> DataFrame:

@@ -84,21 +84,23 @@ def with_quintiles(
     ``rows`` is read three times, so it should be a stored or materialised table.
     """
     cuts = cut_points(rows, measures, tie_breaker, rule, QUINTILES, groups)
-    per_measure = QUINTILES - 1
-    if groups.columns:
-        rows = groups.attach(rows, cuts, tie_breaker)
+    if not groups.columns:
+        rows = rows.withColumns(_as_constants(cuts))
+    elif groups.few:
+        rows = groups.attach(rows, rows.sparkSession.createDataFrame(cuts.toArrow()), tie_breaker)
     else:
-        rows = rows.withColumns(_as_constants(cuts, len(measures) * per_measure))
+        rows = groups.attach(rows, cuts, tie_breaker)
 
-    def bucket(measure: str, first_cut: int) -> Column:
-        passed = (
-            f"int(`{measure}` > cut_values[{i}] OR `{measure}` = cut_values[{i}] AND `{tie_breaker}` > cut_ids[{i}])"
-            for i in range(first_cut, first_cut + per_measure)
-        )
-        return F.expr("1 + " + " + ".join(passed))
+    def bucket(index: int, measure: str) -> str:
+        row = f"(bigint(`{measure}`) AS value, bigint(`{tie_breaker}`) AS id)"
+        first_cut = index * (QUINTILES - 1)
+        branches = " ".join(f"WHEN {row} <= get(cuts, {first_cut + i}) THEN {i + 1}" for i in range(QUINTILES - 1))
+        return f"CASE {branches} ELSE {QUINTILES} END AS `{measure}_bucket`"
 
-    buckets = {f"{measure}_bucket": bucket(measure, i * per_measure) for i, measure in enumerate(measures)}
-    return rows.withColumns(buckets).drop("cut_values", "cut_ids")
+    # A generator computes each bucket once. As plain columns they would be copied into every later
+    # filter on a score or segment, until the generated code is too large for the JVM to compile.
+    buckets = ", ".join(bucket(index, measure) for index, measure in enumerate(measures))
+    return rows.selectExpr("* EXCEPT (cuts)", f"inline(array(struct({buckets})))")
 
 
 def with_scores(rows: DataFrame, measure: str, tie_breaker: str, rule: CutRule) -> DataFrame:
@@ -110,7 +112,7 @@ def with_scores(rows: DataFrame, measure: str, tie_breaker: str, rule: CutRule)
 def lower_median(rows: DataFrame, measure: str, tie_breaker: str, groups: Groups) -> DataFrame:
     """Per group the exact ``median``: of n values in ascending order, the one at ceiling(n/2)."""
     cuts = cut_points(rows, [measure], tie_breaker, EQUAL_COUNT, 2, groups)
-    return cuts.select(*groups.columns, F.col("cut_values")[0].alias("median"))
+    return cuts.select(*groups.columns, F.expr("cuts[0].value median"))
 
 
 def cut_points(
@@ -118,14 +120,13 @@ def cut_points(
 ) -> DataFrame:
     """One row per group: its ``population`` and the last row of each bucket but the top one.
 
-    ``cut_values`` and ``cut_ids`` list those rows measure by measure, lowest cut first.
+    ``cuts`` lists the ``value`` and ``id`` of those rows measure by measure, lowest cut first.
     """
     by = groups.columns
     # One number that never falls as (value, id) rises, so that a sketch can split tied values too.
-    place = F.expr("double(value) + signum(id) * log1p(abs(double(id))) / 100")
-    values = rows.select(
-        *by, F.col(tie_breaker).alias("id"), F.posexplode(F.array(*measures)).alias("measure", "value")
-    ).withColumn("place", place)
+    place = "double(value) + signum(id) * log1p(abs(double(id))) / 100"
+    unpivoted = f"posexplode(array({', '.join(f'bigint(`{measure}`)' for measure in measures)})) AS (measure, value)"
+    values = rows.selectExpr(*by, f"bigint(`{tie_breaker}`) id", unpivoted).withColumn("place", F.expr(place))
 
     # All rows below a bracket collapse into one row with a null value, which sorts first.
     cut = [*by, "measure", "cut"]
@@ -139,15 +140,13 @@ def cut_points(
     up_to_here = Window.partitionBy(*cut).orderBy("value", "id").rowsBetween(Window.unboundedPreceding, 0)
     found = (
         near_cut.withColumns({"rank": F.sum("count").over(up_to_here), "buckets": F.lit(buckets)})
-        .where(f"rank = {rule.last_rank} AND id IS NOT NULL")
+        .where(f"{rule.last_rank} BETWEEN rank - count + 1 AND rank AND id IS NOT NULL")
         .groupBy(*by, "population")
         .agg(F.expr("sort_array(collect_list(struct(measure, cut, value, id))) cuts"))
     )
     expected = len(measures) * (buckets - 1)
-    complete = f"if(size(cuts) = {expected}, cuts, raise_error('Cut point not found: are the ids unique?'))"
-    return found.withColumn("cuts", F.expr(complete)).selectExpr(
-        *by, "population", "cuts.value cut_values", "cuts.id cut_ids"
-    )
+    complete = f"if(size(cuts) = {expected}, cuts, raise_error('A cut point lies outside its bracket.'))"
+    return found.withColumn("cuts", F.expr(f"transform({complete}, point -> (point.value, point.id))"))
 
 
 def _brackets(values: DataFrame, by: Sequence[str], buckets: int) -> DataFrame:
@@ -172,11 +171,8 @@ def _brackets(values: DataFrame, by: Sequence[str], buckets: int) -> DataFrame:
     )
 
 
-def _as_constants(cuts: DataFrame, length: int) -> dict[str, Column]:
+def _as_constants(cuts: DataFrame) -> dict[str, Column]:
     """The single row of a whole table's cut points as literals. An empty table gets zeros."""
-    population, values, ids = next(iter(cuts.collect()), (0, [0] * length, [0] * length))
-    return {
-        "population": F.expr(f"{population}L"),
-        "cut_values": F.expr(f"array({', '.join(f'{value}L' for value in values)})"),
-        "cut_ids": F.expr(f"array({', '.join(f'{row_id}L' for row_id in ids)})"),
-    }
+    population, points = next(iter(cuts.collect()), (0, [(0, 0)]))
+    listed = ", ".join(f"({value}L AS value, {row_id}L AS id)" for value, row_id in points)
+    return {"population": F.expr(f"{population}L"), "cuts": F.expr(f"array({listed})")}

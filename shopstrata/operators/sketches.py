@@ -85,8 +85,9 @@ def city_best_sellers(
             F.expr(f"approx_top_k_accumulate(concat(product_id, ' ', city_key), {capacity}) sketch"),
             F.count("*").alias("lines"),
         )
-        .selectExpr(f"approx_top_k_combine(sketch, {capacity}) sketch", "sum(lines) total_lines")
-        .where("total_lines > 0")
+        # One group rather than none, so that no lines give no row instead of a sketch without a type.
+        .groupBy(F.lit(ALL))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {capacity}) sketch"), F.sum("lines").alias("total_lines"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_lines")
         .where(f"count >= {share}BD * total_lines")
         .selectExpr("split(item, ' ', 2) pair", "count line_count", "total_lines")

@@ -11,49 +11,41 @@ from shopstrata.operators.joins import union_all
 from shopstrata.plans.year_end import JANUARY_DELIVERY
 from shopstrata.sources.shop import Export
 from shopstrata.sources.warehouse import Warehouse
-from shopstrata.tables import CATEGORIES, CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, SHOP_TABLES, Table
+from shopstrata.tables import CATEGORIES, CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, Table
 
 
-def _copy_of(shop: Export, output_dir: str | None, *tables: Table) -> Warehouse:
-    """A warehouse that holds the given tables, copied from the export unless it has them already."""
+def _load(shop: Export, table: Table, stored: Mapping[Table, DataFrame], output_dir: str | None) -> DataFrame:
     warehouse = Warehouse(shop.spark, output_dir)
-    present = warehouse.current().table_names
-    if missing := [table for table in tables if table.name not in present]:
-        warehouse.replace(shop.read_all(*missing))
-    return warehouse
-
-
-def _load(shop: Export, table: Table, parents: Mapping[Table, DataFrame], output_dir: str | None) -> DataFrame:
-    warehouse = _copy_of(shop, output_dir, table)
-    loads.load_batches(warehouse, shop.batches(table), JANUARY_DELIVERY, parents)
+    loads.load_batches(warehouse, shop.batches(table), JANUARY_DELIVERY, seed=stored)
     return loads.load_outcome(warehouse, table, JANUARY_DELIVERY)
 
 
 def customer_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the new customers whose rows are valid and whose id and email are still free."""
-    outcome = _load(Export(spark, data_dir), CUSTOMERS, {}, output_dir)
+    shop = Export(spark, data_dir)
+    outcome = _load(shop, CUSTOMERS, shop.read_all(CUSTOMERS), output_dir)
     return outcome.select("row_no", "reason", "customer_id", "email", "signup_date")
 
 
 def product_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the valid new products, with stock 0 where the sender left it out."""
     shop = Export(spark, data_dir)
-    outcome = _load(shop, PRODUCTS, shop.read_all(CATEGORIES), output_dir)
+    outcome = _load(shop, PRODUCTS, shop.read_all(CATEGORIES, PRODUCTS), output_dir)
     return outcome.select("row_no", "reason", "product_id", "price", "stock")
 
 
 def order_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the valid new orders of stored customers, with default amount and status."""
     shop = Export(spark, data_dir)
-    return _load(shop, ORDERS, shop.read_all(CUSTOMERS), output_dir)
+    return _load(shop, ORDERS, shop.read_all(CUSTOMERS, ORDERS), output_dir)
 
 
 def order_line_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the valid new lines of stored orders and of the new orders that are accepted."""
     shop = Export(spark, data_dir)
-    verdict = loading.judge(shop.read(ORDERS.batch), ORDERS, shop.read_all(CUSTOMERS, ORDERS))
-    orders = union_all([shop.orders, loading.accepted_rows(verdict, ORDERS)])
-    return _load(shop, ORDER_LINES, {ORDERS: orders, PRODUCTS: shop.products}, output_dir)
+    stored = shop.read_all(CUSTOMERS, PRODUCTS, ORDERS, ORDER_LINES)
+    new_orders = loading.accepted_rows(loading.judge(shop.read(ORDERS.batch), ORDERS, stored), ORDERS)
+    return _load(shop, ORDER_LINES, stored | {ORDERS: union_all([stored[ORDERS], new_orders])}, output_dir)
 
 
 def shop_database_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,7 +58,7 @@ def shop_database_build(spark: SparkSession, data_dir: str, output_dir: str | No
 def strict_load_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the four batches only if they pass every check, and count the violations per rule."""
     shop = Export(spark, data_dir)
-    return loads.load_strictly(_copy_of(shop, output_dir, *SHOP_TABLES), shop.batches(), JANUARY_DELIVERY)
+    return loads.load_strictly(Warehouse(spark, output_dir), shop.batches(), JANUARY_DELIVERY, seed=shop.read_all())
 
 
 def column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:

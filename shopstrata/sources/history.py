@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from shopstrata.operators.checks import require_complete_scores
+from shopstrata.session import run_together
 from shopstrata.sources.warehouse import Change, Warehouse
 from shopstrata.tables import RFM_SNAPSHOTS, SNAPSHOT_KEY
 
@@ -25,14 +26,20 @@ def stage_scores(change: Change, scores: DataFrame) -> None:
     """Upsert ``scores`` on customer and date as part of ``change``.
 
     Only the dates in the batch are rewritten. A stored customer who is missing from the batch keeps
-    their row. A batch with a null value or a repeated key is refused.
+    their row. A batch with a null value or a repeated key is refused with an error, after which
+    the change must not be committed.
     """
-    dates = {day.isoformat() for day in require_complete_scores(scores)}
-    scores = scores.select(RFM_SNAPSHOTS.columns)
-    if scored_before := dates & change.parts(RFM_SNAPSHOTS).keys():
-        kept = change.read(RFM_SNAPSHOTS, scored_before).join(scores, SNAPSHOT_KEY, "left_anti")
-        scores = scores.unionByName(kept)
-    change.put_split(RFM_SNAPSHOTS, scores, by="snapshot_date")
+    stored = change.parts(RFM_SNAPSHOTS)
+    dates = change.put_split(RFM_SNAPSHOTS, scores, by="snapshot_date")
+    written = change.read(RFM_SNAPSHOTS, dates)
+
+    def keep_the_rest() -> None:
+        if replaced := [folder for day in dates for folder in stored.get(day, [])]:
+            earlier = change.spark.read.schema(RFM_SNAPSHOTS.schema).parquet(*replaced)
+            kept = earlier.join(written, SNAPSHOT_KEY, "left_anti")
+            change.put_split(RFM_SNAPSHOTS, kept, by="snapshot_date", extend=True)
+
+    run_together(change.spark, lambda: require_complete_scores(written), keep_the_rest)
 
 
 def upsert_scores(warehouse: Warehouse, scores: DataFrame) -> None:

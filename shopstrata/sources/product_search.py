@@ -1,11 +1,11 @@
 """Ask an outside product search over HTTP, from the executors."""
 
 import http.client
-import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from time import sleep, time_ns
 from urllib.parse import urlencode
 
 import pyarrow as pa
@@ -51,8 +51,8 @@ class ProductSearch:
             status, body = self.get(url, self.timeout)
         except (OSError, http.client.HTTPException):
             status, body = None, None
-        answer = {"search_term": term, "fetched_micros": time.time_ns() // 1000, "http_status": status, "body": body}
-        time.sleep(self.pause)
+        answer = {"search_term": term, "fetched_micros": time_ns() // 1000, "http_status": status, "body": body}
+        sleep(self.pause)
         return answer
 
     def answers(self, terms: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ it, which makes reruns harmless and leaves the other parts untouched. Nothing is
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Collection, Mapping
 from functools import partial
@@ -23,7 +24,7 @@ from shopstrata.session import hadoop_path, run_together, scratch_folder
 from shopstrata.sources.shop import Shop
 from shopstrata.tables import Table
 
-WHOLE_TABLE = "base"
+BASE_PART = "base"
 
 
 class ConcurrentChange(RuntimeError):
@@ -59,14 +60,15 @@ class Version(Shop):
         """The table that was written under ``name``, with the schema that it was written with."""
         return Table.from_schema(name, StructType.fromJson(self._tables[name]["schema"]))
 
-    def parts(self, table: Table) -> dict[str, str]:
-        """The Parquet folder of each part of ``table``."""
-        folders = self._tables.get(table.name, {}).get("parts", {})
-        return {part: f"{self.root}/{folder}" for part, folder in folders.items()}
+    def parts(self, table: Table) -> dict[str, list[str]]:
+        """The Parquet folders of each part of ``table``."""
+        parts = self._tables.get(table.name, {}).get("parts", {})
+        return {part: [f"{self.root}/{folder}" for folder in folders] for part, folders in parts.items()}
 
     def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         """The table, or only some parts of it. What was never written is empty."""
-        folders = [folder for part, folder in self.parts(table).items() if parts is None or part in parts]
+        stored = self.parts(table)
+        folders = [folder for part in (stored if parts is None else parts) for folder in stored.get(part, [])]
         return self.spark.read.schema(table.schema).parquet(*folders) if folders else self.empty(table)
 
 
@@ -83,33 +85,39 @@ class Change(Version):
         if error_type is None:
             self.commit()
 
-    def _record(self, table: Table, folders: Mapping[str, str]) -> None:
-        entry = self._tables.setdefault(table.name, {"schema": table.schema.jsonValue(), "parts": {}})
-        entry["parts"].update(folders)
+    def _parts_of(self, table: Table) -> dict[str, list[str]]:
+        return self._tables.setdefault(table.name, {"schema": table.schema.jsonValue(), "parts": {}})["parts"]
 
     def put(self, table: Table, rows: DataFrame, part: str) -> None:
         """Add ``rows`` to the table as ``part``, in place of an earlier part of that name."""
         folder = f"tables/{table.name}/{uuid.uuid4().hex}"
         rows.select(table.columns).to(table.schema).write.parquet(f"{self.root}/{folder}")
-        self._record(table, {part: folder})
+        self._parts_of(table)[part] = [folder]
 
     def put_all(self, contents: Mapping[Table, DataFrame], part: str) -> None:
         """``put`` for several tables, written side by side."""
         run_together(self.spark, *(partial(self.put, table, rows, part) for table, rows in contents.items()))
 
-    def put_split(self, table: Table, rows: DataFrame, by: str) -> None:
-        """Write one part per value of the date or number column ``by``, in a single pass."""
+    def put_split(self, table: Table, rows: DataFrame, by: str, extend: bool = False) -> list[str]:
+        """Write one part per value of the date or number column ``by``, and return their names.
+
+        The rows replace earlier parts of those names or, with ``extend``, are added to them.
+        """
         folder = f"tables/{table.name}/{uuid.uuid4().hex}"
-        split = rows.select(table.columns).to(table.schema).withColumn("part", F.col(by).cast("string"))
+        split = rows.select(table.columns).to(table.schema).withColumn("part", F.col(by))
         split.write.partitionBy("part").parquet(f"{self.root}/{folder}")
         files, path = hadoop_path(self.spark, f"{self.root}/{folder}")
-        names = [entry.getPath().getName() for entry in files.listStatus(path)]
-        self._record(table, {n.removeprefix("part="): f"{folder}/{n}" for n in names if n.startswith("part=")})
+        entries = [entry.getPath().getName() for entry in files.listStatus(path)]
+        names = [entry.removeprefix("part=") for entry in entries if entry.startswith("part=")]
+        parts = self._parts_of(table)
+        for name in names:
+            parts[name] = [*(parts.get(name, []) if extend else []), f"{folder}/part={name}"]
+        return names
 
     def replace(self, contents: Mapping[Table, DataFrame]) -> None:
         """Make each table hold exactly the given rows, which may derive from its earlier rows."""
         self.drop(*contents)
-        self.put_all(contents, WHOLE_TABLE)
+        self.put_all(contents, BASE_PART)
 
     def drop(self, *tables: Table) -> None:
         for table in tables:
@@ -117,7 +125,7 @@ class Change(Version):
 
     def drop_parts(self, table: Table, parts: Collection[str]) -> None:
         for part in parts:
-            del self._tables[table.name]["parts"][part]
+            del self._parts_of(table)[part]
 
     def commit(self) -> None:
         """Publish all writes at once, by renaming a finished file to the next commit number."""
@@ -173,8 +181,8 @@ class Warehouse(Shop):
         The list includes what a running job has written so far, so take it between runs.
         """
         version = self.current()
-        parts = [folder for name in version.table_names for folder in version.parts(version.table(name)).values()]
-        used = {folder.split("/part=")[0] for folder in parts}
+        parts = [part for name in version.table_names for part in version.parts(version.table(name)).values()]
+        used = {re.sub("/part=[^/]*$", "", folder) for part in parts for folder in part}
         files, pattern = hadoop_path(self.spark, f"{self.root}/tables/*/*")
         paths = [entry.getPath() for entry in files.globStatus(pattern)]
         return sorted({f"{self.root}/tables/{p.getParent().getName()}/{p.getName()}" for p in paths} - used)

@@ -60,6 +60,8 @@ CITY_SALES = RunningTable(
     additive=True,
 )
 
+RUNNING_TABLES = (ORDER_STATES, HOURLY_ACTIVITY, ORDER_TOTALS, CITY_SALES)
+
 LANDED_ORDERS = Table("landed_orders", Field("row_no", ID), *ORDERS.fields)
 QUARANTINED_ORDERS = Table("quarantined_orders", *ORDERS.quarantine.fields)
 
@@ -146,4 +148,4 @@ def follow_new_orders(orders: DataFrame, shop: Shop, warehouse: Warehouse, every
         outputs = {LANDED_ORDERS: accepted_rows(verdict, ORDERS), QUARANTINED_ORDERS: rejected_rows(verdict, ORDERS)}
         change.put_all(outputs, batch_part(batch_id))
 
-    return follow(orders, warehouse, "new_orders", store, every)
+    return follow(orders, warehouse, "landed_orders", store, every)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstrata.operators.joins import latest
 from shopstrata.session import scratch_scope
-from shopstrata.sources.warehouse import WHOLE_TABLE, Change, Version, Warehouse
+from shopstrata.sources.warehouse import BASE_PART, Change, Version, Warehouse
 from shopstrata.tables import COUNT, Field, Table
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -60,7 +60,7 @@ class RunningTable:
 
     def seed(self, change: Change, rows: DataFrame) -> None:
         """Store the rows that the table has before the first batch."""
-        change.put(self._stored, rows.withColumn("batch_id", F.lit(-1)), WHOLE_TABLE)
+        change.put(self._stored, rows.withColumn("batch_id", F.lit(-1)), BASE_PART)
 
     def upsert(self, change: Change, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a micro-batch that has one row per key, and return it as stored."""
@@ -68,7 +68,7 @@ class RunningTable:
         if len(earlier) >= self.most_parts:
             merged = self._merged(change, earlier)
             change.drop_parts(self._stored, earlier)
-            change.put(self._stored, merged, WHOLE_TABLE)
+            change.put(self._stored, merged, BASE_PART)
         change.put(self._stored, rows.withColumn("batch_id", F.lit(batch_id)), batch_part(batch_id))
         return change.read(self._stored, [batch_part(batch_id)]).drop("batch_id")
 

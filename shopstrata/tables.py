@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import cached_property
 
 from pyspark.sql import types as T
 
@@ -77,7 +78,7 @@ class Table:
     def defaulted_fields(self) -> list[Field]:
         return [field for field in self.fields if field.default is not None]
 
-    @property
+    @cached_property
     def batch(self) -> Table:
         """The shape in which senders submit unchecked rows for this table.
 
@@ -89,12 +90,12 @@ class Table:
             sent.append(Field("omitted", T.ArrayType(TEXT), required=False))
         return Table(f"new_{self.name}", Field("row_no", ID), *sent)
 
-    @property
+    @cached_property
     def quarantine(self) -> Table:
         """Rejected batch rows as they were sent, with the rule that they broke."""
         return Table(f"{self.name}_quarantine", *self.batch.fields, Field("reason", TEXT))
 
-    @property
+    @cached_property
     def receipts(self) -> Table:
         """The id under which each accepted batch row was stored."""
         return Table(f"{self.name}_receipts", Field("row_no", ID), Field(self.key, ID))
