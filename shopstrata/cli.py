@@ -1,7 +1,7 @@
 """Run the jobs from the command line: ``python -m shopstrata --help``."""
 
 import argparse
-import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -105,7 +105,7 @@ def lookup(call: Invocation) -> None:
 
 def score(call: Invocation) -> None:
     """Score all buyers for a date and store the scores in the history."""
-    run = scoring.run_scoring(call.shop, call.warehouse, call.options.date, call.options.enrich)
+    run = scoring.run_scoring(call.shop, call.warehouse, call.options.date, call.options.enrich, sys.stdout)
     if call.options.to_database:
         Database.from_settings(call.spark).upsert_scores(run.scores)
 
@@ -220,6 +220,4 @@ def parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("shopstrata").setLevel(logging.INFO)
     options.run(Invocation(start_session(), options))

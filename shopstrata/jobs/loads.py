@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopstrata.functions.money import cents, line_cents, money
 from shopstrata.operators import checks
 from shopstrata.operators.joins import union_all
-from shopstrata.operators.loading import accepted_rows, judge, rejected_rows
+from shopstrata.operators.loading import accepted_rows, rejected_rows, validate
 from shopstrata.operators.maintenance import synchronised_totals
 from shopstrata.session import run_together
 from shopstrata.sources.shop import Shop
@@ -19,16 +19,16 @@ from shopstrata.tables import BATCH_TABLES, ORDER_LINES, ORDERS, PRODUCTS, RFM_S
 VIOLATION_REPORT = "load_violations"
 
 
-def _judged_in_turn(batches: Mapping[Table, DataFrame], stored: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+def _validated_in_turn(batches: Mapping[Table, DataFrame], stored: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
     """What the batches add to their tables, receipts and quarantines.
 
-    A batch is judged once its parents have been, and their accepted rows count as stored for it.
+    A batch is validated once its parents have been, and their accepted rows count as stored for it.
     """
     waiting, stored, additions = dict(batches), dict(stored), {}
     while waiting:
         ready = [table for table in waiting if not any(field.parent in waiting for field in table.references)]
         spark = waiting[ready[0]].sparkSession
-        verdicts = run_together(spark, *(partial(judge, waiting.pop(table), table, stored) for table in ready))
+        verdicts = run_together(spark, *(partial(validate, waiting.pop(table), table, stored) for table in ready))
         for table, verdict in zip(ready, verdicts):
             accepted = accepted_rows(verdict, table)
             additions |= {table: accepted, table.receipts: accepted, table.quarantine: rejected_rows(verdict, table)}
@@ -62,7 +62,7 @@ def load_batches(
         run_together(
             warehouse.spark,
             lambda: change.put_all({table: seed[table] for table in pending if table in seed}, BASE_PART),
-            lambda: change.put_all(_judged_in_turn(pending, stored), name),
+            lambda: change.put_all(_validated_in_turn(pending, stored), name),
         )
         change.commit()
 
@@ -100,7 +100,7 @@ def build_database(warehouse: Warehouse, seed: Shop, batches: Mapping[Table, Dat
     run that stops leaves the old database intact.
     """
     contents = seed.read_all()
-    additions = _judged_in_turn(batches, contents)
+    additions = _validated_in_turn(batches, contents)
     for table in batches:
         contents[table] = contents[table].unionByName(additions.pop(table).drop("row_no"))
     contents[ORDERS] = synchronised_totals(contents[ORDERS], contents[ORDER_LINES])

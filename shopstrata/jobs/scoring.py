@@ -1,9 +1,9 @@
 """The daily scoring run, and the backfill of past dates."""
 
-import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from typing import TextIO
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,6 @@ from shopstrata.sources.shop import Shop
 from shopstrata.sources.warehouse import Change, Warehouse
 from shopstrata.tables import LOOKUP_RESPONSES, Table
 
-log = logging.getLogger(__name__)
-
 ENRICHED_PRODUCTS = "enriched_products"
 
 
@@ -46,6 +44,13 @@ class ScoringRun:
         """The scored customers with the smallest ids."""
         return self.scores.drop("snapshot_date").orderBy("customer_id").limit(count)
 
+    def report(self) -> str:
+        """The summary and the preview as text."""
+        preview = self.preview()
+        counts, customers = run_together(preview.sparkSession, self.summary().first, preview.collect)
+        table = (" ".join(f"{value!s:>12}" for value in row) for row in (preview.columns, *customers))
+        return "\n".join([", ".join(f"{name}: {count}" for name, count in counts.asDict().items()), *table])
+
 
 def stage_run(shop: Shop, change: Change, snapshot_date: date, enrich: bool) -> ScoringRun:
     """Do all the work of a run as part of ``change``. Nothing shows until that is committed."""
@@ -65,19 +70,23 @@ def stage_run(shop: Shop, change: Change, snapshot_date: date, enrich: bool) ->
     return ScoringRun(*run_together(shop.spark, score, enrich_products)) if enrich else ScoringRun(score(), None)
 
 
-def run_scoring(shop: Shop, warehouse: Warehouse, snapshot_date: date | None = None, enrich: bool = True) -> ScoringRun:
+def run_scoring(
+    shop: Shop,
+    warehouse: Warehouse,
+    snapshot_date: date | None = None,
+    enrich: bool = True,
+    report_to: TextIO | None = None,
+) -> ScoringRun:
     """Score all buyers for a date, today by default, and upsert them into the history.
 
     With ``enrich``, the enriched products are delivered in the same commit; they never affect the
     scores. Search answers that were landed in the warehouse take the place of the shop's. Without
-    ``enrich``, no product or lookup data is read. The counts and a preview are logged.
+    ``enrich``, no product or lookup data is read. The run's report is printed to ``report_to``.
     """
-    snapshot_date = snapshot_date or date.today()
     with warehouse.change() as change:
-        run = stage_run(shop, change, snapshot_date, enrich)
-    if log.isEnabledFor(logging.INFO):
-        log.info("Scored %s: %s", snapshot_date, run.summary().first().asDict())
-        log.info("First customers:\n%s", run.preview().toPandas().to_string(index=False))
+        run = stage_run(shop, change, snapshot_date or date.today(), enrich)
+    if report_to:
+        print(run.report(), file=report_to)
     return run
 
 

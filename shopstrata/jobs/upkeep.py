@@ -15,17 +15,20 @@ from shopstrata.operators.rfm import customer_measures
 from shopstrata.session import materialise
 from shopstrata.sources.shop import Shop
 from shopstrata.sources.warehouse import Warehouse
-from shopstrata.tables import CUSTOMER_MEASURES, ORDER_LINES, ORDERS, SHOP_TABLES, Table
+from shopstrata.tables import CUSTOMER_MEASURES, MONEY, ORDER_LINES, ORDERS, SHOP_TABLES, Field, Table
 
 _CHILD_OF = {field.parent: table for table in SHOP_TABLES for field in table.references}
+_CORRECTED_ORDERS = Table(ORDERS.name, *ORDERS.fields, Field("correction", MONEY))
 
 
 def synchronise_order_totals(shop: Shop, warehouse: Warehouse) -> DataFrame:
-    """Store every order with the sum of its lines as its total. Returns them with the correction."""
+    """Store every order with the sum of its lines as its total, and return them with the ``correction``.
+
+    The correction is kept as a further column in the files, which readers of the orders skip.
+    """
     with warehouse.change() as change:
-        corrected = materialise(maintenance.synchronised_totals(shop.orders, shop.order_lines), "totals")
-        change.replace({ORDERS: corrected})
-    return corrected
+        change.replace({_CORRECTED_ORDERS: maintenance.synchronised_totals(shop.orders, shop.order_lines)})
+    return change.read(_CORRECTED_ORDERS)
 
 
 def merge_order_changes(shop: Shop, warehouse: Warehouse, changes: DataFrame) -> None:

@@ -24,7 +24,8 @@ def with_imputed_grades(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
     The model learns from the catalogue's entries that have a text and a grade from a to e.
     """
     usable = catalog.where(F.isnotnull("text") & F.col("nutri_grade").isin(*GRADES))
-    examples = materialise(usable.select("entry_id", "nutri_grade", tokens("text").alias("tokens")).distinct(), "graded")
+    entries = usable.select("entry_id", "nutri_grade", "text").distinct()
+    examples = materialise(entries.select("nutri_grade", tokens("text").alias("tokens")), "examples")
     sizes = dict(examples.groupBy("nutri_grade").count().collect())
     priors = {grade: sizes[grade] / sum(sizes.values()) for grade in GRADES if grade in sizes}
 
@@ -50,7 +51,10 @@ def _evidence(examples: DataFrame, priors: dict[str, float]) -> DataFrame:
 
 def _with_prediction(products: DataFrame, evidence: DataFrame, priors: dict[str, float]) -> DataFrame:
     words = products.select("product_id", "looked_up_grade", F.explode_outer(tokens(search_term())).alias("token"))
-    scores = (f"(zeroifnull(sum(for_{g})) + {math.log(prior)}D AS score, '{g}' AS grade)" for g, prior in priors.items())
+    scores = (
+        f"(zeroifnull(sum(for_{grade})) + {math.log(prior)}D AS score, '{grade}' AS grade)"
+        for grade, prior in priors.items()
+    )
     return (
         lookup_join(words, evidence, "token", "left", spread_by="product_id")
         .groupBy("product_id", "looked_up_grade")

@@ -2,7 +2,7 @@
 
 Both models learn from the period just before the cutoff: buyers are described as they were at its
 start and labelled with what they did in it. They are then described as they are at the cutoff and
-scored. Later orders only fill the outcome columns, for judging the predictions.
+scored. Later orders only fill the outcome columns, for evaluating the predictions.
 """
 
 from datetime import date, timedelta
@@ -105,4 +105,5 @@ def spend_predictions(orders: DataFrame, cutoff: date, horizon_days: int) -> Dat
     chance, log_spend = run_together(
         orders.sparkSession, lambda: _learn_chance(earlier), lambda: _learn_log_spend(earlier)
     )
-    return current.select("customer_id", *MEASURES, F.expm1(chance * log_spend).alias("predicted_spend"), "actual_spend")
+    predicted = F.expm1(chance * log_spend)
+    return current.select("customer_id", *MEASURES, predicted.alias("predicted_spend"), "actual_spend")

@@ -35,16 +35,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = renamings.pop()
     for names in reversed(renamings):
         later = lookup_join(names, components.toDF("component", "final"), "component", "left", spread_by="node")
-        components = later.selectExpr("node", "coalesce(final, component) component")
+        components = materialise(later.selectExpr("node", "coalesce(final, component) component"), "names")
     return components
 
 
-def account_groups(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Every customer with the smallest id, the size and the valid orders of their group of accounts.
+def linked_accounts(customers: DataFrame) -> DataFrame:
+    """Every ``customer_id`` with its group's smallest id, ``group_id``, and its number of ``accounts``.
 
     Each shared mailbox or phone is represented by its smallest customer id, so a contact that many
     accounts share costs one row per account, not one per pair. Only accounts that share both their
-    mailbox and their phone can tie two contacts together, which leaves a small graph to contract.
+    mailbox and their phone can tie two contacts together, so the graph that is left is small.
     """
     contact = F.array(F.concat(F.lit("mail:"), mailbox("email")), F.concat(F.lit("tel:"), phone_number("phone")))
     contacts = customers.select("customer_id", F.explode(contact).alias("contact")).dropna()
@@ -61,22 +61,24 @@ def account_groups(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
     components = connected_components(ties.select("a", "b")).toDF("a", "component")
     tied = lookup_join(ties, components, "a", "left", spread_by="customer_id")
-    members = materialise(
-        customers.select("customer_id")
-        .join(tied.selectExpr("customer_id", "coalesce(component, a) component"), "customer_id", "left")
-        .join(customer_measures(orders).drop("last_order_date"), "customer_id", "left")
-        .fillna(0, ["frequency", "monetary"]),
-        "members",
-    )
+    members = materialise(tied.selectExpr("customer_id", "coalesce(component, a) component"), "members")
+
+    groups = members.groupBy("component").agg(F.min("customer_id").alias("group_id"), F.count("*").alias("accounts"))
+    return customers.join(
+        lookup_join(members, groups, "component", spread_by="customer_id"), "customer_id", "left"
+    ).selectExpr("customer_id", "coalesce(group_id, customer_id) group_id", "coalesce(accounts, 1) accounts")
+
+
+def account_groups(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """:func:`linked_accounts` with the number and the value of each group's valid orders."""
+    spend = customer_measures(orders).drop("last_order_date")
+    members = materialise(linked_accounts(customers).join(spend, "customer_id", "left").fillna(0), "members")
 
-    grouped = members.where("component IS NOT NULL")
-    groups = grouped.groupBy("component").agg(
-        F.min("customer_id").alias("group_id"),
-        F.count("*").alias("accounts"),
-        F.sum("frequency").alias("group_frequency"),
-        total(cents("monetary")).alias("group_monetary"),
+    alone, grouped = members.where("accounts = 1"), members.where("accounts > 1")
+    totals = grouped.groupBy("group_id").agg(
+        F.sum("frequency").alias("frequency"), total(cents("monetary")).alias("monetary")
     )
-    alone = members.where("component IS NULL").selectExpr(
-        "customer_id", "customer_id group_id", "1L accounts", "frequency group_frequency", "monetary group_monetary"
+    with_totals = lookup_join(grouped.drop("frequency", "monetary"), totals, "group_id", spread_by="customer_id")
+    return alone.unionByName(with_totals).withColumnsRenamed(
+        {"frequency": "group_frequency", "monetary": "group_monetary"}
     )
-    return lookup_join(grouped, groups, "component", spread_by="customer_id").select(alone.columns).union(alone)

@@ -78,8 +78,8 @@ def with_presence(rows: DataFrame, batch: DataFrame, value: Column, among: DataF
     ``rows`` derive from ``batch``. ``among`` must not hold a value twice.
     """
     values = among.toDF("_value").withColumn("_found", F.lit(True))
-    profile = batch.select(value.alias("_value"))
-    joined = lookup_join(rows.withColumn("_value", value), values, "_value", "left", spread_by="row_no", profile=profile)
+    keyed, profile = rows.withColumn("_value", value), batch.select(value.alias("_value"))
+    joined = lookup_join(keyed, values, "_value", "left", spread_by="row_no", profile=profile)
     return joined.withColumn("present", F.isnotnull("_found")).drop("_value", "_found")
 
 
@@ -103,11 +103,10 @@ def _orphans(batch: DataFrame, field: Field, parents: DataFrame) -> DataFrame:
     return lookup_join(referring, parents.toDF(field.name), field.name, "left_anti", spread_by="row_no")
 
 
-def _clashes(batch: DataFrame, field: Field, stored: DataFrame) -> DataFrame:
+def _clashes(batch: DataFrame, field: Field, taken: DataFrame) -> DataFrame:
     sent = batch.where(F.isnotnull(field.name)).select("row_no", comparable(field).alias("value"))
     repeated = sent.groupBy("value").count().where("count > 1").select("value")
-    contested = stored.select(comparable(field).alias("value")).union(repeated)
-    return lookup_join(sent, contested, "value", "left_semi", spread_by="row_no")
+    return lookup_join(sent, taken.union(repeated), "value", "left_semi", spread_by="row_no")
 
 
 def violations(
@@ -115,7 +114,7 @@ def violations(
 ) -> DataFrame:
     """Every breach of ``rules`` in the batches, one row per batch row, rule and column.
 
-    The batches are judged as if they were inserted together: an id sent in one is a parent for the
+    The batches are checked as if they were inserted together: an id sent in one is a parent for the
     others, and all rows that share a unique value are listed, the earliest too. ``stored`` is
     needed only for foreign keys and uniqueness.
     """
@@ -130,7 +129,8 @@ def violations(
                 parents = parents.union(batches[field.parent].select(field.parent.key).distinct())
             offenders.append((_orphans(batch, field, parents), [Fault("foreign_key", field.name, F.lit(True))]))
         for field in table.unique_fields if "unique" in rules else ():
-            offenders.append((_clashes(batch, field, stored[table]), [Fault("unique", field.name, F.lit(True))]))
+            clashes = _clashes(batch, field, taken_values(stored[table], table, field))
+            offenders.append((clashes, [Fault("unique", field.name, F.lit(True))]))
         found += [_listed(rows, table.batch.name, "row_no", faults) for rows, faults in offenders]
     return union_all(found)
 

@@ -111,4 +111,4 @@ def rf_heatmap(history: DataFrame) -> DataFrame:
     cells = history.groupBy("r_score", "f_score").agg(F.avg("m_score").alias("mean"))
     in_every_row = cells.selectExpr("r_score r", "f_score", "mean", f"explode(array{tuple(_SCORE_VALUES)}) r_score")
     columns = (F.expr(f"max(if(r = r_score AND f_score = {f}, mean, NULL)) f{f}") for f in _SCORE_VALUES)
-    return in_every_row.groupBy("r_score").agg(*columns).orderBy("r_score").limit(len(_SCORE_VALUES))
+    return in_every_row.groupBy("r_score").agg(*columns)

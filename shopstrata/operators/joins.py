@@ -23,13 +23,15 @@ def labelled_union(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(label).alias(column), "*") for label, rows in frames.items())
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column) -> DataFrame:
+def latest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column, without: Sequence[str] = ()
+) -> DataFrame:
     """For each key the row that sorts last by ``order``, and any further aggregates in ``also``.
 
     This is an aggregation rather than a window, so each task first reduces its own share of a
-    frequent key, and it works on streams too.
+    frequent key, and it works on streams too. The columns in ``without`` are not taken from the row.
     """
-    rest = [name for name in rows.columns if name not in (*keys, *order)]
+    rest = [name for name in rows.columns if name not in (*keys, *order, *without)]
     picked = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_latest"), *also)
     return picked.select("*", "_latest.*").drop("_latest")
 

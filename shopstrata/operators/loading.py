@@ -71,12 +71,12 @@ def _rejecting_latecomers(verdict: DataFrame, batch: DataFrame, field: Field, ri
     return _rejecting(contested, "unique", F.expr("row_no > _first")).drop("_value", "_first")
 
 
-def judge_singly(batch: DataFrame, table: Table, stored: Mapping[Table, DataFrame]) -> DataFrame:
+def validate_singly(batch: DataFrame, table: Table, stored: Mapping[Table, DataFrame]) -> DataFrame:
     """The verdict on each row as if it came alone: it clashes only with stored rows."""
     return _rejecting_taken(_screened(batch, table, stored), batch, table, stored[table])
 
 
-def judge(batch: DataFrame, table: Table, stored: Mapping[Table, DataFrame]) -> DataFrame:
+def validate(batch: DataFrame, table: Table, stored: Mapping[Table, DataFrame]) -> DataFrame:
     """The verdict on a whole batch, with the ``stored_id`` of each accepted row.
 
     Among rows that pass the other rules, a unique value belongs to the one with the smallest

@@ -38,10 +38,10 @@ def best_matches(terms: DataFrame, catalog: DataFrame) -> DataFrame:
 
     by_token = entries.withColumn("rarest", F.explode("entry_tokens"))
     hops = routes.select("rarest", "next_rarest").distinct()
-    hopped = lookup_join(by_token, hops, "rarest", spread_by="entry_id").where("array_contains(entry_tokens, next_rarest)")
-    matches = lookup_join(hopped, routes, ["rarest", "next_rarest"], spread_by="entry_id").where(
-        "size(array_except(tokens, entry_tokens)) = 0"
-    )
+    hopped = lookup_join(by_token, hops, "rarest", spread_by="entry_id")
+    with_both = hopped.where("array_contains(entry_tokens, next_rarest)")
+    candidates = lookup_join(with_both, routes, ["rarest", "next_rarest"], spread_by="entry_id")
+    matches = candidates.where("size(array_except(tokens, entry_tokens)) = 0")
 
     # Nulls sort first, and the complement of the id turns the smallest id into the largest value.
     best = F.expr("max(struct(popularity, ~entry_id, entry_id, nutri_grade, eco_grade)) best")
@@ -54,7 +54,7 @@ def best_matches(terms: DataFrame, catalog: DataFrame) -> DataFrame:
 def _within_vocabulary(catalog: DataFrame, terms: DataFrame) -> DataFrame:
     """Each entry once, with those of its tokens that some term uses. Long texts shrink to a few."""
     details = ["entry_id", "popularity", "nutri_grade", "eco_grade"]
-    postings = _postings(catalog.withColumn("tokens", tokens("text")), *details)
+    postings = _postings(catalog.distinct().withColumn("tokens", tokens("text")), *details)
     used = lookup_join(postings, _postings(terms).distinct(), "token", spread_by="entry_id")
     return used.groupBy(details).agg(F.collect_set("token").alias("entry_tokens"))
 

@@ -141,6 +141,35 @@ def rule_comparison(equal_count: DataFrame, interpolated: DataFrame) -> DataFram
     ).agg(F.count("*").alias("customers"), *differences)
 
 
+def score_ranges(scores: DataFrame) -> DataFrame:
+    """What each score stands for: the ``lowest`` and ``highest`` value of the measure among its buyers.
+
+    Where two neighbouring ranges share a value, the customer id decided between the two scores.
+    """
+    per_measure = ", ".join(f"'{name}', {name[0]}_score, cast({name} AS decimal(18,2))" for name in MEASURES)
+    return (
+        scores.selectExpr(f"stack({len(MEASURES)}, {per_measure}) AS (measure, score, value)")
+        .groupBy("measure", "score")
+        .agg(F.min("value").alias("lowest"), F.max("value").alias("highest"), F.count("*").alias("buyers"))
+    )
+
+
+def scores_by_person(orders: DataFrame, accounts: DataFrame, as_of: date) -> DataFrame:
+    """Score people rather than accounts. ``accounts`` gives each ``customer_id`` its ``group_id``."""
+    people = (
+        customer_measures(orders)
+        .join(accounts, "customer_id")
+        .groupBy(F.col("group_id").alias("customer_id"))
+        .agg(
+            F.count("*").alias("buying_accounts"),
+            F.datediff(F.lit(as_of), F.max("last_order_date")).alias("recency"),
+            F.sum("frequency").alias("frequency"),
+            total(cents("monetary")).alias("monetary"),
+        )
+    )
+    return score(people).drop("population").withColumnRenamed("customer_id", "group_id")
+
+
 def scores_by_city(orders: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
     """Score buyers against their own city, which is shown in its buyers' smallest spelling."""
     homes = customers.select("customer_id", "city", folded("city").alias("city_key"))

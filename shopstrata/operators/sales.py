@@ -23,7 +23,7 @@ def sold_lines(lines: DataFrame, orders: DataFrame, products: DataFrame | None =
     """The lines of the given orders, and of the given products, with the columns of both.
 
     ``cents`` is the line's value. Pass only the columns that are needed, so that the size of each
-    side is judged fairly. Bestsellers and huge orders are spread over many tasks.
+    side is estimated well. Bestsellers and huge orders are spread over many tasks.
     """
     sold = lines.withColumn("cents", line_cents()).drop("unit_price")
     if products is not None:

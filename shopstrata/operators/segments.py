@@ -89,6 +89,7 @@ def forecast(moves: DataFrame, last_date: date, months: int = 12) -> DataFrame:
 
 def win_back_audience(history: DataFrame, customers: DataFrame, then: date, now: date) -> DataFrame:
     """Contact details of the customers who were in the best segments ``then`` and are not ``now``."""
+    contact = ["customer_id", "last_name", "first_name", "email", "phone"]
     among_best = F.col("segment").isin(*BEST_SEGMENTS)
     formerly = history.where((F.col("snapshot_date") == then) & among_best)
     no_longer = history.where((F.col("snapshot_date") == now) & ~among_best)
@@ -96,9 +97,7 @@ def win_back_audience(history: DataFrame, customers: DataFrame, then: date, now:
         formerly.selectExpr("customer_id", "segment previous_segment")
         .join(no_longer, "customer_id")
         .join(customers, "customer_id")
-        .select(
-            "customer_id", "last_name", "first_name", "email", "phone", "previous_segment", "segment", "recency", "monetary"
-        )
+        .select(*contact, "previous_segment", "segment", "recency", "monetary")
     )
 
 

@@ -11,6 +11,7 @@ from shopstrata.operators.joins import labelled_union
 from shopstrata.plans.year_end import DASHBOARD_DATES, YEAR_END
 from shopstrata.sources.shop import Export
 from shopstrata.sources.warehouse import Warehouse
+from shopstrata.tables import RFM_SNAPSHOTS
 
 SAVED_SELECTIONS = {
     "best": Selection(BEST_SEGMENTS),
@@ -35,9 +36,8 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the choices that the filters offer, for the history and for one without rows."""
-    history = _history(spark, data_dir)
-    stored, empty = exploration.filter_choices(history), exploration.filter_choices(history.limit(0))
-    return labelled_union("history", {"stored": stored, "empty": empty})
+    histories = {"stored": _history(spark, data_dir), "empty": Export(spark, data_dir).empty(RFM_SNAPSHOTS)}
+    return labelled_union("history", {name: exploration.filter_choices(rows) for name, rows in histories.items()})
 
 
 def segment_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +75,9 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     warehouse = Warehouse(spark, output_dir)
     backfill_history(Export(spark, data_dir).orders, warehouse, DASHBOARD_DATES)
     published = refresh_dashboard(warehouse)
-    totals = {
-        chart: published[chart].selectExpr("count(*) row_count", f"cast(zeroifnull(sum({term})) AS decimal(18,2)) total")
-        for chart, term in _CONTROL_TOTALS.items()
-    }
-    return labelled_union("dataset", totals)
+
+    def control_totals(chart: str) -> DataFrame:
+        total = f"cast(zeroifnull(sum({_CONTROL_TOTALS[chart]})) AS decimal(18,2))"
+        return published[chart].selectExpr("count(*) row_count", f"{total} total")
+
+    return labelled_union("dataset", {chart: control_totals(chart) for chart in _CONTROL_TOTALS})

@@ -55,9 +55,10 @@ GROUP BY ALL
 
 
 def _token_rows(key: str, text: str, rows: str) -> str:
-    return rf"""(
+    tokens = rf"regexp_extract_all(lower({text}), '[\p{{L}}\p{{Nd}}]+')"
+    return f"""(
         SELECT *, count(*) OVER (PARTITION BY {key}) AS size
-        FROM (SELECT DISTINCT {key}, unnest(regexp_extract_all(lower({text}), '[\p{{L}}\p{{Nd}}]+')) AS token FROM {rows})
+        FROM (SELECT DISTINCT {key}, unnest({tokens}) AS token FROM {rows})
     )"""
 
 

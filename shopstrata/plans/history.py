@@ -1,5 +1,6 @@
 """Scoring runs and the dated history that they fill."""
 
+import sys
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ def rfm_scoring_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Run the daily job for the year's last two days, repeating the last, and read the history."""
     shop, warehouse = Export(spark, data_dir), Warehouse(spark, output_dir)
     for day in (YEAR_END - timedelta(days=1), YEAR_END, YEAR_END):
-        run_scoring(shop, warehouse, day)
+        run_scoring(shop, warehouse, day, report_to=sys.stderr)
     return read_history(warehouse)
 
 

@@ -44,7 +44,7 @@ def order_line_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Append the valid new lines of stored orders and of the new orders that are accepted."""
     shop = Export(spark, data_dir)
     stored = shop.read_all(CUSTOMERS, PRODUCTS, ORDERS, ORDER_LINES)
-    new_orders = loading.accepted_rows(loading.judge(shop.read(ORDERS.batch), ORDERS, stored), ORDERS)
+    new_orders = loading.accepted_rows(loading.validate(shop.read(ORDERS.batch), ORDERS, stored), ORDERS)
     return _load(shop, ORDER_LINES, stored | {ORDERS: union_all([stored[ORDERS], new_orders])}, output_dir)
 
 
@@ -74,7 +74,8 @@ def column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the new order lines that came without an id, leaving supplied ids as they are."""
     shop = Export(spark, data_dir)
-    keyed = loading.with_ids(shop.read(ORDER_LINES.batch).select("row_no", "line_id"), "line_id", shop.order_lines, F.lit(True))
+    sent = shop.read(ORDER_LINES.batch).select("row_no", "line_id")
+    keyed = loading.with_ids(sent, "line_id", shop.order_lines, accepted=F.lit(True))
     return keyed.select("row_no", F.col("stored_id").alias("line_id"), F.isnull("line_id").alias("assigned"))
 
 

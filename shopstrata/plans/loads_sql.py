@@ -9,7 +9,8 @@ from shopstrata.plans import shared_sql as sql
 
 def _no_date(column: str) -> str:
     shape = "[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}"
-    return f"{column} IS NOT NULL AND (NOT regexp_full_match({column}, '{shape}') OR try_cast({column} AS DATE) IS NULL)"
+    readable = f"regexp_full_match({column}, '{shape}') AND try_cast({column} AS DATE) IS NOT NULL"
+    return f"{column} IS NOT NULL AND NOT ({readable})"
 
 
 def _nulls(*columns: str) -> dict[str, str]:
@@ -82,7 +83,7 @@ def screened(table: str, **parents: str) -> str:
     return f"(SELECT *, CASE {' '.join(cases)} END AS fault FROM {_FILLED[table]})"
 
 
-def _judged(table: str, **parents: str) -> str:
+def _validated(table: str, **parents: str) -> str:
     """The batch with each row's ``reason``, and with the stored id of each accepted row."""
     key = _KEYS[table]
     clashes = " OR ".join(
@@ -91,38 +92,37 @@ def _judged(table: str, **parents: str) -> str:
         for value in _UNIQUE[table].values()
     )
     return f"""(
-        WITH judged AS (SELECT *, coalesce(fault, if({clashes}, 'unique', NULL)) AS reason
+        WITH verdict AS (SELECT *, coalesce(fault, if({clashes}, 'unique', NULL)) AS reason
                         FROM {screened(table, **parents)}),
-        ids AS (SELECT {key} FROM shop_{table} UNION ALL SELECT {key} FROM judged WHERE reason IS NULL)
+        ids AS (SELECT {key} FROM shop_{table} UNION ALL SELECT {key} FROM verdict WHERE reason IS NULL)
         SELECT * REPLACE (
             coalesce({key}, (SELECT coalesce(max({key}), 0) FROM ids)
                 + count(*) FILTER (reason IS NULL AND {key} IS NULL) OVER (ORDER BY row_no)) AS {key}
         )
-        FROM judged
+        FROM verdict
     )"""
 
 
-def outcome(judged: str, *columns: str) -> str:
+def outcome(verdict: str, *columns: str) -> str:
     typed = (f"try_cast({column} AS DATE)" if column.endswith("_date") else column for column in columns)
     shown = ", ".join(f"if(reason IS NULL, {value}, NULL) AS {column}" for value, column in zip(typed, columns))
-    return f"SELECT row_no, reason, {shown} FROM {judged}"
+    return f"SELECT row_no, reason, {shown} FROM {verdict}"
 
 
 def _loaded(table: str, columns: str, **parents: str) -> str:
-    accepted = f"SELECT {columns} FROM {_judged(table, **parents)} WHERE reason IS NULL"
+    accepted = f"SELECT {columns} FROM {_validated(table, **parents)} WHERE reason IS NULL"
     return f"(SELECT {columns} FROM shop_{table} UNION ALL {accepted})"
 
 
-CUSTOMER_LOAD = outcome(_judged("customers"), "customer_id", "email", "signup_date")
+CUSTOMER_LOAD = outcome(_validated("customers"), "customer_id", "email", "signup_date")
 
-PRODUCT_LOAD = outcome(_judged("products"), "product_id", "price", "stock")
+PRODUCT_LOAD = outcome(_validated("products"), "product_id", "price", "stock")
 
-ORDER_LOAD = outcome(_judged("orders"), "order_id", "customer_id", "order_date", "total_amount", "status")
+ORDER_LOAD = outcome(_validated("orders"), "order_id", "customer_id", "order_date", "total_amount", "status")
 
-ORDER_LINE_LOAD = outcome(
-    _judged("order_lines", orders=_loaded("orders", "order_id")),
-    *("line_id", "order_id", "product_id", "quantity", "unit_price"),
-)
+_VALIDATED_LINES = _validated("order_lines", orders=_loaded("orders", "order_id"))
+
+ORDER_LINE_LOAD = outcome(_VALIDATED_LINES, "line_id", "order_id", "product_id", "quantity", "unit_price")
 
 
 def _table_totals(table: str, amount: str) -> str:
@@ -130,12 +130,13 @@ def _table_totals(table: str, amount: str) -> str:
     return f"SELECT '{table}', count(*), {sent} - count(*), max({_KEYS[table]}), {amount} FROM built_{table}"
 
 
+_LINE_COLUMNS = "line_id, order_id, quantity, unit_price"
+
 SHOP_DATABASE_BUILD = f"""
 WITH built_customers AS {_loaded("customers", "customer_id")},
 built_products AS {_loaded("products", "product_id, price")},
 loaded_orders AS {_loaded("orders", "order_id, total_amount", customers="built_customers")},
-built_order_lines AS
-    {_loaded("order_lines", "line_id, order_id, quantity, unit_price", orders="loaded_orders", products="built_products")},
+built_order_lines AS {_loaded("order_lines", _LINE_COLUMNS, orders="loaded_orders", products="built_products")},
 built_orders AS {sql.synchronised("loaded_orders", "built_order_lines")}
 SELECT 'categories' AS table_name, count(*) AS stored_rows, 0 AS rejected_rows, max(category_id) AS max_id,
        NULL::DECIMAL(18, 2) AS amount

@@ -55,3 +55,9 @@ def duplicate_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that a mailbox or phone ties together, and add up each group's orders."""
     shop = Export(spark, data_dir)
     return accounts.account_groups(shop.customers, shop.orders)
+
+
+def rfm_scores_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each group of linked accounts as one buyer, so that a second account hides no good customer."""
+    shop = Export(spark, data_dir)
+    return rfm.scores_by_person(shop.orders, accounts.linked_accounts(shop.customers), YEAR_END)

@@ -123,3 +123,14 @@ FROM (SELECT customer_id, min(origin) AS group_id FROM reached GROUP BY 1)
 LEFT JOIN {sql.measures("2025-12-31")} USING (customer_id)
 WINDOW person AS (PARTITION BY group_id)
 """
+
+_PEOPLE = f"""(
+    SELECT group_id AS customer_id, count(*) AS buying_accounts, min(recency) AS recency,
+           sum(frequency) AS frequency, sum(monetary) AS monetary
+    FROM ({DUPLICATE_ACCOUNT_GROUPS}) JOIN {sql.measures("2025-12-31")} USING (customer_id)
+    GROUP BY group_id
+)"""
+
+RFM_SCORES_BY_PERSON = f"""
+SELECT customer_id AS group_id, buying_accounts, {sql.SCORE_COLUMNS} FROM {sql.interpolated_scores(_PEOPLE, "NULL")}
+"""

@@ -44,7 +44,8 @@ def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_sales_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what sells where: units and line revenue per city and product."""
     shop = Export(spark, data_dir)
-    return reports.product_sales_by_city(shop.orders, shop.order_lines, shop.customers, product_catalog(spark, data_dir))
+    catalog = sales.product_catalog(shop.products, shop.categories)
+    return reports.product_sales_by_city(shop.orders, shop.order_lines, shop.customers, catalog)
 
 
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Ranks, quintiles and RFM scores at year end."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopstrata.functions.money import cents, line_cents, money
 from shopstrata.functions.segments import SEGMENT_FUNCTION, register_segment_function
@@ -100,3 +99,8 @@ def rfm_from_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score buyers on the value of their order lines instead of the amounts charged."""
     shop = Export(spark, data_dir)
     return rfm.snapshot(synchronised_totals(shop.orders, shop.order_lines), YEAR_END)
+
+
+def rfm_score_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the scores: which recency, frequency and spend each score from 1 to 5 stands for."""
+    return rfm.score_ranges(rfm_scores_quantile(spark, data_dir))

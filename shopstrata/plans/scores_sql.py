@@ -78,3 +78,12 @@ _CATEGORY_BUYERS = f"""(
 RFM_SCORES_BY_CATEGORY = f"SELECT * FROM {sql.interpolated_scores(_CATEGORY_BUYERS, 'category_id')}"
 
 RFM_FROM_ORDER_LINES = f"SELECT * FROM {sql.snapshot('2025-12-31', sql.synchronised())}"
+
+RFM_SCORE_RANGES = " UNION ALL ".join(
+    f"""
+    SELECT '{measure}' AS measure, {score} AS score, min({measure})::DECIMAL(18, 2) AS lowest,
+           max({measure})::DECIMAL(18, 2) AS highest, count(*) AS buyers
+    FROM {sql.YEAR_END_SCORES} GROUP BY {score}
+    """
+    for measure, score in (("recency", "r_score"), ("frequency", "f_score"), ("monetary", "m_score"))
+)

@@ -33,7 +33,7 @@ def stream_order_state(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Keep the state of every changed order, although changes arrive late and more than once."""
     shop, warehouse = Export(spark, data_dir), Warehouse(spark, output_dir)
     orders.follow_order_states(shop.stream(ORDER_CHANGES), warehouse).awaitTermination()
-    return orders.ORDER_STATES.read(warehouse.current())
+    return orders.ORDER_STATES.read(warehouse.current()).drop("changed_at")
 
 
 def stream_order_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,11 +62,12 @@ def stream_order_quarantine(spark: SparkSession, data_dir: str, output_dir: str
     shop, warehouse = Export(spark, data_dir), Warehouse(spark, output_dir)
     orders.follow_new_orders(shop.stream(ORDERS.batch), shop, warehouse).awaitTermination()
     stored = warehouse.current()
-    return union_all([stored.read(orders.QUARANTINED_ORDERS).select("row_no", "reason"), stored.read(orders.LANDED_ORDERS)])
+    rejected = stored.read(orders.QUARANTINED_ORDERS).select("row_no", "reason")
+    return union_all([rejected, stored.read(orders.LANDED_ORDERS)])
 
 
 def stream_product_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every product enriched with the newest answer for its term as answers land."""
     shop, warehouse = Export(spark, data_dir), Warehouse(spark, output_dir)
     products.follow_product_findings(shop.stream(LOOKUP_RESPONSES), shop.products, warehouse).awaitTermination()
-    return products.PRODUCT_FINDINGS.read(warehouse.current())
+    return products.PRODUCT_FINDINGS.read(warehouse.current()).drop("fetched_at")

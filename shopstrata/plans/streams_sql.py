@@ -39,13 +39,13 @@ JOIN shop_categories USING (category_id)
 GROUP BY 1, 2, 3
 """
 
-_ORDERS_JUDGED_SINGLY = f"""(
+_ORDERS_VALIDATED_SINGLY = f"""(
     SELECT *, coalesce(fault, if(order_id IN (SELECT order_id FROM shop_orders), 'unique', NULL)) AS reason
     FROM {loads_sql.screened("orders")}
 )"""
 
 STREAM_ORDER_QUARANTINE = loads_sql.outcome(
-    _ORDERS_JUDGED_SINGLY, "order_id", "customer_id", "order_date", "total_amount", "status"
+    _ORDERS_VALIDATED_SINGLY, "order_id", "customer_id", "order_date", "total_amount", "status"
 )
 
 STREAM_PRODUCT_ENRICHMENT = f"""

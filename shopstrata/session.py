@@ -22,6 +22,10 @@ _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Jobs repeat a few hundred generated classes, which the default cache of 100 would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Lets a join whose partitions turn out small enough hash them instead of sorting both sides.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column operation doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

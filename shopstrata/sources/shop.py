@@ -20,7 +20,7 @@ class Shop(ABC):
         """The rows of ``table`` with its declared schema."""
 
     def empty(self, table: Table) -> DataFrame:
-        return self.spark.range(1).select().to(table.schema).limit(0)
+        return self.spark.range(1).where("false").select().to(table.schema)
 
     def read_all(self, *wanted: Table) -> dict[Table, DataFrame]:
         return {table: self.read(table) for table in wanted or tables.SHOP_TABLES}

@@ -7,18 +7,27 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstrata.functions.money import cents, line_cents, total
 from shopstrata.functions.text import folded
 from shopstrata.operators.joins import latest, union_all
-from shopstrata.operators.loading import accepted_rows, judge_singly, rejected_rows
+from shopstrata.operators.loading import accepted_rows, rejected_rows, validate_singly
 from shopstrata.operators.maintenance import CHANGE_ORDER
 from shopstrata.operators.sales import city_names, sold_lines, tagged_orders
 from shopstrata.session import materialise
 from shopstrata.sources.shop import Shop
 from shopstrata.sources.warehouse import Change, Warehouse
-from shopstrata.streaming.sink import RunningTable, batch_part, follow
+from shopstrata.streaming.sink import RunningTable, batch_part, first_arrivals, follow
 from shopstrata.tables import COUNT, CUSTOMERS, FLAG, ID, INSTANT, MONEY, ORDERS, TEXT, Field, Table
 
 ORDER_STATES = RunningTable(
-    Table("order_states", *ORDERS.fields, Field("last_change_id", ID), Field("deleted", FLAG), Field("changes", COUNT)),
+    Table(
+        "order_states",
+        *ORDERS.fields,
+        Field("changed_at", INSTANT),
+        Field("last_change_id", ID),
+        Field("deleted", FLAG),
+        Field("changes", COUNT),
+    ),
     keys=("order_id",),
+    newest_by=("changed_at", "last_change_id"),
+    summed=("changes",),
 )
 
 HOURLY_ACTIVITY = RunningTable(
@@ -33,6 +42,7 @@ HOURLY_ACTIVITY = RunningTable(
         Field("late_changes", COUNT),
     ),
     keys=("hour_start",),
+    summed=("changes", "inserts", "deletes", "cancellations", "inserted_amount", "late_changes"),
 )
 
 ORDER_TOTALS = RunningTable(
@@ -56,8 +66,8 @@ CITY_SALES = RunningTable(
         Field("units_sold", COUNT),
         Field("revenue", MONEY),
     ),
-    keys=("city", "category_id", "category_name"),
-    additive=True,
+    keys=("city", "category_id"),
+    summed=("units_sold", "revenue"),
 )
 
 RUNNING_TABLES = (ORDER_STATES, HOURLY_ACTIVITY, ORDER_TOTALS, CITY_SALES)
@@ -68,18 +78,19 @@ QUARANTINED_ORDERS = Table("quarantined_orders", *ORDERS.quarantine.fields)
 
 def follow_order_states(changes: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``ORDER_STATES``: each order as its last change left it, and how often it has changed."""
-    distinct = changes.drop("received_at").dropDuplicates(["change_id"])
-    states = latest(distinct, ["order_id"], CHANGE_ORDER, F.count("*").alias("changes"))
-    states = states.selectExpr("*", "change_id last_change_id", "op = 'delete' deleted")
-    return follow(states, warehouse, "order_states", ORDER_STATES.upsert, every)
+
+    def store(change: Change, new_changes: DataFrame, batch_id: int) -> None:
+        last = latest(new_changes, ["order_id"], CHANGE_ORDER, F.count("*").alias("changes"))
+        ORDER_STATES.upsert(change, last.selectExpr("*", "change_id last_change_id", "op = 'delete' deleted"), batch_id)
+
+    return follow(first_arrivals(changes.drop("received_at")), warehouse, "order_states", store, every)
 
 
 def follow_order_activity(changes: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``HOURLY_ACTIVITY``: changes per UTC hour of commit, and how many arrived over an hour late."""
-    hours = (
-        changes.dropDuplicates(["change_id"])
-        .groupBy(F.window("changed_at", "1 hour"))
-        .agg(
+
+    def store(change: Change, new_changes: DataFrame, batch_id: int) -> None:
+        hours = new_changes.groupBy(F.window("changed_at", "1 hour")).agg(
             F.expr("count(*) changes"),
             F.expr("count_if(op = 'insert') inserts"),
             F.expr("count_if(op = 'delete') deletes"),
@@ -87,9 +98,10 @@ def follow_order_activity(changes: DataFrame, warehouse: Warehouse, every: str |
             total(F.when(F.col("op") == "insert", cents("total_amount"))).alias("inserted_amount"),
             F.expr("count_if(unix_micros(received_at) - unix_micros(changed_at) > 3600 * 1000000L) late_changes"),
         )
-        .withColumn("hour_start", F.col("window.start"))
-    )
-    return follow(hours, warehouse, "hourly_activity", HOURLY_ACTIVITY.upsert, every)
+        HOURLY_ACTIVITY.upsert(change, hours.withColumn("hour_start", F.col("window.start")), batch_id)
+
+    counted = changes.select("change_id", "op", "status", "total_amount", "changed_at", "received_at")
+    return follow(first_arrivals(counted), warehouse, "hourly_activity", store, every)
 
 
 def follow_order_totals(
@@ -137,14 +149,14 @@ def follow_city_sales(lines: DataFrame, shop: Shop, warehouse: Warehouse, every:
 
 
 def follow_new_orders(orders: DataFrame, shop: Shop, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Sort unchecked orders into ``LANDED_ORDERS`` and ``QUARANTINED_ORDERS``, judging each alone.
+    """Sort unchecked orders into ``LANDED_ORDERS`` and ``QUARANTINED_ORDERS``, checking each alone.
 
     Both tables get a batch in the same commit, so every row is in exactly one of them.
     """
     stored = shop.read_all(CUSTOMERS, ORDERS)
 
     def store(change: Change, batch: DataFrame, batch_id: int) -> None:
-        verdict = materialise(judge_singly(batch, ORDERS, stored), "verdict")
+        verdict = materialise(validate_singly(batch, ORDERS, stored), "verdict")
         outputs = {LANDED_ORDERS: accepted_rows(verdict, ORDERS), QUARANTINED_ORDERS: rejected_rows(verdict, ORDERS)}
         change.put_all(outputs, batch_part(batch_id))
 

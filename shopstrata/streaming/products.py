@@ -7,20 +7,23 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstrata.operators.enrichment import flatten_responses, join_by_term, newest_per_term
 from shopstrata.session import materialise
 from shopstrata.sources.warehouse import Change, Warehouse
-from shopstrata.streaming.sink import RunningTable, follow
-from shopstrata.tables import COUNT, ID, TEXT, Field, Table
+from shopstrata.streaming.sink import RunningTable, first_arrivals, follow
+from shopstrata.tables import COUNT, ID, INSTANT, TEXT, Field, Table
 
 PRODUCT_FINDINGS = RunningTable(
     Table(
         "product_findings",
         Field("product_id", ID),
         Field("responses", COUNT),
+        Field("fetched_at", INSTANT, required=False),
         Field("response_id", ID, required=False),
         Field("nutri_grade", TEXT, required=False),
         Field("eco_grade", TEXT, required=False),
         Field("match_count", COUNT, required=False),
     ),
     keys=("product_id",),
+    newest_by=("fetched_at", "response_id"),
+    summed=("responses",),
 )
 
 
@@ -29,16 +32,15 @@ def follow_product_findings(
 ) -> StreamingQuery:
     """Keep ``PRODUCT_FINDINGS``: every product with the newest answer for its term so far.
 
-    The state is per term and holds no bodies. A batch rewrites the products of the terms in it.
+    The state holds no bodies, and a batch writes only the products of the terms in it.
     """
     if not PRODUCT_FINDINGS.exists(warehouse.current()):
         unanswered = products.selectExpr("product_id", "0L responses", "0L match_count")
         with warehouse.change() as first:
             PRODUCT_FINDINGS.seed(first, unanswered.to(PRODUCT_FINDINGS.table.schema))
 
-    def store(change: Change, answered_terms: DataFrame, batch_id: int) -> None:
-        PRODUCT_FINDINGS.upsert(change, join_by_term(products, materialise(answered_terms, "terms"), "inner"), batch_id)
+    def store(change: Change, new_answers: DataFrame, batch_id: int) -> None:
+        per_term = materialise(newest_per_term(new_answers, F.count("*").alias("responses")), "terms")
+        PRODUCT_FINDINGS.upsert(change, join_by_term(products, per_term, "inner"), batch_id)
 
-    distinct = flatten_responses(responses).dropDuplicates(["response_id"])
-    newest = newest_per_term(distinct, F.count("*").alias("responses"))
-    return follow(newest, warehouse, "product_findings", store, every)
+    return follow(first_arrivals(flatten_responses(responses)), warehouse, "product_findings", store, every)

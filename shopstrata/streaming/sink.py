@@ -24,17 +24,29 @@ def batch_part(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch in which it first arrives, however late its copies.
+
+    ``dropDuplicates`` would shuffle all copies of a row to one task; an aggregation merges them
+    first. The current timestamp is the same throughout a micro-batch, so it tells the batches apart.
+    """
+    sightings = stream.withColumn("batch_time", F.current_timestamp()).groupBy(stream.columns)
+    return sightings.agg(F.expr("min(batch_time) = max(batch_time) is_new")).where("is_new").drop("is_new")
+
+
 @dataclass(frozen=True)
 class RunningTable:
     """A table that micro-batches update by key, at a cost that depends on the batch alone.
 
-    A batch writes only its own rows, and readers merge the rows of a key: the newest wins or, in an
-    ``additive`` table, they are summed. Once ``most_parts`` have gathered they are merged for good.
+    A batch writes only its own rows, and readers merge the rows of a key: the ``summed`` columns are
+    added up, and the others come from the row that sorts last by ``newest_by`` and then by batch.
+    Once ``most_parts`` have gathered they are merged for good.
     """
 
     table: Table
     keys: tuple[str, ...]
-    additive: bool = False
+    newest_by: tuple[str, ...] = ()
+    summed: tuple[str, ...] = ()
     most_parts: int = 32
 
     @property
@@ -45,10 +57,8 @@ class RunningTable:
         rows = version.read(self._stored, parts)
         if len(parts) <= 1:
             return rows
-        if not self.additive:
-            return latest(rows, self.keys, ["batch_id"])
-        sums = (F.sum(f.name).cast(f.type).alias(f.name) for f in self.table.fields if f.name not in self.keys)
-        return rows.groupBy(*self.keys).agg(F.max("batch_id").alias("batch_id"), *sums)
+        sums = (F.sum(name).cast(rows.schema[name].dataType).alias(name) for name in self.summed)
+        return latest(rows, self.keys, [*self.newest_by, "batch_id"], *sums, without=self.summed)
 
     def exists(self, version: Version) -> bool:
         return bool(version.parts(self._stored))

@@ -18,8 +18,8 @@ CITIES = ["Évry", "EVRY", "evry  ", unicodedata.normalize("NFD", "Évry"), " É
 STATUSES = ["delivered"] * 5 + ["pending", "shipped", "cancelled", "cancelled", "Cancelled", "cancelled "]
 AMOUNTS = [Decimal(text) for text in "0 0 10 10 10.01 25.50 50 50.01 99.99 1200 -5.25".split()]
 ODD_AMOUNTS = [None, Decimal("-0.01"), Decimal("99999999.99"), Decimal("100000000"), Decimal("-100000000")]
-ODD_DATES = [None, "", "2026-02-30", "2026-1-5", " 2026-01-05", "2026-01-05\n", "0999-12-31", "1000-01-01", "1582-10-10"]
-ODD_DATES += ["1900-02-29", "2024-02-29", "２０２６-01-05", "2026-01-05T00:00", "9999-12-31"]
+ODD_DATES = [None, "", "2026-02-30", "2026-1-5", " 2026-01-05", "2026-01-05\n", "0999-12-31", "1000-01-01"]
+ODD_DATES += ["1582-10-10", "1900-02-29", "2024-02-29", "２０２６-01-05", "2026-01-05T00:00", "9999-12-31"]
 OMISSIONS = [[], [], None, ["stock"], ["status"], ["total_amount", "status"], ["Status", None], ["price", "stock"]]
 WORDS = "fig soap rosé rose balm 5ml 50ml oat mist silk duo jar tube mint aloe".split()
 BRANDS = [None, "", "Acme", "ACME", " Acme", "\tLumé", "Lume"]

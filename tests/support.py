@@ -53,14 +53,15 @@ def duck(export: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of the export."""
     connection = duckdb.connect()
     for path in Path(export).glob("*.parquet"):
-        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
 def listed(result: DataFrame) -> list[tuple]:
     """The rows in their order, with instants in UTC."""
     rows = zip(*(column.to_pylist() for column in result.toArrow().columns))
-    return [tuple(value.replace(tzinfo=None) if isinstance(value, datetime) else value for value in row) for row in rows]
+    return [tuple(cell.replace(tzinfo=None) if isinstance(cell, datetime) else cell for cell in row) for row in rows]
 
 
 def in_order(rows) -> list[tuple]:

@@ -43,7 +43,8 @@ def test_quintile_edges_stand_near_their_ranks(spark, export):
 
 def test_scores_by_value_are_monotone_and_near_their_quintile(spark, export):
     scores = estimates.approx_rfm_scores(spark, export)
-    assert rows_of(scores.select("customer_id", *rfm.MEASURES)) == exact(export, f"customer_id, {', '.join(rfm.MEASURES)}")
+    measured = ["customer_id", *rfm.MEASURES]
+    assert rows_of(scores.select(measured)) == exact(export, ", ".join(measured))
 
     for measure, bucket in zip(rfm.MEASURES, ["6 - r_score", "f_score", "m_score"]):
         pairs = rows_of(scores.selectExpr(measure, bucket))
@@ -92,9 +93,8 @@ def test_best_sellers_are_complete_and_closely_counted(spark, export):
 
 
 def test_best_sellers_survive_far_more_pairs_than_the_sketch_holds(spark):
-    lines = spark.range(400_000).selectExpr(
-        "id line_id", "id % 10 order_id", "if(id % 7 = 0, bigint(sqrt(id % 4900)), id) product_id", "1 quantity", "1 unit_price"
-    )
+    product = "if(id % 7 = 0, bigint(sqrt(id % 4900)), id) product_id"
+    lines = spark.range(400_000).selectExpr("id line_id", "id % 10 order_id", product, "1 quantity", "1 unit_price")
     orders = spark.range(10).selectExpr("id order_id", "1L customer_id", "'shipped' status")
     customers = spark.range(1, 2).selectExpr("id customer_id", "'Le Mans' city")
 
@@ -110,7 +110,8 @@ def test_the_sample_is_even_across_segments_and_faithful_within_them(spark, expo
     assert {tuple(row)[:-1] for row in sample} <= set(everyone)
 
     for segment in {row[-1] for row in everyone}:
-        whole, drawn = [row for row in everyone if row[-1] == segment], {row for row in sample if row.segment == segment}
+        whole = [row for row in everyone if row[-1] == segment]
+        drawn = {row for row in sample if row.segment == segment}
         assert len(drawn) == min(200, len(whole))
         assert sum(row.weight for row in drawn) == pytest.approx(len(whole))
         for column in range(3):

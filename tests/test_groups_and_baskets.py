@@ -41,7 +41,7 @@ def test_accounts_are_tied_through_alternating_mailboxes_and_phones(spark):
         6: (" ", "n/a"),
     }
     customers = [(key, "Roy", "Ana", email, phone, "East", None, DAY) for key, (email, phone) in contacts.items()]
-    orders = [(1, 4, DAY, Decimal(5), "shipped"), (2, 3, DAY, Decimal(7), "pending"), (3, 5, DAY, Decimal(9), "cancelled")]
+    orders = [(1, 4, DAY, 5, "shipped"), (2, 3, DAY, 7, "pending"), (3, 5, DAY, 9, "cancelled")]
 
     groups = account_groups(frame(spark, CUSTOMERS, customers), frame(spark, ORDERS, orders))
     tied = [(key, 2, 4, 2, 12) for key in (2, 3, 4, 9)]

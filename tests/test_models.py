@@ -1,4 +1,4 @@
-"""Learned models are judged on what they did not see, and hold up on degenerate input."""
+"""Learned models are measured on what they did not see, and hold up on degenerate input."""
 
 from collections import Counter, defaultdict
 from datetime import date
@@ -94,11 +94,13 @@ def test_buyers_and_outcomes_are_exact_and_predictions_in_range(spark, request,
 
 def test_predictions_do_not_look_past_the_cutoff(spark, medium_export):
     orders = Export(spark, medium_export).orders
-    with_future, without = (
-        dict(listed(propensity.spend_predictions(known, THIRD_QUARTER_END, 92).select("customer_id", "predicted_spend")))
-        for known in (orders, orders.where(F.col("order_date") <= THIRD_QUARTER_END))
-    )
-    assert with_future == pytest.approx(without, rel=1e-9)
+
+    def predicted_from(known) -> dict[int, float]:
+        predicted = propensity.spend_predictions(known, THIRD_QUARTER_END, 92)
+        return dict(listed(predicted.select("customer_id", "predicted_spend")))
+
+    past = orders.where(F.col("order_date") <= THIRD_QUARTER_END)
+    assert predicted_from(orders) == pytest.approx(predicted_from(past), rel=1e-9)
 
 
 def offers(recommended) -> dict[int, list[int]]:
@@ -120,7 +122,8 @@ def test_recommendations_are_new_personal_and_beat_the_bestsellers(spark, medium
     ranking = sorted(buyers, key=lambda product: (-buyers[product], product))
     bestsellers = {c: set(islice((p for p in ranking if p not in owned), 10)) for c, owned in before.items()}
 
-    lists = {c: set(products) for c, products in offers(predictions.product_recommendations(spark, medium_export)).items()}
+    recommended = predictions.product_recommendations(spark, medium_export)
+    lists = {customer: set(products) for customer, products in offers(recommended).items()}
 
     assert lists.keys() == before.keys()
     assert all(len(lists[c] - before[c]) == 10 and lists[c] <= buyers.keys() for c in lists)

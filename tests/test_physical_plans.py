@@ -52,7 +52,8 @@ def test_each_answer_is_parsed_once_for_its_count_and_once_for_its_hit(spark, sm
 
 
 @pytest.mark.parametrize(
-    "query", [reports.product_sales_by_city, enrichment.catalog_fuzzy_match, loads.check_unique, marketing.segment_top_products]
+    "query",
+    [reports.product_sales_by_city, enrichment.catalog_fuzzy_match, loads.check_unique, marketing.segment_top_products],
 )
 def test_no_growing_table_is_forced_into_a_broadcast(spark, small_export, query):
     with settings(spark, NO_BROADCASTS):

@@ -86,7 +86,8 @@ def test_equal_values_are_split_by_id(spark, rule, size, scores, reversed_scores
 
 def test_copies_of_a_row_are_all_kept_and_share_its_lowest_score(spark):
     copies = frame(spark, "id long, amount long", [(1, 9)] * 8 + [(2, 9)] * 2)
-    assert rows_of(with_scores(copies, "amount", "id", EQUAL_COUNT).select("id", "score")) == [(1, 1)] * 8 + [(2, 5)] * 2
+    scored = with_scores(copies, "amount", "id", EQUAL_COUNT)
+    assert rows_of(scored.select("id", "score")) == [(1, 1)] * 8 + [(2, 5)] * 2
 
 
 @hypothesis_settings(max_examples=8, deadline=None, database=None, derandomize=True)

@@ -1,6 +1,6 @@
-import logging
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from io import StringIO
 
 import pytest
 
@@ -51,18 +51,18 @@ def test_a_run_without_enrichment_needs_only_the_orders_and_scores_today(spark,
     assert stored_dates(warehouse) in ([started], [date.today()])
 
 
-def test_a_run_delivers_products_from_landed_answers_and_logs_its_work(spark, example, warehouse, caplog):
+def test_a_run_delivers_products_from_landed_answers_and_reports_its_work(spark, example, warehouse):
     # A made-up search answer.
     answer = (1, "Acme oil", datetime(2030, 1, 1, tzinfo=UTC), 200, '{"products": [{"nutriscore_grade": "b"}]}')
     warehouse.replace({LOOKUP_RESPONSES: frame(spark, LOOKUP_RESPONSES, [answer])})
-    with caplog.at_level(logging.INFO, logger="shopstrata"):
-        scoring.run_scoring(example, warehouse, AS_OF)
+    report = StringIO()
+    scoring.run_scoring(example, warehouse, AS_OF, report_to=report)
 
     version = warehouse.current()
     products = version.read(version.table(scoring.ENRICHED_PRODUCTS))
     assert rows_of(products.select("product_id", "nutri_grade")) == [(1, None), (2, None), (3, "b")]
-    assert "'graded_products': 1" in caplog.text
-    assert "Champions" in caplog.text
+    assert "enriched_products: 3, graded_products: 1" in report.getvalue()
+    assert report.getvalue().count("Champions") == 2
 
 
 def test_a_stopped_backfill_carries_on_with_the_missing_dates(example, warehouse, monkeypatch):

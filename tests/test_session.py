@@ -3,7 +3,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from shopstrata.session import CHECKPOINT_SETTING, materialise, run_together, scratch_folder, scratch_scope, shared_folder
+from shopstrata.session import (
+    CHECKPOINT_SETTING,
+    materialise,
+    run_together,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+)
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):

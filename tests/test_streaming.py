@@ -62,7 +62,8 @@ def test_a_running_stream_takes_in_files_as_they_land(spark, tmp_path, warehouse
         for landing in (placed[2:3], placed[3:5]):
             write_export(tmp_path, {ORDERS: landing})
             running.processAllAvailable()
-            frequencies.append(rows_of(scores.BUYER_MEASURES.read(warehouse.current()).select("customer_id", "frequency")))
+            measures = scores.BUYER_MEASURES.read(warehouse.current())
+            frequencies.append(rows_of(measures.select("customer_id", "frequency")))
     finally:
         running.stop()
     assert frequencies == [[(1, 3)], [(1, 4), (2, 1)]]
@@ -76,9 +77,10 @@ def test_a_stream_leaves_neither_scratch_folders_nor_settings_behind(spark, awkw
     assert (set(shared.iterdir()), spark.conf.getAll) == before
 
 
-@pytest.mark.parametrize(("additive", "expected"), [(False, [(0, 3), (1, 4)]), (True, [(0, 4), (1, 6)])])
-def test_merging_parts_is_safe_under_replays(spark, warehouse, additive, expected):
-    running = RunningTable(Table("sums", Field("key", ID), Field("amount", COUNT)), ("key",), additive, most_parts=2)
+@pytest.mark.parametrize(("summed", "expected"), [((), [(0, 3), (1, 4)]), (("amount",), [(0, 4), (1, 6)])])
+def test_merging_parts_is_safe_under_replays(spark, warehouse, summed, expected):
+    table = Table("sums", Field("key", ID), Field("amount", COUNT))
+    running = RunningTable(table, keys=("key",), summed=summed, most_parts=2)
     for batch_id in (0, 1, 2, 2, 3, 3):
         with warehouse.change() as change:
             running.upsert(change, frame(spark, running.table, [(batch_id % 2, batch_id + 1)]), batch_id)

@@ -105,7 +105,8 @@ def test_selections(scores, selection, customers):
 
 
 def test_segment_counts_ascend(scores):
-    assert listed(exploration.segment_counts(scores)) == [("Loyaux", 1), ("Potentiels", 1), ("Champions", 2), ("A risque", 3)]
+    counts = listed(exploration.segment_counts(scores))
+    assert counts == [("Loyaux", 1), ("Potentiels", 1), ("Champions", 2), ("A risque", 3)]
 
 
 def test_the_largest_spend_falls_into_the_last_bin(scores):
@@ -118,7 +119,7 @@ def test_equal_spend_falls_into_one_bin_without_width(scores):
 
 
 def test_the_heatmap_is_a_full_grid_with_gaps(scores):
-    assert listed(exploration.rf_heatmap(scores.where("r_score <> 3"))) == [
+    assert rows_of(exploration.rf_heatmap(scores.where("r_score <> 3"))) == [
         (1, None, None, 1.0, 1.0, None),
         (2, None, 3.0, None, None, None),
         (3, None, None, None, None, None),
