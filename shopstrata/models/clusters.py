@@ -23,7 +23,7 @@ def with_clusters(buyers: DataFrame, clusters: int = 5, seed: int = 0) -> DataFr
     )
     points = buyers.withColumn("features", array_to_vector(F.array(*standardised)))
 
-    learner = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.005)
+    learner = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01)
     model = learner.fit(points.select("features"))
     if len(model.clusterCenters()) < clusters:
         # Where nearly all points coincide, a short seeding phase can miss the few others.

@@ -5,6 +5,7 @@ is a join, so the vocabulary can be of any size.
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from shopstrata.functions.text import search_term, tokens
 from shopstrata.operators.enrichment import GRADES, known_grade
 from shopstrata.operators.joins import lookup_join
-from shopstrata.session import materialise
+from shopstrata.session import materialise, run_together
 
 # Imagined average entries per token, which keep a rare token from deciding a grade on its own.
 _SMOOTHING = 20
@@ -25,11 +26,17 @@ def with_imputed_grades(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     usable = catalog.where(F.isnotnull("text") & F.col("nutri_grade").isin(*GRADES))
     entries = usable.select("entry_id", "nutri_grade", "text").distinct()
-    examples = materialise(entries.select("nutri_grade", tokens("text").alias("tokens")), "examples")
+    products = enriched.select(
+        "product_id", known_grade("nutri_grade").alias("looked_up_grade"), tokens(search_term()).alias("tokens")
+    )
+    examples, products = run_together(
+        catalog.sparkSession,
+        partial(materialise, entries.select("nutri_grade", tokens("text").alias("tokens")), "examples"),
+        partial(materialise, products, "products"),
+    )
     sizes = dict(examples.groupBy("nutri_grade").count().collect())
     priors = {grade: sizes[grade] / sum(sizes.values()) for grade in GRADES if grade in sizes}
 
-    products = enriched.withColumn("looked_up_grade", known_grade("nutri_grade"))
     if priors:
         products = _with_prediction(products, _evidence(examples, priors), priors)
     else:
@@ -50,7 +57,7 @@ def _evidence(examples: DataFrame, priors: dict[str, float]) -> DataFrame:
 
 
 def _with_prediction(products: DataFrame, evidence: DataFrame, priors: dict[str, float]) -> DataFrame:
-    words = products.select("product_id", "looked_up_grade", F.explode_outer(tokens(search_term())).alias("token"))
+    words = products.select("product_id", "looked_up_grade", F.explode_outer("tokens").alias("token"))
     scores = (
         f"(zeroifnull(sum(for_{grade})) + {math.log(prior)}D AS score, '{grade}' AS grade)"
         for grade, prior in priors.items()

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from shopstrata.session import shuffle_partitions
 
 _SAMPLE_SHARE = 0.01
+# Any key beyond these holds less than half a percent of the rows, and is joined without salt.
 _MOST_HOT_KEYS = 200
+# Pieces land in partitions at random, so they must be much smaller than a partition to even out.
+_PIECES_PER_PARTITION = 16
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -76,21 +79,20 @@ def lookup_join(
         return facts.join(dimension, keys, how)
 
     fingerprint = F.xxhash64(*keys)
-    hot_keys, salts = _hot_keys(profile.select(fingerprint.alias("key")))
-    if not hot_keys:
+    if not (hot := _hot_keys(profile.select(fingerprint.alias("key")))):
         return facts.join(dimension, keys, how)
-    ways = F.when(fingerprint.isin(hot_keys), salts).otherwise(1)
+    ways_by_key = F.expr(f"map({', '.join(f'{key}L, {ways}' for key, ways in hot.items())})")
+    ways = F.when(fingerprint.isin(*hot), ways_by_key[fingerprint]).otherwise(1)
     dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(keys: DataFrame) -> tuple[list[int], int]:
-    """The keys that would each fill over half a shuffle partition, and how many ways to split them."""
+def _hot_keys(keys: DataFrame) -> dict[int, int]:
+    """Each key that would fill over half a shuffle partition, and how many ways to split it."""
     partitions = shuffle_partitions(keys.sparkSession)
     sampled = keys.sample(_SAMPLE_SHARE, seed=0).rollup("key").count()
     counts = dict(sampled.orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1))
     sample_size = counts.pop(None, 0)
     loads = {key: count * partitions / sample_size for key, count in counts.items()}
-    hot = [key for key, load in loads.items() if load > 0.5]
-    return hot, math.ceil(8 * max(loads.values(), default=0))
+    return {key: math.ceil(load * _PIECES_PER_PARTITION) for key, load in loads.items() if load > 0.5}

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.functions.money import total
-from shopstrata.functions.text import folded
 from shopstrata.operators.joins import lookup_join
 from shopstrata.operators.rfm import customer_measures, with_recency
-from shopstrata.operators.sales import sold_lines, tagged_orders
+from shopstrata.operators.sales import city_spellings, sold_lines, tagged_orders
+from shopstrata.session import materialise
 from shopstrata.tables import MONEY
 
 _NAMES = ["customer_id", "last_name", "first_name"]
@@ -59,15 +59,22 @@ def product_sales_by_city(orders: DataFrame, lines: DataFrame, customers: DataFr
     Spellings of a city are merged, and each row shows the smallest among its own customers.
     Products of the same name stay separate rows.
     """
-    homes = customers.select("customer_id", "city", folded("city").alias("city_key"))
+    spellings = materialise(city_spellings(customers), "cities")
+    homes = lookup_join(customers.select("customer_id", "city"), spellings, "city", spread_by="customer_id")
+    # The smallest of numbers can be found by hashing; for the smallest of texts Spark sorts all lines.
     sales = (
-        sold_lines(lines, tagged_orders(orders, homes).drop("customer_id"))
+        sold_lines(lines, tagged_orders(orders, homes.drop("city")).drop("customer_id"))
         .groupBy("product_id", "city_key")
-        .agg(F.min("city").alias("city"), F.sum("quantity").alias("units_sold"), total(F.col("cents")).alias("revenue"))
+        .agg(
+            F.min("spelling").alias("spelling"),
+            F.sum("quantity").alias("units_sold"),
+            total(F.col("cents")).alias("revenue"),
+        )
     )
+    spelled = lookup_join(sales, spellings, ["city_key", "spelling"], spread_by="product_id", profile=homes)
     names = catalog.select("product_id", "product_name", "category_name")
     return (
-        lookup_join(sales, names, "product_id", spread_by="city_key", profile=lines)
+        lookup_join(spelled, names, "product_id", spread_by="city_key", profile=lines)
         .orderBy("city_key", F.desc("revenue"), "product_id")
         .select("city", "product_name", "category_name", "units_sold", "revenue")
     )

@@ -16,7 +16,7 @@ from shopstrata.functions.text import folded
 from shopstrata.operators.joins import lookup_join
 from shopstrata.operators.quantiles import EQUAL_COUNT, INTERPOLATED, WHOLE_TABLE, CutRule, Groups, with_quintiles
 from shopstrata.operators.ranking import with_position
-from shopstrata.operators.sales import sold_lines, valid
+from shopstrata.operators.sales import city_names, sold_lines, valid
 from shopstrata.session import materialise
 from shopstrata.tables import RFM_SNAPSHOTS
 
@@ -175,8 +175,8 @@ def scores_by_city(orders: DataFrame, customers: DataFrame, as_of: date) -> Data
     homes = customers.select("customer_id", "city", folded("city").alias("city_key"))
     buyers = with_recency(customer_measures(orders), as_of).drop("last_order_date").join(homes, "customer_id")
     scored = score(buyers, groups=Groups(("city_key",)))
-    spellings = scored.select("city_key", "city").distinct().groupBy("city_key").agg(F.min("city").alias("city"))
-    named = lookup_join(scored.drop("city"), materialise(spellings, "cities"), "city_key", spread_by="customer_id")
+    names = materialise(city_names(scored), "cities")
+    named = lookup_join(scored.drop("city"), names, "city_key", spread_by="customer_id")
     return named.select("customer_id", "city", F.col("population").alias("city_buyers"), *MEASURES, *SCORES)
 
 

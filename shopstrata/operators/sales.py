@@ -44,7 +44,16 @@ def tagged_orders(orders: DataFrame, customer_tags: DataFrame) -> DataFrame:
     return lookup_join(owners, customer_tags, "customer_id", spread_by="order_id")
 
 
+def city_spellings(customers: DataFrame) -> DataFrame:
+    """Each way in which a ``city`` is written, its ``city_key``, and its ``spelling`` number within the city."""
+    return (
+        customers.select("city")
+        .distinct()
+        .withColumn("city_key", folded("city"))
+        .withColumn("spelling", F.expr("row_number() OVER (PARTITION BY city_key ORDER BY city)"))
+    )
+
+
 def city_names(customers: DataFrame) -> DataFrame:
     """One row per city, however it is spelled: its ``city_key`` and its smallest spelling."""
-    spellings = customers.select("city").distinct()
-    return spellings.groupBy(folded("city").alias("city_key")).agg(F.min("city").alias("city"))
+    return city_spellings(customers).where("spelling = 1").drop("spelling")

@@ -93,5 +93,6 @@ def city_best_sellers(
         .selectExpr("split(item, ' ', 2) pair", "count line_count", "total_lines")
         .selectExpr("bigint(pair[0]) product_id", "pair[1] city_key", "line_count", "total_lines")
     )
+    # The sketch yields at most `reported` pairs, whatever the size of the tables.
     named = city_names(customers).join(F.broadcast(pairs), "city_key")
     return named.select("city", "product_id", "line_count", "total_lines")
