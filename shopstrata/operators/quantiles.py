@@ -24,12 +24,14 @@ from shopstrata.operators.joins import lookup_join
 from shopstrata.session import materialise
 
 QUINTILES = 5
+# One task merges all sketches of a group, some forty a second, so tasks beyond these share a sketch.
+MOST_SKETCHES = 4000
 
 _SKETCH_ACCURACY = 10_000
-# Half-widths of a bracket as shares of the group. A group takes the narrowest that leaves spare
-# rows beyond the sketch's error, since rules and sketch round ranks differently.
-_HALF_WIDTHS = (0.0003, 0.02, 1.0)
-_SPARE_ROWS = 3
+# From which group size on a bracket reaches how far to either side of its cut, as a share of the
+# group. Each leaves at least four rows beyond the sketch's error, because a rule's last rank lies
+# up to two rows off the exact share.
+_BRACKET_REACH = ((20_000, 0.0003), (250, 0.02), (0, 1.0))
 
 
 @dataclass(frozen=True)
@@ -151,23 +153,18 @@ def cut_points(
 
 def _brackets(values: DataFrame, by: Sequence[str], buckets: int) -> DataFrame:
     """Per group, measure and cut, the places ``low`` and ``high`` between which the cut point lies."""
-    shares = [
-        min(max(cut / buckets + side * half_width, 0.0), 1.0)
-        for half_width in _HALF_WIDTHS
-        for cut in range(1, buckets)
-        for side in (-1, 1)
-    ]
-    too_narrow = " + ".join(
-        f"int(population * {half_width - 1 / _SKETCH_ACCURACY}D < {_SPARE_ROWS + buckets // 4})"
-        for half_width in _HALF_WIDTHS[:-1]
-    )
-    low = f"2 * (({too_narrow}) * {buckets - 1} + cut - 1)"
+    shares, first_marks = [], []
+    for smallest_group, reach in _BRACKET_REACH:
+        first_marks.append(f"WHEN population >= {smallest_group} THEN {len(shares)}")
+        for cut in range(1, buckets):
+            shares += [max(cut / buckets - reach, 0.0), min(cut / buckets + reach, 1.0)]
     marks = f"percentile_approx(place, array({', '.join(f'{share}D' for share in shares)}), {_SKETCH_ACCURACY})"
     return (
-        values.groupBy(*by, "measure")
-        .agg(F.count("*").alias("population"), F.expr(marks).alias("marks"))
-        .selectExpr("*", f"explode(sequence(1, {buckets - 1})) cut")
-        .selectExpr(*by, "measure", "cut", "population", f"marks[{low}] low", f"marks[{low} + 1] high")
+        values.coalesce(MOST_SKETCHES)
+        .groupBy(*by, "measure")
+        .agg(F.expr("count(*) population"), F.expr(f"{marks} marks"))
+        .selectExpr("*", f"CASE {' '.join(first_marks)} END first", f"explode(sequence(1, {buckets - 1})) cut")
+        .selectExpr("* EXCEPT (marks, first)", "marks[first + 2 * cut - 2] low", "marks[first + 2 * cut - 1] high")
     )
 
 

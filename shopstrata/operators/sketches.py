@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.money import cents, money
 from shopstrata.functions.text import folded
+from shopstrata.operators.quantiles import MOST_SKETCHES
 from shopstrata.operators.rfm import MEASURES, SCORES, with_total_score
 from shopstrata.operators.sales import city_names, sold_lines, tagged_orders, valid
 from shopstrata.session import materialise
@@ -21,20 +22,21 @@ def _edges(measure: Column, accuracy: int) -> Column:
     return F.percentile_approx(measure, [0.2, 0.4, 0.6, 0.8], accuracy)
 
 
-def quintile_edges(measures: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def quintile_edges(measures: DataFrame, accuracy: int = 2_500) -> DataFrame:
     """The four values that split each RFM measure into fifths, to within ``buyers / accuracy`` ranks."""
     sketched = (
         F.struct(F.lit(name).alias("measure"), _edges(cents(name), accuracy).alias("edges")) for name in MEASURES
     )
     return (
-        measures.agg(F.array(*sketched).alias("sketched"), F.count("*").alias("buyers"))
+        measures.coalesce(MOST_SKETCHES)
+        .agg(F.array(*sketched).alias("sketched"), F.count("*").alias("buyers"))
         .selectExpr("buyers", "inline(sketched)")
         .selectExpr("*", "posexplode(edges) AS (index, hundredths)")
         .select("measure", F.expr("index + 1 edge"), money(F.col("hundredths")).alias("edge_value"), "buyers")
     )
 
 
-def scores_from_edges(measures: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def scores_from_edges(measures: DataFrame, accuracy: int = 2_500) -> DataFrame:
     """Score buyers by value against :func:`quintile_edges`, so that equal values get equal scores."""
     buyers = materialise(measures.select("customer_id", *MEASURES), "measures")
     edges = quintile_edges(buyers, accuracy).collect()

@@ -128,7 +128,11 @@ class Change(Version):
             del self._parts_of(table)[part]
 
     def commit(self) -> None:
-        """Publish all writes at once, by renaming a finished file to the next commit number."""
+        """Publish all writes at once, by renaming a finished file to the next commit number.
+
+        Two writers that commit in the very same instant are told apart only where a rename refuses
+        to overwrite, as on HDFS.
+        """
         files, draft = hadoop_path(self.spark, f"{self.root}/drafts/{uuid.uuid4().hex}.json")
         _, commit = hadoop_path(self.spark, self._commit_file(self.number + 1))
         stream = files.create(draft, False)

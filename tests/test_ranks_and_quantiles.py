@@ -20,7 +20,7 @@ from tests.support import frame, rows_of, settings
 LONGS = st.integers(-(2**63), 2**63 - 1)
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"}
 # Every small size, and the sizes around which a group changes to a narrower bracket.
-GROUP_SIZES = [*range(1, 40), *range(195, 210), 1_003, *range(19_998, 20_004), 61_237]
+GROUP_SIZES = [*range(1, 40), *range(245, 260), 1_003, *range(19_998, 20_004), 61_237]
 
 
 @pytest.fixture(scope="module")

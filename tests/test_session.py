@@ -1,3 +1,4 @@
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -25,6 +26,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(cluster)
 
 
+def test_a_single_machine_without_a_shared_folder_gets_a_temporary_one(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    laptop = SimpleNamespace(conf={}, sparkContext=context)
+    assert [shared_folder(laptop), shared_folder(laptop)] == 2 * [str(folder) for folder in tmp_path.iterdir()]
+
+
 def test_a_scope_removes_only_the_folders_made_inside_it(spark):
     before = scratch_folder(spark, "before")
     with scratch_scope(spark):
