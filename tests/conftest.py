@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from shopstrata.sources.shop import Export
 from shopstrata.sources.warehouse import Warehouse
 from tests import worked_example
 from tests.awkward_shop import awkward_tables
+from tests.sql_comparison import EXPORTS, compare
 from tests.support import write_export
 
 
@@ -17,8 +19,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.driver.memory": "4g",
-        # On tiny tables the JVM's optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC",
+        # On tiny tables, compiling code per session and optimising it cost more time than they save.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
@@ -61,3 +64,17 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture(scope="session")
 def example(spark, tmp_path_factory) -> Export:
     return Export(spark, write_export(tmp_path_factory.mktemp("example"), worked_example.TABLES))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def comparisons(request):
+    """Run the selected comparisons with SQL in the background, as each alone leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if "sql_query" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    started = {}
+    for case in cases:
+        query, export = case["sql_query"], case["export"]
+        session, folder = request.getfixturevalue("spark"), request.getfixturevalue(export)
+        started[query, export] = pool.submit(compare, session, query, folder, EXPORTS[export])
+    yield started
+    pool.shutdown(cancel_futures=True)

@@ -5,14 +5,17 @@ import uuid
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shopstrata.sources.warehouse import Change
 from shopstrata.tables import SHOP_TABLES, Table
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -49,6 +52,21 @@ def settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def stopping_at_commit(root: str, committed: bool):
+    """Make the job in the block die just before, or just after, its first commit to ``root``."""
+    commit = Change.commit
+
+    def commit_or_stop(change: Change) -> None:
+        if committed or change.root != root:
+            commit(change)
+        if change.root == root:
+            raise InterruptedError("stopped at the commit")
+
+    with patch.object(Change, "commit", commit_or_stop), pytest.raises(Exception, match="stopped at the commit"):
+        yield
+
+
 def duck(export: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of the export."""
     connection = duckdb.connect()

@@ -1,4 +1,6 @@
 import shlex
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 
@@ -7,10 +9,11 @@ from shopstrata.sources.history import stored_dates
 
 
 @pytest.fixture
-def run(small_export, warehouse, capsys):
+def run(small_export, warehouse):
     def command(line: str) -> str:
-        main([*shlex.split(line), "--export", small_export, "--warehouse", warehouse.root])
-        return capsys.readouterr().out
+        with redirect_stdout(StringIO()) as printed:
+            main([*shlex.split(line), "--export", small_export, "--warehouse", warehouse.root])
+        return printed.getvalue()
 
     return command
 

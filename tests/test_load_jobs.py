@@ -11,9 +11,8 @@ from shopstrata.operators import rfm
 from shopstrata.operators.maintenance import audit, merged_orders
 from shopstrata.sources.history import stored_dates
 from shopstrata.sources.shop import Export
-from shopstrata.sources.warehouse import Change
 from shopstrata.tables import CATEGORIES, CUSTOMER_MEASURES, CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, stopping_at_commit
 from tests.worked_example import AS_OF
 
 
@@ -49,10 +48,9 @@ def clean_batches(spark):
     return {table: frame(spark, table.batch, sent) for table, sent in rows.items()}
 
 
-def test_a_load_stores_good_rows_once_even_after_a_stop(spark, stocked, monkeypatch):
+def test_a_load_stores_good_rows_once_even_after_a_stop(spark, stocked):
     batches = {CUSTOMERS: frame(spark, CUSTOMERS.batch, MIXED_CUSTOMERS)}
-    with monkeypatch.context() as patch:
-        patch.setattr(Change, "commit", lambda change: None)
+    with stopping_at_commit(stocked.root, committed=False):
         loads.load_batches(stocked, batches, "february")
     assert stocked.customers.count() == 9
 

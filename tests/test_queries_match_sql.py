@@ -1,61 +1,14 @@
 """Every query that SQL can state gives the rows that DuckDB computes from its statement."""
 
-import importlib
-import importlib.util
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from shopstrata.plans.catalogue import all_queries
-from tests.support import NO_BROADCASTS, assert_matches_sql, settings
-
-SORTED_RESULTS = {
-    "large_delivered_orders",
-    "top_customers",
-    "repeat_customers",
-    "product_sales_by_city",
-    "rfm_metrics",
-    "above_average_customers",
-    "rfm_leaderboard",
-    "segment_counts",
-}
-
-# The awkward shop takes the joins that large tables would, in a time zone half an hour off UTC's hours.
-EXPORTS = {
-    "small_export": {},
-    "awkward_export": {**NO_BROADCASTS, "spark.sql.session.timeZone": "Asia/Kolkata"},
-    "empty_export": {},
-}
-
-
-def statement_of(query) -> str | None:
-    """The constant of the query's name in the SQL module beside the query."""
-    module = f"{query.__module__}_sql"
-    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), query.__name__.upper(), None)
-
-
-def compare(spark, query, export: str, session_settings: dict[str, str]) -> None:
-    session = spark.newSession()
-    with settings(session, session_settings):
-        result = query(session, export)
-        assert_matches_sql(result, statement_of(query), export, ordered=query.__name__ in SORTED_RESULTS)
-
+from tests.sql_comparison import EXPORTS, statement_of
 
-@pytest.fixture(scope="module")
-def comparisons(spark, request):
-    """Start all selected comparisons, a few at a time: on tiny tables each would leave most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (case["query"], case["export"]): pool.submit(
-            compare, spark, case["query"], request.getfixturevalue(case["export"]), EXPORTS[case["export"]]
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+QUERIES_WITH_SQL = [pytest.param(query, id=name) for name, query in all_queries().items() if statement_of(query)]
 
 
 @pytest.mark.parametrize("export", EXPORTS)
-@pytest.mark.parametrize("query", [pytest.param(q, id=name) for name, q in all_queries().items() if statement_of(q)])
-def test_query_matches_its_sql(comparisons, query, export):
-    comparisons[query, export].result()
+@pytest.mark.parametrize("sql_query", QUERIES_WITH_SQL)
+def test_query_matches_its_sql(comparisons, sql_query, export):
+    comparisons[sql_query, export].result()

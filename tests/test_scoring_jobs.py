@@ -13,7 +13,7 @@ from shopstrata.sources.history import read_history, stored_dates, upsert_scores
 from shopstrata.sources.shop import Export
 from shopstrata.tables import LOOKUP_RESPONSES, ORDERS, RFM_SNAPSHOTS
 from tests import worked_example
-from tests.support import frame, listed, rows_of, write_export
+from tests.support import frame, listed, rows_of, stopping_at_commit, write_export
 from tests.worked_example import AS_OF
 
 MONDAY, TUESDAY = date(2030, 1, 7), date(2030, 1, 8)
@@ -65,15 +65,9 @@ def test_a_run_delivers_products_from_landed_answers_and_reports_its_work(spark,
     assert report.getvalue().count("Champions") == 2
 
 
-def test_a_stopped_backfill_carries_on_with_the_missing_dates(example, warehouse, monkeypatch):
+def test_a_stopped_backfill_carries_on_with_the_missing_dates(example, warehouse):
     dates = [date(2029, 10, 31), date(2029, 11, 30), date(2029, 12, 31)]
-
-    def stop_after_storing(*arguments):
-        upsert_scores(*arguments)
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(scoring, "upsert_scores", stop_after_storing)
+    with stopping_at_commit(warehouse.root, committed=True):
         scoring.backfill_history(example.orders, warehouse, dates, dates_per_commit=2)
 
     assert scoring.backfill_history(example.orders, warehouse, dates) == dates[2:]

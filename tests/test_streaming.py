@@ -1,21 +1,18 @@
 """Streams give the same tables however their input is cut, and whenever they are stopped."""
 
 import random
-from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from shopstrata.plans import streams, streams_sql
 from shopstrata.session import CHECKPOINT_SETTING
 from shopstrata.sources.shop import Export
-from shopstrata.sources.warehouse import Change
 from shopstrata.streaming import orders, scores
 from shopstrata.streaming.sink import RunningTable
 from shopstrata.tables import COUNT, ID, LOOKUP_RESPONSES, ORDER_CHANGES, ORDER_LINES, ORDERS, Field, Table
 from tests import worked_example
 from tests.awkward_shop import awkward_tables
-from tests.support import assert_matches_sql, frame, rows_of, write_export
+from tests.support import assert_matches_sql, frame, rows_of, settings, stopping_at_commit, write_export
 
 STREAMED_TABLES = {
     streams.stream_rfm_metrics: [ORDERS],
@@ -30,7 +27,7 @@ STREAMED_TABLES = {
 
 
 @pytest.mark.parametrize("query", STREAMED_TABLES, ids=lambda query: query.__name__)
-def test_shuffled_batches_and_a_replay_give_the_same_result(spark, tmp_path, monkeypatch, query):
+def test_shuffled_batches_and_a_replay_give_the_same_result(spark, tmp_path, query):
     tables = awkward_tables(seed=2)
     shuffled = {table: random.Random(0).sample(tables[table], len(tables[table])) for table in STREAMED_TABLES[query]}
     output = str(tmp_path / "warehouse")
@@ -39,15 +36,8 @@ def test_shuffled_batches_and_a_replay_give_the_same_result(spark, tmp_path, mon
     query(spark, export, output)
 
     # The second batch is committed, but the job stops before Spark notes that, so Spark replays it.
-    commit = Change.commit
-
-    def commit_and_stop(change: Change) -> None:
-        commit(change)
-        raise InterruptedError("stopped after the commit")
-
     write_export(tmp_path, {table: rows[1::2] for table, rows in shuffled.items()})
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after the commit"):
-        patch.setattr(Change, "commit", commit_and_stop)
+    with stopping_at_commit(output, committed=True):
         query(spark, export, output)
 
     assert_matches_sql(query(spark, export, output), getattr(streams_sql, query.__name__.upper()), export)
@@ -69,12 +59,14 @@ def test_a_running_stream_takes_in_files_as_they_land(spark, tmp_path, warehouse
     assert frequencies == [[(1, 3)], [(1, 4), (2, 1)]]
 
 
-def test_a_stream_leaves_neither_scratch_folders_nor_settings_behind(spark, awkward_export, warehouse):
-    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
-    before = (set(shared.iterdir()), spark.conf.getAll)
-    shop = Export(spark, awkward_export)
-    orders.follow_new_orders(shop.stream(ORDERS.batch), shop, warehouse).awaitTermination()
-    assert (set(shared.iterdir()), spark.conf.getAll) == before
+def test_a_stream_leaves_neither_scratch_folders_nor_settings_behind(spark, awkward_export, warehouse, tmp_path):
+    shop, shared = Export(spark, awkward_export), tmp_path / "shared"
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {CHECKPOINT_SETTING: str(shared)}):
+            before = spark.conf.getAll
+            orders.follow_new_orders(shop.stream(ORDERS.batch), shop, warehouse).awaitTermination()
+            assert spark.conf.getAll == before
+    assert list(shared.iterdir()) == []
 
 
 @pytest.mark.parametrize(("summed", "expected"), [((), [(0, 3), (1, 4)]), (("amount",), [(0, 4), (1, 6)])])
