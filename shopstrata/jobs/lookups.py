@@ -1,22 +1,35 @@
 """Fetch the answers of the outside product search that enrichment builds on."""
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopstrata.operators.enrichment import lookup_backlog
 from shopstrata.operators.sales import product_catalog
+from shopstrata.session import materialise
 from shopstrata.sources.product_search import ProductSearch
 from shopstrata.sources.shop import Shop
 from shopstrata.sources.warehouse import Warehouse
 from shopstrata.tables import LOOKUP_RESPONSES
 
 
-def land_answers(shop: Shop, warehouse: Warehouse, search: ProductSearch) -> DataFrame:
+def land_answers(shop: Shop, warehouse: Warehouse, search: ProductSearch, seconds_per_commit: float = 900) -> DataFrame:
     """Ask once for each product term that the warehouse has no good answer for, and store the answers.
 
-    Failures are stored too, and the next run asks for those terms again. Returns the new answers.
+    Asking is slow, so the terms are dealt into portions that are committed one by one, each with
+    about ``seconds_per_commit`` of pauses. Failures are stored too, and the next run asks for those
+    terms again, as it does for the rest of a run that stopped. Returns the new answers.
     """
-    with warehouse.change() as change:
-        open_terms = lookup_backlog(product_catalog(shop.products, shop.categories), change.lookup_responses)
-        part = f"fetch-{change.number + 1}"
-        change.put(LOOKUP_RESPONSES, search.answers(open_terms), part)
-    return warehouse.read(LOOKUP_RESPONSES, [part])
+    backlog = lookup_backlog(product_catalog(shop.products, shop.categories), warehouse.lookup_responses)
+    open_terms = materialise(backlog.select("search_term"), "terms")
+    seconds = open_terms.count() * search.pause / search.connections
+    portions = max(math.ceil(seconds / seconds_per_commit), 1)
+
+    parts = []
+    for portion in range(portions):
+        with warehouse.change() as change:
+            parts.append(f"fetch-{change.number + 1}")
+            terms = open_terms.where(F.pmod(F.xxhash64("search_term"), F.lit(portions)) == portion)
+            change.put(LOOKUP_RESPONSES, search.answers(terms), parts[-1])
+    return warehouse.read(LOOKUP_RESPONSES, parts)

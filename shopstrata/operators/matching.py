@@ -7,6 +7,7 @@ non-matching pairs share.
 
 import math
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.text import tokens
 from shopstrata.operators.joins import lookup_join
-from shopstrata.session import materialise
+from shopstrata.session import materialise, run_together
 
 # Token sets up to this size have few enough subsets to list them.
 _LISTABLE_SIZE = 8
@@ -79,8 +80,12 @@ def similar_entries(terms: DataFrame, catalog: DataFrame, threshold: Fraction =
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    terms = materialise(terms.select("search_term", tokens("search_term").alias("tokens")), "terms")
-    entries = materialise(catalog.select("entry_id", tokens("text").alias("tokens")).distinct(), "entries")
+    texts = catalog.select("entry_id", "text").distinct()
+    terms, entries = run_together(
+        catalog.sparkSession,
+        partial(materialise, terms.select("search_term", tokens("search_term").alias("tokens")), "terms"),
+        partial(materialise, texts.select("entry_id", tokens("text").alias("tokens")), "entries"),
+    )
 
     longest_short = math.ceil((_LISTABLE_SIZE + 1) * threshold) - 1
     is_short = F.size("tokens") <= longest_short

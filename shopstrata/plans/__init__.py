@@ -2,6 +2,6 @@
 
 They combine the operators and jobs with the dates of the 2025 year-end close. A query that writes
 takes an optional ``output_dir``; without it, it writes to scratch space that lasts as long as the
-application. Beside each module, ``*_sql`` states the same results in plain DuckDB SQL, which the
-tests compare them with.
+application. Where SQL can state a result, the ``*_sql`` module beside the query does so for DuckDB,
+and the tests compare the two.
 """

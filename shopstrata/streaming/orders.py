@@ -10,7 +10,7 @@ from shopstrata.operators.joins import latest, union_all
 from shopstrata.operators.loading import accepted_rows, rejected_rows, validate_singly
 from shopstrata.operators.maintenance import CHANGE_ORDER
 from shopstrata.operators.sales import city_names, sold_lines, tagged_orders
-from shopstrata.session import materialise
+from shopstrata.session import materialise, run_together
 from shopstrata.sources.shop import Shop
 from shopstrata.sources.warehouse import Change, Warehouse
 from shopstrata.streaming.sink import RunningTable, batch_part, first_arrivals, follow
@@ -133,8 +133,11 @@ def follow_city_sales(lines: DataFrame, shop: Shop, warehouse: Warehouse, every:
     The city of every valid order is worked out once. Each batch adds only its own sums.
     """
     homes = shop.customers.select("customer_id", folded("city").alias("city_key"))
-    cities = materialise(tagged_orders(shop.orders, homes).drop("customer_id"), "order-cities")
-    names = materialise(city_names(shop.customers), "cities")
+    cities, names = run_together(
+        shop.spark,
+        lambda: materialise(tagged_orders(shop.orders, homes).drop("customer_id"), "order-cities"),
+        lambda: materialise(city_names(shop.customers), "cities"),
+    )
     shelves = shop.products.select("product_id", "category_id")
 
     def store(change: Change, new_lines: DataFrame, batch_id: int) -> None:

@@ -12,11 +12,12 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 
 from shopstrata.jobs.lookups import land_answers
-from shopstrata.operators.enrichment import FINDINGS, enriched_products, flatten_responses
+from shopstrata.operators.enrichment import FINDINGS, distinct_terms, enriched_products, flatten_responses
 from shopstrata.operators.matching import best_matches, similar_entries
 from shopstrata.sources.product_search import ProductSearch
+from shopstrata.sources.shop import Export
 from shopstrata.tables import EXTERNAL_CATALOG, LOOKUP_RESPONSES
-from tests.support import frame, listed, rows_of
+from tests.support import frame, listed, rows_of, stopping_at_commit
 
 FAILED = (True, None, None, 0)
 GOOD = '{"count": 7, "products": [{"nutriscore_grade": "a", "ecoscore_grade": "b"}]}'
@@ -125,3 +126,17 @@ def test_only_terms_without_a_good_answer_are_asked_again(example, warehouse):
     assert ask(lambda url, timeout: (200, '{"count": 2}')) == [("Acme oil", 200)]
     enriched = enriched_products(example.products, warehouse.lookup_responses)
     assert rows_of(enriched.select("product_id", "match_count")) == [(1, 1), (2, 1), (3, 2)]
+
+
+def test_a_stopped_lookup_keeps_its_answers_and_asks_only_for_the_rest(spark, small_export, warehouse):
+    shop = Export(spark, small_export)
+    search = ProductSearch("https://search.invalid/", pause=0.001, connections=1, get=lambda url, timeout: (200, "{}"))
+    with stopping_at_commit(warehouse.root, committed=True):
+        land_answers(shop, warehouse, search, seconds_per_commit=0.03)
+    kept = warehouse.lookup_responses.count()
+    rest = land_answers(shop, warehouse, search, seconds_per_commit=0.03).count()
+
+    assert kept > 0
+    assert rest > 0
+    terms = distinct_terms(shop.products).select("search_term")
+    assert rows_of(warehouse.lookup_responses.select("search_term")) == rows_of(terms)
