@@ -13,6 +13,16 @@ from shopstrata.operators.sales import sold_lines, tagged_orders
 
 NEWCOMERS = "new"
 
+# The segment sizes of all months. Each month multiplies the sizes before it by the matrix of rates.
+_SIZES_BY_MONTH = """
+aggregate(
+    sequence(1, months),
+    cast(array(start) AS array<array<double>>),
+    (so_far, month) -> array_append(so_far, transform(rates_into, rates ->
+        aggregate(zip_with(so_far[month - 1], rates, (size, rate) -> size * rate), 0D, (sum, inflow) -> sum + inflow)
+    ))
+)"""
+
 
 def profile(history: DataFrame) -> DataFrame:
     """Per snapshot date and segment: size, revenue, their shares of that date, and typical values."""
@@ -62,7 +72,6 @@ def forecast(moves: DataFrame, last_date: date, months: int = 12) -> DataFrame:
     The rate from one segment to another is its share of all observed moves out of the first. A
     segment that was never observed keeps its customers. Nobody joins or leaves.
     """
-    indices = range(len(SEGMENTS))
 
     def counted(condition: str) -> str:
         return f"double(zeroifnull(sum(if({condition}, customers, 0))))"
@@ -73,13 +82,11 @@ def forecast(moves: DataFrame, last_date: date, months: int = 12) -> DataFrame:
         return f"coalesce(try_divide({counted(arriving)}, {counted(leaving)}), {float(source == target)}D)"
 
     start = (counted(f"snapshot_date = DATE '{last_date}' AND to_segment = '{name}'") for name in SEGMENTS)
-    rates = (f"array({', '.join(rate(source, target) for target in SEGMENTS)})" for source in SEGMENTS)
-    next_sizes = (" + ".join(f"path[month][{a}] * rates[{a}][{b}]" for a in indices) for b in indices)
-    step = f"(path, month) -> array_append(path, array({', '.join(next_sizes)}))"
+    rates_into = (f"array({', '.join(rate(source, target) for source in SEGMENTS)})" for target in SEGMENTS)
     return (
-        moves.selectExpr(f"array({', '.join(start)}) start", f"array({', '.join(rates)}) rates")
-        .selectExpr(f"aggregate(sequence(0, {months - 1:d}), cast(array(start) AS array<array<double>>), {step}) path")
-        .selectExpr("posexplode(path) AS (months_ahead, sizes)")
+        moves.selectExpr(f"array({', '.join(start)}) start", f"array({', '.join(rates_into)}) rates_into")
+        .withColumn("months", F.lit(months))
+        .selectExpr(f"posexplode({_SIZES_BY_MONTH}) AS (months_ahead, sizes)")
         .select(
             "months_ahead",
             F.explode(F.map_from_arrays(F.lit(list(SEGMENTS)), "sizes")).alias("segment", "expected_customers"),
