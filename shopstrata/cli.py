@@ -18,7 +18,7 @@ from shopstrata.sources.product_search import ProductSearch
 from shopstrata.sources.shop import Export, Shop
 from shopstrata.sources.warehouse import Warehouse
 from shopstrata.streaming import orders, products, scores
-from shopstrata.tables import BATCH_TABLES, LOOKUP_RESPONSES, ORDER_CHANGES, ORDER_LINES, ORDERS, Table
+from shopstrata.tables import BATCH_TABLES, LOOKUP_RESPONSES, ORDER_CHANGES, ORDER_LINES, ORDERS, SHOP_TABLES, Table
 
 _SHOWN_ROWS = 30
 _BATCH_TABLES = {table.name: table for table in BATCH_TABLES}
@@ -67,18 +67,24 @@ def build(call: Invocation) -> None:
 
 def load(call: Invocation) -> None:
     """Append the export's batches, quarantining bad rows or, with --strict, refusing them all."""
-    arguments = (call.warehouse, call.batches, call.options.delivery, call.shop.read_all())
+    warehouse = call.warehouse
+    arguments = (warehouse, call.batches, call.options.delivery, call.shop.read_all())
     if not call.options.strict:
         loads.load_batches(*arguments)
-        _show(loads.database_summary(call.warehouse.current()))
     elif not (broken := loads.load_strictly(*arguments).where("violations > 0")).isEmpty():
         _show(broken)
         raise SystemExit(f"Nothing was loaded; the table {loads.VIOLATION_REPORT} lists the violations.")
+    # A first load copies only the tables that get a batch, and those refer to the others.
+    if missing := [table for table in SHOP_TABLES if not warehouse.current().parts(table)]:
+        warehouse.replace(call.shop.read_all(*missing))
+    _show(loads.database_summary(warehouse.current()))
 
 
 def merge(call: Invocation) -> None:
-    """Apply the export's change log to the orders."""
-    upkeep.merge_order_changes(call.shop, call.warehouse, call.export.order_changes)
+    """Apply the export's change log to the orders. A deleted order takes its lines along."""
+    warehouse, changes = call.warehouse, call.export.order_changes
+    upkeep.delete_orders(call.shop, warehouse, maintenance.last_changes(changes).where("op = 'delete'"))
+    upkeep.merge_order_changes(warehouse, warehouse, changes)
 
 
 def totals(call: Invocation) -> None:

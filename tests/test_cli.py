@@ -5,6 +5,7 @@ from io import StringIO
 import pytest
 
 from shopstrata.cli import main
+from shopstrata.operators.maintenance import audit
 from shopstrata.sources.history import stored_dates
 
 
@@ -27,6 +28,13 @@ def test_a_day_from_build_to_dashboard(run, warehouse):
     assert "Champions" in run("sql 'SELECT rfm_segment(max(rfm_score)) FROM rfm_scores_ntile'")
 
 
+def test_a_first_load_and_a_merge_leave_no_product_or_line_without_its_parent(run, warehouse):
+    run("load january --only products")
+    run("merge --tables warehouse")
+    violations = {row.rule: row.violations for row in audit(warehouse.read_all()).collect()}
+    assert [violations[rule] for rule in ("product_category", "line_order", "line_product")] == [0, 0, 0]
+
+
 def test_a_followed_table_can_be_read_with_sql(run):
     run("follow hourly_activity")
     assert "true" in run("sql 'SELECT sum(changes) > 0 FROM hourly_activity'")
