@@ -16,6 +16,14 @@ _MOST_HOT_KEYS = 200
 _PIECES_PER_PARTITION = 16
 
 
+def spare_name(rows: DataFrame, wanted: str) -> str:
+    """A name for a working column that no column of ``rows`` has, in any case."""
+    taken = {name.lower() for name in rows.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
@@ -83,9 +91,10 @@ def lookup_join(
         return facts.join(dimension, keys, how)
     ways_by_key = F.expr(f"map({', '.join(f'{key}L, {ways}' for key, ways in hot.items())})")
     ways = F.when(fingerprint.isin(*hot), ways_by_key[fingerprint]).otherwise(1)
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salt = spare_name(facts, "_salt")
+    dealt = facts.withColumn(salt, F.pmod(F.hash(spread_by), ways))
+    repeated = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return dealt.join(repeated, [*keys, salt], how).drop(salt)
 
 
 def _hot_keys(keys: DataFrame) -> dict[int, int]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -102,6 +102,22 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialise_bucketed(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """Like :func:`materialise`, but in buckets by ``keys``, so that joins on them leave these rows in place.
+
+    Spark keeps a bucket layout only in the catalog. The entry made for it is dropped as soon as it has
+    been read; that leaves the files alone.
+    """
+    spark = rows.sparkSession
+    table, buckets = f"{label}_{uuid.uuid4().hex}", shuffle_partitions(spark)
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer.saveAsTable(table, "parquet", path=f"{scratch_folder(spark, label)}/rows", compression="zstd")
+    try:
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order.
 
