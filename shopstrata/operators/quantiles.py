@@ -3,35 +3,33 @@
 Splitting rows into five buckets by rank does not need every rank. It needs only the four rows at
 which one bucket ends, the *cut points*; every other row is placed by comparing it with those.
 
-They are found in two passes that shuffle next to nothing:
+They are found by counting, in passes that shuffle next to nothing:
 
-1. A quantile sketch gives, for each cut, a narrow bracket of values that is certain to hold it.
-2. Rows below the bracket are only counted. The few inside it are sorted, and the cut point is the
-   one at the missing rank.
+1. Rows are counted into bins of nearby values. The bin that holds a cut's rank is its *bracket*.
+2. While a bracket is large, only its rows are counted again, into finer bins: by value, or by id
+   once they all have the same value.
+3. The few rows that are left are sorted, and the cut point is the one at the missing rank.
 
-Each task summarises its own rows in both passes, so neither a huge group nor a value that most rows
-share ends up in one task. Measures must be whole numbers and never null. Ties are broken by a
-numeric id that is unique within a group.
+Each task counts its own rows first, and no task sorts more than about ``MOST_SORTED`` bins or rows
+per cut, however large a group or a tie is. Measures must be whole numbers and never null. Ties are
+broken by a numeric id that is unique within a group.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.operators.joins import lookup_join
 from shopstrata.session import materialise
 
 QUINTILES = 5
-# One task merges all sketches of a group, some forty a second, so tasks beyond these share a sketch.
-MOST_SKETCHES = 4000
 
-_SKETCH_ACCURACY = 10_000
-# From which group size on a bracket reaches how far to either side of its cut, as a share of the
-# group. Each leaves at least four rows beyond the sketch's error, because a rule's last rank lies
-# up to two rows off the exact share.
-_BRACKET_REACH = ((20_000, 0.0003), (250, 0.02), (0, 1.0))
+_BIN_BITS = 16
+MOST_SORTED = 1 << _BIN_BITS
+
+_CUTS = "sort_array(collect_list(struct(measure, cut, (low AS value, first_id AS id) AS point))).point"
 
 
 @dataclass(frozen=True)
@@ -67,12 +65,16 @@ class Groups:
     columns: tuple[str, ...] = ()
     few: bool = False
 
+    def hold(self, facts: DataFrame) -> DataFrame:
+        """Compute a fixed number of rows per group once."""
+        return facts.sparkSession.createDataFrame(facts.toArrow()) if self.few else materialise(facts, "groups")
+
     def attach(self, rows: DataFrame, facts: DataFrame, spread_by: str, *also_on: str) -> DataFrame:
-        """Join a fixed number of rows per group to all rows of the group."""
+        """Join held facts to all rows of their group."""
         keys = [*self.columns, *also_on]
         if self.few:
             return rows.join(F.broadcast(facts), keys)
-        return lookup_join(rows, materialise(facts, "groups"), keys, spread_by=spread_by)
+        return lookup_join(rows, facts, keys, spread_by=spread_by)
 
 
 WHOLE_TABLE = Groups(few=True)
@@ -83,26 +85,28 @@ def with_quintiles(
 ) -> DataFrame:
     """Add ``<measure>_bucket`` (1 to 5) for each measure, and the group's size as ``population``.
 
-    ``rows`` is read three times, so it should be a stored or materialised table.
+    ``rows`` is read several times, so it should be a stored or materialised table.
     """
     cuts = cut_points(rows, measures, tie_breaker, rule, QUINTILES, groups)
     if not groups.columns:
         rows = rows.withColumns(_as_constants(cuts))
-    elif groups.few:
-        rows = groups.attach(rows, rows.sparkSession.createDataFrame(cuts.toArrow()), tie_breaker)
     else:
-        rows = groups.attach(rows, cuts, tie_breaker)
+        rows = groups.attach(rows, groups.hold(cuts), tie_breaker)
+    return rows.selectExpr("* EXCEPT (cuts)", _bucket_columns(measures, tie_breaker))
 
-    def bucket(index: int, measure: str) -> str:
-        row = f"(bigint(`{measure}`) AS value, bigint(`{tie_breaker}`) AS id)"
-        first_cut = index * (QUINTILES - 1)
-        branches = " ".join(f"WHEN {row} <= get(cuts, {first_cut + i}) THEN {i + 1}" for i in range(QUINTILES - 1))
-        return f"CASE {branches} ELSE {QUINTILES} END AS `{measure}_bucket`"
 
-    # A generator computes each bucket once. As plain columns they would be copied into every later
-    # filter on a score or segment, until the generated code is too large for the JVM to compile.
-    buckets = ", ".join(bucket(index, measure) for index, measure in enumerate(measures))
-    return rows.selectExpr("* EXCEPT (cuts)", f"inline(array(struct({buckets})))")
+def with_quintiles_sql(table: str, measures: Sequence[str], tie_breaker: str, rule: CutRule) -> str:
+    """:func:`with_quintiles` over a whole table as one statement, for views that must follow their tables.
+
+    A statement cannot loop, so it always narrows three times. That bounds a tie over any 64-bit ids.
+    """
+    values = f"(SELECT {', '.join(_unpivoted(measures, tie_breaker))} FROM {table})"
+    brackets = _first_brackets(values, (), rule, QUINTILES)
+    for last in (False, False, False, True):
+        members = f"(SELECT /*+ BROADCAST(brackets) */ * FROM {values} JOIN ({brackets}) brackets USING (measure))"
+        brackets = _narrower_brackets(members, (), last)
+    cuts = f"(SELECT {_CUTS} FROM ({brackets}))"
+    return f"SELECT * EXCEPT (cuts), {_bucket_columns(measures, tie_breaker)} FROM (SELECT *, {cuts} cuts FROM {table})"
 
 
 def with_scores(rows: DataFrame, measure: str, tie_breaker: str, rule: CutRule) -> DataFrame:
@@ -124,48 +128,77 @@ def cut_points(
 
     ``cuts`` lists the ``value`` and ``id`` of those rows measure by measure, lowest cut first.
     """
-    by = groups.columns
-    # One number that never falls as (value, id) rises, so that a sketch can split tied values too.
-    place = "double(value) + signum(id) * log1p(abs(double(id))) / 100"
-    unpivoted = f"posexplode(array({', '.join(f'bigint(`{measure}`)' for measure in measures)})) AS (measure, value)"
-    values = rows.selectExpr(*by, f"bigint(`{tie_breaker}`) id", unpivoted).withColumn("place", F.expr(place))
-
-    # All rows below a bracket collapse into one row with a null value, which sorts first.
-    cut = [*by, "measure", "cut"]
-    near_cut = (
-        groups.attach(values, _brackets(values, by, buckets), "id", "measure")
-        .where("place <= high")
-        .selectExpr(*cut, "population", "if(place >= low, value, NULL) value", "if(place >= low, id, NULL) id")
-        .groupBy(*cut, "population", "value", "id")
-        .count()
-    )
-    up_to_here = Window.partitionBy(*cut).orderBy("value", "id").rowsBetween(Window.unboundedPreceding, 0)
-    found = (
-        near_cut.withColumns({"rank": F.sum("count").over(up_to_here), "buckets": F.lit(buckets)})
-        .where(f"{rule.last_rank} BETWEEN rank - count + 1 AND rank AND id IS NOT NULL")
-        .groupBy(*by, "population")
-        .agg(F.expr("sort_array(collect_list(struct(measure, cut, value, id))) cuts"))
-    )
-    expected = len(measures) * (buckets - 1)
-    complete = f"if(size(cuts) = {expected}, cuts, raise_error('A cut point lies outside its bracket.'))"
-    return found.withColumn("cuts", F.expr(f"transform({complete}, point -> (point.value, point.id))"))
-
-
-def _brackets(values: DataFrame, by: Sequence[str], buckets: int) -> DataFrame:
-    """Per group, measure and cut, the places ``low`` and ``high`` between which the cut point lies."""
-    shares, first_marks = [], []
-    for smallest_group, reach in _BRACKET_REACH:
-        first_marks.append(f"WHEN population >= {smallest_group} THEN {len(shares)}")
-        for cut in range(1, buckets):
-            shares += [max(cut / buckets - reach, 0.0), min(cut / buckets + reach, 1.0)]
-    marks = f"percentile_approx(place, array({', '.join(f'{share}D' for share in shares)}), {_SKETCH_ACCURACY})"
-    return (
-        values.coalesce(MOST_SKETCHES)
-        .groupBy(*by, "measure")
-        .agg(F.expr("count(*) population"), F.expr(f"{marks} marks"))
-        .selectExpr("*", f"CASE {' '.join(first_marks)} END first", f"explode(sequence(1, {buckets - 1})) cut")
-        .selectExpr("* EXCEPT (marks, first)", "marks[first + 2 * cut - 2] low", "marks[first + 2 * cut - 1] high")
-    )
+    by, sql = groups.columns, rows.sparkSession.sql
+    values = rows.selectExpr(*by, *_unpivoted(measures, tie_breaker))
+    brackets, last = sql(_first_brackets("{rows}", by, rule, buckets), rows=values), False
+    while not last:
+        brackets = groups.hold(brackets)
+        last = brackets.where(f"members > {MOST_SORTED} AND (low < high OR first_id < last_id)").isEmpty()
+        brackets = sql(_narrower_brackets("{rows}", by, last), rows=groups.attach(values, brackets, "id", "measure"))
+    return brackets.groupBy(*by, "population").agg(F.expr(_CUTS).alias("cuts"))
+
+
+def _unpivoted(measures: Sequence[str], tie_breaker: str) -> list[str]:
+    values = ", ".join(f"bigint(`{measure}`)" for measure in measures)
+    return [f"bigint(`{tie_breaker}`) id", f"posexplode(array({values})) AS (measure, value)"]
+
+
+def _bins(rows: str, keys: Sequence[str], bin_of_row: str) -> str:
+    """Per bin its number of ``members``, their ranges of values and ids, and the rows ``before`` it."""
+    keys = ", ".join(keys)
+    return f"""(
+        SELECT *, sum(members) OVER (PARTITION BY {keys} ORDER BY low, first_id) - members AS before
+        FROM (
+            SELECT {keys}, count(*) members, min(value) low, max(value) high, min(id) first_id, max(id) last_id
+            FROM {rows} GROUP BY {keys}, {bin_of_row}
+        )
+    )"""
+
+
+def _brackets(bins: str, by: Sequence[str]) -> str:
+    """Of each cut's bins the one that holds its ``rank``, with the rank counted from the bin's start."""
+    return f"""
+        SELECT {", ".join([*by, "measure"])}, cut, population, rank - before rank, members, low, high, first_id, last_id
+        FROM {bins} WHERE rank BETWEEN before + 1 AND before + members
+    """
+
+
+def _first_brackets(values: str, by: Sequence[str], rule: CutRule, buckets: int) -> str:
+    """Nothing is known of the values yet, so the bins are a thousandth of their value wide."""
+    keys = [*by, "measure"]
+    bins = _bins(values, keys, "int(signum(value) * log1p(abs(double(value))) * 1000)")
+    sized = f"(SELECT *, sum(members) OVER (PARTITION BY {', '.join(keys)}) population FROM {bins})"
+    per_cut = f"(SELECT *, {buckets:d} buckets, explode(sequence(1, {buckets - 1:d})) cut FROM {sized})"
+    return _brackets(f"(SELECT *, {rule.last_rank} rank FROM {per_cut})", by)
+
+
+def _narrower_brackets(bracketed: str, by: Sequence[str], last: bool) -> str:
+    """Count each bracket's rows into finer bins. In the ``last`` pass every row is a bin of its own."""
+
+    def coarsened(number: str, low: str, high: str) -> str:
+        # The halves of two longs can be subtracted without overflow.
+        bits = f"ceil(log2(double(shiftright({high}, 1) - shiftright({low}, 1)) + 1)) + 1"
+        return f"shiftright({number}, int(greatest({bits} - {_BIN_BITS}, 0)))"
+
+    finer = f"if(low < high, {coarsened('value', 'low', 'high')}, {coarsened('id', 'first_id', 'last_id')})"
+    inside = f"(SELECT * FROM {bracketed} WHERE value BETWEEN low AND high AND id BETWEEN first_id AND last_id)"
+    return _brackets(_bins(inside, [*by, "measure", "cut", "population", "rank"], "value, id" if last else finer), by)
+
+
+def _bucket_columns(measures: Sequence[str], tie_breaker: str) -> str:
+    """Each measure's bucket by comparison with ``cuts``.
+
+    A generator computes each bucket once. As plain columns they would be copied into every later
+    filter on a score or segment, until the generated code is too large for the JVM to compile.
+    """
+
+    def bucket(index: int, measure: str) -> str:
+        row = f"(bigint(`{measure}`) AS value, bigint(`{tie_breaker}`) AS id)"
+        first_cut = index * (QUINTILES - 1)
+        branches = " ".join(f"WHEN {row} <= get(cuts, {first_cut + i}) THEN {i + 1}" for i in range(QUINTILES - 1))
+        return f"CASE {branches} ELSE {QUINTILES} END AS `{measure}_bucket`"
+
+    return f"inline(array(struct({', '.join(bucket(index, measure) for index, measure in enumerate(measures))})))"
 
 
 def _as_constants(cuts: DataFrame) -> dict[str, Column]:

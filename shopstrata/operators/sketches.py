@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.money import cents, money
 from shopstrata.functions.text import folded
-from shopstrata.operators.quantiles import MOST_SKETCHES
 from shopstrata.operators.rfm import MEASURES, SCORES, with_total_score
 from shopstrata.operators.sales import city_names, sold_lines, tagged_orders, valid
 from shopstrata.session import materialise
@@ -16,6 +15,8 @@ ALL = "all"
 
 # How many intermediate sketches the tasks' sketches are merged into before the final merge.
 _MERGE_WIDTH = 64
+# One task merges all sketches of a group, some forty a second, so tasks beyond these share a sketch.
+_MOST_SKETCHES = 4000
 
 
 def _edges(measure: Column, accuracy: int) -> Column:
@@ -28,7 +29,7 @@ def quintile_edges(measures: DataFrame, accuracy: int = 2_500) -> DataFrame:
         F.struct(F.lit(name).alias("measure"), _edges(cents(name), accuracy).alias("edges")) for name in MEASURES
     )
     return (
-        measures.coalesce(MOST_SKETCHES)
+        measures.coalesce(_MOST_SKETCHES)
         .agg(F.array(*sketched).alias("sketched"), F.count("*").alias("buyers"))
         .selectExpr("buyers", "inline(sketched)")
         .selectExpr("*", "posexplode(edges) AS (index, hundredths)")

@@ -67,6 +67,24 @@ def stopping_at_commit(root: str, committed: bool):
         yield
 
 
+@contextmanager
+def rows_per_task(spark: SparkSession):
+    """Yields a list that gets, for each stage of the block, the most shuffled rows that one task read."""
+    context, group, largest = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "measured")
+    try:
+        yield largest
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, top = context.statusTracker(), context._gateway.new_array(context._jvm.double, 1)
+    top[0] = 1.0
+    for job in tracker.getJobIdsForGroup(group):
+        for stage in tracker.getJobInfo(job).stageIds:
+            if (summary := context._jsc.sc().statusStore().taskSummary(stage, 0, top)).isDefined():
+                largest.append(summary.get().shuffleReadMetrics().readRecords().apply(0))
+
+
 def duck(export: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of the export."""
     connection = duckdb.connect()

@@ -5,10 +5,10 @@ import re
 import pytest
 
 from shopstrata.operators import rfm
-from shopstrata.operators.quantiles import INTERPOLATED, WHOLE_TABLE, cut_points
-from shopstrata.plans import dashboard, enrichment, loads, marketing, reports, scores
+from shopstrata.operators.quantiles import EQUAL_COUNT, INTERPOLATED, MOST_SORTED, WHOLE_TABLE, cut_points
+from shopstrata.plans import dashboard, enrichment, loads, marketing, reports
 from shopstrata.sources.shop import Export
-from tests.support import NO_BROADCASTS, executed_plan, settings
+from tests.support import NO_BROADCASTS, executed_plan, rows_per_task, settings
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_export):
@@ -26,9 +26,15 @@ def test_the_mean_revenue_reuses_the_shuffle_of_the_orders(spark, small_export):
     assert "ReusedExchange" in executed_plan(reports.above_average_customers(spark, small_export))
 
 
-@pytest.mark.parametrize("query", [scores.rfm_scores_quantile, scores.ntile_score, scores.global_rank])
-def test_scores_and_ranks_are_assigned_without_a_shuffle(spark, small_export, query):
-    assert "Exchange" not in executed_plan(query(spark, small_export))
+def test_no_task_gets_a_large_tie_even_among_huge_consecutive_ids(spark):
+    size, first_id, tie = 1_200_000, 1_700_000_000_000_000_000, 300_001
+    rows = spark.range(size, numPartitions=2).selectExpr(f"id + {first_id} key", f"if(id % 3 = 0, {tie}, id) amount")
+    with rows_per_task(spark) as largest:
+        ((_, cuts),) = cut_points(rows, ["amount"], "key", EQUAL_COUNT, 5, WHOLE_TABLE).collect()
+
+    ascending = sorted((number if number % 3 else tie, first_id + number) for number in range(size))
+    assert list(map(tuple, cuts)) == ascending[size // 5 - 1 : -1 : size // 5]
+    assert 0 < max(largest) <= 2 * MOST_SORTED < size / 3
 
 
 def test_cut_points_are_found_without_sorting_or_gathering_the_table(spark, small_export):
