@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata import tables
+from shopstrata.session import hadoop_path
 from shopstrata.tables import Table
 
 
@@ -25,6 +26,14 @@ class Shop(ABC):
     def read_all(self, *wanted: Table) -> dict[Table, DataFrame]:
         return {table: self.read(table) for table in wanted or tables.SHOP_TABLES}
 
+    def register_shop_views(self, *wanted: Table) -> None:
+        """Offer the tables, as they stand now, to SQL users as the temporary views ``shop_<table>``."""
+        for table, rows in self.read_all(*wanted).items():
+            rows.createOrReplaceTempView(f"shop_{table.name}")
+
+    def has(self, table: Table) -> bool:
+        return table in tables.SHOP_TABLES
+
     @property
     def categories(self) -> DataFrame:
         return self.read(tables.CATEGORIES)
@@ -50,6 +59,17 @@ class Shop(ABC):
         return self.read(tables.LOOKUP_RESPONSES)
 
 
+class Overlay(Shop):
+    """The tables of one shop, and those that it lacks from another."""
+
+    def __init__(self, upper: Shop, lower: Shop) -> None:
+        self.spark = upper.spark
+        self._upper, self._lower = upper, lower
+
+    def read(self, table: Table) -> DataFrame:
+        return (self._upper if self._upper.has(table) else self._lower).read(table)
+
+
 class Export(Shop):
     """A folder with one Parquet file, or folder of files, per table.
 
@@ -68,6 +88,10 @@ class Export(Shop):
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(f"{self._stem(table)}.parquet")
 
+    def has(self, table: Table) -> bool:
+        files, path = hadoop_path(self.spark, f"{self._stem(table)}.parquet")
+        return files.exists(path)
+
     def stream(self, table: Table, files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream of its files, including files that land later."""
         reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)

@@ -37,8 +37,10 @@ class Version(Shop):
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        files, commits = hadoop_path(spark, f"{root}/commits")
-        self.number = len(files.listStatus(commits)) if files.exists(commits) else 0
+        literal_root = re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", root)
+        files, pattern = hadoop_path(spark, f"{literal_root}/commits/{'[0-9]' * 10}.json")
+        in_order = files.globStatus(pattern)
+        self.number = int(in_order[-1].getPath().getName().removesuffix(".json")) if in_order else 0
         self._tables: dict[str, dict] = self._read_commit() if self.number else {}
 
     def _commit_file(self, number: int) -> str:
@@ -65,6 +67,9 @@ class Version(Shop):
         parts = self._tables.get(table.name, {}).get("parts", {})
         return {part: [f"{self.root}/{folder}" for folder in folders] for part, folders in parts.items()}
 
+    def has(self, table: Table) -> bool:
+        return bool(self.parts(table))
+
     def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         """The table, or only some parts of it. What was never written is empty."""
         stored = self.parts(table)
@@ -159,6 +164,9 @@ class Warehouse(Shop):
     def change(self) -> Change:
         return Change(self.spark, self.root)
 
+    def has(self, table: Table) -> bool:
+        return self.current().has(table)
+
     def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         return self.current().read(table, parts)
 
@@ -174,8 +182,9 @@ class Warehouse(Shop):
         return {table.name: rows for table, rows in self.current().read_all(*contents).items()}
 
     def register_views(self) -> None:
-        """Offer every table to SQL users as a temporary view of the same name."""
+        """Offer every table to SQL users as a temporary view of the same name, as of the latest commit."""
         version = self.current()
+        version.register_shop_views()
         for name in version.table_names:
             version.read(version.table(name)).createOrReplaceTempView(name)
 

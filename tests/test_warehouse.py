@@ -89,3 +89,15 @@ def test_published_results_keep_their_order_and_reach_sql_users(spark, warehouse
     warehouse.register_views()
     files = sorted(spark.table("countdown").inputFiles())
     assert [row.id for file in files for row in spark.read.parquet(file).collect()] == list(range(99, -1, -1))
+
+
+def test_stray_and_pruned_commit_files_change_no_read(spark, warehouse):
+    for size in (1, 2, 3):
+        warehouse.replace({LEFT: spark.range(size)})
+    commits = Path(warehouse.root) / "commits"
+    (commits / "notes.txt").touch()
+    assert ids(warehouse.read(LEFT)) == [0, 1, 2]
+
+    for old in sorted(commits.glob("0*.json"))[:2]:
+        old.unlink()
+    assert (warehouse.current().number, ids(warehouse.read(LEFT))) == (3, [0, 1, 2])
