@@ -14,7 +14,8 @@ FINDINGS = ["nutri_grade", "eco_grade", "match_count"]
 # The fields read from an answer and from its first hit. As variants they keep their JSON type, so
 # that an absent count differs from a null one, and a numeric grade from a text.
 ANSWER_SCHEMA = "struct<count: variant>"
-HIT_SCHEMA = "struct<nutriscore_grade: variant, ecoscore_grade: variant>"
+_GRADE_FIELDS = ("nutriscore_grade", "ecoscore_grade")
+HIT_SCHEMA = ", ".join(f"{field} variant" for field in _GRADE_FIELDS)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -35,7 +36,12 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     intact = (
         "size(items) = 2 AND get(items, 0) IS NOT NULL AND try_cast(get(items, 1).count AS bigint) = xxhash64(body)"
     )
-    first_hit = F.expr("if(failed, NULL, get_json_object(body, '$.products[0]'))")
+    # A first element that is a string comes back unquoted and may look like an object. That takes an
+    # escaped quote, so only bodies with a backslash are asked whether the element really has fields.
+    paths = (f"get_json_object(body, '$.products[0].{field}')" for field in _GRADE_FIELDS)
+    no_object = f"contains(body, r'\\') AND coalesce({', '.join(paths)}) IS NULL"
+    first_hit = F.expr(f"if(failed OR {no_object}, NULL, get_json_object(body, '$.products[0]'))")
+    no_count = "hits IS NULL AND NOT array_contains(json_object_keys(body), 'count')"
     return (
         responses.withColumn("items", F.from_json(F.when(answered, sealed), f"array<{ANSWER_SCHEMA}>", _STRICT_JSON))
         .selectExpr("*", f"({intact}) IS NOT TRUE failed", "get(items, 0).count hits")
@@ -45,7 +51,7 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
             "failed",
             f"{_only('STRING', 'hit.nutriscore_grade')} nutri_grade",
             f"{_only('STRING', 'hit.ecoscore_grade')} eco_grade",
-            f"if(failed OR hits IS NULL, 0, {_only('BIGINT', 'hits')}) match_count",
+            f"if(failed OR {no_count}, 0, {_only('BIGINT', 'hits')}) match_count",
         )
     )
 

@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.functions.text import tokens
-from shopstrata.operators.joins import lookup_join
+from shopstrata.operators.joins import lookup_join, union_all
 from shopstrata.session import materialise, run_together
 
 # Token sets up to this size have few enough subsets to list them.
 _LISTABLE_SIZE = 8
+# An entry that holds this many of a term's rarest tokens is compared with the whole term.
+_DEEPEST_PREFIX = 3
+_BY_RARITY = "sort_array(collect_set(struct(count, token))).token ordered"
 
 
 def _postings(rows: DataFrame, *kept: str) -> DataFrame:
@@ -29,20 +32,13 @@ def _postings(rows: DataFrame, *kept: str) -> DataFrame:
 def best_matches(terms: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each distinct ``search_term``, how many entries hold all its tokens, and the best of them.
 
-    The best entry is the most popular, then the one with the smallest id. An entry reaches a term
-    in two hops, over the term's rarest token and then over its second rarest. Terms that begin with
-    the same two tokens share the first hop, and only what survives both is compared in full.
+    The best entry is the most popular, then the one with the smallest id. See :func:`candidates` for
+    how entries find the few terms that they are compared with in full.
     """
-    terms = terms.select("search_term", tokens("search_term").alias("tokens"))
-    entries = materialise(_within_vocabulary(catalog, terms), "entries")
-    routes = materialise(_routes(terms, entries), "routes")
-
-    by_token = entries.withColumn("rarest", F.explode("entry_tokens"))
-    hops = routes.select("rarest", "next_rarest").distinct()
-    hopped = lookup_join(by_token, hops, "rarest", spread_by="entry_id")
-    with_both = hopped.where("array_contains(entry_tokens, next_rarest)")
-    candidates = lookup_join(with_both, routes, ["rarest", "next_rarest"], spread_by="entry_id")
-    matches = candidates.where("size(array_except(tokens, entry_tokens)) = 0")
+    terms = materialise(terms.select("search_term", tokens("search_term").alias("tokens")), "terms")
+    token_sets, entries = in_order_of_rarity(terms.select("tokens").distinct(), catalog)
+    pairs = candidates(token_sets, entries).join(entries, "entry_id")
+    matches = pairs.where("size(array_except(tokens, ordered)) = 0")
 
     # Nulls sort first, and the complement of the id turns the smallest id into the largest value.
     best = F.expr("max(struct(popularity, ~entry_id, entry_id, nutri_grade, eco_grade)) best")
@@ -52,25 +48,51 @@ def best_matches(terms: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _within_vocabulary(catalog: DataFrame, terms: DataFrame) -> DataFrame:
-    """Each entry once, with those of its tokens that some term uses. Long texts shrink to a few."""
-    details = ["entry_id", "popularity", "nutri_grade", "eco_grade"]
-    postings = _postings(catalog.distinct().withColumn("tokens", tokens("text")), *details)
-    used = lookup_join(postings, _postings(terms).distinct(), "token", spread_by="entry_id")
-    return used.groupBy(details).agg(F.collect_set("token").alias("entry_tokens"))
+def in_order_of_rarity(token_sets: DataFrame, catalog: DataFrame) -> list[DataFrame]:
+    """The token sets and each entry once, with those of their tokens that some set uses ``ordered`` rarest first."""
+    vocabulary = materialise(_postings(token_sets).groupBy("token").count(), "vocabulary")
 
+    def ordered(rows: DataFrame, *kept: str) -> DataFrame:
+        used = lookup_join(_postings(rows, *kept), vocabulary, "token", spread_by=kept[0])
+        return materialise(used.repartition(kept[0]).groupBy(*kept).agg(F.expr(_BY_RARITY)), "ordered")
 
-def _routes(terms: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each distinct token set whose tokens all occur in the catalogue, with its two rarest tokens."""
-    frequencies = entries.select(F.explode("entry_tokens").alias("token")).groupBy("token").count()
-    postings = _postings(terms.select("tokens").distinct(), "tokens")
-    return (
-        lookup_join(postings, frequencies, "token", spread_by="tokens")
-        .groupBy("tokens")
-        .agg(F.expr("sort_array(collect_list(struct(count, token))).token by_rarity"))
-        .where("size(by_rarity) = size(tokens)")
-        .selectExpr("tokens", "by_rarity[0] rarest", "coalesce(get(by_rarity, 1), by_rarity[0]) next_rarest")
+    entries = catalog.withColumn("tokens", tokens("text"))
+    return run_together(
+        catalog.sparkSession,
+        partial(ordered, token_sets, "tokens"),
+        partial(ordered, entries, "entry_id", "popularity", "nutri_grade", "eco_grade"),
+    )
+
+
+def candidates(token_sets: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pairs of ``entry_id`` and ``tokens``, among which every entry that holds a whole set comes exactly once.
+
+    The sets form a tree of prefixes, rarest token first, and each entry walks down the prefixes that it
+    holds. At each it takes the cheaper way: it meets all sets below if they are no more than its own
+    later tokens, and otherwise tries those tokens as the next step. So a token that many terms share
+    never pairs its entries with all of them.
+    """
+    depths = f"explode(sequence(1, least(size(ordered), {_DEEPEST_PREFIX}))) depth"
+    below = token_sets.selectExpr("*", depths).selectExpr(
+        "array_join(slice(ordered, 1, depth), ' ') prefix", "depth = size(ordered) ends_here", "tokens"
     )
+    prefixes = materialise(below.groupBy("prefix").agg(F.count("*").alias("sets")), "prefixes")
+
+    walked, steps = [], entries.selectExpr("entry_id", "posexplode(reverse(ordered)) AS (later, prefix)")
+    for depth in range(1, _DEEPEST_PREFIX + 1):
+        stops = F.expr("sets <= later") | F.lit(depth == _DEEPEST_PREFIX)
+        reached = lookup_join(steps, prefixes, "prefix", spread_by="entry_id").withColumn("stops", stops)
+        walked.append(reached := materialise(reached, "walk"))
+        steps = (
+            reached.where("NOT stops")
+            .join(entries, "entry_id")
+            .selectExpr("entry_id", "prefix", "posexplode(slice(reverse(ordered), 1, later)) AS (later, token)")
+            .selectExpr("entry_id", "later", "concat(prefix, ' ', token) prefix")
+        )
+    # An entry that walks on must still meet the sets that end where it stands.
+    offered = below.selectExpr("prefix", "explode(if(ends_here, array(true, false), array(true))) stops", "tokens")
+    met = lookup_join(union_all(walked), offered, ["prefix", "stops"], spread_by="entry_id")
+    return met.select("entry_id", "tokens")
 
 
 def similar_entries(terms: DataFrame, catalog: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
@@ -134,31 +156,40 @@ def _subsets(rows: DataFrame, wanted: set[tuple[int, int, int]]) -> DataFrame:
 
 
 def _pairs_by_prefix(terms: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """Similar pairs among long terms, by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).
+    """Similar pairs among long terms, by prefix filtering with two tokens (Wang, Li and Feng, 2012).
 
-    With all tokens in one order, rarest among the terms first, two similar sets must share a token
-    near the front of both. An entry that has too few of the terms' tokens drops out at once.
+    With all tokens in one order, rarest among the terms first, the first two tokens that similar sets
+    share lie near the front of both. The key is such a pair and the term's length. An entry that is too
+    long or has too few of the terms' tokens drops out at once.
     """
     top, bottom = threshold.as_integer_ratio()
     frequencies = _postings(terms).groupBy("token").count()
-    shortest_term = terms.select(F.min(F.size("tokens"))).scalar()
-
-    def fronts(rows: DataFrame, key: str) -> DataFrame:
-        needed = f"int((length * {top} + {bottom - 1}) div {bottom})"
-        postings = _postings(rows.withColumn("length", F.size("tokens")), key, "length")
-        return (
-            lookup_join(postings, frequencies, "token", spread_by=key)
-            .groupBy(key, "length")
-            .agg(F.expr("sort_array(collect_list(struct(count, token))).token ordered"))
-            .selectExpr("*", f"explode(slice(ordered, 1, greatest(size(ordered) - {needed} + 1, 0))) token")
-        )
-
-    term_fronts = fronts(terms, "search_term").withColumnsRenamed({"length": "term_length", "ordered": "term_ordered"})
-    entry_fronts = fronts(entries.where(F.size("tokens") * bottom >= shortest_term * top), "entry_id")
+    lengths = F.lit(sorted(terms.select(F.collect_set(F.size("tokens"))).first()[0])).cast("array<int>")
+
+    def ordered(rows: DataFrame, *kept: str) -> DataFrame:
+        postings = _postings(rows.withColumn("length", F.size("tokens")), *kept, "length")
+        known = lookup_join(postings, frequencies, "token", spread_by=kept[0])
+        return known.groupBy(*kept, "length").agg(F.expr(_BY_RARITY))
+
+    def signatures(rows: DataFrame, fewest_shared: str) -> DataFrame:
+        # The empty token ends every set, so that sets which need share only one token have a pair too.
+        front = f"slice(array_append(ordered, ''), 1, int(greatest(size(ordered) - ({fewest_shared}) + 2, 0))) front"
+        firsts = rows.selectExpr("*", front).selectExpr("*", "posexplode(front) AS (place, one)")
+        return firsts.selectExpr("* EXCEPT (front, place)", "explode(slice(front, place + 2, size(front))) other")
+
+    term_keys = signatures(ordered(terms, "search_term"), f"(length * {top} + {bottom - 1}) div {bottom}")
+    term_keys = term_keys.withColumnsRenamed({"length": "term_length", "ordered": "term_ordered"})
+    size = F.size("tokens")
+    fitting = F.filter(lengths, lambda length: F.least(length, size) * bottom >= F.greatest(length, size) * top)
+    entries = ordered(entries.withColumn("fitting", fitting).where("size(fitting) > 0"), "entry_id", "fitting")
+    entry_keys = signatures(
+        materialise(entries, "entries").selectExpr("* EXCEPT (fitting)", "explode(fitting) term_length"),
+        f"((length + term_length) * {top} + {top + bottom - 1}) div {top + bottom}",
+    )
     return (
-        lookup_join(entry_fronts, term_fronts, "token", spread_by="entry_id")
+        lookup_join(entry_keys, term_keys, ["one", "other", "term_length"], spread_by="entry_id")
         .withColumn("common", F.array_intersect("ordered", "term_ordered"))
-        .where("get(common, 0) = token")
+        .where("get(common, 0) = one AND nvl(get(common, 1), '') = other")
         .selectExpr("search_term", "entry_id", "size(common) shared", "length + term_length - size(common) in_either")
         .where(f"shared * {bottom} >= in_either * {top}")
     )

@@ -7,13 +7,14 @@ import urllib.request
 from datetime import UTC, datetime
 from fractions import Fraction
 from io import BytesIO
+from itertools import product
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
 from shopstrata.jobs.lookups import land_answers
-from shopstrata.operators.enrichment import FINDINGS, distinct_terms, enriched_products, flatten_responses
-from shopstrata.operators.matching import best_matches, similar_entries
+from shopstrata.operators.enrichment import FINDINGS, enriched_products, flatten_responses, lookup_backlog
+from shopstrata.operators.matching import best_matches, candidates, in_order_of_rarity, similar_entries
 from shopstrata.sources.product_search import ProductSearch
 from shopstrata.sources.shop import Export
 from shopstrata.tables import EXTERNAL_CATALOG, LOOKUP_RESPONSES
@@ -37,6 +38,9 @@ ANSWERS = [
     (200, '{"count": 3, "products": []}', (False, None, None, 3)),
     (200, '{"products": [{"nutriscore_grade": "", "count": 5}]}', (False, "", None, 0)),
     (200, '{"products": [{"nutriscore_grade": ["a"], "ecoscore_grade": "\\u00e9"}]}', (False, None, "é", 0)),
+    (200, json.dumps({"products": ['{"nutriscore_grade": "a"}']}), (False, None, None, 0)),
+    (200, '{"count": {"a": 1, "a": 2}}', (False, None, None, None)),
+    (200, '{"products": [{"nutriscore_grade": "a"}, {"a": 1, "a": 2}]}', (False, "a", None, 0)),
     (200, '{"count": null}', (False, None, None, None)),
     (200, '{"count": "7"}', (False, None, None, None)),
     (200, json.dumps({"padding": "x" * 200_000, "count": 1}), (False, None, None, 1)),
@@ -90,6 +94,12 @@ def test_best_matches_equal_a_comparison_of_all_pairs(spark, word_sets):
     assert rows_of(found.select("search_term", "entry_id", "match_count")) == sorted(expected)
 
 
+def test_tokens_that_many_terms_share_do_not_multiply_the_candidates(spark):
+    names = [{f"brand{a}", f"scent{b}", f"kind{c}"} for a, b, c in product(range(10), repeat=3)]
+    terms, catalog = as_frames(spark, names, names)
+    assert candidates(*in_order_of_rarity(terms.selectExpr("split(search_term, ' ') tokens"), catalog)).count() == 1000
+
+
 def test_a_match_at_the_end_of_a_very_long_text_is_found(spark):
     long_text = [*(f"filler{number}" for number in range(50_000)), "fig", "soap"]
     found = best_matches(*as_frames(spark, [{"fig", "soap"}], [long_text]))
@@ -138,5 +148,5 @@ def test_a_stopped_lookup_keeps_its_answers_and_asks_only_for_the_rest(spark, sm
 
     assert kept > 0
     assert rest > 0
-    terms = distinct_terms(shop.products).select("search_term")
+    terms = lookup_backlog(shop.products, shop.lookup_responses).select("search_term")
     assert rows_of(warehouse.lookup_responses.select("search_term")) == rows_of(terms)
