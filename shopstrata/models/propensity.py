@@ -29,8 +29,8 @@ _FEATURES = (
     # How many orders the buyer's usual pace would have brought since the last one.
     "log1p(recency * frequency / (tenure - recency + 90))",
 )
-_FEWEST_EXAMPLES = 2 * len(_FEATURES)
-_RIDGE = 0.001
+# The penalty on the standardised weights. It is divided by the number of examples, so it steadies small fits.
+_RIDGE = 2.0
 
 
 def _describe_buyers(orders: DataFrame, cutoff: date, horizon_days: int) -> tuple[DataFrame, DataFrame]:
@@ -70,21 +70,21 @@ def _linear_score(model: LogisticRegressionModel | LinearRegressionModel) -> Col
 
 
 def _learn_chance(buyers: DataFrame) -> Column:
-    """A logistic regression, or the base rate where one of the outcomes is too rare to learn from."""
+    """A logistic regression, or the base rate if only one outcome has ever occurred."""
     returned, everyone = buyers.selectExpr("count_if(repurchased)", "count(*)").first()
-    if min(returned, everyone - returned) < _FEWEST_EXAMPLES:
+    if returned in (0, everyone):
         return F.lit((returned + 0.5) / (everyone + 1))
-    model = LogisticRegression(regParam=_RIDGE, tol=1e-5).fit(_examples(buyers, "double(repurchased)"))
+    model = LogisticRegression(regParam=_RIDGE / everyone, tol=1e-5).fit(_examples(buyers, "double(repurchased)"))
     return 1 / (1 + F.exp(-_linear_score(model)))
 
 
 def _learn_log_spend(buyers: DataFrame) -> Column:
     """ln(1 + spend) of a buyer who does return, kept within the range that was seen."""
     examples = _examples(buyers.where("repurchased"), "log1p(greatest(actual_spend, 0))")
-    size, mean, highest = examples.selectExpr("count(*)", "avg(label)", "max(label)").first()
-    if size < _FEWEST_EXAMPLES or mean == highest:
-        return F.lit(mean or 0.0)
-    model = LinearRegression(regParam=_RIDGE, solver="normal").fit(examples)
+    size, lowest, highest = examples.selectExpr("count(*)", "min(label)", "max(label)").first()
+    if lowest == highest:
+        return F.lit(highest or 0.0)
+    model = LinearRegression(regParam=_RIDGE / size, solver="normal").fit(examples)
     return F.least(F.greatest(_linear_score(model), F.lit(0.0)), F.lit(highest))
 
 

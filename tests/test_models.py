@@ -103,6 +103,13 @@ def test_predictions_do_not_look_past_the_cutoff(spark, medium_export):
     assert predicted_from(orders) == pytest.approx(predicted_from(past), rel=1e-9)
 
 
+def test_a_few_buyers_get_chances_of_their_own(spark, small_export):
+    orders = Export(spark, small_export).orders
+    few = orders.join(orders.select("customer_id").distinct().orderBy("customer_id").limit(30), "customer_id")
+    chances = listed(propensity.repurchase_chances(few, THIRD_QUARTER_END, 92).select("probability"))
+    assert len(set(chances)) > len(chances) / 2
+
+
 def offers(recommended) -> dict[int, list[int]]:
     """Each customer's products in order, checking that positions have no gaps and scores never rise."""
     lists, last_score = defaultdict(list), {}
@@ -131,11 +138,14 @@ def test_recommendations_are_new_personal_and_beat_the_bestsellers(spark, medium
     assert sum(lists[c] != bestsellers[c] for c in lists) >= len(lists) / 4
 
 
-def test_a_buyer_of_nearly_everything_is_offered_what_is_left(spark):
+def test_a_buyer_of_nearly_everything_is_offered_what_is_left_however_the_work_is_split(spark, monkeypatch):
     owned = {1: range(2500), 2: range(2497), 3: range(2480), 4: [7]}
     bought = [(customer, product, date(2030, 1, 1)) for customer, products in owned.items() for product in products]
-    lists = offers(recommend(frame(spark, "customer_id long, product_id long, bought_on date", bought)))
+    bought = frame(spark, "customer_id long, product_id long, bought_on date", bought)
+    lists = offers(recommend(bought, tastes=2, passes=2))
+    monkeypatch.setattr("shopstrata.models.recommendations._STRAND_SIZE", 70)
 
+    assert offers(recommend(bought.repartition(3), tastes=2, passes=2)) == lists
     assert {customer: len(products) for customer, products in lists.items()} == {2: 3, 3: 10, 4: 10}
     assert all(set(products).isdisjoint(owned[customer]) for customer, products in lists.items())
 
