@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from dataclasses import dataclass, field
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,7 @@ from pyspark.sql import functions as F
 from shopstrata.session import shuffle_partitions
 
 _SAMPLE_SHARE = 0.01
-# Any key beyond these holds less than half a percent of the rows, and is joined without salt.
-_MOST_HOT_KEYS = 200
+_REMEMBERED_PROFILES = 64
 # Pieces land in partitions at random, so they must be much smaller than a partition to even out.
 _PIECES_PER_PARTITION = 16
 
@@ -50,7 +50,11 @@ def latest(
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size estimate for ``rows`` is within the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return _estimated_bytes(rows) <= limit
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def lookup_join(
@@ -98,10 +102,26 @@ def lookup_join(
 
 
 def _hot_keys(keys: DataFrame) -> dict[int, int]:
-    """Each key that would fill over half a shuffle partition, and how many ways to split it."""
+    """Each key that would fill over half a shuffle partition, and how many ways to split it.
+
+    There are at most two such keys per partition. The same keys of an unchanged table are sampled only once.
+    """
     partitions = shuffle_partitions(keys.sparkSession)
-    sampled = keys.sample(_SAMPLE_SHARE, seed=0).rollup("key").count()
-    counts = dict(sampled.orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1))
+    return _profile(_Sampled(keys.semanticHash(), _estimated_bytes(keys), partitions, keys))
+
+
+@dataclass(frozen=True)
+class _Sampled:
+    plan: int
+    size: int
+    partitions: int
+    keys: DataFrame = field(compare=False)
+
+
+@lru_cache(_REMEMBERED_PROFILES)
+def _profile(column: _Sampled) -> dict[int, int]:
+    sampled = column.keys.sample(_SAMPLE_SHARE, seed=0).rollup("key").count()
+    counts = dict(sampled.where("count > 1").orderBy(F.desc("count")).take(2 * column.partitions + 1))
     sample_size = counts.pop(None, 0)
-    loads = {key: count * partitions / sample_size for key, count in counts.items()}
+    loads = {key: count * column.partitions / sample_size for key, count in counts.items()}
     return {key: math.ceil(load * _PIECES_PER_PARTITION) for key, load in loads.items() if load > 0.5}

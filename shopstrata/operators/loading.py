@@ -13,6 +13,7 @@ from shopstrata.functions.dates import strict_date
 from shopstrata.operators.checks import comparable, row_faults, taken_values, takes_default, value_of, with_presence
 from shopstrata.operators.joins import lookup_join
 from shopstrata.operators.ranking import with_position
+from shopstrata.session import materialise, run_together
 from shopstrata.tables import DATE, Field, Table
 
 
@@ -27,13 +28,17 @@ def with_ids(batch: DataFrame, key: str, stored: DataFrame, accepted: Column) ->
     """Add ``stored_id`` for the accepted rows: the id that they bring, or else a new one.
 
     New ids are consecutive in ``row_no`` order and start above every stored or accepted id, so the
-    same input always gets the same ids.
+    same input always gets the same ids. Only the rows that need an id are sorted. ``batch`` is read
+    several times, so it should be a stored or materialised table.
     """
     needs_id = accepted & F.isnull(key)
-    queued = with_position(batch.withColumn("_waits", ~needs_id), ["_waits", "row_no"], "_turn")
-    highest = stored.select(key).union(queued.where(accepted).select(key)).agg(F.max(key)).first()[0]
-    new_id = F.col("_turn") + (highest or 0)
-    return queued.withColumn("stored_id", F.when(accepted, F.coalesce(key, new_id))).drop("_waits", "_turn")
+    queued, (highest,) = run_together(
+        batch.sparkSession,
+        lambda: with_position(batch.where(needs_id), ["row_no"], "stored_id"),
+        stored.select(key).union(batch.where(accepted).select(key)).agg(F.max(key)).first,
+    )
+    others = batch.where(~needs_id).withColumn("stored_id", F.when(accepted, F.col(key)))
+    return others.unionByName(queued.withColumn("stored_id", F.col("stored_id") + (highest or 0)))
 
 
 def _rejecting(verdict: DataFrame, rule: str, applies: Column) -> DataFrame:
@@ -86,7 +91,7 @@ def validate(batch: DataFrame, table: Table, stored: Mapping[Table, DataFrame])
     verdict = _rejecting_taken(screened, batch, table, stored[table])
     for field in table.unique_fields:
         verdict = _rejecting_latecomers(verdict, batch, field, rivals=screened.where("reason IS NULL"))
-    return with_ids(verdict, table.key, stored[table], accepted=F.isnull("reason"))
+    return with_ids(materialise(verdict, "verdict"), table.key, stored[table], accepted=F.isnull("reason"))
 
 
 def accepted_rows(verdict: DataFrame, table: Table) -> DataFrame:
