@@ -13,7 +13,7 @@ from shopstrata.operators.sales import city_names, sold_lines, tagged_orders
 from shopstrata.session import materialise, run_together
 from shopstrata.sources.shop import Shop
 from shopstrata.sources.warehouse import Change, Warehouse
-from shopstrata.streaming.sink import RunningTable, batch_part, first_arrivals, follow
+from shopstrata.streaming.sink import RunningTable, append_batch, first_arrivals, follow
 from shopstrata.tables import COUNT, CUSTOMERS, FLAG, ID, INSTANT, MONEY, ORDERS, TEXT, Field, Table
 
 ORDER_STATES = RunningTable(
@@ -161,6 +161,6 @@ def follow_new_orders(orders: DataFrame, shop: Shop, warehouse: Warehouse, every
     def store(change: Change, batch: DataFrame, batch_id: int) -> None:
         verdict = materialise(validate_singly(batch, ORDERS, stored), "verdict")
         outputs = {LANDED_ORDERS: accepted_rows(verdict, ORDERS), QUARANTINED_ORDERS: rejected_rows(verdict, ORDERS)}
-        change.put_all(outputs, batch_part(batch_id))
+        append_batch(change, outputs, batch_id)
 
     return follow(orders, warehouse, "landed_orders", store, every)

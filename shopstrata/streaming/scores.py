@@ -1,15 +1,19 @@
 """Streams that keep buyers' RFM measures and scores current."""
 
+from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstrata.operators import rfm
 from shopstrata.operators.maintenance import apply_changes, last_changes, measure_changes
+from shopstrata.session import run_together, shuffle_partitions
 from shopstrata.sources.warehouse import Change, Version, Warehouse
 from shopstrata.streaming.sink import RunningTable, follow
-from shopstrata.tables import CUSTOMER_MEASURES, ORDER_CHANGES, RFM_SNAPSHOTS, Table
+from shopstrata.tables import CUSTOMER_MEASURES, INTEGER, ORDER_CHANGES, ORDERS, RFM_SNAPSHOTS, Field, Table
 
 BUYER_MEASURES = RunningTable(Table("buyer_measures", *CUSTOMER_MEASURES.fields), keys=("customer_id",))
 
@@ -20,6 +24,30 @@ _LAST_CHANGES = RunningTable(
 )
 
 
+@dataclass(frozen=True)
+class ShelvedOrders:
+    """A copy of the standing orders in ``count`` parts by a hash of ``key``, so that few keys read few parts."""
+
+    key: str
+    count: int
+
+    @property
+    def table(self) -> Table:
+        return Table(f"orders_in_{self.count}_by_{self.key}", *ORDERS.fields, Field("shelf", INTEGER))
+
+    @property
+    def _shelf(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.count)).cast("int").alias("shelf")
+
+    def store(self, change: Change, orders: DataFrame) -> None:
+        change.put_split(self.table, orders.select("*", self._shelf).hint("rebalance", "shelf"), by="shelf")
+
+    def holding(self, version: Version, keys: DataFrame) -> DataFrame:
+        """The orders on the shelves of these keys."""
+        shelves = [str(shelf) for (shelf,) in keys.select(self._shelf).distinct().collect()]
+        return version.read(self.table, shelves).drop("shelf")
+
+
 def follow_buyer_measures(orders: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``BUYER_MEASURES`` as new orders arrive. Recency moves with the day, so readers derive it."""
     return follow(rfm.customer_measures(orders), warehouse, "buyer_measures", BUYER_MEASURES.upsert, every)
@@ -31,21 +59,34 @@ def follow_scores(
     warehouse: Warehouse,
     snapshot_date: date | None = None,
     every: str | None = None,
+    shelves: int | None = None,
 ) -> StreamingQuery:
     """Publish all buyers' scores after each batch of ``changes`` to the standing ``orders``.
 
     The stream's state knows the last change of every order, so late and repeated changes do no
     harm. Only the customers whom a batch touches are measured again, but everyone is scored again,
     because one buyer's rank moves the others. Without a date, each batch is scored for its own day.
+
+    The standing orders are copied once onto ``shelves`` (by default one per shuffle partition), both by
+    order and by customer. A batch reads only the shelves of its own orders and of their customers.
     """
-    if not _CURRENT_MEASURES.exists(warehouse.current()):
-        with warehouse.change() as first:
-            _CURRENT_MEASURES.seed(first, rfm.customer_measures(orders))
+    count = shelves or shuffle_partitions(warehouse.spark)
+    by_order, by_customer = ShelvedOrders("order_id", count), ShelvedOrders("customer_id", count)
+    first = warehouse.change()
+    setup = [partial(copy.store, first, orders) for copy in (by_order, by_customer) if not first.has(copy.table)]
+    if not _CURRENT_MEASURES.exists(first):
+        setup.append(partial(_CURRENT_MEASURES.seed, first, rfm.customer_measures(orders)))
+    if setup:
+        run_together(warehouse.spark, *setup)
+        first.commit()
 
     def store(change: Change, last: DataFrame, batch_id: int) -> None:
-        orders_before = apply_changes(orders, _LAST_CHANGES.read(change, before=batch_id))
+        earlier = _LAST_CHANGES.read(change, before=batch_id)
         measures_before = _CURRENT_MEASURES.read(change, before=batch_id)
         last = _LAST_CHANGES.upsert(change, last, batch_id)
+        replaced = apply_changes(by_order.holding(change, last), earlier).join(last, "order_id", "left_semi")
+        touched = replaced.select("customer_id").union(last.select("customer_id"))
+        orders_before = apply_changes(by_customer.holding(change, touched), earlier)
         _CURRENT_MEASURES.upsert(change, measure_changes(measures_before, orders_before, last), batch_id)
         change.replace({_CURRENT_SCORES: _scored(change, snapshot_date)})
 

@@ -1,6 +1,6 @@
 """Run a stream into warehouse tables, with each micro-batch taking effect exactly once."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,6 +26,23 @@ def batch_part(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
+def append_batch(change: Change, contents: Mapping[Table, DataFrame], batch_id: int, most_parts: int = 16) -> None:
+    """Add a micro-batch to tables that only grow.
+
+    Whenever ``most_parts`` earlier parts of one tier have gathered, they become one part of the next.
+    So both the number of parts and the rewrites of a row grow only with the logarithm of the batches.
+    """
+    for table in contents:
+        tier, number = "batch", 0
+        while len(full := [part for part in change.parts(table) if part.startswith(f"{tier}-")]) >= most_parts:
+            if batch_part(batch_id) in full:
+                break
+            merged, tier = change.read(table, full), f"tier{(number := number + 1)}"
+            change.drop_parts(table, full)
+            change.put(table, merged, f"{tier}-{batch_id}")
+    change.put_all(contents, batch_part(batch_id))
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the micro-batch in which it first arrives, however late its copies.
 

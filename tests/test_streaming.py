@@ -8,7 +8,7 @@ from shopstrata.plans import streams, streams_sql
 from shopstrata.session import CHECKPOINT_SETTING
 from shopstrata.sources.shop import Export
 from shopstrata.streaming import orders, scores
-from shopstrata.streaming.sink import RunningTable
+from shopstrata.streaming.sink import RunningTable, append_batch
 from shopstrata.tables import COUNT, ID, LOOKUP_RESPONSES, ORDER_CHANGES, ORDER_LINES, ORDERS, Field, Table
 from tests import worked_example
 from tests.awkward_shop import awkward_tables
@@ -80,3 +80,22 @@ def test_merging_parts_is_safe_under_replays(spark, warehouse, summed, expected)
     version = warehouse.current()
     assert rows_of(running.read(version)) == expected
     assert len(version.parts(version.table("sums_updates"))) == 2
+
+
+def test_appended_batches_are_merged_in_tiers_and_safe_under_replays(spark, warehouse):
+    table = Table("numbers", Field("id", ID))
+    for batch_id in (0, 1, 2, 2, 3, 3, 4, 4, 5, 6, 7, 8):
+        with warehouse.change() as change:
+            append_batch(change, {table: spark.range(batch_id, batch_id + 1, numPartitions=1)}, batch_id, most_parts=2)
+    assert rows_of(warehouse.read(table)) == [(number,) for number in range(9)]
+    assert sorted(warehouse.current().parts(table)) == ["batch-8", "tier3-8"]
+
+
+def test_one_key_reads_only_its_own_shelf_of_the_standing_orders(spark, small_export, warehouse):
+    standing, copy = Export(spark, small_export).orders, scores.ShelvedOrders("order_id", 16)
+    with warehouse.change() as change:
+        copy.store(change, standing)
+    one = standing.orderBy("order_id").limit(1)
+    shelf = copy.holding(warehouse.current(), one)
+    assert len(shelf.inputFiles()) == 1 and shelf.count() < standing.count() / 8
+    assert one.exceptAll(shelf).isEmpty()
