@@ -8,20 +8,30 @@ from pyspark.sql import functions as F
 from shopstrata.operators.enrichment import lookup_backlog
 from shopstrata.operators.sales import product_catalog
 from shopstrata.session import materialise
+from shopstrata.sources.answers import known_answers
 from shopstrata.sources.product_search import ProductSearch
 from shopstrata.sources.shop import Shop
 from shopstrata.sources.warehouse import Warehouse
 from shopstrata.tables import LOOKUP_RESPONSES
 
 
-def land_answers(shop: Shop, warehouse: Warehouse, search: ProductSearch, seconds_per_commit: float = 900) -> DataFrame:
-    """Ask once for each product term that the warehouse has no good answer for, and store the answers.
+def land_answers(
+    shop: Shop,
+    warehouse: Warehouse,
+    search: ProductSearch,
+    seconds_per_commit: float = 900,
+    answers: Shop | None = None,
+) -> DataFrame:
+    """Ask once for each product term that has no good answer, and store the answers.
+
+    Answers count whether they are in the warehouse or in ``answers``, which is the shop by default.
 
     Asking is slow, so the terms are dealt into portions that are committed one by one, each with
     about ``seconds_per_commit`` of pauses. Failures are stored too, and the next run asks for those
     terms again, as it does for the rest of a run that stopped. Returns the new answers.
     """
-    backlog = lookup_backlog(product_catalog(shop.products, shop.categories), warehouse.lookup_responses)
+    known = known_answers(warehouse.current(), answers or shop)
+    backlog = lookup_backlog(product_catalog(shop.products, shop.categories), known)
     open_terms = materialise(backlog.select("search_term"), "terms")
     seconds = open_terms.count() * search.pause / search.connections
     portions = max(math.ceil(seconds / seconds_per_commit), 1)

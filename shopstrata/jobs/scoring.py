@@ -1,5 +1,6 @@
 """The daily scoring run, and the backfill of past dates."""
 
+import hashlib
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -12,13 +13,17 @@ from shopstrata.operators import rfm
 from shopstrata.operators.enrichment import enriched_products
 from shopstrata.operators.sales import product_catalog
 from shopstrata.session import run_together
-from shopstrata.sources.history import stage_scores, stored_dates, upsert_scores
+from shopstrata.sources.answers import known_answers
+from shopstrata.sources.history import stage_scores
 from shopstrata.sources.shop import Shop
 from shopstrata.sources.warehouse import Change, Warehouse
-from shopstrata.tables import LOOKUP_RESPONSES, Table
+from shopstrata.tables import DATE, Field, Table
 
 ENRICHED_PRODUCTS = "enriched_products"
 
+# The dates that an unfinished backfill has stored. Its only part is named after the backfill and its last commit.
+_BACKFILLED = Table("backfill_progress", Field("snapshot_date", DATE))
+
 
 @dataclass(frozen=True)
 class ScoringRun:
@@ -52,16 +57,18 @@ class ScoringRun:
         return "\n".join([", ".join(f"{name}: {count}" for name, count in counts.asDict().items()), *table])
 
 
-def stage_run(shop: Shop, change: Change, snapshot_date: date, enrich: bool) -> ScoringRun:
+def stage_run(
+    shop: Shop, change: Change, snapshot_date: date, enrich: bool, answers: Shop | None = None, guard: bool = False
+) -> ScoringRun:
     """Do all the work of a run as part of ``change``. Nothing shows until that is committed."""
 
     def score() -> DataFrame:
         scores = rfm.snapshot(shop.orders, snapshot_date)
-        stage_scores(change, scores)
+        stage_scores(change, scores, shop.customers if guard else None)
         return scores
 
     def enrich_products() -> DataFrame:
-        responses = (change if change.parts(LOOKUP_RESPONSES) else shop).lookup_responses
+        responses = known_answers(change, answers or shop)
         products = enriched_products(product_catalog(shop.products, shop.categories), responses)
         table = Table.from_schema(ENRICHED_PRODUCTS, products.schema)
         change.replace({table: products})
@@ -76,15 +83,20 @@ def run_scoring(
     snapshot_date: date | None = None,
     enrich: bool = True,
     report_to: TextIO | None = None,
+    answers: Shop | None = None,
+    guard: bool = False,
 ) -> ScoringRun:
     """Score all buyers for a date, today by default, and upsert them into the history.
 
     With ``enrich``, the enriched products are delivered in the same commit; they never affect the
-    scores. Search answers that were landed in the warehouse take the place of the shop's. Without
-    ``enrich``, no product or lookup data is read. The run's report is printed to ``report_to``.
+    scores. Each term takes its newest search answer, whether that was landed in the warehouse or is in
+    ``answers`` (the shop by default). Without ``enrich``, no product or lookup data is read.
+
+    With ``guard``, an unknown customer or an oversized amount raises ``RefusedScores`` and nothing is
+    stored. The run's report is printed to ``report_to``.
     """
     with warehouse.change() as change:
-        run = stage_run(shop, change, snapshot_date or date.today(), enrich)
+        run = stage_run(shop, change, snapshot_date or date.today(), enrich, answers, guard)
     if report_to:
         print(run.report(), file=report_to)
     return run
@@ -93,12 +105,22 @@ def run_scoring(
 def backfill_history(
     orders: DataFrame, warehouse: Warehouse, dates: Iterable[date], dates_per_commit: int = 12
 ) -> list[date]:
-    """Score the dates that the history lacks, each from the orders placed by then. Returns them.
+    """Upsert the scores of every date, each from the orders placed by then. Returns the dates that it scored.
 
     Dates are scored and committed in groups that share one scan of the orders, so a run that stops
-    loses one group at most and the next run carries on from there.
+    loses one group at most. A rerun skips the committed groups, but only if it has the same dates and
+    order files and nothing else has changed the warehouse since.
     """
-    missing = sorted(set(dates) - set(stored_dates(warehouse)))
-    for start in range(0, len(missing), dates_per_commit):
-        upsert_scores(warehouse, rfm.snapshots(orders, missing[start : start + dates_per_commit]))
-    return missing
+    dates = sorted(set(dates))
+    backfill = hashlib.sha256(repr((dates, sorted(orders.inputFiles()))).encode()).hexdigest()
+    version = warehouse.current()
+    done = [day for (day,) in version.read(_BACKFILLED, [f"{backfill}-{version.number}"]).collect()]
+    for start in range(len(done), len(dates), dates_per_commit):
+        stop = start + dates_per_commit
+        with warehouse.change() as change:
+            stage_scores(change, rfm.snapshots(orders, dates[start:stop]))
+            change.drop(_BACKFILLED)
+            if stop < len(dates):
+                stored = change.spark.range(1).select(F.explode(F.lit(dates[:stop])).alias("snapshot_date"))
+                change.put(_BACKFILLED, stored, f"{backfill}-{change.number + 1}")
+    return dates[len(done) :]

@@ -14,7 +14,7 @@ from shopstrata.operators.joins import labelled_union, union_all
 from shopstrata.operators.maintenance import merged_orders
 from shopstrata.plans.year_end import DASHBOARD_DATES, JANUARY_END, MONTH_ENDS, NOVEMBER_END, YEAR_END
 from shopstrata.session import run_together
-from shopstrata.sources.history import read_history, upsert_scores
+from shopstrata.sources.history import RefusedScores, read_history, upsert_scores
 from shopstrata.sources.shop import Export
 from shopstrata.sources.warehouse import Warehouse
 
@@ -82,3 +82,41 @@ def check_score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the January scores that a history table with full constraints would refuse."""
     shop = Export(spark, data_dir)
     return score_violations(rfm.snapshot(merged_orders(shop.orders, shop.order_changes), JANUARY_END), shop.customers)
+
+
+def rfm_guarded_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Offer a guarded history January's scores, those after the changes, and these without their offenders."""
+    shop, warehouse = Export(spark, data_dir), Warehouse(spark, output_dir)
+    standing, changed = run_together(
+        spark,
+        lambda: rfm.snapshot(shop.orders, JANUARY_END),
+        lambda: rfm.snapshot(merged_orders(shop.orders, shop.order_changes), JANUARY_END),
+    )
+    outcomes = []
+
+    def offer(scores: DataFrame) -> DataFrame:
+        try:
+            upsert_scores(warehouse, scores, shop.customers)
+            stored, violations = True, spark.range(0).selectExpr("'' rule", "id row_key")
+        except RefusedScores as refusal:
+            stored, violations = False, refusal.violations
+        history = "struct(count(*) history_rows, zeroifnull(sum(monetary)) monetary, zeroifnull(sum(rfm_score)) score)"
+        counted = violations.selectExpr("count_if(rule = 'foreign_key') unknown", "count_if(rule = 'width') oversized")
+        outcomes.append(
+            counted.withColumn("history", read_history(warehouse).selectExpr(history).scalar()).select(
+                F.lit(len(outcomes) + 1).alias("batch"),
+                scores.selectExpr("count(*)").scalar().alias("batch_rows"),
+                F.col("unknown").alias("unknown_customers"),
+                F.col("oversized").alias("oversized_amounts"),
+                F.lit(stored).alias("stored"),
+                "history.history_rows",
+                F.expr("cast(history.monetary AS decimal(18,2)) history_monetary"),
+                F.col("history.score").alias("history_score"),
+            )
+        )
+        return violations.selectExpr("row_key customer_id")
+
+    offer(standing)
+    offenders = offer(changed)
+    offer(changed.join(offenders, "customer_id", "left_anti"))
+    return union_all(outcomes)

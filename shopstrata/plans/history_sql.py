@@ -50,3 +50,26 @@ FROM scores WHERE customer_id NOT IN (SELECT customer_id FROM shop_customers)
 UNION ALL
 SELECT 'rfm_snapshots', 'width', 'monetary', customer_id FROM scores WHERE abs(monetary) > 99999999.99
 """
+
+RFM_GUARDED_STORE = f"""
+WITH offered AS (
+    SELECT *, customer_id NOT IN (SELECT customer_id FROM shop_customers) AS stranger,
+           abs(monetary) > 99999999.99 AS oversized
+    FROM (
+        SELECT 1 AS batch, * FROM {sql.snapshot("2026-01-31")}
+        UNION ALL SELECT unnest([2, 3]), * FROM {_JANUARY_AFTER_CHANGES}
+    )
+    WHERE batch < 3 OR NOT (stranger OR oversized)
+), judged AS (
+    SELECT batch, count(customer_id) AS batch_rows, count(*) FILTER (stranger) AS unknown_customers,
+           count(*) FILTER (oversized) AS oversized_amounts, unknown_customers + oversized_amounts = 0 AS stored
+    FROM range(1, 4) batches(batch) LEFT JOIN offered USING (batch) GROUP BY batch
+), histories AS (
+    SELECT moment AS batch, arg_max(monetary, batch) AS monetary, arg_max(rfm_score, batch) AS rfm_score
+    FROM range(1, 4) moments(moment) JOIN offered ON batch <= moment
+    WHERE offered.batch IN (SELECT batch FROM judged WHERE stored) GROUP BY moment, customer_id
+)
+SELECT judged.*, count(monetary) AS history_rows, coalesce(sum(monetary), 0) AS history_monetary,
+       coalesce(sum(rfm_score), 0) AS history_score
+FROM judged LEFT JOIN histories USING (batch) GROUP BY ALL
+"""

@@ -4,12 +4,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shopstrata.operators.checks import require_complete_scores
+from shopstrata.operators.checks import InvalidScores, require_complete_scores, score_violations
 from shopstrata.session import run_together
 from shopstrata.sources.warehouse import Change, Warehouse
 from shopstrata.tables import RFM_SNAPSHOTS, SNAPSHOT_KEY
 
 
+class RefusedScores(InvalidScores):
+    """A guarded batch of scores was not stored. ``violations`` lists every reason."""
+
+    def __init__(self, violations: DataFrame) -> None:
+        super().__init__("The scores name unknown customers or hold oversized values, so none were stored.")
+        self.violations = violations
+
+
 def read_history(warehouse: Warehouse, snapshot_date: date | None = None) -> DataFrame:
     """All stored scores, or those of one date. A history that was never written is empty.
 
@@ -22,13 +30,15 @@ def stored_dates(warehouse: Warehouse) -> list[date]:
     return sorted(map(date.fromisoformat, warehouse.current().parts(RFM_SNAPSHOTS)))
 
 
-def stage_scores(change: Change, scores: DataFrame) -> None:
+def stage_scores(change: Change, scores: DataFrame, customers: DataFrame | None = None) -> None:
     """Upsert ``scores`` on customer and date as part of ``change``.
 
     Only the dates in the batch are rewritten. A stored customer who is missing from the batch keeps
     their row. A batch with a null value or a repeated key is refused with an error, after which
-    the change must not be committed.
+    the change must not be committed. Passing ``customers`` guards the history's other constraints too.
     """
+    if customers is not None and not (violations := score_violations(scores, customers)).isEmpty():
+        raise RefusedScores(violations)
     stored = change.parts(RFM_SNAPSHOTS)
     dates = change.put_split(RFM_SNAPSHOTS, scores, by="snapshot_date")
     written = change.read(RFM_SNAPSHOTS, dates)
@@ -42,7 +52,7 @@ def stage_scores(change: Change, scores: DataFrame) -> None:
     run_together(change.spark, lambda: require_complete_scores(written), keep_the_rest)
 
 
-def upsert_scores(warehouse: Warehouse, scores: DataFrame) -> None:
+def upsert_scores(warehouse: Warehouse, scores: DataFrame, customers: DataFrame | None = None) -> None:
     """Upsert one batch of scores, wholly or not at all."""
     with warehouse.change() as change:
-        stage_scores(change, scores)
+        stage_scores(change, scores, customers)
