@@ -20,7 +20,8 @@ def _quoted(label: str) -> str:
     return "'" + label.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _case_expression(score: str, bands: Bands) -> str:
+def segment_sql(score: str, bands: Bands = BANDS) -> str:
+    """The segment of the column ``score`` as SQL text."""
     *upper, (lowest, _) = bands
     branches = " ".join(f"WHEN `{score}` >= {floor:d} THEN {_quoted(label)}" for label, floor in upper)
     return f"CASE {branches} ELSE {_quoted(lowest)} END"
@@ -28,12 +29,12 @@ def _case_expression(score: str, bands: Bands) -> str:
 
 def segment(score: str = "rfm_score", bands: Bands = BANDS) -> Column:
     """The segment of the column ``score``. A null score belongs to the lowest segment."""
-    return F.expr(_case_expression(score, bands))
+    return F.expr(segment_sql(score, bands))
 
 
 def register_segment_function(spark: SparkSession, name: str = SEGMENT_FUNCTION, bands: Bands = BANDS) -> None:
     """Let SQL text and views call ``name(score)``. Spark inlines the function into their plans."""
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(score INT) RETURNS STRING DETERMINISTIC "
-        f"RETURN {_case_expression('score', bands)}"
+        f"RETURN {segment_sql('score', bands)}"
     )

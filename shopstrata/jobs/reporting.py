@@ -1,24 +1,69 @@
 """Publish the sales reports and offer the scored customers to SQL users."""
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopstrata.functions.segments import register_segment_function
+from shopstrata.functions.money import cents, total
+from shopstrata.functions.segments import register_segment_function, segment_sql
 from shopstrata.operators import reports, rfm
+from shopstrata.operators.joins import union_all
+from shopstrata.operators.quantiles import EQUAL_COUNT, QUINTILES, with_quintiles_sql
 from shopstrata.operators.sales import product_catalog
 from shopstrata.session import run_together
 from shopstrata.sources.shop import Shop
 from shopstrata.sources.warehouse import Warehouse
+from shopstrata.tables import CUSTOMERS, ORDERS
 
 SCORED_CUSTOMERS_VIEW = "rfm_scores_ntile"
+SCORING_DAY = "rfm_day"
+
+
+def set_scoring_day(spark: SparkSession, day: date | None) -> None:
+    """Choose the day that the view counts recency to; None is the current date. In SQL: ``SET VAR rfm_day = ...``."""
+    spark.sql(f"DECLARE OR REPLACE VARIABLE {SCORING_DAY} DATE")
+    if day:
+        spark.sql(f"SET VAR {SCORING_DAY} = DATE '{day:%Y-%m-%d}'")
 
 
 def register_scored_customers(shop: Shop, as_of: date | None = None) -> DataFrame:
-    """Score the known buyers as of a date, today by default, and register them as a temporary view."""
-    scored = rfm.scored_customers(shop.orders, shop.customers, as_of or date.today())
-    scored.createOrReplaceTempView(SCORED_CUSTOMERS_VIEW)
-    return shop.spark.table(SCORED_CUSTOMERS_VIEW)
+    """Define a temporary view of :func:`rfm.scored_customers` that is computed anew whenever it is read.
+
+    It reads the views ``shop_orders`` and ``shop_customers`` by name. So it shows new files of an export
+    after ``REFRESH TABLE``, and new commits of a warehouse after ``register_views``. Without ``as_of``,
+    recency counts to the session's day (see :func:`set_scoring_day`).
+    """
+    spark = shop.spark
+    shop.register_shop_views(ORDERS, CUSTOMERS)
+    day = f"DATE '{as_of:%Y-%m-%d}'" if as_of else _session_day(spark)
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY VIEW {SCORED_CUSTOMERS_VIEW} AS
+        WITH measures AS (
+            SELECT customer_id, datediff({day}, max(order_date)) recency, count(*) frequency,
+                   zeroifnull(sum(bigint(total_amount * 100))) cents
+            FROM shop_orders WHERE status <> 'cancelled' GROUP BY customer_id
+        ),
+        buyers AS (SELECT * FROM measures JOIN shop_customers USING (customer_id)),
+        ranked AS ({with_quintiles_sql("buyers", ["recency", "frequency", "cents"], "customer_id", EQUAL_COUNT)})
+        SELECT customer_id, last_name, first_name, email, city,
+               recency, frequency, cast(cents * 0.01 AS decimal(18,2)) monetary,
+               {QUINTILES + 1} - recency_bucket r_score, frequency_bucket f_score, cents_bucket m_score,
+               r_score + f_score + m_score rfm_score, {segment_sql("rfm_score")} segment
+        FROM ranked
+    """)
+    return spark.table(SCORED_CUSTOMERS_VIEW)
+
+
+def _session_day(spark: SparkSession) -> str:
+    """SQL for the session's day. A day that the user has already chosen stays."""
+    try:
+        spark.sql(f"SELECT session.{SCORING_DAY}")
+    except AnalysisException:
+        set_scoring_day(spark, None)
+    return f"coalesce(session.{SCORING_DAY}, current_date())"
 
 
 def publish_reports(shop: Shop, warehouse: Warehouse, as_of: date | None = None) -> dict[str, DataFrame]:
@@ -26,7 +71,6 @@ def publish_reports(shop: Shop, warehouse: Warehouse, as_of: date | None = None)
 
     Each report's files are written in its sort order. Returns the stored reports and the view.
     """
-    as_of = as_of or date.today()
     orders, customers = shop.orders, shop.customers
     catalog = product_catalog(shop.products, shop.categories)
     outputs = {
@@ -34,7 +78,7 @@ def publish_reports(shop: Shop, warehouse: Warehouse, as_of: date | None = None)
         "top_customers": reports.top_customers(orders, customers),
         "repeat_customers": reports.repeat_customers(orders, customers),
         "product_sales_by_city": reports.product_sales_by_city(orders, shop.order_lines, customers, catalog),
-        "rfm_metrics": reports.rfm_metrics(orders, customers, as_of),
+        "rfm_metrics": reports.rfm_metrics(orders, customers, as_of or date.today()),
         "above_average_customers": reports.above_average_customers(orders, customers),
     }
     register_segment_function(shop.spark)
@@ -42,3 +86,13 @@ def publish_reports(shop: Shop, warehouse: Warehouse, as_of: date | None = None)
         shop.spark, lambda: warehouse.publish(outputs), lambda: register_scored_customers(shop, as_of)
     )
     return {**stored, SCORED_CUSTOMERS_VIEW: view}
+
+
+def control_totals(published: Mapping[str, DataFrame]) -> DataFrame:
+    """Per published ``report`` its ``row_count`` and the ``amount`` of money in it."""
+
+    def totals(name: str, rows: DataFrame) -> DataFrame:
+        (amount,) = {"total_amount", "revenue", "monetary"}.intersection(rows.columns)
+        return rows.select(F.lit(name), F.count("*"), total(cents(amount))).toDF("report", "row_count", "amount")
+
+    return union_all(totals(name, rows) for name, rows in published.items())

@@ -130,14 +130,23 @@ def _table_totals(table: str, amount: str) -> str:
     return f"SELECT '{table}', count(*), {sent} - count(*), max({_KEYS[table]}), {amount} FROM built_{table}"
 
 
-_LINE_COLUMNS = "line_id, order_id, quantity, unit_price"
+_CUSTOMER_COLUMNS = "customer_id, last_name, first_name, email, city"
+_ORDER_COLUMNS = "order_id, customer_id, try_cast(order_date AS DATE) AS order_date, total_amount, status"
+_LINE_COLUMNS = "line_id, order_id, product_id, quantity, unit_price"
 
-SHOP_DATABASE_BUILD = f"""
-WITH built_customers AS {_loaded("customers", "customer_id")},
-built_products AS {_loaded("products", "product_id, price")},
-loaded_orders AS {_loaded("orders", "order_id, total_amount", customers="built_customers")},
+LOADED_CUSTOMERS = _loaded("customers", _CUSTOMER_COLUMNS)
+
+WITH_BUILT_TABLES = f"""
+WITH built_categories AS (SELECT * FROM shop_categories),
+built_customers AS {LOADED_CUSTOMERS},
+built_products AS {_loaded("products", "product_id, product_name, category_id, price, brand")},
+loaded_orders AS {_loaded("orders", _ORDER_COLUMNS, customers="built_customers")},
 built_order_lines AS {_loaded("order_lines", _LINE_COLUMNS, orders="loaded_orders", products="built_products")},
 built_orders AS {sql.synchronised("loaded_orders", "built_order_lines")}
+"""
+
+SHOP_DATABASE_BUILD = f"""
+{WITH_BUILT_TABLES}
 SELECT 'categories' AS table_name, count(*) AS stored_rows, 0 AS rejected_rows, max(category_id) AS max_id,
        NULL::DECIMAL(18, 2) AS amount
 FROM shop_categories

@@ -1,12 +1,9 @@
 """The extracts and sales reports."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shopstrata.functions.money import cents, total
-from shopstrata.jobs.reporting import publish_reports
+from shopstrata.jobs.reporting import control_totals, publish_reports
 from shopstrata.operators import reports, sales
-from shopstrata.operators.joins import union_all
 from shopstrata.plans.year_end import YEAR_END
 from shopstrata.sources.shop import Export
 from shopstrata.sources.warehouse import Warehouse
@@ -62,10 +59,4 @@ def above_average_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_reports_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the six reports and the scored-customer view, and give control totals of each."""
-    published = publish_reports(Export(spark, data_dir), Warehouse(spark, output_dir), YEAR_END)
-
-    def control_totals(name: str, rows: DataFrame) -> DataFrame:
-        (amount,) = {"total_amount", "revenue", "monetary"}.intersection(rows.columns)
-        return rows.select(F.lit(name), F.count("*"), total(cents(amount))).toDF("report", "row_count", "amount")
-
-    return union_all(control_totals(name, rows) for name, rows in published.items())
+    return control_totals(publish_reports(Export(spark, data_dir), Warehouse(spark, output_dir), YEAR_END))

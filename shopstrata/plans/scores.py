@@ -1,18 +1,25 @@
 """Ranks, quintiles and RFM scores at year end."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.functions.money import cents, line_cents, money
 from shopstrata.functions.segments import SEGMENT_FUNCTION, register_segment_function
-from shopstrata.jobs.reporting import SCORED_CUSTOMERS_VIEW, register_scored_customers
+from shopstrata.jobs.loads import load_batches
+from shopstrata.jobs.reporting import SCORED_CUSTOMERS_VIEW, register_scored_customers, set_scoring_day
+from shopstrata.jobs.upkeep import merge_order_changes
 from shopstrata.operators import rfm
+from shopstrata.operators.joins import labelled_union
 from shopstrata.operators.maintenance import synchronised_totals
 from shopstrata.operators.quantiles import EQUAL_COUNT, INTERPOLATED, with_scores
 from shopstrata.operators.ranking import with_position
 from shopstrata.operators.sales import units_sold
-from shopstrata.plans.year_end import YEAR_END
+from shopstrata.plans.year_end import JANUARY_DELIVERY, JANUARY_END, YEAR_END
 from shopstrata.session import materialise, run_together
 from shopstrata.sources.shop import Export
+from shopstrata.sources.warehouse import Warehouse
+from shopstrata.tables import CUSTOMERS, ORDERS
 
 # Scores from 3 to 15 occur; the rest show that the function has a label for any input.
 _CUSTOMERS_PER_SCORE = f"""
@@ -56,7 +63,34 @@ def rfm_scores_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_scores_ntile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the known buyers in groups of equal size, and offer them to SQL users as a view."""
-    return register_scored_customers(Export(spark, data_dir), YEAR_END)
+    shop = Export(spark, data_dir)
+    scored, _ = run_together(
+        spark,
+        lambda: rfm.scored_customers(shop.orders, shop.customers, YEAR_END),
+        lambda: register_scored_customers(shop, YEAR_END),
+    )
+    return scored
+
+
+def rfm_live_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Read one scored view at year end, a day later, and after January's changes to the tables under it."""
+    shop, warehouse = Export(spark, data_dir), Warehouse(spark, output_dir)
+    with warehouse.change() as change:
+        change.drop(CUSTOMERS.receipts, CUSTOMERS.quarantine)
+        change.replace(shop.read_all(ORDERS, CUSTOMERS))
+    register_scored_customers(warehouse)
+
+    def reading(day: date) -> DataFrame:
+        set_scoring_day(spark, day)
+        return materialise(spark.sql(f"SELECT * FROM {SCORED_CUSTOMERS_VIEW}"), "reading")
+
+    readings = {"opening": reading(YEAR_END), "next_day": reading(YEAR_END + timedelta(days=1))}
+    merge_order_changes(warehouse, warehouse, shop.order_changes)
+    load_batches(warehouse, shop.batches(CUSTOMERS), JANUARY_DELIVERY)
+    warehouse.register_shop_views(ORDERS, CUSTOMERS)
+    readings["changed"] = reading(JANUARY_END)
+    set_scoring_day(spark, None)
+    return labelled_union("reading", readings)
 
 
 def rfm_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

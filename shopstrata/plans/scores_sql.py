@@ -1,6 +1,7 @@
 """The results of :mod:`shopstrata.plans.scores` in DuckDB SQL."""
 
 from shopstrata.plans import shared_sql as sql
+from shopstrata.plans.loads_sql import LOADED_CUSTOMERS
 
 GLOBAL_RANK = f"""
 SELECT line_id, amount, row_number() OVER (ORDER BY amount, line_id) AS line_rank
@@ -25,16 +26,24 @@ FROM (
 
 RFM_SCORES_QUANTILE = f"SELECT * FROM {sql.YEAR_END_SCORES}"
 
-_EQUAL_COUNT_SCORES = f"""(
-    SELECT *, 6 - ntile(5) OVER (ORDER BY recency, customer_id) AS r_score,
-           ntile(5) OVER (ORDER BY frequency, customer_id) AS f_score,
-           ntile(5) OVER (ORDER BY monetary, customer_id) AS m_score
-    FROM {sql.measures("2025-12-31")} JOIN shop_customers USING (customer_id)
-)"""
 
-RFM_SCORES_NTILE = f"""
-SELECT customer_id, last_name, first_name, email, city, {sql.SCORE_COLUMNS}
-FROM {sql.with_segment(_EQUAL_COUNT_SCORES)}
+def _scored_customers(day: str, orders: str = "shop_orders", customers: str = "shop_customers") -> str:
+    scores = f"""(
+        SELECT *, 6 - ntile(5) OVER (ORDER BY recency, customer_id) AS r_score,
+               ntile(5) OVER (ORDER BY frequency, customer_id) AS f_score,
+               ntile(5) OVER (ORDER BY monetary, customer_id) AS m_score
+        FROM {sql.measures(day, orders)} JOIN {customers} USING (customer_id)
+    )"""
+    details = "customer_id, last_name, first_name, email, city"
+    return f"SELECT {details}, {sql.SCORE_COLUMNS} FROM {sql.with_segment(scores)}"
+
+
+RFM_SCORES_NTILE = _scored_customers("2025-12-31")
+
+RFM_LIVE_VIEW = f"""
+SELECT 'opening' AS reading, * FROM ({RFM_SCORES_NTILE})
+UNION ALL SELECT 'next_day', * FROM ({_scored_customers("2026-01-01")})
+UNION ALL SELECT 'changed', * FROM ({_scored_customers("2026-01-31", sql.MERGED_ORDERS, LOADED_CUSTOMERS)})
 """
 
 RFM_LEADERBOARD = f"""

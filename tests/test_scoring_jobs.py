@@ -6,12 +6,12 @@ import pytest
 
 from shopstrata.jobs import scoring
 from shopstrata.jobs.dashboard import refresh_dashboard
-from shopstrata.jobs.reporting import SCORED_CUSTOMERS_VIEW, publish_reports
+from shopstrata.jobs.reporting import SCORED_CUSTOMERS_VIEW, publish_reports, register_scored_customers
 from shopstrata.operators import rfm
 from shopstrata.operators.checks import InvalidScores
-from shopstrata.sources.history import read_history, stored_dates, upsert_scores
+from shopstrata.sources.history import RefusedScores, read_history, stored_dates, upsert_scores
 from shopstrata.sources.shop import Export
-from shopstrata.tables import LOOKUP_RESPONSES, ORDERS, RFM_SNAPSHOTS
+from shopstrata.tables import CUSTOMERS, LOOKUP_RESPONSES, ORDERS, RFM_SNAPSHOTS
 from tests import worked_example
 from tests.support import frame, listed, rows_of, stopping_at_commit, write_export
 from tests.worked_example import AS_OF
@@ -71,8 +71,48 @@ def test_a_stopped_backfill_carries_on_with_the_missing_dates(example, warehouse
         scoring.backfill_history(example.orders, warehouse, dates, dates_per_commit=2)
 
     assert scoring.backfill_history(example.orders, warehouse, dates) == dates[2:]
-    assert scoring.backfill_history(example.orders, warehouse, dates) == []
     assert rows_of(read_history(warehouse)) == rows_of(rfm.snapshots(example.orders, dates))
+    assert warehouse.current().table_names == [RFM_SNAPSHOTS.name]
+
+
+def test_a_backfill_replaces_the_scores_of_a_daily_run(example, warehouse):
+    day = date(2029, 12, 31)
+    scoring.run_scoring(example, warehouse, day, enrich=False)
+    assert scoring.backfill_history(example.orders, warehouse, [day]) == [day]
+    assert set(listed(rfm.snapshots(example.orders, [day]))) <= set(listed(read_history(warehouse)))
+
+
+def test_a_landed_answer_changes_only_the_products_of_its_term(spark, warehouse, tmp_path):
+    def made_up(key: int, term: str, grade: str) -> tuple:
+        body = f'{{"products": [{{"nutriscore_grade": "{grade}"}}]}}'
+        return key, term, datetime(2030, 1, key, tzinfo=UTC), 200, body
+
+    delivered = {LOOKUP_RESPONSES: [made_up(1, "soap", "a"), made_up(2, "Acme oil", "b")]}
+    shop = Export(spark, write_export(tmp_path, worked_example.TABLES | delivered))
+    warehouse.replace({LOOKUP_RESPONSES: frame(spark, LOOKUP_RESPONSES, [made_up(3, "Acme oil", "c")])})
+    products = scoring.run_scoring(shop, warehouse, AS_OF).products
+    assert rows_of(products.select("product_id", "nutri_grade")) == [(1, None), (2, "a"), (3, "c")]
+
+
+def test_a_guarded_run_stores_nothing_if_a_buyer_is_unknown(spark, warehouse, tmp_path):
+    tables = worked_example.TABLES | {CUSTOMERS: worked_example.TABLES[CUSTOMERS][1:]}
+    with pytest.raises(RefusedScores) as refusal:
+        scoring.run_scoring(Export(spark, write_export(tmp_path, tables)), warehouse, AS_OF, enrich=False, guard=True)
+    assert listed(refusal.value.violations) == [("rfm_snapshots", "foreign_key", "customer_id", 1)]
+    assert stored_dates(warehouse) == []
+
+
+def test_the_scored_view_follows_new_orders_and_the_day(spark, tmp_path):
+    session, placed = spark.newSession(), worked_example.TABLES[ORDERS]
+    register_scored_customers(Export(session, write_export(tmp_path, worked_example.TABLES | {ORDERS: placed[:1]})))
+    today = f"SELECT date_sub(current_date(), recency), r_score, f_score FROM {SCORED_CUSTOMERS_VIEW}"
+    assert listed(session.sql(today)) == [(date(2030, 1, 30), 5, 1)]
+
+    write_export(tmp_path, {ORDERS: placed[4:7]})
+    session.sql(f"REFRESH TABLE {SCORED_CUSTOMERS_VIEW}")
+    session.sql("SET VAR rfm_day = DATE '2030-01-31'")
+    later = f"SELECT customer_id, recency, r_score, f_score FROM {SCORED_CUSTOMERS_VIEW}"
+    assert rows_of(session.sql(later)) == [(1, 1, 5, 1), (2, 10, 4, 2)]
 
 
 def test_the_dashboard_filters_its_charts_but_not_its_choices(example, warehouse):
