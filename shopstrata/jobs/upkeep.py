@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.operators import maintenance
-from shopstrata.operators.joins import lookup_join, union_all
+from shopstrata.operators.joins import latest, lookup_join, union_all
 from shopstrata.operators.rfm import customer_measures
 from shopstrata.session import materialise
 from shopstrata.sources.shop import Shop
 from shopstrata.sources.warehouse import Warehouse
-from shopstrata.tables import CUSTOMER_MEASURES, MONEY, ORDER_LINES, ORDERS, SHOP_TABLES, Field, Table
+from shopstrata.tables import CUSTOMER_MEASURES, MONEY, ORDER_CHANGES, ORDER_LINES, ORDERS, SHOP_TABLES, Field, Table
+
+REFUSED_CHANGES = Table("refused_changes", *ORDER_CHANGES.fields)
 
 _CHILD_OF = {field.parent: table for table in SHOP_TABLES for field in table.references}
 _CORRECTED_ORDERS = Table(ORDERS.name, *ORDERS.fields, Field("correction", MONEY))
@@ -37,6 +39,27 @@ def merge_order_changes(shop: Shop, warehouse: Warehouse, changes: DataFrame) ->
         change.replace({ORDERS: maintenance.merged_orders(shop.orders, changes)})
 
 
+def apply_change_log(shop: Shop, warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Apply each order's last change under the constraints, and return those changes with their ``outcome``.
+
+    The orders, the lines that deletes leave and ``REFUSED_CHANGES`` are one commit, and applying the
+    same log again changes none of them.
+    """
+    with warehouse.change() as change:
+        last = materialise(latest(changes, ["order_id"], maintenance.CHANGE_ORDER), "changes")
+        judged = materialise(maintenance.judged_changes(last, shop.customers), "changes")
+        deleted = judged.where("outcome = 'deleted'").select("order_id")
+        refused = judged.where("outcome = 'refused'").select(REFUSED_CHANGES.columns)
+        change.replace(
+            {
+                ORDERS: maintenance.apply_changes(shop.orders, judged.where("outcome <> 'refused'")),
+                ORDER_LINES: lookup_join(shop.order_lines, deleted, "order_id", "left_anti", spread_by="line_id"),
+                REFUSED_CHANGES: change.read(REFUSED_CHANGES).union(refused).distinct(),
+            }
+        )
+    return judged
+
+
 def delete_orders(shop: Shop, warehouse: Warehouse, order_ids: DataFrame) -> None:
     """Delete the orders in the column ``order_id`` and their lines, in one commit."""
     doomed = materialise(order_ids.select("order_id").distinct(), "deletes")

@@ -1,12 +1,15 @@
 """Keep the stored tables consistent: derived totals, change logs, guarded deletes and audits."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.functions.money import line_cents, total
 from shopstrata.functions.text import folded
+from shopstrata.operators.checks import row_faults
 from shopstrata.operators.joins import latest, lookup_join, union_all
 from shopstrata.operators.rfm import customer_measures
 from shopstrata.session import materialise
@@ -38,6 +41,17 @@ def last_changes(changes: DataFrame) -> DataFrame:
     return latest(changes.drop("received_at"), ["order_id"], CHANGE_ORDER)
 
 
+def judged_changes(last: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add each change's ``outcome``: 'deleted', 'refused' if the order would break a constraint, or 'applied'."""
+    known = customers.selectExpr("customer_id", "true known")
+    # Unlike a batch row, a change has a typed date and leaves nothing to defaults.
+    faults = [fault.applies for fault in row_faults(ORDERS) if (fault.rule, fault.column) != ("domain", "order_date")]
+    outcome = F.when(F.col("op") == "delete", "deleted").when(reduce(or_, faults, F.isnull("known")), "refused")
+    judged = lookup_join(last, known, "customer_id", "left", spread_by="order_id")
+    judged = judged.withColumn("omitted", F.lit(None).cast("array<string>"))
+    return judged.select(*last.columns, outcome.otherwise("applied").alias("outcome"))
+
+
 def apply_changes(orders: DataFrame, last: DataFrame) -> DataFrame:
     """The orders after their ``last`` changes: a delete removes the order, anything else sets it."""
     untouched = orders.join(last.select("order_id"), "order_id", "left_anti")

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.jobs import upkeep
+from shopstrata.jobs import loads, upkeep
 from shopstrata.operators import maintenance
+from shopstrata.plans.year_end import JANUARY_DELIVERY
 from shopstrata.sources.shop import Export
 from shopstrata.sources.warehouse import Warehouse
 from shopstrata.tables import CATEGORIES, CUSTOMERS, PRODUCTS
@@ -26,6 +27,17 @@ def order_changes_merge(spark: SparkSession, data_dir: str, output_dir: str | No
     return warehouse.orders
 
 
+def shop_database_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the database, apply the change log under its constraints, and show what became of each order."""
+    shop, warehouse = Export(spark, data_dir), Warehouse(spark, output_dir)
+    loads.build_database(warehouse, shop, shop.batches(), JANUARY_DELIVERY)
+    outcomes = upkeep.apply_change_log(warehouse.current(), warehouse, shop.order_changes).select("order_id", "outcome")
+    stored = warehouse.current()
+    lines = stored.order_lines.groupBy("order_id").agg(F.count("*").alias("line_count"))
+    orders = outcomes.join(stored.orders, "order_id", "full").join(lines, "order_id", "left")
+    return orders.fillna({"outcome": "untouched", "line_count": 0})
+
+
 def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the orders whose last change is a delete, with their lines, and list what remains."""
     shop, warehouse = Export(spark, data_dir), Warehouse(spark, output_dir)

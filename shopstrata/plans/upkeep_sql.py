@@ -1,6 +1,7 @@
 """The results of :mod:`shopstrata.plans.upkeep` in DuckDB SQL."""
 
 from shopstrata.plans import shared_sql as sql
+from shopstrata.plans.loads_sql import WITH_BUILT_TABLES
 
 ORDER_TOTALS = f"""
 SELECT order_id, customer_id, order_date, total_amount, status, total_amount - charged AS correction
@@ -9,6 +10,25 @@ FROM {sql.synchronised()}
 
 ORDER_CHANGES_MERGE = f"SELECT * FROM {sql.MERGED_ORDERS}"
 
+_STORED_AFTERWARDS = ", ".join(
+    f"CASE c.outcome WHEN 'applied' THEN c.{column} WHEN 'deleted' THEN NULL ELSE o.{column} END AS {column}"
+    for column in ("customer_id", "order_date", "total_amount", "status")
+)
+
+SHOP_DATABASE_UPDATE = f"""
+{WITH_BUILT_TABLES}, judged AS (
+    SELECT *, CASE WHEN op = 'delete' THEN 'deleted'
+                   WHEN customer_id IN (SELECT customer_id FROM built_customers)
+                        AND total_amount BETWEEN 0 AND 99999999.99
+                        AND status IN ('pending', 'shipped', 'delivered', 'cancelled') THEN 'applied'
+                   ELSE 'refused' END AS outcome
+    FROM {sql.LAST_CHANGES}
+)
+SELECT order_id, coalesce(c.outcome, 'untouched') AS outcome,
+       {_STORED_AFTERWARDS}, if(op = 'delete', 0, coalesce(o.line_count, 0)) AS line_count
+FROM built_orders o FULL JOIN judged c USING (order_id)
+"""
+
 CASCADE_DELETE = f"""
 SELECT * FROM (
     SELECT 'shop_orders' AS table_name, order_id AS row_key, order_id FROM shop_orders
