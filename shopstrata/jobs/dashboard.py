@@ -1,13 +1,22 @@
 """Deliver the datasets that the segment dashboard draws."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from shopstrata.operators import exploration
+from shopstrata.operators.joins import labelled_union
 from shopstrata.sources.history import read_history
 from shopstrata.sources.warehouse import Warehouse
 
+# For each chart, what adds up to its control total.
+_CONTROL_TOTALS = {
+    "rfm_points": "monetary",
+    "segment_counts": "customers",
+    "monetary_histogram": "customers",
+    "rf_heatmap": "size(array_compact(array(f1, f2, f3, f4, f5)))",
+}
+
 
 def refresh_dashboard(
     warehouse: Warehouse, segments: Sequence[str] = (), recency: Sequence[int] = ()
@@ -28,3 +37,13 @@ def refresh_dashboard(
             "rf_heatmap": exploration.rf_heatmap(selected),
         }
     )
+
+
+def control_totals(published: Mapping[str, DataFrame]) -> DataFrame:
+    """Per published chart ``dataset`` its ``row_count`` and a ``total`` of what it shows."""
+
+    def totals(chart: str) -> DataFrame:
+        total = f"cast(zeroifnull(sum({_CONTROL_TOTALS[chart]})) AS decimal(18,2))"
+        return published[chart].selectExpr("count(*) row_count", f"{total} total")
+
+    return labelled_union("dataset", {chart: totals(chart) for chart in _CONTROL_TOTALS})

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from shopstrata.plans import (
+    application,
     dashboard,
     enrichment,
     estimates,
@@ -19,14 +20,15 @@ from shopstrata.plans import (
     upkeep,
 )
 
-_MODULES = (reports, loads, upkeep, scores, history, dashboard, enrichment, marketing, estimates, predictions, streams)
+_JOB_MODULES = (application, reports, loads, upkeep, scores, history, dashboard, enrichment, streams)
+_ANALYSIS_MODULES = (marketing, estimates, predictions)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the query modules."""
     return {
         name: member
-        for module in _MODULES
+        for module in (*_JOB_MODULES, *_ANALYSIS_MODULES)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

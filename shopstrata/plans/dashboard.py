@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.functions.segments import BEST_SEGMENTS, LAPSED_SEGMENTS
-from shopstrata.jobs.dashboard import refresh_dashboard
+from shopstrata.jobs.dashboard import control_totals, refresh_dashboard
 from shopstrata.jobs.scoring import backfill_history
 from shopstrata.operators import exploration, rfm
 from shopstrata.operators.exploration import Selection
@@ -21,14 +21,6 @@ SAVED_SELECTIONS = {
     "nothing": Selection(recency=(30, 0)),
 }
 
-# For each chart, what adds up to its control total.
-_CONTROL_TOTALS = {
-    "rfm_points": "monetary",
-    "segment_counts": "customers",
-    "monetary_histogram": "customers",
-    "rf_heatmap": "size(array_compact(array(f1, f2, f3, f4, f5)))",
-}
-
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.snapshots(Export(spark, data_dir).orders, DASHBOARD_DATES)
@@ -74,10 +66,4 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store the history, publish the unfiltered dashboard, and give control totals of its charts."""
     warehouse = Warehouse(spark, output_dir)
     backfill_history(Export(spark, data_dir).orders, warehouse, DASHBOARD_DATES)
-    published = refresh_dashboard(warehouse)
-
-    def control_totals(chart: str) -> DataFrame:
-        total = f"cast(zeroifnull(sum({_CONTROL_TOTALS[chart]})) AS decimal(18,2))"
-        return published[chart].selectExpr("count(*) row_count", f"{total} total")
-
-    return labelled_union("dataset", {chart: control_totals(chart) for chart in _CONTROL_TOTALS})
+    return control_totals(refresh_dashboard(warehouse))

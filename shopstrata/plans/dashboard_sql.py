@@ -63,12 +63,18 @@ MONETARY_HISTOGRAM = _histogram(_kept(_LAPSED))
 
 RF_HEATMAP = _heatmap(_kept(f"{_BEST} AND recency BETWEEN 0 AND 365"))
 
-DASHBOARD_REFRESH = " UNION ALL ".join(
-    f"SELECT '{chart}' AS dataset, count(*) AS row_count, coalesce({total}, 0)::DECIMAL(18, 2) AS total FROM ({rows})"
-    for chart, rows, total in (
-        ("rfm_points", f"SELECT * FROM {DASHBOARD_HISTORY}", "sum(monetary)"),
-        ("segment_counts", _counts(DASHBOARD_HISTORY), "sum(customers)"),
-        ("monetary_histogram", _histogram(DASHBOARD_HISTORY), "sum(customers)"),
-        ("rf_heatmap", _heatmap(DASHBOARD_HISTORY), "count(f1) + count(f2) + count(f3) + count(f4) + count(f5)"),
+
+def chart_totals(history: str) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT '{chart}' AS dataset, count(*) AS row_count, coalesce({total}, 0)::DECIMAL(18, 2) AS total
+            FROM ({rows})"""
+        for chart, rows, total in (
+            ("rfm_points", f"SELECT * FROM {history}", "sum(monetary)"),
+            ("segment_counts", _counts(history), "sum(customers)"),
+            ("monetary_histogram", _histogram(history), "sum(customers)"),
+            ("rf_heatmap", _heatmap(history), "count(f1) + count(f2) + count(f3) + count(f4) + count(f5)"),
+        )
     )
-)
+
+
+DASHBOARD_REFRESH = chart_totals(DASHBOARD_HISTORY)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata.operators import accounts, baskets, rfm, segments
+from shopstrata.operators import accounts, baskets, cohorts, rfm, segments
 from shopstrata.plans.enrichment import product_enrichment
 from shopstrata.plans.year_end import DASHBOARD_DATES, MONTH_ENDS, PREVIOUS_YEAR_END, YEAR_END
 from shopstrata.sources.shop import Export
@@ -24,6 +24,11 @@ def segment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.forecast(segment_migration(spark, data_dir), YEAR_END)
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each month's first-time buyers: how many order again, and what they have brought in."""
+    return cohorts.retention(Export(spark, data_dir).orders)
+
+
 def win_back_audience(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the contact details of customers who dropped out of the best segments during the year."""
     shop = Export(spark, data_dir)

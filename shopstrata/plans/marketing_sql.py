@@ -134,3 +134,19 @@ _PEOPLE = f"""(
 RFM_SCORES_BY_PERSON = f"""
 SELECT customer_id AS group_id, buying_accounts, {sql.SCORE_COLUMNS} FROM {sql.interpolated_scores(_PEOPLE, "NULL")}
 """
+
+COHORT_RETENTION = f"""
+WITH placed AS (
+    SELECT *, date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+    FROM {sql.VALID_ORDERS_TABLE}
+)
+SELECT *, sum(revenue) OVER (PARTITION BY cohort_month ORDER BY months_since) AS cumulative_revenue
+FROM (
+    SELECT cohort_month, date_diff('month', cohort_month, order_date) AS months_since, cohort_buyers,
+           count(DISTINCT customer_id) AS active_buyers, active_buyers / cohort_buyers AS retention,
+           count(*) AS order_count, sum(total_amount) AS revenue
+    FROM placed
+    JOIN (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_buyers FROM placed GROUP BY 1) USING (cohort_month)
+    GROUP BY 1, 2, 3
+)
+"""
