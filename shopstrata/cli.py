@@ -9,18 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.functions.dates import month_ends
 from shopstrata.functions.segments import SEGMENTS, register_segment_function
-from shopstrata.jobs import dashboard, loads, lookups, reporting, scoring, upkeep
+from shopstrata.jobs import application, dashboard, loads, lookups, reporting, scoring, upkeep
 from shopstrata.operators import maintenance
 from shopstrata.plans.catalogue import all_queries
 from shopstrata.session import start_session
 from shopstrata.sources.database import Database
+from shopstrata.sources.history import RefusedScores
 from shopstrata.sources.product_search import ProductSearch
-from shopstrata.sources.shop import Export, Shop
+from shopstrata.sources.shop import Export, Overlay, Shop
 from shopstrata.sources.warehouse import Warehouse
 from shopstrata.streaming import orders, products, scores
 from shopstrata.tables import BATCH_TABLES, LOOKUP_RESPONSES, ORDER_CHANGES, ORDER_LINES, ORDERS, SHOP_TABLES, Table
 
 _SHOWN_ROWS = 30
+_SCORE_VIOLATIONS = "score_violations"
 _BATCH_TABLES = {table.name: table for table in BATCH_TABLES}
 
 
@@ -46,9 +48,24 @@ class Invocation:
 
     @property
     def shop(self) -> Shop:
-        if self.options.tables == "database":
-            return Database.from_settings(self.spark)
-        return self.warehouse if self.options.tables == "warehouse" else self.export
+        """The source that --tables names; by default the warehouse's own tables, and the export's for the rest."""
+        match self.options.tables, bool(self.options.warehouse), bool(self.options.export):
+            case "database", _, _:
+                return Database.from_settings(self.spark)
+            case None, True, True:
+                return Overlay(self.warehouse.current(), self.export)
+            case ("warehouse", _, _) | (None, True, False):
+                return self.warehouse.current()
+        return self.export
+
+    @property
+    def updated_shop(self) -> Shop:
+        """What an update starts from. The warehouse's own tables always come first, or their rows would be lost."""
+        return Overlay(self.warehouse.current(), self.shop)
+
+    @property
+    def answers(self) -> Export | None:
+        return self.export if self.options.export else None
 
     @property
     def batches(self) -> dict[Table, DataFrame]:
@@ -59,9 +76,17 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
 
+def _deliver(rows: DataFrame, folder: str | None) -> None:
+    if folder:
+        rows.write.parquet(folder)
+    else:
+        _show(rows)
+
+
 def build(call: Invocation) -> None:
     """Rebuild the five tables from the stored rows and the export's batches."""
-    loads.build_database(call.warehouse, call.shop, call.batches, call.options.delivery)
+    seed = call.shop if call.options.tables else call.export
+    loads.build_database(call.warehouse, seed, call.batches, call.options.delivery)
     _show(loads.database_summary(call.warehouse.current()))
 
 
@@ -81,15 +106,14 @@ def load(call: Invocation) -> None:
 
 
 def merge(call: Invocation) -> None:
-    """Apply the export's change log to the orders. A deleted order takes its lines along."""
-    warehouse, changes = call.warehouse, call.export.order_changes
-    upkeep.delete_orders(call.shop, warehouse, maintenance.last_changes(changes).where("op = 'delete'"))
-    upkeep.merge_order_changes(warehouse, warehouse, changes)
+    """Apply the export's change log to the orders, refusing bad changes. A deleted order takes its lines along."""
+    judged = upkeep.apply_change_log(call.updated_shop, call.warehouse, call.export.order_changes)
+    _show(judged.groupBy("outcome").count())
 
 
 def totals(call: Invocation) -> None:
     """Set every order's total to the sum of its lines."""
-    corrected = upkeep.synchronise_order_totals(call.shop, call.warehouse)
+    corrected = upkeep.synchronise_order_totals(call.updated_shop, call.warehouse)
     _show(corrected.selectExpr("count(*) orders", "count_if(correction <> 0) corrected", "sum(correction) correction"))
 
 
@@ -106,18 +130,25 @@ def reports(call: Invocation) -> None:
 def lookup(call: Invocation) -> None:
     """Ask the outside product search for the terms that lack a good answer."""
     search = ProductSearch(call.options.endpoint, connections=call.options.connections)
-    _show(lookups.land_answers(call.shop, call.warehouse, search).groupBy("http_status").count())
+    _show(lookups.land_answers(call.shop, call.warehouse, search, answers=call.answers).groupBy("http_status").count())
 
 
 def score(call: Invocation) -> None:
     """Score all buyers for a date and store the scores in the history."""
-    run = scoring.run_scoring(call.shop, call.warehouse, call.options.date, call.options.enrich, sys.stdout)
+    options = call.options
+    try:
+        run = scoring.run_scoring(
+            call.shop, call.warehouse, options.date, options.enrich, sys.stdout, call.answers, options.guard
+        )
+    except RefusedScores as refusal:
+        _show(call.warehouse.publish({_SCORE_VIOLATIONS: refusal.violations})[_SCORE_VIOLATIONS])
+        raise SystemExit(f"{refusal} The table {_SCORE_VIOLATIONS} lists the violations.") from refusal
     if call.options.to_database:
         Database.from_settings(call.spark).upsert_scores(run.scores)
 
 
 def backfill(call: Invocation) -> None:
-    """Score the month ends of a year that the history lacks."""
+    """Score the month ends of a year into the history, each from the orders placed by then."""
     added = scoring.backfill_history(call.shop.orders, call.warehouse, month_ends(call.options.year))
     print(f"Scored {len(added)} dates.")
 
@@ -153,7 +184,7 @@ def follow(call: Invocation) -> None:
 
 
 def sql(call: Invocation) -> None:
-    """Run SQL over the warehouse's tables, with the segment function at hand."""
+    """Run SQL over the warehouse's tables, with the segment function at hand, and show or save the result."""
     call.warehouse.register_views()
     version = call.warehouse.current()
     for running in (scores.BUYER_MEASURES, products.PRODUCT_FINDINGS, *orders.RUNNING_TABLES):
@@ -161,16 +192,19 @@ def sql(call: Invocation) -> None:
     register_segment_function(call.spark)
     if reporting.SCORED_CUSTOMERS_VIEW in call.options.statement.lower():
         reporting.register_scored_customers(version)
-    _show(call.spark.sql(call.options.statement))
+    _deliver(call.spark.sql(call.options.statement), call.options.save)
 
 
 def query(call: Invocation) -> None:
     """Run a ready-made query over the export, and show or save its result."""
-    result = all_queries()[call.options.name](call.spark, call.export.folder)
-    if call.options.save:
-        result.write.parquet(call.options.save)
-    else:
-        _show(result)
+    _deliver(all_queries()[call.options.name](call.spark, call.export.folder), call.options.save)
+
+
+def everything(call: Invocation) -> None:
+    """Build the tables from the export, then report, enrich, score and publish the charts."""
+    export = call.export
+    answers = {"export": export.lookup_responses} if export.has(LOOKUP_RESPONSES) else {}
+    _show(application.run_everything(export, call.warehouse, call.options.date or date.today(), answers))
 
 
 def parser() -> argparse.ArgumentParser:
@@ -183,7 +217,7 @@ def parser() -> argparse.ArgumentParser:
         sub.add_argument("--export", help="folder of exported tables, batches and feeds")
         sub.add_argument("--warehouse", help="folder that jobs write their tables to")
         sources = ["export", "warehouse", "database"]
-        sub.add_argument("--tables", choices=sources, default="export", help="where to read the shop's five tables")
+        sub.add_argument("--tables", choices=sources, help="where to read the shop's tables (default: warehouse first)")
         return sub.add_argument
 
     day = {"type": date.fromisoformat, "help": "the date to measure recency from (default: today)"}
@@ -195,7 +229,8 @@ def parser() -> argparse.ArgumentParser:
             option("--strict", action="store_true")
     for job in (merge, totals, audit):
         command(job)
-    command(reports)("--date", **day)
+    for job in (reports, everything):
+        command(job)("--date", **day)
 
     option = command(lookup)
     option("endpoint", help="address of the search service")
@@ -204,6 +239,7 @@ def parser() -> argparse.ArgumentParser:
     option = command(score)
     option("--date", **day)
     option("--enrich", action=argparse.BooleanOptionalAction, default=True)
+    option("--guard", action="store_true", help="store nothing if a customer is unknown or an amount oversized")
     option("--to-database", action="store_true", help="also upsert the scores into the configured database")
 
     command(backfill)("year", type=int)
@@ -216,11 +252,14 @@ def parser() -> argparse.ArgumentParser:
     option("table", help="the table to keep, such as order_states or current_scores")
     option("--every", help="keep running, with a batch at this interval, such as '30 seconds'")
 
-    command(sql)("statement")
+    save = {"metavar": "FOLDER", "help": "write the whole result to this new folder"}
+    option = command(sql)
+    option("statement")
+    option("--save", **save)
 
     option = command(query)
     option("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
-    option("--save", metavar="FOLDER", help="write the whole result to this new folder")
+    option("--save", **save)
     return program
 
 

@@ -7,6 +7,7 @@ import pytest
 from shopstrata.cli import main
 from shopstrata.operators.maintenance import audit
 from shopstrata.sources.history import stored_dates
+from shopstrata.sources.shop import Export
 
 
 @pytest.fixture
@@ -24,6 +25,7 @@ def test_a_day_from_build_to_dashboard(run, warehouse):
     assert "order_total" in run("audit --tables warehouse")
     run("score --tables warehouse --date 2026-01-31")
     assert [str(day) for day in stored_dates(warehouse)] == ["2026-01-31"]
+    assert "true" in run("sql 'SELECT count(nutri_grade) > 0 FROM enriched_products'")
     assert "Loyaux" not in run("charts --segments Champions 'A risque'")
     assert "Champions" in run("sql 'SELECT rfm_segment(max(rfm_score)) FROM rfm_scores_ntile'")
 
@@ -35,6 +37,23 @@ def test_a_first_load_and_a_merge_leave_no_product_or_line_without_its_parent(ru
     assert [violations[rule] for rule in ("product_category", "line_order", "line_product")] == [0, 0, 0]
 
 
+def test_totals_and_merge_keep_the_loaded_orders_and_commit_once_each(spark, small_export, run, warehouse):
+    run("build january --only orders order_lines")
+    built = warehouse.current()
+    run("totals")
+    run("merge")
+
+    untouched = built.orders.join(Export(spark, small_export).order_changes, "order_id", "left_anti")
+    assert untouched.exceptAll(warehouse.orders).isEmpty()
+    assert warehouse.order_lines.join(warehouse.orders, "order_id", "left_anti").isEmpty()
+    assert warehouse.current().number == built.number + 2
+
+
+def test_a_statement_can_be_saved_whole(spark, run, tmp_path):
+    run(f"sql 'SELECT * FROM range(100)' --save {tmp_path / 'all'}")
+    assert spark.read.parquet(str(tmp_path / "all")).count() == 100
+
+
 def test_a_followed_table_can_be_read_with_sql(run):
     run("follow hourly_activity")
     assert "true" in run("sql 'SELECT sum(changes) > 0 FROM hourly_activity'")
