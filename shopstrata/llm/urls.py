@@ -54,7 +54,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     best = candidates.where("address RLIKE regex").groupBy("host", "path").agg(F.min(precedence).alias("best"))
     verdicts = materialise(best.select("host", "path", "best.rule", "best.verdict"), "verdicts")
 
-    judged = lookup_join(located, verdicts, ["host", "path"], "left", spread_by="page_id")
+    # Both sides grow with the pages, and compress so well that Spark would take them for small.
+    judged = lookup_join(located, verdicts.hint("merge"), ["host", "path"], "left", spread_by="page_id")
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
