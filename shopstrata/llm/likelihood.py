@@ -79,7 +79,7 @@ class TextModel:
         tallies = docs.select("text").mapInArrow(_tally, "token long, count long")
         counts = materialise(tallies.groupBy("token").agg(F.sum("count").alias("count")), "counts")
         total, distinct = counts.agg(F.sum("count"), F.count("*")).fillna(0).first()
-        tokens, uses = (part.to_numpy() for part in counts.orderBy(F.desc("count"), "token").limit(head_size).toArrow())
+        tokens, uses = _most_frequent(counts, head_size)
 
         symbols = np.full(len(tokens) + 1, _RARE_SYMBOL, np.int16)
         own = min(classes * (classes - 1), np.count_nonzero(uses >= _FEWEST_USES))
@@ -137,6 +137,18 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(pa.array(_tokens(texts)[0]).value_counts().flatten(), ["token", "count"])
 
 
+def _most_frequent(counts: DataFrame, most: int) -> list[np.ndarray]:
+    """At most ``most`` tokens and their counts, in descending order. Tokens of equal count come all or none.
+
+    The cut is read off the numbers of tokens per count, so that no task gathers every partition's top.
+    """
+    spectrum = counts.groupBy(F.col("count").alias("uses")).count().orderBy(F.desc("uses")).limit(most + 1)
+    uses, tokens = (column.to_numpy() for column in spectrum.toArrow())
+    too_rare = int(uses[np.cumsum(tokens) > most].max(initial=0))
+    head = counts.where(F.col("count") > too_rare).toArrow()
+    return [column.to_numpy() for column in head.sort_by([("count", "descending"), ("token", "ascending")])]
+
+
 def _changes(share: DataFrame, head: _Head, start: MaxEnt, learners: int) -> np.ndarray:
     """The sum of what the learners change in the weights. Only two bytes per token are shuffled to them."""
     own = np.count_nonzero(head.symbols != _RARE_SYMBOL)
