@@ -60,9 +60,10 @@ def register_scored_customers(shop: Shop, as_of: date | None = None) -> DataFram
 def _session_day(spark: SparkSession) -> str:
     """SQL for the session's day. A day that the user has already chosen stays."""
     try:
-        spark.sql(f"SELECT session.{SCORING_DAY}")
-    except AnalysisException:
-        set_scoring_day(spark, None)
+        spark.sql(f"DECLARE VARIABLE {SCORING_DAY} DATE")
+    except AnalysisException as error:
+        if error.getCondition() != "VARIABLE_ALREADY_EXISTS":
+            raise
     return f"coalesce(session.{SCORING_DAY}, current_date())"
 
 
