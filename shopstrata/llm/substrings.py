@@ -30,7 +30,7 @@ from shopstrata.session import materialise, materialise_bucketed
 _LEVELS_BELOW_WINDOW = 2
 # A stretch of consecutive window starts travels as one number: its first word above these bits, its size in them.
 _SIZE_BITS = 32
-_SIGHTINGS = "hash long, check int, owner long, variant int, stretch long, role int, again array<long>"
+_SIGHTINGS = "hash long, check int, owner long, variant int, stretch long, role int, period long, times long"
 # What a document is to one of its windows: the only holder, the first of several, or a later one.
 _ALONE, _SOURCE, _COPY = range(3)
 
@@ -106,7 +106,7 @@ def _shared(sightings: DataFrame) -> DataFrame:
     survivors = sightings.withColumn("role", F.greatest("role", role)).where(F.col("role") != _ALONE)
     return (
         survivors.repartition("owner", "variant")
-        .withColumn("stretch", F.explode(F.expr("array_append(nvl(again, array()), stretch)")))
+        .withColumn("stretch", F.explode(F.expr("sequence(stretch, stretch + period * (times - 1), period)")))
         .groupBy("owner", "variant")
         .agg(
             F.collect_list("stretch").alias("shared"),
@@ -180,7 +180,7 @@ def _settle_locally(**sightings: np.ndarray) -> pa.RecordBatch:
 
     The later owners are known to hold copies already. Their adjoining stretches are merged, and they
     travel under their own id instead of the window's hash. Where the speaking text repeats the window
-    itself, its further stretches travel in the same row, as ``again``.
+    at even distances, one row stands for all the ``times`` that it does.
     """
     order = np.lexsort((sightings["check"], sightings["hash"]))
     firsts, sizes = runs(sightings["hash"][order], sightings["check"][order])
@@ -190,21 +190,30 @@ def _settle_locally(**sightings: np.ndarray) -> pa.RecordBatch:
     source[order] = owners < np.repeat(np.maximum.reduceat(owners, firsts), sizes)
 
     order = order[~copy[order]]
-    firsts, sizes = runs(*(sightings[name][order] for name in ("hash", "check", "variant")))
-    again = as_lists(np.delete(sightings["stretch"][order], firsts), sizes - 1)
+    periods = np.diff(sightings["stretch"][order], prepend=0)
+    firsts, times = runs(periods, *(sightings[name][order] for name in ("hash", "check", "variant")))
     in_text_order = np.argsort(order[firsts])
-    speaking = order[firsts][in_text_order]
-    speakers = {name: values[speaking] for name, values in sightings.items()}
-    speakers["role"] = np.where(source[speaking], _SOURCE, _ALONE).astype(np.int32)
-    speakers["again"] = again.take(pa.array(in_text_order, mask=sizes[in_text_order] == 1))
+    firsts, times = firsts[in_text_order], times[in_text_order]
+    speakers = {name: values[order[firsts]] for name, values in sightings.items()} | {
+        "role": np.where(source[order[firsts]], _SOURCE, _ALONE).astype(np.int32),
+        "period": periods[firsts] * (times > 1),
+        "times": times,
+    }
 
     owner, variant, stretch = (sightings[name][copy] for name in ("owner", "variant", "stretch"))
     starts, before = stretch >> _SIZE_BITS, offsets_of(stretch & ((1 << _SIZE_BITS) - 1))
     firsts, merged = runs(owner, variant, starts - before[:-1])
-    stretch = starts[firsts] << _SIZE_BITS | before[firsts + merged] - before[firsts]
-    copies = [*2 * [owner[firsts], variant[firsts]], stretch, np.full(len(firsts), _COPY, np.int32)]
-    copies.append(pa.nulls(len(firsts), again.type))
-    return pa.concat_batches([pa.record_batch(speakers), pa.record_batch(dict(zip(speakers, copies)))])
+    copies = {
+        "hash": owner[firsts],
+        "check": variant[firsts],
+        "owner": owner[firsts],
+        "variant": variant[firsts],
+        "stretch": starts[firsts] << _SIZE_BITS | before[firsts + merged] - before[firsts],
+        "role": np.full(len(firsts), _COPY, np.int32),
+        "period": np.zeros_like(firsts),
+        "times": np.ones_like(firsts),
+    }
+    return pa.concat_batches([pa.record_batch(speakers), pa.record_batch(copies)])
 
 
 def _cut(texts: pa.Array, stretches: pa.Array, window: int) -> pa.StructArray:
