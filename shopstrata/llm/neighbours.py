@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from shopstrata.llm.arrays import as_lists, flat_values, offsets_of, ranges
 from shopstrata.llm.small_world import SmallWorld
-from shopstrata.session import materialise, shuffle_partitions
+from shopstrata.session import materialise
 
-_NODES = "shard long, node long, vec_ids array<long>, embedding array<double>, neighbours array<int>"
+_NODES = "shard int, node long, vec_ids array<long>, embedding array<double>, neighbours array<int>"
 _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 # The graph ranks in single precision, so some runners-up are scored exactly too.
 _RUNNERS_UP = 8
@@ -47,7 +47,7 @@ class NeighbourIndex:
         if degree < 4 or beam < 1:
             raise ValueError("The graph needs a degree of at least 4 and a beam of at least 1.")
         dealt, shards = _dealt(vectors, shard_rows, "shard")
-        grouped = dealt.repartition(_tasks(dealt, shards), "shard").groupBy("shard")
+        grouped = dealt.repartitionById(shards, "shard").groupBy("shard")
         nodes = grouped.applyInArrow(lambda rows: _index_shard(rows, degree, beam), _NODES)
         return cls(materialise(nodes, "graph"), shards, degree)
 
@@ -72,11 +72,10 @@ class NeighbourIndex:
     def _merged(self, queries: DataFrame, count: int, block_rows: int, propose: Callable) -> DataFrame:
         asked, blocks = _dealt(queries, block_rows, "block")
         sides = (
-            self.nodes.selectExpr("*", f"explode(sequence(0L, {blocks - 1}L)) block"),
-            asked.selectExpr("*", f"explode(sequence(0L, {self.shards - 1}L)) shard"),
+            self.nodes.selectExpr("*", f"explode(sequence(shard * {blocks}, (shard + 1) * {blocks} - 1)) task"),
+            asked.selectExpr("*", f"explode(sequence(block, {self.shards * blocks - 1}, {blocks})) task"),
         )
-        tasks = _tasks(asked, self.shards * blocks)
-        nodes, asked = (side.repartition(tasks, "shard", "block").groupBy("shard", "block") for side in sides)
+        nodes, asked = (side.repartitionById(self.shards * blocks, "task").groupBy("task") for side in sides)
         hits = nodes.cogroup(asked).applyInArrow(
             lambda shard, block: _search_shard(shard, block, count, propose), "query_id long, vec_id long, score double"
         )
@@ -93,12 +92,7 @@ def _dealt(vectors: DataFrame, rows_per_group: int, name: str) -> tuple[DataFram
         .where("forall(embedding, x -> abs(x) < double('inf'))")
     )
     groups = max(1, math.ceil(vectors.count() / rows_per_group))
-    return usable.distinct().withColumn(name, F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(groups))), groups
-
-
-def _tasks(rows: DataFrame, groups: int) -> int:
-    """A fixed number of tasks, as groups take far longer than their bytes suggest to adaptive execution."""
-    return min(4 * groups, max(shuffle_partitions(rows.sparkSession), 4 * math.isqrt(groups)))
+    return usable.distinct().withColumn(name, F.expr(f"int(pmod(xxhash64(vec_id, embedding), {groups}))")), groups
 
 
 def _by_length(rows: pa.Table) -> Iterator[tuple[int, pa.Table, np.ndarray]]:
