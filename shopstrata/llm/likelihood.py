@@ -170,7 +170,7 @@ def _changes(share: DataFrame, head: _Head, start: MaxEnt, learners: int) -> np.
 
     learner = F.pmod(F.hash("draw"), F.lit(learners)).alias("learner")
     encoded = share.select(learner, "draw", map_texts(encode, "array<short>", "text").alias("symbols"))
-    in_order = encoded.repartition(4 * learners, "learner").sortWithinPartitions("learner", "draw")
+    in_order = encoded.repartitionById(learners, "learner").sortWithinPartitions("learner", "draw")
     changes = collect_sums(in_order.groupBy("learner").applyInArrow(learn, BLOCK_COLUMNS), 1, start.weights.size)
     common.destroy()
     return changes.reshape(start.weights.shape)
