@@ -227,7 +227,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
 
 def _open(location: str) -> tuple[fs.FileSystem, str]:
     if "://" in location and not location.startswith("file:"):
-        return fs.FileSystem.from_uri(location)
+        return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
     return fs.LocalFileSystem(), os.path.abspath(location.removeprefix("file:").removeprefix("//"))
 
 
