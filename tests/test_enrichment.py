@@ -142,9 +142,9 @@ def test_a_stopped_lookup_keeps_its_answers_and_asks_only_for_the_rest(spark, sm
     shop = Export(spark, small_export)
     search = ProductSearch("https://search.invalid/", pause=0.001, connections=1, get=lambda url, timeout: (200, "{}"))
     with stopping_at_commit(warehouse.root, committed=True):
-        land_answers(shop, warehouse, search, seconds_per_commit=0.03)
+        land_answers(shop, warehouse, search, seconds_per_commit=0.005)
     kept = warehouse.lookup_responses.count()
-    rest = land_answers(shop, warehouse, search, seconds_per_commit=0.03).count()
+    rest = land_answers(shop, warehouse, search, seconds_per_commit=0.005).count()
 
     assert kept > 0
     assert rest > 0
