@@ -39,7 +39,7 @@ class Encoder:
         )
         # Added tokens are matched, and accents composed, before lower-casing. Texts with those are encoded whole.
         added = (rf"(?i:\Q{token.content}\E)" for token in self._tokenizer.get_added_tokens_decoder().values())
-        self._case_matters = "|".join([r"[A-Z]\pM", *added])
+        self._case_matters = "|".join([r"\p{Lu}\pM", *added])
 
         self.uses_units = False
         if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
@@ -84,8 +84,15 @@ class Encoder:
 def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The units of the texts, and where each text's start. An empty unit follows, as Arrow drops empty chunks."""
     words = split_at_white_space(texts, lower_ascii=True)
-    after_letter = words.data[words.ends - 2] - np.uint8(ord("a")) < 26
-    split = np.flatnonzero(after_letter & _IS_PUNCTUATION[words.data[words.ends - 1]])
+    data = words.data
+    # The letters from À to ÿ are 0xC3 and a second byte, in which one bit tells the case. × and ÷ lie among them.
+    accented = np.flatnonzero(data == 0xC3) + 1
+    accented = accented[data[accented] & 0x1F != 0x17]
+    data[accented[data[accented] < "ß".encode()[1]]] |= 0x20
+    ends_letter = data - np.uint8(ord("a")) < 26
+    ends_letter[accented] = True
+
+    split = np.flatnonzero(ends_letter[words.ends - 2] & _IS_PUNCTUATION[data[words.ends - 1]])
     signs = words.ends[split] - 1
     starts, ends = np.insert(words.starts, split + 1, signs), np.insert(words.ends, split, signs)
     units = words._replace(starts=starts, ends=ends).spellings().cast(pa.string())

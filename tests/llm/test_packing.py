@@ -15,6 +15,7 @@ from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import frame, in_order, listed, rows_of
 
 PIECES = "doc_id long, start long, length long"
+TRICKY_CHARACTERS = "aHhJjsT'.|<=1 \n\x1cÀÉÜÞßÿ×÷Σ\u00a0\u0301\u030c\u0331\u0338"
 
 
 def vocabulary(name: str) -> str:
@@ -51,7 +52,7 @@ def word_tokenizer():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.text("aHhJjsT'.|<=1 \n\x1cÉΣ\u00a0\u0301\u030c\u0331\u0338", max_size=30), min_size=1, max_size=4))
+@given(st.lists(st.text(TRICKY_CHARACTERS, max_size=30), min_size=1, max_size=4))
 def test_encoding_by_unit_equals_encoding_whole_texts(word_tokenizer, texts):
     tokenizer, encode = word_tokenizer
     found = [ids.tolist() for ids, _ in encode([pa.array([text]) for text in texts])]
