@@ -68,7 +68,7 @@ def place(pieces: DataFrame, capacity: int = 4096, windows_per_pool: int = 1024)
     keyed = stored.withColumn("key", F.xxhash64("doc_id", "start"))
     repeated = materialise(keyed.groupBy("key").count().where(F.col("count") > _PIECES_PER_WINDOW), "repeated")
     keyed = lookup_join(keyed, repeated, "key", "left", spread_by="row")
-    dealt = keyed.withColumn("pool", F.expr(f"pmod(if(count IS NULL, key, xxhash64(row)), {pools})"))
+    dealt = keyed.withColumn("pool", F.expr(f"int(pmod(if(count IS NULL, key, xxhash64(row)), {pools}))"))
 
     def pack(members: pa.Table) -> pa.Table:
         order = pc.sort_indices(members, [(name, "ascending") for name in ("doc_id", "start", "length")])
@@ -80,7 +80,8 @@ def place(pieces: DataFrame, capacity: int = 4096, windows_per_pool: int = 1024)
         return pa.table({"piece": members["piece"], "sequence_id": sequence_ids, "offset": offsets})
 
     schema = StructType([stored.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
-    return dealt.groupBy("pool").applyInArrow(pack, schema).select("piece.*", "sequence_id", "offset")
+    placed = dealt.repartitionById(pools, "pool").groupBy("pool").applyInArrow(pack, schema)
+    return placed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble(placed: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
