@@ -50,9 +50,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     ids, and of rows that are equal in id and text any one stays.
     """
     identity = spare_name(docs, "identity")
-    keepers = _grouped(docs, shingle_words, max_distance).where("identity = keeper").select("keeper").toDF(identity)
-    once = docs.withColumn(identity, _identity()).dropDuplicates([identity])
-    return once.join(keepers.distinct(), identity, "left_semi").drop(identity)
+    keepers = _grouped(docs, shingle_words, max_distance).where("identity = keeper")
+    # With a flat key, dropping repeats and the join share one shuffle of the texts.
+    keepers = keepers.select(F.col("keeper").cast("string").alias(identity)).distinct()
+    once = docs.withColumn(identity, _identity().cast("string")).dropDuplicates([identity])
+    return once.join(keepers, identity, "left_semi").drop(identity)
 
 
 def _identity() -> Column:
