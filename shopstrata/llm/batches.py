@@ -14,7 +14,7 @@ from shopstrata.operators.joins import spare_name
 
 def portions(texts: pa.Array, *others: pa.Array, size: int = 1 << 20) -> Iterator[list[pa.Array]]:
     """Slice columns of equal length so that the texts of a slice, but for the last, fit in ``size`` bytes."""
-    _reuse_freed_memory()
+    _settle_memory()
     before = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     for start, rows in zip(*runs(before // size)):
         yield [column.slice(start, rows) for column in (texts, *others)]
@@ -45,10 +45,13 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
-def _reuse_freed_memory() -> None:
-    """Make the allocator keep a portion's working arrays instead of faulting in fresh pages for the next.
+def _settle_memory() -> None:
+    """Give back what earlier batches left with the allocators, and let this batch's portions reuse their arrays.
 
-    glibc holds on to twice the largest block, up to 32 MB, that it has seen freed. Without this, page
-    faults cost more time than the arithmetic. The block itself is never touched.
+    A worker outlives its tasks, and would keep the sum of the peaks of Arrow's and numpy's allocators.
+    Within a batch, glibc holds on to twice the largest block, up to 32 MB, that it has seen freed. Without
+    that, page faults cost more time than the arithmetic. The block itself is never touched.
     """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
     np.empty(31 << 20, np.uint8)
