@@ -5,6 +5,9 @@ the folder with the Parquet tables ``documents``, ``labels`` and ``benchmark``.
 return the columns that they were given, extra ones included, and an empty table stays empty.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,17 +15,37 @@ from shopstrata.llm import decontamination, packing, queries, simhash, substring
 from shopstrata.operators.joins import spare_name
 from shopstrata.session import materialise
 
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make the session hand texts to Python in small batches, unless the user has chosen a size.
+
+    A batch is held several times outside the JVM's heap, which small executors cannot afford at 64 MB.
+    """
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+            spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
 
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects. Each row is judged by its text alone; a null one is empty."""
     return queries.toxicity_model(spark, sf_dir).reject(docs, queries.TOXIC_FROM)
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, of each group of near copies. Null and empty texts are one group."""
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
+@in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that a smaller id holds, and bring ``n_chars`` up to date where that happened.
 
@@ -37,11 +60,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return kept.drop(*counts).toDF(*docs.columns)
 
 
+@in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Each row is judged alone; null and empty texts stay."""
     return decontamination.decontaminate(docs, queries.read_table(spark, sf_dir, "benchmark"), queries.LEAK_ERROR_RATE)
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence.
 
