@@ -6,15 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstrata.functions.money import cents, line_cents, total
 from shopstrata.functions.text import folded
-from shopstrata.operators.joins import latest, union_all
+from shopstrata.operators.joins import latest, lookup_join, union_all
 from shopstrata.operators.loading import accepted_rows, rejected_rows, validate_singly
 from shopstrata.operators.maintenance import CHANGE_ORDER
-from shopstrata.operators.sales import city_names, sold_lines, tagged_orders
+from shopstrata.operators.sales import city_names
 from shopstrata.session import materialise, run_together
 from shopstrata.sources.shop import Shop
 from shopstrata.sources.warehouse import Change, Warehouse
-from shopstrata.streaming.sink import RunningTable, append_batch, first_arrivals, follow
-from shopstrata.tables import COUNT, CUSTOMERS, FLAG, ID, INSTANT, MONEY, ORDERS, TEXT, Field, Table
+from shopstrata.streaming.sink import Backlog, RunningTable, append_batch, first_arrivals, follow
+from shopstrata.tables import COUNT, CUSTOMERS, FLAG, ID, INSTANT, MONEY, ORDER_LINES, ORDERS, TEXT, Field, Table
 
 ORDER_STATES = RunningTable(
     Table(
@@ -70,7 +70,9 @@ CITY_SALES = RunningTable(
     summed=("units_sold", "revenue"),
 )
 
-RUNNING_TABLES = (ORDER_STATES, HOURLY_ACTIVITY, ORDER_TOTALS, CITY_SALES)
+WAITING_LINES = Backlog(Table("waiting_lines", *ORDER_LINES.fields))
+
+RUNNING_TABLES = (ORDER_STATES, HOURLY_ACTIVITY, ORDER_TOTALS, CITY_SALES, WAITING_LINES)
 
 LANDED_ORDERS = Table("landed_orders", Field("row_no", ID), *ORDERS.fields)
 QUARANTINED_ORDERS = Table("quarantined_orders", *ORDERS.quarantine.fields)
@@ -128,29 +130,49 @@ def follow_order_totals(
 
 
 def follow_city_sales(lines: DataFrame, shop: Shop, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep ``CITY_SALES`` per city and category while lines arrive for the orders in ``shop``.
+    """Keep ``CITY_SALES`` per city and category while lines arrive. Each batch adds only its own sums.
 
-    The city of every valid order is worked out once. Each batch adds only its own sums.
+    A batch sees ``shop`` as it stands then. A line whose order, customer, product or category is not
+    there yet goes to ``WAITING_LINES`` and is tried again with every later batch. A city keeps the
+    spelling under which it was first published.
     """
-    homes = shop.customers.select("customer_id", folded("city").alias("city_key"))
-    cities, names = run_together(
-        shop.spark,
-        lambda: materialise(tagged_orders(shop.orders, homes).drop("customer_id"), "order-cities"),
-        lambda: materialise(city_names(shop.customers), "cities"),
-    )
-    shelves = shop.products.select("product_id", "category_id")
 
     def store(change: Change, new_lines: DataFrame, batch_id: int) -> None:
+        placed = _placed_lines(new_lines.unionByName(WAITING_LINES.read(change, before=batch_id)), shop)
+        known = F.expr("city_key IS NOT NULL AND category_id IS NOT NULL")
         sales = (
-            sold_lines(new_lines, cities, shelves)
+            placed.where(known)
             .groupBy("city_key", "category_id")
-            .agg(F.sum("quantity").alias("units_sold"), total(F.col("cents")).alias("revenue"))
+            .agg(F.sum("quantity").alias("units_sold"), total(line_cents()).alias("revenue"))
+        )
+        published = CITY_SALES.read(change, before=batch_id).select(F.col("city").alias("published")).distinct()
+        named = (
+            sales.join(city_names(shop.customers), "city_key")
+            .join(published.withColumn("city_key", folded("published")), "city_key", "left")
+            .withColumn("city", F.coalesce("published", "city"))
+        )
+        run_together(
+            shop.spark,
+            lambda: CITY_SALES.upsert(change, named.join(shop.categories, "category_id"), batch_id),
+            lambda: WAITING_LINES.hand_on(change, placed.where(~known), batch_id),
         )
-        CITY_SALES.upsert(change, sales.join(names, "city_key").join(shop.categories, "category_id"), batch_id)
 
     return follow(lines, warehouse, "city_sales", store, every)
 
 
+def _placed_lines(lines: DataFrame, shop: Shop) -> DataFrame:
+    """All lines but those of cancelled orders, with ``city_key`` and ``category_id`` where the shop knows them."""
+    owners = shop.orders.select("order_id", "customer_id", "status")
+    owned = lookup_join(lines, owners, "order_id", "left", spread_by="line_id")
+    owned = materialise(owned.where("status IS DISTINCT FROM 'cancelled'").drop("status"), "owned-lines")
+    homes = shop.customers.select("customer_id", folded("city").alias("city_key"))
+    shelves = shop.products.select("product_id", "category_id")
+    shelves = lookup_join(shelves, shop.categories.select("category_id"), "category_id", spread_by="product_id")
+    placed = lookup_join(owned, homes, "customer_id", "left", spread_by="line_id")
+    placed = lookup_join(placed, shelves, "product_id", "left", spread_by="line_id", profile=owned)
+    return materialise(placed.drop("customer_id"), "placed-lines")
+
+
 def follow_new_orders(orders: DataFrame, shop: Shop, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Sort unchecked orders into ``LANDED_ORDERS`` and ``QUARANTINED_ORDERS``, checking each alone.
 

@@ -102,6 +102,29 @@ class RunningTable:
         return change.read(self._stored, [batch_part(batch_id)]).drop("batch_id")
 
 
+@dataclass(frozen=True)
+class Backlog:
+    """Rows that a micro-batch cannot use yet and hands on to the next one.
+
+    What a batch was handed stays stored beside what it hands on, as a replay of it needs that again.
+    """
+
+    table: Table
+
+    @property
+    def _stored(self) -> Table:
+        return Table(f"{self.table.name}_by_batch", *self.table.fields)
+
+    def read(self, version: Version, before: int | None = None) -> DataFrame:
+        """The rows that wait now, or those that were handed to the batch ``before``."""
+        last = max(map(int, version.parts(self._stored)), default=-1) if before is None else before - 1
+        return version.read(self._stored, [str(last)])
+
+    def hand_on(self, change: Change, rows: DataFrame, batch_id: int) -> None:
+        change.drop_parts(self._stored, change.parts(self._stored).keys() - {str(batch_id - 1)})
+        change.put(self._stored, rows, str(batch_id))
+
+
 def follow(
     stream: DataFrame,
     warehouse: Warehouse,

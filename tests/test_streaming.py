@@ -9,7 +9,7 @@ from shopstrata.session import CHECKPOINT_SETTING
 from shopstrata.sources.shop import Export
 from shopstrata.streaming import orders, scores
 from shopstrata.streaming.sink import RunningTable, append_batch
-from shopstrata.tables import COUNT, ID, LOOKUP_RESPONSES, ORDER_CHANGES, ORDER_LINES, ORDERS, Field, Table
+from shopstrata.tables import COUNT, CUSTOMERS, ID, LOOKUP_RESPONSES, ORDER_CHANGES, ORDER_LINES, ORDERS, Field, Table
 from tests import worked_example
 from tests.awkward_shop import awkward_tables
 from tests.support import assert_matches_sql, frame, rows_of, settings, stopping_at_commit, write_export
@@ -59,6 +59,21 @@ def test_a_running_stream_takes_in_files_as_they_land(spark, tmp_path, warehouse
     assert frequencies == [[(1, 3)], [(1, 4), (2, 1)]]
 
 
+def test_lines_wait_for_their_order_and_customer_and_count_once_despite_a_replay(spark, tmp_path, warehouse):
+    tables = worked_example.TABLES
+    export = write_export(tmp_path, tables | {ORDER_LINES: [(1, 1, 1, 1, 10), (2, 50, 1, 20, 10), (3, 13, 1, 5, 10)]})
+    assert rows_of(streams.stream_city_sales(spark, export, warehouse.root)) == [("East", 1, "Bath", 1, 10)]
+    assert rows_of(orders.WAITING_LINES.read(warehouse.current())) == [(2, 50, 1, 20, 10)]
+
+    newcomer = (10, "Last10", "First10", "c10@shop.test", None, "EAST", None, worked_example.AS_OF)
+    order = (50, 10, worked_example.AS_OF, 200, "pending")
+    write_export(tmp_path, {CUSTOMERS: [newcomer], ORDERS: [order], ORDER_LINES: [(4, 50, 99, 300, 10)]})
+    with stopping_at_commit(warehouse.root, committed=True):
+        streams.stream_city_sales(spark, export, warehouse.root)
+    assert rows_of(streams.stream_city_sales(spark, export, warehouse.root)) == [("East", 1, "Bath", 21, 210)]
+    assert rows_of(orders.WAITING_LINES.read(warehouse.current())) == [(4, 50, 99, 300, 10)]
+
+
 def test_a_stream_leaves_neither_scratch_folders_nor_settings_behind(spark, awkward_export, warehouse, tmp_path):
     shop, shared = Export(spark, awkward_export), tmp_path / "shared"
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
