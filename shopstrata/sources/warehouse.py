@@ -54,6 +54,12 @@ class Version(Shop):
         finally:
             stream.close()
 
+    def is_latest(self) -> bool:
+        """Whether no commit has followed this one, found without listing them all."""
+        files, own = hadoop_path(self.spark, self._commit_file(self.number))
+        _, following = hadoop_path(self.spark, self._commit_file(self.number + 1))
+        return files.exists(own) and not files.exists(following)
+
     @property
     def table_names(self) -> list[str]:
         return sorted(self._tables)

@@ -132,10 +132,16 @@ def follow(
     store: Callable[[Change, DataFrame, int], object],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start ``stream``, calling ``store`` with each batch's new and changed rows inside one commit."""
+    """Start ``stream``, calling ``store`` with each batch's new and changed rows inside one commit.
+
+    A batch goes on from the commit of the one before, so its cost does not grow with the stream's age.
+    """
+    change = None
 
     def commit_batch(rows: DataFrame, batch_id: int) -> None:
-        with scratch_scope(warehouse.spark), warehouse.change() as change:
+        nonlocal change
+        change = change if change and change.is_latest() else warehouse.change()
+        with scratch_scope(warehouse.spark), change:
             store(change, rows, batch_id)
 
     writer = (

@@ -1,12 +1,14 @@
 """Streams give the same tables however their input is cut, and whenever they are stopped."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 
 from shopstrata.plans import streams, streams_sql
 from shopstrata.session import CHECKPOINT_SETTING
 from shopstrata.sources.shop import Export
+from shopstrata.sources.warehouse import Warehouse
 from shopstrata.streaming import orders, scores
 from shopstrata.streaming.sink import RunningTable, append_batch
 from shopstrata.tables import COUNT, CUSTOMERS, ID, LOOKUP_RESPONSES, ORDER_CHANGES, ORDER_LINES, ORDERS, Field, Table
@@ -59,6 +61,25 @@ def test_a_running_stream_takes_in_files_as_they_land(spark, tmp_path, warehouse
     assert frequencies == [[(1, 3)], [(1, 4), (2, 1)]]
 
 
+def test_a_stream_lists_the_commits_again_only_after_another_job_has_added_one(spark, tmp_path, warehouse):
+    placed = worked_example.TABLES[ORDERS]
+    shop = Export(spark, write_export(tmp_path, {ORDERS: placed[:1]}))
+    with patch.object(warehouse, "change", wraps=warehouse.change) as listings:
+        running = scores.follow_buyer_measures(shop.stream(ORDERS), warehouse, every="100 milliseconds")
+        try:
+            for number in (1, 2, 3):
+                running.processAllAvailable()
+                if number == 2:
+                    Warehouse(spark, warehouse.root).publish({"report": spark.range(1)})
+                write_export(tmp_path, {ORDERS: [placed[number]]})
+            running.processAllAvailable()
+        finally:
+            running.stop()
+    assert listings.call_count == 2
+    assert "report" in warehouse.current().table_names
+    assert rows_of(scores.BUYER_MEASURES.read(warehouse.current()).select("frequency")) == [(4,)]
+
+
 def test_lines_wait_for_their_order_and_customer_and_count_once_despite_a_replay(spark, tmp_path, warehouse):
     tables = worked_example.TABLES
     export = write_export(tmp_path, tables | {ORDER_LINES: [(1, 1, 1, 1, 10), (2, 50, 1, 20, 10), (3, 13, 1, 5, 10)]})
