@@ -12,11 +12,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.llm.arrays import owners_of
 from shopstrata.llm.batches import map_texts, portions, struct_of, valid_text, with_fields
+from shopstrata.llm.saving import load_arrays, save_arrays
 from shopstrata.llm.sums import BLOCK_COLUMNS, as_blocks, collect_sums
 from shopstrata.llm.words import character_ngrams, split_folded
 
@@ -51,6 +52,15 @@ class LanguageModel:
         counts[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
         return cls(list(sizes), np.log(np.array(list(sizes.values())) / sum(sizes.values())), counts)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder."""
+        save_arrays(spark, folder, **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        arrays = load_arrays(spark, folder)
+        return cls(arrays.pop("languages").tolist(), **arrays)
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and its posterior probability ``score``, in place of columns of those names.
 

@@ -18,12 +18,13 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.llm.arrays import as_lists, flat_values, owners_of
 from shopstrata.llm.batches import map_texts, portions, struct_of
 from shopstrata.llm.maxent import MaxEnt
+from shopstrata.llm.saving import load_arrays, save_arrays
 from shopstrata.llm.sums import BLOCK_COLUMNS, as_blocks, collect_sums
 from shopstrata.llm.words import split_at_white_space
 from shopstrata.operators.joins import lookup_join, spare_name
@@ -96,6 +97,19 @@ class TextModel:
             maxent = maxent._replace(weights=maxent.weights + _changes(share, head, maxent, learners) / learners)
         return cls(counts, total, distinct, head, maxent)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder. The weights come last, so a save that stopped cannot be loaded."""
+        self.counts.write.parquet(f"{folder}/counts")
+        totals = [self.train_tokens, self.distinct_tokens]
+        save_arrays(spark, f"{folder}/arrays", totals=totals, **self.head._asdict(), **self.maxent._asdict())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TextModel":
+        arrays = load_arrays(spark, f"{folder}/arrays")
+        head = _Head(pd.Index(arrays["tokens"]), arrays["counts"], arrays["symbols"])
+        maxent = MaxEnt(arrays["unigram_logits"], arrays["weights"])
+        return cls(spark.read.parquet(f"{folder}/counts"), *arrays["totals"].tolist(), head, maxent)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Replace ``text`` by ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 

@@ -12,10 +12,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstrata.llm.arrays import as_lists, flat_values, offsets_of, ranges
+from shopstrata.llm.saving import load_arrays, save_arrays
 from shopstrata.llm.small_world import SmallWorld
 from shopstrata.session import materialise
 
@@ -51,6 +52,16 @@ class NeighbourIndex:
         nodes = grouped.applyInArrow(lambda rows: _index_shard(rows, degree, beam), _NODES)
         return cls(materialise(nodes, "graph"), shards, degree)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the index to a new folder. Its shape comes last, so a save that stopped cannot be loaded."""
+        self.nodes.write.parquet(f"{folder}/nodes")
+        save_arrays(spark, f"{folder}/arrays", shards=self.shards, degree=self.degree)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "NeighbourIndex":
+        shape = load_arrays(spark, f"{folder}/arrays")
+        return cls(spark.read.parquet(f"{folder}/nodes"), int(shape["shards"]), int(shape["degree"]))
+
     def search(self, queries: DataFrame, count: int = 5, beam: int = 192, block_rows: int = 8192) -> DataFrame:
         """The ``count`` nearest found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 

@@ -14,11 +14,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.llm.arrays import as_lists, flat_values, offsets_of, owners_of, ranges
 from shopstrata.llm.batches import map_texts, portions, struct_of, valid_text
+from shopstrata.llm.saving import load_arrays, save_arrays
 from shopstrata.llm.sums import BLOCK_COLUMNS, as_blocks, collect_sums
 from shopstrata.llm.words import character_ngrams, split_folded
 from shopstrata.session import materialise
@@ -64,6 +65,14 @@ class ToxicityModel:
         bags = examples.select("doc_id", "label", bag.alias("bag")).select("doc_id", "label", "bag.*")
         return cls(buckets, *_train(bags.toArrow().sort_by("doc_id"), freedom))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, so that later jobs can score without the labels."""
+        save_arrays(spark, folder, **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        return cls(**load_arrays(spark, folder))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the whole ``text`` is toxic, in place of any column of that name.
 
