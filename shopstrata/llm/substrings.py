@@ -33,6 +33,7 @@ _SIZE_BITS = 32
 _SIGHTINGS = "hash long, check int, owner long, variant int, stretch long, role int, period long, times long"
 # What a document is to one of its windows: the only holder, the first of several, or a later one.
 _ALONE, _SOURCE, _COPY = range(3)
+_REMEMBERED_WINDOWS = 1 << 17
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -102,7 +103,9 @@ class _Corpus:
 def _shared(sightings: DataFrame) -> DataFrame:
     """Per document, the stretches whose window another id holds, and those that a smaller id holds."""
     alike, owner = Window.partitionBy("hash", "check"), F.col("owner")
-    role = F.when(owner > F.min(owner).over(alike), _COPY).when(owner < F.max(owner).over(alike), _SOURCE)
+    # Copies that a task settled by itself are absent here, and only the role of their source tells of them.
+    copied = (owner < F.max(owner).over(alike)) | (F.max("role").over(alike) != _ALONE)
+    role = F.when(owner > F.min(owner).over(alike), _COPY).when(copied, _SOURCE)
     survivors = sightings.withColumn("role", F.greatest("role", role)).where(F.col("role") != _ALONE)
     return (
         survivors.repartition("owner", "variant")
@@ -131,8 +134,31 @@ def _window_starts(words: Words, stretches: pa.Array) -> np.ndarray:
     return ranges(packed >> _SIZE_BITS, packed & ((1 << _SIZE_BITS) - 1))
 
 
+class _FirstHolders:
+    """The smallest owner that a task has met for windows that several hold, in a table of fixed size.
+
+    A window may lose its slot to another. Its next holder is then compared in the shuffle instead, so
+    the table decides only the balance, never the result.
+    """
+
+    def __init__(self):
+        self._slots = np.full((_REMEMBERED_WINDOWS, 3), np.iinfo(np.int64).max)
+
+    def meet(self, hashes: np.ndarray, checks: np.ndarray, smallest: np.ndarray, largest: np.ndarray) -> np.ndarray:
+        """Take in the range of owners of each of a portion's different windows, and give the smallest so far."""
+        slots = hashes & (_REMEMBERED_WINDOWS - 1)
+        held_hashes, held_checks, held_owners = self._slots.take(slots, axis=0).T
+        known = (held_hashes == hashes) & (held_checks == checks)
+        smallest = np.where(known, np.minimum(smallest, held_owners), smallest)
+        noted = np.flatnonzero(known | (smallest < largest))
+        noted = noted[np.unique(slots[noted], return_index=True)[1]]
+        self._slots[slots[noted]] = np.column_stack([hashes[noted], checks[noted], smallest[noted]])
+        return smallest
+
+
 def _sight(batches: Iterator[pa.RecordBatch], length: int, window: int) -> Iterator[pa.RecordBatch]:
     """One row for each window of ``length`` words that stands for a stretch of surviving candidates."""
+    holders = _FirstHolders()
     for batch in batches:
         for texts, owners, variants, *survivors in portions(*batch.columns):
             words = split_at_white_space(texts)
@@ -153,6 +179,7 @@ def _sight(batches: Iterator[pa.RecordBatch], length: int, window: int) -> Itera
             starts, chosen = starts[firsts], chosen[firsts]
             texts_at = owners_of(words.per_text)[starts]
             yield _settle_locally(
+                holders,
                 hash=hashes[length][chosen].view(np.int64),
                 check=hashes[(length + 1) // 2][chosen].astype(np.int32),
                 owner=owners.to_numpy()[texts_at],
@@ -175,8 +202,8 @@ def _extended_seeds(hashes: dict[int, np.ndarray], starts: np.ndarray, length: i
     return seeds
 
 
-def _settle_locally(**sightings: np.ndarray) -> pa.RecordBatch:
-    """Let only the batch's smallest owner speak for a window, so that no common passage makes a hot key.
+def _settle_locally(holders: _FirstHolders, **sightings: np.ndarray) -> pa.RecordBatch:
+    """Let only the task's smallest owner so far speak for a window, so that no common passage makes a hot key.
 
     The later owners are known to hold copies already. Their adjoining stretches are merged, and they
     travel under their own id instead of the window's hash. Where the speaking text repeats the window
@@ -186,8 +213,10 @@ def _settle_locally(**sightings: np.ndarray) -> pa.RecordBatch:
     firsts, sizes = runs(sightings["hash"][order], sightings["check"][order])
     owners = sightings["owner"][order]
     copy, source = np.empty((2, len(order)), bool)
-    copy[order] = owners > np.repeat(np.minimum.reduceat(owners, firsts), sizes)
-    source[order] = owners < np.repeat(np.maximum.reduceat(owners, firsts), sizes)
+    smallest, largest = np.minimum.reduceat(owners, firsts), np.maximum.reduceat(owners, firsts)
+    smallest = holders.meet(sightings["hash"][order[firsts]], sightings["check"][order[firsts]], smallest, largest)
+    copy[order] = owners > np.repeat(smallest, sizes)
+    source[order] = owners < np.repeat(largest, sizes)
 
     order = order[~copy[order]]
     periods = np.diff(sightings["stretch"][order], prepend=0)
