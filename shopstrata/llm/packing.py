@@ -34,10 +34,13 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     ``ids``. A null or empty text gives ``end_id`` alone, and a long one is encoded whole. Every row is
     a document of its own, even with a null or repeated id. Other columns are ignored.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(definition.value)
+        # A worker keeps its copy of a broadcast from task to task, and with it what the encoder has learned.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encode = shared.value["encoder"]
         for batch in batches:
             texts, doc_ids = zip(*portions(*batch.columns))
             for owners, (ids, offsets) in zip(doc_ids, encode(texts)):

@@ -15,6 +15,7 @@ from shopstrata.llm.words import raw_bytes, split_at_white_space
 ID_TYPE = np.dtype("<u4")
 
 _UNITS_PER_CALL = 256
+_OFFSET_BYTES = 4
 # Words of these lower-case letters pass normalisation and splitting unchanged, so they can skip both.
 _PLAIN_WORD = "^[a-zß-öø-ÿα-ωа-я]+$"
 _IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
@@ -26,10 +27,13 @@ class Encoder:
 
     A tokenizer that lower-cases, drops white space and marks word ends gives the same ids for a text as
     for its *units*: its lower-cased words and the signs that end them. If a probe shows that, each
-    different unit of a batch is encoded only once, which is many times faster.
+    different unit is encoded only once, which is many times faster. The units met last are kept with
+    their ids for later batches, up to ``memory_bytes``.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memory_bytes: int = 16 << 20):
+        self._memory_bytes = memory_bytes
+        self.memory = pa.record_batch({"unit": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -58,15 +62,29 @@ class Encoder:
     def _by_unit(self, portions: Sequence[pa.Array]) -> Iterator[pa.Array]:
         units, bounds = zip(*map(_units, portions))
         units = pa.chunked_array(units).dictionary_encode()
-        known = units.chunk(0).dictionary
-        plain = pc.match_substring_regex(known, _PLAIN_WORD)
-        encoded = pc.replace_with_mask(pa.nulls(len(known), pa.binary()), plain, self._plain(known.filter(plain)))
-        encoded = self._redone(encoded, known, pc.invert(plain))
+        encoded = self._recalled(units.chunk(0).dictionary)
         for texts, some, text_bounds in zip(portions, units.chunks, bounds, strict=True):
             ids, offsets = raw_bytes(encoded.take(some.indices))
             joined = as_binaries(ids, np.diff(offsets[text_bounds]))
             yield self._redone(joined, texts, pc.match_substring_regex(texts, self._case_matters))
 
+    def _recalled(self, units: pa.Array) -> pa.Array:
+        """The ids of different units, from memory where it has them. They all move to its front."""
+        places = pc.index_in(self.memory["unit"], units)
+        met = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(units)), met)
+        learned = pa.record_batch({"unit": (unmet := units.take(new)), "ids": self._encoded(unmet)})
+        used, unused = self.memory.filter(places.is_valid()), self.memory.filter(places.is_null())
+        memory = pa.concat_batches([used, learned, unused])
+        sizes = sum(pc.binary_length(column).to_numpy() + _OFFSET_BYTES for column in memory.columns)
+        self.memory = memory.filter(np.cumsum(sizes) <= self._memory_bytes)
+        return memory["ids"].take(np.argsort(np.concatenate([met, new])))
+
+    def _encoded(self, units: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(units, _PLAIN_WORD)
+        encoded = pc.replace_with_mask(pa.nulls(len(units), pa.binary()), plain, self._plain(units.filter(plain)))
+        return self._redone(encoded, units, pc.invert(plain))
+
     def _plain(self, words: pa.Array) -> pa.Array:
         calls = pc.binary_join(as_lists(words, runs(np.arange(len(words)) // _UNITS_PER_CALL)[1]), " ")
         ids = raw_bytes(self._whole(calls, self._for_plain_words))[0].view(ID_TYPE)

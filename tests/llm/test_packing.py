@@ -60,6 +60,16 @@ def test_encoding_by_unit_equals_encoding_whole_texts(word_tokenizer, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+@pytest.mark.parametrize("memory_bytes", [0, 2000, 1 << 20])
+def test_what_the_encoder_remembers_is_bounded_and_changes_no_id(word_tokenizer, memory_bytes):
+    tokenizer, _ = word_tokenizer
+    encode = Encoder(tokenizer.to_str(), memory_bytes)
+    for text in [*(prose(seed // 2, 200, 300) + " plain words." for seed in range(6)), "y" * 5000, ""]:
+        ((ids, _),) = encode([pa.array([text])])
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert sum(len(row["unit"]) + len(row["ids"]) for row in encode.memory.to_pylist()) <= memory_bytes
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_give_back_exactly_the_tokenizers_ids(spark, name):
     awkward = ["It's  ΟΔΟΣ e\u0301 \u0301x a<|endoftext|>b", "tab\tform\x0cunit\x1fnext\x85line 12345 !? 's"]
