@@ -1,6 +1,7 @@
 """The bytes of WARC records (ISO 28500), plain or compressed with gzip."""
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator, Mapping
@@ -17,6 +18,8 @@ _RECORD_END = b"\r\n\r\n"
 _READ_BYTES = 1 << 16
 # Headers are inflated in small steps, so that little of an unwanted payload is inflated with them.
 _HEADER_STEP = 512
+# The most bytes that deflate can copy unchanged without a block header in between.
+_STORED_BLOCK_BYTES = 65_535
 
 
 def encode_record(headers: Mapping[str, object], block: bytes) -> bytes:
@@ -39,13 +42,19 @@ class Archive:
 
     An unread block is jumped over in a plain file or a gzip member that states its length. In any
     other gzip file it has to be inflated, but is dropped piece by piece. Damage raises ``ValueError``.
+
+    ``start`` and ``stop`` each move on to the next gzip member that opens with a record, so adjoining
+    byte ranges give every record once. A file without such members belongs to the range that starts at 0.
     """
 
-    def __init__(self, file: BinaryIO):
-        self._file, self._size = file, file.seek(0, os.SEEK_END)
+    def __init__(self, file: BinaryIO, start: int = 0, stop: int | None = None):
+        self._file, self._end = file, file.seek(0, os.SEEK_END)
         file.seek(0)
         self._compressed = file.read(2) == _GZIP_MAGIC
-        file.seek(0)
+        stop = self._end if stop is None else stop
+        start = start and self._first_record(start, stop)
+        self._end = self._first_record(stop, self._end) if start < stop else start
+        file.seek(start)
         self._ready = b""
         self._inflater = None
         self._member_end = self._member_left = None
@@ -79,6 +88,36 @@ class Archive:
         self._ready, self._block_left = self._ready[missing:], 0
         return b"".join(parts)
 
+    def _first_record(self, start: int, stop: int) -> int:
+        """Where the first gzip member that opens with a record starts in this range; ``stop`` if none does."""
+        for offset in range(start, stop if self._compressed else start, _READ_BYTES):
+            self._file.seek(offset)
+            stretch = self._file.read(min(_READ_BYTES, stop - offset) + len(_GZIP_MAGIC) - 1)
+            for magic in re.finditer(_GZIP_MAGIC, stretch):
+                if self._opens_records(offset + magic.start()):
+                    return offset + magic.start()
+        return stop
+
+    def _opens_records(self, position: int) -> bool:
+        """Whether a member of the file itself starts here, rather than one of an archive inside a payload.
+
+        The members of such an archive show through only within one stored block of the outer member. So
+        their checksums cannot hold for longer than that, or up to the end of the file.
+        """
+        try:
+            self._file.seek(position)
+            if zlib.decompressobj(_GZIP_WINDOW).decompress(self._file.read(_READ_BYTES), 5) != b"WARC/":
+                return False
+            self._file.seek(position)
+            while self._file.tell() < min(position + _STORED_BLOCK_BYTES + 1, self._end):
+                inflater = zlib.decompressobj(_GZIP_WINDOW)
+                while not inflater.eof:
+                    inflater.decompress(self._file.read(_HEADER_STEP) or _cut_off())
+                self._file.seek(-len(inflater.unused_data), os.SEEK_CUR)
+        except (zlib.error, ValueError):
+            return False
+        return True
+
     def _block_line(self) -> bytes:
         line = self._line(self._block_left)
         self._block_left -= len(line)
@@ -104,15 +143,15 @@ class Archive:
                 count -= len(self._more(min(count, _READ_BYTES)) or _cut_off())
 
     def _jump(self, position: int) -> None:
-        if position > self._size:
+        if position > self._end:
             _cut_off()
         self._file.seek(position)
         self._inflater = None
 
     def _more(self, most: int) -> bytes:
-        """Up to ``most`` further uncompressed bytes; none only at the end of the file."""
+        """Up to ``most`` further uncompressed bytes; none only at the end of the range."""
         if not self._compressed:
-            return self._file.read(most)
+            return self._file.read(min(most, self._end - self._file.tell()))
         while self._inflater or self._next_member():
             source = self._file.read(min(most, _READ_BYTES))
             try:
@@ -131,7 +170,9 @@ class Archive:
         return b""
 
     def _next_member(self) -> bool:
-        start, header = self._file.tell(), self._file.read(_HEADER_BYTES)
+        if (start := self._file.tell()) > self._end:
+            _cut_off()
+        header = self._file.read(min(_HEADER_BYTES, self._end - start))
         self._file.seek(start)
         *marks, length, size = struct.unpack(_MEMBER_HEADER, header.ljust(_HEADER_BYTES))
         stated = marks == [_WITH_EXTRA_FIELD, _SKIP_LENGTHS]

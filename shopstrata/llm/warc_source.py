@@ -1,8 +1,8 @@
 """The ``warc`` data source: web archives as a table with one row per record.
 
-Files are packed into partitions by size. Within a file, each record's headers are parsed first and
-tested against the pushed-down predicates. Its HTTP head and its payload are decoded only if the
-record passes and the schema asks for them, so name the columns that you need.
+Small files are packed into partitions by size, and large ``.gz`` files are split. Each record's headers
+are parsed first and tested against the pushed-down predicates. Its HTTP head and its payload are decoded
+only if the record passes and the schema asks for them, so name the columns that you need.
 
 Any column that is not in ``RECORD_SCHEMA`` stands for a header of its name: ``page_id`` is
 ``WARC-Page-Id``. A header that is absent, or is no number where one is asked for, reads as null.
@@ -19,7 +19,8 @@ import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -75,8 +76,10 @@ def read_warc(
     is safe to use many times.
 
     The option ``partition_bytes`` (by default ``spark.sql.files.maxPartitionBytes``) bounds how much is
-    packed into a partition; a larger file is one partition. An empty folder gives no rows. A damaged
-    file is an error, unless ``on_damage`` is ``skip``, which keeps its records up to the damage.
+    packed into a partition. A larger ``.gz`` file is split between its gzip members. One that is plain or
+    compressed as a whole has no safe place to cut, and is read by one task. An empty folder gives no rows.
+    A damaged file is an error, unless ``on_damage`` is ``skip``, which keeps its records up to the damage
+    and therefore splits no file.
     """
     register(spark)
     options.setdefault("partition_bytes", spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
@@ -112,6 +115,18 @@ class WarcSource(datasource.DataSource):
         return WarcWriter(dict(self.options))
 
 
+class _Split(NamedTuple):
+    """A range of a file's bytes."""
+
+    path: str
+    start: int
+    stop: int
+
+    @property
+    def size(self) -> int:
+        return self.stop - self.start
+
+
 class WarcReader(datasource.DataSourceReader):
     def __init__(self, schema: pa.Schema, options: dict[str, str]):
         self.schema, self.path = schema, options["path"]
@@ -129,14 +144,15 @@ class WarcReader(datasource.DataSourceReader):
         if not found[0].is_file:
             listing = files.get_file_info(fs.FileSelector(root, recursive=True))
             found = [each for each in listing if each.is_file and not _hidden(each.path.removeprefix(root))]
+        on_names = [each for each in self.pushed if _column(each) == "file"]
+        wanted = (file for file in found if all(_holds(each, file.path) for each in on_names))
         groups, room = [[]], self.partition_bytes
-        for file in sorted(found, key=lambda each: (-each.size, each.path)):
-            if all(_holds(each, file.path) for each in self.pushed if _column(each) == "file"):
-                if file.size > room and groups[-1]:
-                    groups.append([])
-                    room = self.partition_bytes
-                groups[-1].append(file.path)
-                room -= file.size
+        for split in sorted(chain.from_iterable(map(self._splits, wanted)), key=lambda each: (-each.size, each)):
+            if split.size > room and groups[-1]:
+                groups.append([])
+                room = self.partition_bytes
+            groups[-1].append(split)
+            room -= split.size
         return [datasource.InputPartition(group) for group in groups]
 
     def read(self, partition: datasource.InputPartition) -> Iterator[pa.RecordBatch]:
@@ -149,13 +165,18 @@ class WarcReader(datasource.DataSourceReader):
                 rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, self.schema)
 
-    def _records(self, path: str) -> Iterator[dict]:
-        names = set(self.schema.names)
+    def _splits(self, file: fs.FileInfo) -> list[_Split]:
+        splittable = file.path.endswith(".gz") and not self.skip_damage
+        cuts = range(self.partition_bytes, file.size, self.partition_bytes) if splittable else ()
+        return [_Split(file.path, *edges) for edges in pairwise([0, *cuts, file.size])]
+
+    def _records(self, split: _Split) -> Iterator[dict]:
+        path, names = split.path, set(self.schema.names)
         passes_warc = self._sieve({name: _header(name).lower() for name in names - {"file", "payload", *_HTTP_HEADERS}})
         passes_http = self._sieve({name: header for name, header in _HTTP_HEADERS.items() if name in names})
         needs_block = not names.isdisjoint({"payload", *_HTTP_HEADERS})
         with io.BufferedReader(_open(self.path)[0].open_input_file(path), _BUFFER_BYTES) as file:
-            archive = Archive(file)
+            archive = Archive(file, split.start, split.stop)
             try:
                 for headers in archive:
                     if passes_warc(headers, row := {"file": path}):

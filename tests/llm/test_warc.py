@@ -47,6 +47,10 @@ CONTENTS = [
 ]
 
 
+def noisy_records(count: int) -> list[bytes]:
+    return [record("resource", page, NOISE[page * 1000 : (page + 1) * 1000], "image/png") for page in range(count)]
+
+
 def scan(path: Path, *predicates, shape=SHAPE, **options) -> list[tuple]:
     reader = WarcReader(shape, {"path": str(path), **options})
     assert list(reader.pushFilters(list(predicates))) == []
@@ -87,9 +91,51 @@ def test_files_are_packed_into_partitions_by_size_and_pruned_by_name(tmp_path):
     for name, size in {"a": 500, "b": 60, "c": 50, "d": 40, "_unfinished": 1}.items():
         (tmp_path / name).write_bytes(b"\n" * size)
     reader = WarcReader(SHAPE, {"path": str(tmp_path), "partition_bytes": "100"})
-    assert [[Path(file).name for file in part.value] for part in reader.partitions()] == [["a"], ["b"], ["c", "d"]]
+    names = [[Path(split.path).name for split in part.value] for part in reader.partitions()]
+    assert names == [["a"], ["b"], ["c", "d"]]
     reader.pushFilters([StringEndsWith(("file",), "/c")])
-    assert [part.value for part in reader.partitions()] == [[str(tmp_path / "c")]]
+    assert [part.value for part in reader.partitions()] == [[(str(tmp_path / "c"), 0, 50)]]
+
+
+@pytest.mark.parametrize("packing", PACKINGS)
+@pytest.mark.parametrize("partition_bytes", [97, 65_536, 200_100])
+def test_a_split_file_gives_every_record_once(tmp_path, packing, partition_bytes):
+    (tmp_path / "crawl.warc.gz").write_bytes(PACKINGS[packing](2 * CRAWL))
+    assert scan(tmp_path, partition_bytes=partition_bytes) == 2 * CONTENTS
+    assert scan(tmp_path, EqualTo(("page_id",), 6), partition_bytes=partition_bytes) == 2 * CONTENTS[5:]
+
+
+def test_a_file_can_be_cut_after_every_byte(tmp_path):
+    (tmp_path / "crawl.warc.gz").write_bytes(PACKINGS["members"](CRAWL[2:]))
+    assert scan(tmp_path, partition_bytes=1) == CONTENTS[2:]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("inner_records", [3, 200])
+def test_an_archive_inside_a_payload_is_not_taken_for_a_place_to_cut(tmp_path, level, inner_records):
+    inner = PACKINGS["members"](noisy_records(inner_records))
+    outer = b"".join(gzip.compress(record("resource", page, inner, "application/gzip"), level) for page in range(3))
+    assert level > 0 or inner[:1000] in outer
+    (tmp_path / "crawl.warc.gz").write_bytes(outer)
+    assert scan(tmp_path, partition_bytes=1500) == [("resource", page, inner) for page in range(3)]
+
+
+def test_damage_in_a_large_file_is_not_lost_between_its_ranges(tmp_path):
+    # One payload is corrupted on purpose.
+    packed = bytearray(PACKINGS["members"](noisy_records(200)))
+    packed[packed.index(NOISE[100_500:100_510])] ^= 0xFF
+    (tmp_path / "crawl.warc.gz").write_bytes(packed)
+    with pytest.raises(ValueError, match="damaged"):
+        scan(tmp_path, partition_bytes=10_000)
+    assert scan(tmp_path, partition_bytes=10_000, on_damage="skip") == scan(tmp_path, on_damage="skip")
+
+
+def test_the_tasks_share_one_large_file_evenly(spark, tmp_path):
+    (tmp_path / "crawl.warc.gz").write_bytes(PACKINGS["members"](noisy_records(200)))
+    records = read_warc(spark, str(tmp_path), "page_id long", partition_bytes=30_000)
+    pages, tasks = zip(*rows_of(records.selectExpr("page_id", "spark_partition_id()")))
+    assert sorted(pages) == list(range(200))
+    assert max(map(tasks.count, tasks)) <= 30
 
 
 def test_spark_hands_header_predicates_to_the_source(spark, tmp_path):
