@@ -14,7 +14,7 @@ from shopstrata.streaming.sink import RunningTable, append_batch
 from shopstrata.tables import COUNT, CUSTOMERS, ID, LOOKUP_RESPONSES, ORDER_CHANGES, ORDER_LINES, ORDERS, Field, Table
 from tests import worked_example
 from tests.awkward_shop import awkward_tables
-from tests.support import assert_matches_sql, frame, rows_of, settings, stopping_at_commit, write_export
+from tests.support import assert_matches_sql, frame, in_order, rows_of, settings, stopping_at_commit, write_export
 
 STREAMED_TABLES = {
     streams.stream_rfm_metrics: [ORDERS],
@@ -127,6 +127,22 @@ def test_appended_batches_are_merged_in_tiers_and_safe_under_replays(spark, ware
     assert sorted(warehouse.current().parts(table)) == ["batch-8", "tier3-8"]
 
 
+def test_parts_stay_few_over_a_hundred_batches(spark, warehouse):
+    table = Table("numbers", Field("id", ID))
+    running = RunningTable(Table("sums", Field("key", ID), Field("amount", COUNT)), keys=("key",), summed=("amount",))
+    change = warehouse.change()
+    for batch_id in range(100):
+        batch = spark.range(batch_id, batch_id + 1, numPartitions=1)
+        with change:
+            append_batch(change, {table: batch}, batch_id)
+            running.upsert(change, batch.selectExpr("id % 2 key", "id amount"), batch_id)
+        assert len(change.parts(table)) <= 22
+        assert len(change.parts(change.table("sums_updates"))) <= running.most_parts
+
+    assert rows_of(warehouse.read(table)) == in_order((number,) for number in range(100))
+    assert rows_of(running.read(warehouse.current())) == [(0, 2450), (1, 2500)]
+
+
 def test_one_key_reads_only_its_own_shelf_of_the_standing_orders(spark, small_export, warehouse):
     standing, copy = Export(spark, small_export).orders, scores.ShelvedOrders("order_id", 16)
     with warehouse.change() as change:
