@@ -1,19 +1,19 @@
 """Score how likely texts are, by a hashed maximum-entropy language model and by a unigram baseline.
 
 A text's tokens are its words, split at ASCII white space with A to Z lower-cased, and then one end
-token. The most frequent tokens are symbols of their own in the class-factored model of
-:mod:`shopstrata.llm.maxent`. All others form one class, within which they are as likely as their
-exact corpus counts say. Probabilities therefore sum to one over all known tokens and one unknown.
+token. Every training token is a symbol of its own in the class-factored model of
+:mod:`shopstrata.llm.maxent`, both to be predicted and as context: its rank by count. One last symbol
+stands for the tokens that training never saw. Probabilities sum to one over all these symbols.
 
 Every training text is counted and learned from. Tokens are told apart by 64-bit hashes. The count
 table grows with the corpus and stays distributed: only its head, of fixed size, is broadcast, and
-the tokens outside the head are joined to it.
+the tokens outside the head are joined to it. The size of the head changes no result.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import NamedTuple
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -21,41 +21,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.llm.arrays import as_lists, flat_values, owners_of
+from shopstrata.llm.arrays import as_binaries, as_lists, owners_of
 from shopstrata.llm.batches import map_texts, portions, struct_of
 from shopstrata.llm.maxent import MaxEnt
 from shopstrata.llm.saving import load_arrays, save_arrays
 from shopstrata.llm.sums import BLOCK_COLUMNS, as_blocks, collect_sums
-from shopstrata.llm.words import split_at_white_space
+from shopstrata.llm.words import raw_bytes, split_at_white_space
 from shopstrata.operators.joins import lookup_join, spare_name
-from shopstrata.session import materialise
+from shopstrata.operators.ranking import with_position
+from shopstrata.session import materialise, scratch_scope
 
 _END_TOKEN = 0
-_RARE_SYMBOL = 0
-# A token that is rarer than this gives its own weights too little to learn from.
-_FEWEST_USES = 5
+_FEWEST_BITS = 16
 _LEARNING_RATE = 0.6
 _INITIAL_SQUARES = 10
 _TEXTS_PER_PASS = 256
-_SCORED = "tokens long, known long, log_counts double, log_gain double, outside array<long>"
-
-
-class _Head(NamedTuple):
-    """The most frequent tokens. ``counts`` and ``symbols`` have a last entry for any other token."""
-
-    tokens: pd.Index
-    counts: np.ndarray
-    symbols: np.ndarray
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SCORED = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """The ``counts`` of all training tokens (``token``, ``count``), their totals, and the learned weights."""
+    """The ``counts`` of all training tokens (``token``, ``count``, ``symbol``), their totals, and the weights."""
 
     counts: DataFrame
     train_tokens: int
     distinct_tokens: int
-    head: _Head
+    #: The most frequent tokens, each at the place of its symbol.
+    head: pd.Index
     maxent: MaxEnt
 
     @classmethod
@@ -63,7 +56,7 @@ class TextModel:
         cls,
         docs: DataFrame,
         classes: int = 32,
-        bits: int = 16,
+        bits: int | None = None,
         mixes: int = 3,
         tokens_per_learner: int = 4_000_000,
         head_size: int = 1 << 18,
@@ -73,41 +66,44 @@ class TextModel:
         Training is iterative parameter mixing (McDonald et al., 2010). A hash deals the texts into
         ``mixes`` shares, and each share to learners of about ``tokens_per_learner``. The learners take
         gradient steps from common weights, and the mean of their changes starts the next share. The
-        weights are ``2**bits`` rows of ``classes`` numbers. An empty table gives every text probability one.
+        weights are ``2**bits`` rows of ``classes`` numbers. By default there are 65,536 rows for up to as many
+        different tokens, and twice the rows for four times the tokens. An empty table gives every text probability one.
         """
         if classes % 2 or not 2 <= classes <= 180:
             raise ValueError("The number of classes must be even, from 2 to 180.")
         tallies = docs.select("text").mapInArrow(_tally, "token long, count long")
-        counts = materialise(tallies.groupBy("token").agg(F.sum("count").alias("count")), "counts")
-        total, distinct = counts.agg(F.sum("count"), F.count("*")).fillna(0).first()
-        tokens, uses = _most_frequent(counts, head_size)
-
-        symbols = np.full(len(tokens) + 1, _RARE_SYMBOL, np.int16)
-        own = min(classes * (classes - 1), np.count_nonzero(uses >= _FEWEST_USES))
-        symbols[:own] = classes + np.arange(own)
-        frequencies = np.bincount(symbols[:own], uses[:own] + 1, classes * classes)
-        frequencies[_RARE_SYMBOL] = total + distinct + 1 - frequencies.sum()
-        head = _Head(pd.Index(tokens), np.append(uses, 0), symbols)
-        maxent = MaxEnt.from_frequencies(frequencies.reshape(classes, classes), bits)
+        counts = tallies.groupBy("token").agg(F.sum("count").alias("count"))
+        counts = with_position(counts, [F.desc("count"), "token"]).selectExpr("token", "count", "position - 1 symbol")
+        head = counts.where(F.col("symbol") < head_size).toArrow().sort_by("symbol")["token"].to_numpy()
+
+        # A corpus of n tokens has fewer than sqrt(2 n) different counts.
+        spectrum = counts.groupBy(F.col("count").alias("uses")).count().toArrow().sort_by([("uses", "descending")])
+        uses, sizes = (column.to_numpy() for column in spectrum)
+        total, distinct = int(uses @ sizes), int(sizes.sum())
+        if bits is None:
+            bits = _FEWEST_BITS + math.ceil(max(0, distinct.bit_length() - _FEWEST_BITS) / 2)
+        unigrams = MaxEnt.from_runs(np.append(uses, 0) + 1, np.append(sizes, 1), classes, bits)
+        model = cls(counts, total, distinct, pd.Index(head), unigrams)
 
         learners = math.ceil(total / mixes / tokens_per_learner)
         drawn = docs.select("text", F.xxhash64("doc_id", "text").alias("draw"))
         for mix in range(mixes if total else 0):
-            share = drawn.where(F.pmod("draw", F.lit(mixes)) == mix)
-            maxent = maxent._replace(weights=maxent.weights + _changes(share, head, maxent, learners) / learners)
-        return cls(counts, total, distinct, head, maxent)
+            with scratch_scope(docs.sparkSession), _releasing_shuffles(docs.sparkSession):
+                share = model._encoded(drawn.where(F.pmod("draw", F.lit(mixes)) == mix), "symbols", "outside")
+                weights = model.maxent.weights + _changes(share, model.maxent, learners) / learners
+            model = replace(model, maxent=model.maxent._replace(weights=weights))
+        return model
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a new folder. The weights come last, so a save that stopped cannot be loaded."""
         self.counts.write.parquet(f"{folder}/counts")
         totals = [self.train_tokens, self.distinct_tokens]
-        save_arrays(spark, f"{folder}/arrays", totals=totals, **self.head._asdict(), **self.maxent._asdict())
+        save_arrays(spark, f"{folder}/arrays", totals=totals, head=self.head, **self.maxent._asdict())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TextModel":
         arrays = load_arrays(spark, f"{folder}/arrays")
-        head = _Head(pd.Index(arrays["tokens"]), arrays["counts"], arrays["symbols"])
-        maxent = MaxEnt(arrays["unigram_logits"], arrays["weights"])
+        head, maxent = pd.Index(arrays["head"]), MaxEnt(*(arrays[name] for name in MaxEnt._fields))
         return cls(spark.read.parquet(f"{folder}/counts"), *arrays["totals"].tolist(), head, maxent)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -117,26 +113,35 @@ class TextModel:
         unigrams. A null or empty text is the end token alone. Every row is scored by itself, whatever its
         id; other columns pass through unless they have one of those five names.
         """
-        head, maxent = (docs.sparkSession.sparkContext.broadcast(tuple(part)) for part in (self.head, self.maxent))
-        row, found, outside = (spare_name(docs, name) for name in ("row", "found", "outside"))
-        scored = map_texts(lambda texts: _score(texts, _Head(*head.value), MaxEnt(*maxent.value)), _SCORED, "text")
-        scored = docs.withColumn(found, scored).drop("text").withColumn(row, F.monotonically_increasing_id())
-        scored = materialise(scored, "scores")
-
-        others = scored.select(F.col(row).alias("row"), F.explode(f"{found}.outside").alias("token"))
-        sums = F.struct(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("log_counts"))
-        sums = lookup_join(others, self.counts, "token", spread_by="row").groupBy("row").agg(sums).toDF(row, outside)
-
-        known, log_counts = (F.expr(f"{found}.{name} + nvl({outside}.{name}, 0)") for name in ("known", "log_counts"))
-        base = log_counts - F.col(f"{found}.tokens") * math.log10(self.train_tokens + self.distinct_tokens + 1)
-        results = {
-            "n_tokens": F.col(f"{found}.tokens"),
-            "n_known": known,
-            "train_tokens": F.lit(self.train_tokens).cast("long"),
-            "base_score": base,
-            "score": base + F.col(f"{found}.log_gain"),
-        }
-        return scored.join(sums, row, "left").withColumns(results).drop(row, found, outside)
+        maxent, total = docs.sparkSession.sparkContext.broadcast(tuple(self.maxent)), self.train_tokens
+        symbols, outside, found = (spare_name(docs, name) for name in ("symbols", "outside", "found"))
+        scores = map_texts(lambda *encoded: _score(*encoded, MaxEnt(*maxent.value), total), _SCORED, symbols, outside)
+        scored = self._encoded(docs, symbols, outside).withColumn(found, scores)
+        results = {name: F.col(found)[name] for name in scored.schema[found].dataType.names}
+        return scored.withColumns(results).drop(symbols, outside, found)
+
+    def _encoded(self, docs: DataFrame, symbols: str, outside: str) -> DataFrame:
+        """Replace ``text`` by two columns of the given names, which :func:`_all_symbols` puts together."""
+        head, row = docs.sparkSession.sparkContext.broadcast(self.head), spare_name(docs, "row")
+        found = map_texts(lambda texts: _look_up(texts, head.value), "symbols binary, outside array<long>", "text")
+        found = docs.withColumn(symbols, found).drop("text").withColumn(row, F.monotonically_increasing_id())
+        found = materialise(found, "symbols")
+
+        others = found.select(F.col(row).alias("row"), F.posexplode(f"{symbols}.outside").alias("gap", "token"))
+        others = lookup_join(others, self.counts.select("token", "symbol"), "token", spread_by="row")
+        others = others.groupBy("row").agg(F.collect_list(F.struct("gap", "symbol"))).toDF(row, outside)
+        return found.withColumn(symbols, F.col(f"{symbols}.symbols")).join(others, row, "left").drop(row)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffles when it ends, instead of at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -151,56 +156,54 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(pa.array(_tokens(texts)[0]).value_counts().flatten(), ["token", "count"])
 
 
-def _most_frequent(counts: DataFrame, most: int) -> list[np.ndarray]:
-    """At most ``most`` tokens and their counts, in descending order. Tokens of equal count come all or none.
+def _look_up(texts: pa.Array, head: pd.Index) -> pa.StructArray:
+    """Per text, its symbols with a gap of -1 for each token outside the head, and those tokens."""
+    tokens, per_text = _tokens(texts)
+    symbols = head.get_indexer(tokens).astype(np.int32)
+    gaps_per_text = np.bincount(owners_of(per_text)[symbols < 0], minlength=len(texts))
+    return struct_of(symbols=as_binaries(symbols, per_text), outside=as_lists(tokens[symbols < 0], gaps_per_text))
 
-    The cut is read off the numbers of tokens per count, so that no task gathers every partition's top.
-    """
-    spectrum = counts.groupBy(F.col("count").alias("uses")).count().orderBy(F.desc("uses")).limit(most + 1)
-    uses, tokens = (column.to_numpy() for column in spectrum.toArrow())
-    too_rare = int(uses[np.cumsum(tokens) > most].max(initial=0))
-    head = counts.where(F.col("count") > too_rare).toArrow()
-    return [column.to_numpy() for column in head.sort_by([("count", "descending"), ("token", "ascending")])]
 
+def _all_symbols(in_head: pa.Array, outside: pa.Array, unknown: int) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of all texts in a row, with their gaps filled, and how many each text has."""
+    data, offsets = raw_bytes(in_head)
+    symbols, bounds = data.view(np.int32).astype(np.int64), offsets // 4
+    gaps = np.flatnonzero(symbols < 0)
+    first_gaps = np.repeat(np.searchsorted(gaps, bounds[:-1]), outside.value_lengths().fill_null(0).to_numpy())
+    numbers, joined = (field.to_numpy() for field in outside.flatten().flatten())
+    symbols[gaps] = unknown
+    symbols[gaps[first_gaps + numbers]] = joined
+    return symbols, np.diff(bounds)
 
-def _changes(share: DataFrame, head: _Head, start: MaxEnt, learners: int) -> np.ndarray:
-    """The sum of what the learners change in the weights. Only two bytes per token are shuffled to them."""
-    own = np.count_nonzero(head.symbols != _RARE_SYMBOL)
-    context = share.sparkSession.sparkContext
-    alphabet = context.broadcast((head.tokens[:own], head.symbols[: own + 1]))
-    common = context.broadcast(tuple(start))
 
-    def encode(texts: pa.Array) -> pa.ListArray:
-        (known, symbols), (tokens, per_text) = alphabet.value, _tokens(texts)
-        return as_lists(symbols[known.get_indexer(tokens)], per_text)
+def _changes(share: DataFrame, start: MaxEnt, learners: int) -> np.ndarray:
+    """The sum of what the learners change in the weights. Only symbols are shuffled to them, not texts."""
+    common = share.sparkSession.sparkContext.broadcast(tuple(start))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logits, weights = common.value
-        model, squares = MaxEnt(logits, weights.copy()), np.full(len(weights), _INITIAL_SQUARES, np.float32)
+        *unigrams, weights = common.value
+        model, squares = MaxEnt(*unigrams, weights.copy()), np.full(len(weights), _INITIAL_SQUARES, np.float32)
         for batch in batches:
             for first in range(0, len(batch), _TEXTS_PER_PASS):
-                model.learn(*flat_values(batch["symbols"].slice(first, _TEXTS_PER_PASS)), squares, _LEARNING_RATE)
+                texts = batch.slice(first, _TEXTS_PER_PASS)
+                symbols, per_text = _all_symbols(texts["symbols"], texts["outside"], model.last_symbol)
+                model.learn(symbols, per_text, squares, _LEARNING_RATE)
         yield as_blocks(0, model.weights - weights)
 
-    learner = F.pmod(F.hash("draw"), F.lit(learners)).alias("learner")
-    encoded = share.select(learner, "draw", map_texts(encode, "array<short>", "text").alias("symbols"))
-    in_order = encoded.repartitionById(learners, "learner").sortWithinPartitions("learner", "draw")
+    dealt = share.withColumn("learner", F.pmod(F.hash("draw"), F.lit(learners)))
+    in_order = dealt.repartitionById(learners, "learner").sortWithinPartitions("learner", "draw")
     changes = collect_sums(in_order.groupBy("learner").applyInArrow(learn, BLOCK_COLUMNS), 1, start.weights.size)
     common.destroy()
     return changes.reshape(start.weights.shape)
 
 
-def _score(texts: pa.Array, head: _Head, maxent: MaxEnt) -> pa.StructArray:
-    """Per text, the baseline's sums over the head, the tokens outside it, and what context adds to the baseline."""
-    tokens, per_text = _tokens(texts)
-    rows, places = owners_of(per_text), head.tokens.get_indexer(tokens)
-    symbols, outside = head.symbols[places], places < 0
-    gains = maxent.log_probabilities(symbols, per_text) - maxent.unigram_log_probabilities()[symbols]
-    outside_per_text = np.bincount(rows[outside], minlength=len(texts))
+def _score(in_head: pa.Array, outside: pa.Array, maxent: MaxEnt, train_tokens: int) -> pa.StructArray:
+    symbols, per_text = _all_symbols(in_head, outside, maxent.last_symbol)
+    rows = owners_of(per_text)
     return struct_of(
-        tokens=per_text,
-        known=per_text - outside_per_text,
-        log_counts=np.bincount(rows, np.log10(head.counts + 1)[places]),
-        log_gain=np.bincount(rows, gains) / math.log(10),
-        outside=as_lists(tokens[outside], outside_per_text),
+        n_tokens=per_text,
+        n_known=np.bincount(rows[symbols != maxent.last_symbol], minlength=len(per_text)),
+        train_tokens=np.full(len(per_text), train_tokens),
+        base_score=np.bincount(rows, maxent.unigram_log_probabilities(symbols)) / math.log(10),
+        score=np.bincount(rows, maxent.log_probabilities(symbols, per_text)) / math.log(10),
     )

@@ -1,90 +1,146 @@
 """A hashed maximum-entropy model of the next symbol, with a class-factored softmax (Goodman, 2001).
 
-There are ``width * width`` symbols in ``width`` classes. A symbol's probability is that of its class
-times its own within the class, so a prediction costs two small softmaxes. A feature is a pattern of
-earlier symbols. It is hashed, together with the softmax that it feeds, to one row of weights (Mikolov
-et al., 2011). The unigram feature is fixed at the log-frequencies, so zero weights give the unigram model.
+Symbols are numbered from 0 and fall into ``width`` classes of consecutive numbers. A class is split into
+``width`` parts, and those again, down to single symbols. A symbol's probability is the product of the
+choices on its path, so a prediction costs a few small softmaxes however many symbols there are.
+
+A feature is a pattern of earlier symbols. It is hashed, together with the softmax that it feeds, to one
+row of weights (Mikolov et al., 2011). The unigram feature is fixed at the log-frequencies, so zero weights
+give the unigram model.
 """
 
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
-from shopstrata.llm.arrays import GOLDEN, chain_hashes, offsets_of
+from shopstrata.llm.arrays import GOLDEN, chain_hashes, offsets_of, owners_of, ranges
 
 # How far back each feature looks: the bigram, the trigram and the bigram that skips a word.
 FEATURES = ((1,), (1, 2), (2,))
 
-_BEFORE_TEXT = np.uint64(1 << 32)
+_BEFORE_TEXT = np.uint64(1 << 63)
+_LEVEL_BITS = 6
 _TOKENS_PER_STEP = 2048
 # Within this range no odds and no probability leave single precision.
 _LARGEST_LOGIT = 40
 
 
 class MaxEnt(NamedTuple):
-    #: One row of logits for the softmax within each class, and a last row for the softmax over classes.
-    unigram_logits: np.ndarray
+    #: Class ``i`` holds the symbols from ``class_bounds[i]`` up to ``class_bounds[i + 1]``.
+    class_bounds: np.ndarray
+    #: Each symbol from ``run_bounds[i]`` up to ``run_bounds[i + 1]`` has the frequency ``frequencies[i]``.
+    run_bounds: np.ndarray
+    frequencies: np.ndarray
     weights: np.ndarray
 
     @classmethod
     def from_frequencies(cls, frequencies: np.ndarray, bits: int) -> "MaxEnt":
         """The unigram model of a square matrix of frequencies, one class per row."""
-        table = np.vstack([frequencies, frequencies.sum(axis=1)])
-        shares = table / np.maximum(table.max(axis=1, keepdims=True), 1)
-        logits = np.log(shares, out=np.full(table.shape, -np.inf), where=table > 0)
-        return cls(logits.astype(np.float32), np.zeros((1 << bits, len(frequencies)), np.float32))
+        width, bounds = len(frequencies), np.arange(frequencies.size + 1)
+        return cls(bounds[::width], bounds, frequencies.ravel(), np.zeros((1 << bits, width), np.float32))
 
-    def unigram_log_probabilities(self) -> np.ndarray:
-        """For every symbol, the natural logarithm of its probability without context."""
-        logits = np.maximum(self.unigram_logits, -_LARGEST_LOGIT, dtype=float)
-        logits -= np.logaddexp.reduce(logits, axis=1, keepdims=True)
-        return (logits[:-1] + logits[-1, :, None]).ravel()
+    @classmethod
+    def from_runs(cls, frequencies: np.ndarray, sizes: np.ndarray, width: int, bits: int) -> "MaxEnt":
+        """The unigram model of ``sizes[i]`` symbols for each ``frequencies[i]``, in about equally likely classes."""
+        run_bounds, below, bounds = offsets_of(sizes), offsets_of(frequencies * sizes), [0]
+        for left in range(width, 1, -1):
+            taken = np.interp(bounds[-1], run_bounds, below)
+            end = round(np.interp(taken + (below[-1] - taken) / left, below, run_bounds))
+            bounds.append(min(max(end, bounds[-1] + 1), run_bounds[-1]))
+        return cls(np.append(bounds, run_bounds[-1]), run_bounds, frequencies, np.zeros((1 << bits, width), np.float32))
+
+    @property
+    def last_symbol(self) -> int:
+        return self.run_bounds[-1] - 1
+
+    def unigram_log_probabilities(self, symbols: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each symbol's probability without context."""
+        frequencies = self.frequencies[np.searchsorted(self.run_bounds, symbols, "right") - 1]
+        return np.log(frequencies / (self.frequencies @ np.diff(self.run_bounds)))
 
     def log_probabilities(self, symbols: np.ndarray, per_text: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability, given the earlier ones of its text."""
         result = np.zeros(len(symbols))
-        for tokens, softmaxes, rows, outcomes in self._decisions(symbols, per_text):
-            odds, totals = self._odds(softmaxes, rows)
+        for tokens, logits, rows, outcomes in self._decisions(symbols, per_text):
+            odds, totals = self._odds(logits, rows)
             np.add.at(result, tokens, np.log(odds[np.arange(len(odds)), outcomes] / totals, dtype=float))
         return result
 
     def learn(self, symbols: np.ndarray, per_text: np.ndarray, squares: np.ndarray, rate: float) -> None:
         """One pass of mini-batch AdaGrad, in place. ``squares`` holds each row's sum of squared gradients."""
-        width = self.weights.shape[1]
-        for _, softmaxes, rows, outcomes in self._decisions(symbols, per_text):
-            errors, totals = self._odds(softmaxes, rows)
+        for _, logits, rows, outcomes in self._decisions(symbols, per_text):
+            errors, totals = self._odds(logits, rows)
             errors /= totals[:, None]
             errors[np.arange(len(errors)), outcomes] -= 1
             np.add.at(squares, rows.ravel(), np.tile(np.einsum("ij,ij->i", errors, errors), len(rows)))
             for feature_rows in rows:
-                steps = errors * (-rate / np.sqrt(squares[feature_rows]))[:, None]
-                # Adding pairs of weights as complex numbers halves the scattered additions.
-                cells = feature_rows[:, None] * (width // 2) + np.arange(width // 2)
-                np.add.at(self.weights.view(np.complex64).ravel(), cells.ravel(), steps.view(np.complex64).ravel())
+                _add_rows(self.weights, feature_rows, errors * (-rate / np.sqrt(squares[feature_rows]))[:, None])
 
     def _decisions(self, symbols: np.ndarray, per_text: np.ndarray):
-        """In batches that mix the texts, each softmax to evaluate: its token, number, weight rows and outcome."""
-        width, shift = self.weights.shape[1], 65 - len(self.weights).bit_length()
-        contexts = _contexts(symbols, per_text)
-        has_choice = np.isfinite(self.unigram_logits).sum(axis=1) > 1
+        """In batches that mix the texts, each softmax to evaluate: token, unigram logits, weight rows and outcome."""
+        shift, contexts = 65 - len(self.weights).bit_length(), _contexts(symbols, per_text)
+        codes, distinct = pd.factorize(symbols)
+        lengths, softmaxes, outcomes = self._paths(distinct)
+        tables, distinct = pd.factorize(softmaxes)
+        logits, starts, softmaxes = self._unigram_logits(distinct), offsets_of(lengths), softmaxes.view(np.uint64)
         steps = -(-len(symbols) // _TOKENS_PER_STEP)
         for step in range(steps):
-            tokens = np.arange(step, len(symbols), steps)
-            classes, members = np.divmod(symbols[tokens].astype(np.int64), width)
-            inner = has_choice[classes]
-            softmaxes = np.concatenate([np.full(len(tokens), width), classes[inner]])
-            tokens = np.concatenate([tokens, tokens[inner]])
-            rows = ((contexts[tokens].T + softmaxes.view(np.uint64)) * GOLDEN >> shift).astype(np.intp, order="C")
-            yield tokens, softmaxes, rows, np.concatenate([classes, members[inner]])
-
-    def _odds(self, softmaxes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        logits = self.unigram_logits.take(softmaxes, axis=0)
+            paths = codes[step::steps]
+            sizes = lengths[paths]
+            tokens, choices = np.repeat(np.arange(step, len(symbols), steps), sizes), ranges(starts[paths], sizes)
+            rows = ((contexts.take(tokens, axis=0).T + softmaxes[choices]) * GOLDEN >> shift).astype(np.intp, order="C")
+            yield tokens, logits.take(tables[choices], axis=0), rows, outcomes[choices]
+
+    def _paths(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many choices lead to each symbol, and the softmax and the outcome of all those choices in a row.
+
+        Softmax 0 chooses the class. Any other is numbered by the first of its ``width**level`` symbols and its level.
+        """
+        width, sizes = self.weights.shape[1], np.diff(self.class_bounds)
+        spans = np.ones(1, np.int64)
+        while spans[-1] < sizes.max():
+            spans = np.append(spans, spans[-1] * width)
+        classes = np.searchsorted(self.class_bounds, symbols, "right") - 1
+        lengths = np.searchsorted(spans, sizes)[classes] + 1
+        owners, levels = owners_of(lengths), ranges(np.zeros_like(lengths), lengths)
+        slots = (symbols - self.class_bounds[classes])[owners] % spans[levels]
+        softmaxes = np.where(levels, (symbols[owners] - slots) << _LEVEL_BITS | levels, 0)
+        return lengths, softmaxes, np.where(levels, slots // spans[levels - 1], classes[owners])
+
+    def _unigram_logits(self, softmaxes: np.ndarray) -> np.ndarray:
+        """For each softmax, the log-frequencies of its parts."""
+        width, (firsts, levels) = self.weights.shape[1], np.divmod(softmaxes[:, None], 1 << _LEVEL_BITS)
+        ends = self.class_bounds[np.searchsorted(self.class_bounds, firsts, "right")]
+        edges = np.minimum(firsts + width**levels // width * np.arange(width + 1), ends)
+        edges[softmaxes == 0] = self.class_bounds
+        below = np.append(0, np.cumsum(self.frequencies * np.diff(self.run_bounds)))
+        table = np.diff(np.interp(edges, self.run_bounds, below)).astype(np.float32)
+        return np.log(table / table.max(axis=1, keepdims=True), out=np.full_like(table, -np.inf), where=table > 0)
+
+    def _odds(self, logits: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         for feature_rows in rows:
             logits += self.weights.take(feature_rows, axis=0)
         odds = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
         return odds, np.einsum("ij->i", odds)
 
 
+def _add_rows(weights: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
+    """Add each step to its row. One step per row is added whole; only the others need slow scattered additions."""
+    places, chosen = np.arange(len(rows), dtype=np.int32), np.empty(len(weights), np.int32)
+    chosen[rows] = places
+    whole = chosen[rows] == places
+    single, others = np.flatnonzero(whole), np.flatnonzero(~whole)
+    sums, as_row = weights.take(rows[single], axis=0), f"V{weights.strides[0]}"
+    sums += steps.take(single, axis=0)
+    weights.view(as_row).put(rows[single], sums.view(as_row))
+
+    # Adding pairs of weights as complex numbers halves the scattered additions.
+    pairs = weights.view(np.complex64)
+    cells = rows[others, None] * pairs.shape[1] + np.arange(pairs.shape[1])
+    np.add.at(pairs.ravel(), cells.ravel(), steps.take(others, axis=0).view(np.complex64).ravel())
+
+
 def _contexts(symbols: np.ndarray, per_text: np.ndarray) -> np.ndarray:
     """For each token, the hash of each feature's earlier symbols."""
     starts = offsets_of(per_text)[:-1]

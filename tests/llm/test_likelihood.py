@@ -76,6 +76,32 @@ def test_learning_does_not_depend_on_the_order_or_partitions_of_the_input(spark,
     assert np.array_equal(again.maxent.weights, model.maxent.weights)
 
 
+def test_rare_words_are_predicted_from_rare_words(spark):
+    # Made-up pairs of 3,000 equally frequent words, so only context tells a right pair from a wrong one.
+    pairs = [f"ask{number} reply{number}" for number in range(1500)]
+    mixed_up = [f"ask{number} reply{(number + 1) % 1500}" for number in range(1500)]
+    learned = TextModel.fit(documents(spark, enumerate(pairs * 4)), mixes=1, head_size=100)
+    scores = rows_of(learned.score(documents(spark, enumerate(pairs + mixed_up))).select("doc_id", "score"))
+    assert all(right > wrong for (_, right), (_, wrong) in zip(scores[:1500], scores[1500:], strict=True))
+
+
+def test_probabilities_sum_to_one_over_all_training_tokens_and_one_unknown(model):
+    symbols = np.arange(model.distinct_tokens + 1)
+    texts = np.ravel([[3, 200, symbol] for symbol in symbols])
+    chances = np.exp(model.maxent.log_probabilities(texts, np.full(len(symbols), 3))[2::3])
+    assert chances.sum() == pytest.approx(1, abs=1e-5)
+
+    untrained = model.maxent._replace(weights=np.zeros_like(model.maxent.weights))
+    found = untrained.log_probabilities(symbols, np.array([len(symbols)]))
+    assert found == pytest.approx(untrained.unigram_log_probabilities(symbols), abs=1e-5)
+
+
+def test_the_size_of_the_head_changes_no_score(spark, model):
+    docs = documents(spark, TRAINING)
+    all_in_head = TextModel.fit(docs, **SMALL | {"head_size": 1000})
+    assert rows_of(all_in_head.score(docs)) == rows_of(model.score(docs))
+
+
 def test_empty_tables(spark, model):
     assert model.score(documents(spark, [])).count() == 0
     ignorant = TextModel.fit(documents(spark, []), **SMALL)
