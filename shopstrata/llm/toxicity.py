@@ -46,12 +46,12 @@ class ToxicityModel:
     bias: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, vectors: int = 1024):
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000):
         """Learn from at most ``max_examples`` of the ``labels`` (``doc_id``, ``toxic``), drawn by a hash of the id.
 
-        At most ``vectors`` n-grams get a vector. Labels other than 0 and 1 and null ids are ignored. An
-        id with both labels is toxic, and an id with several texts gives one example. Without examples
-        of both classes, every text scores the smoothed share of toxic examples, about 0 if there are none.
+        Every n-gram that they tie to toxic texts gets a vector. Labels other than 0 and 1 and null ids are
+        ignored. An id with both labels is toxic, and an id with several texts gives one example. Without
+        examples of both classes, every text scores the smoothed share of toxic examples, about 0 if there are none.
         """
         known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
         known = known.groupBy("doc_id").agg(F.max("toxic").alias("label"))
@@ -60,7 +60,7 @@ class ToxicityModel:
         examples = materialise(examples.agg(F.max("text").alias("text")), "examples")
 
         uses = collect_sums(examples.select("text", "label").mapInArrow(_count_uses, BLOCK_COLUMNS), 2, 1 << _BITS)
-        buckets, freedom = _telling_buckets(*uses, vectors)
+        buckets, freedom = _telling_buckets(*uses)
         bag = map_texts(partial(_bags, buckets=buckets), "slots array<int>, shares array<float>", "text")
         bags = examples.select("doc_id", "label", bag.alias("bag")).select("doc_id", "label", "bag.*")
         return cls(buckets, *_train(bags.toArrow().sort_by("doc_id"), freedom))
@@ -124,8 +124,8 @@ def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from (as_blocks(label, row) for label, row in enumerate(uses))
 
 
-def _telling_buckets(clean: np.ndarray, toxic: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that are most surely commoner in toxic texts, and how freely each may move, from 0 to 1.
+def _telling_buckets(clean: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All buckets that are surely commoner in toxic texts, and how freely each may move, from 0 to 1.
 
     Sureness is the log ratio of the two rates less two standard errors. Freedom falls steeply with it,
     so that n-grams which only single out one training text cannot stand in for the telling ones.
@@ -134,10 +134,9 @@ def _telling_buckets(clean: np.ndarray, toxic: np.ndarray, count: int) -> tuple[
     expected = toxic.sum(dtype=float) / max(clean.sum(dtype=float), 1)
     toxic, clean = toxic[candidates] + expected, clean[candidates] + 1.0
     sureness = np.log(toxic / clean / expected) - 2 * np.sqrt(1 / toxic + 1 / clean)
-    best = np.sort(np.argsort(-sureness, kind="stable")[:count])
     # On very few examples nothing is sure, and the surest must still be free to move.
-    sureness = sureness[best] + max(0, 1 - sureness.max(initial=-np.inf))
-    return candidates[best][sureness > 0], (sureness[sureness > 0] / sureness.max(initial=1)) ** 4
+    sureness += max(0, 1 - sureness.max(initial=-np.inf))
+    return candidates[sureness > 0], (sureness[sureness > 0] / sureness.max(initial=1)) ** 4
 
 
 def _bags(texts: pa.Array, buckets: np.ndarray) -> pa.StructArray:
