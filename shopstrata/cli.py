@@ -19,11 +19,13 @@ from shopstrata.sources.product_search import ProductSearch
 from shopstrata.sources.shop import Export, Overlay, Shop
 from shopstrata.sources.warehouse import Warehouse
 from shopstrata.streaming import orders, products, scores
+from shopstrata.streaming.intake import Intake
 from shopstrata.tables import BATCH_TABLES, LOOKUP_RESPONSES, ORDER_CHANGES, ORDER_LINES, ORDERS, SHOP_TABLES, Table
 
 _SHOWN_ROWS = 30
 _SCORE_VIOLATIONS = "score_violations"
 _BATCH_TABLES = {table.name: table for table in BATCH_TABLES}
+_LANDED_TABLES = {f"landed_{table.name}": table for table in BATCH_TABLES}
 
 
 class Invocation:
@@ -160,7 +162,7 @@ def charts(call: Invocation) -> None:
 
 def follow(call: Invocation) -> None:
     """Keep a table current from the files that land in the export."""
-    stream, warehouse, every = call.export.stream, call.warehouse, call.options.every
+    stream, landed, warehouse, every = call.export.stream, call.export.landed, call.warehouse, call.options.every
     match call.options.table:
         case "buyer_measures":
             running = scores.follow_buyer_measures(stream(ORDERS), warehouse, every)
@@ -173,9 +175,9 @@ def follow(call: Invocation) -> None:
         case "order_totals":
             running = orders.follow_order_totals(stream(ORDERS), stream(ORDER_LINES), warehouse, every)
         case "city_sales":
-            running = orders.follow_city_sales(stream(ORDER_LINES), call.shop, warehouse, every)
-        case "landed_orders":
-            running = orders.follow_new_orders(stream(ORDERS.batch), call.shop, warehouse, every)
+            running = orders.follow_city_sales(stream(ORDER_LINES), call.shop, warehouse, every, landed(ORDER_LINES))
+        case name if table := _LANDED_TABLES.get(name):
+            running = Intake(warehouse, table).follow(stream(table.batch), call.shop, every, landed(table.batch))
         case "product_findings":
             running = products.follow_product_findings(stream(LOOKUP_RESPONSES), call.shop.products, warehouse, every)
         case unknown:
@@ -189,6 +191,10 @@ def sql(call: Invocation) -> None:
     version = call.warehouse.current()
     for running in (scores.BUYER_MEASURES, products.PRODUCT_FINDINGS, *orders.RUNNING_TABLES):
         running.read(version).createOrReplaceTempView(running.table.name)
+    for table in BATCH_TABLES:
+        intake = Intake(call.warehouse, table)
+        intake.landed().createOrReplaceTempView(f"landed_{table.name}")
+        intake.quarantined().createOrReplaceTempView(f"quarantined_{table.name}")
     register_segment_function(call.spark)
     if reporting.SCORED_CUSTOMERS_VIEW in call.options.statement.lower():
         reporting.register_scored_customers(version)

@@ -90,17 +90,23 @@ def lookup_join(
             dimension = dimension.join(profile.select(keys), keys, "left_semi")
         return facts.join(dimension, keys, how)
 
-    fingerprint = F.xxhash64(*keys)
-    if not (hot := _hot_keys(profile.select(fingerprint.alias("key")))):
+    if (ways := ways_to_spread(profile, keys)) is None:
         return facts.join(dimension, keys, how)
-    ways_by_key = F.expr(f"map({', '.join(f'{key}L, {ways}' for key, ways in hot.items())})")
-    ways = F.when(fingerprint.isin(*hot), ways_by_key[fingerprint]).otherwise(1)
     salt = spare_name(facts, "_salt")
     dealt = facts.withColumn(salt, F.pmod(F.hash(spread_by), ways))
     repeated = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(repeated, [*keys, salt], how).drop(salt)
 
 
+def ways_to_spread(profile: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Over how many partitions to deal the rows of a key, going by ``profile``. None if no key there is frequent."""
+    fingerprint = F.xxhash64(*keys)
+    if not (hot := _hot_keys(profile.select(fingerprint.alias("key")))):
+        return None
+    ways_by_key = F.expr(f"map({', '.join(f'{key}L, {ways}' for key, ways in hot.items())})")
+    return F.when(fingerprint.isin(*hot), ways_by_key[fingerprint]).otherwise(1)
+
+
 def _hot_keys(keys: DataFrame) -> dict[int, int]:
     """Each key that would fill over half a shuffle partition, and how many ways to split it.
 

@@ -41,23 +41,29 @@ def with_ids(batch: DataFrame, key: str, stored: DataFrame, accepted: Column) ->
     return others.unionByName(queued.withColumn("stored_id", F.col("stored_id") + (highest or 0)))
 
 
-def _rejecting(verdict: DataFrame, rule: str, applies: Column) -> DataFrame:
+def first_row_fault(table: Table) -> Column:
+    """The first rule that a batch row breaks all by itself; null if there is none."""
+    return F.coalesce(*(F.when(fault.applies, fault.rule) for fault in row_faults(table)))
+
+
+def rejecting(verdict: DataFrame, rule: str, applies: Column) -> DataFrame:
+    """Give ``rule`` as the reason where it applies to a row that has none yet."""
     return verdict.withColumn("reason", F.coalesce("reason", F.when(applies, rule)))
 
 
 def _screened(batch: DataFrame, table: Table, stored: Mapping[Table, DataFrame]) -> DataFrame:
     """The verdict on all rules but uniqueness."""
-    verdict = batch.withColumn("reason", F.coalesce(*(F.when(f.applies, f.rule) for f in row_faults(table))))
+    verdict = batch.withColumn("reason", first_row_fault(table))
     for field in table.references:
         verdict = with_presence(verdict, batch, F.col(field.name), stored[field.parent].select(field.parent.key))
-        verdict = _rejecting(verdict, "foreign_key", ~F.col("present"))
+        verdict = rejecting(verdict, "foreign_key", ~F.col("present"))
     return verdict.drop("present")
 
 
 def _rejecting_taken(verdict: DataFrame, batch: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
     for field in table.unique_fields:
         verdict = with_presence(verdict, batch, comparable(field), taken_values(stored, table, field))
-        verdict = _rejecting(verdict, "unique", F.col("present"))
+        verdict = rejecting(verdict, "unique", F.col("present"))
     return verdict.drop("present")
 
 
@@ -73,12 +79,7 @@ def _rejecting_latecomers(verdict: DataFrame, batch: DataFrame, field: Field, ri
     contested = lookup_join(
         verdict.select("*", value), first_claims, "_value", "left", spread_by="row_no", profile=batch.select(value)
     )
-    return _rejecting(contested, "unique", F.expr("row_no > _first")).drop("_value", "_first")
-
-
-def validate_singly(batch: DataFrame, table: Table, stored: Mapping[Table, DataFrame]) -> DataFrame:
-    """The verdict on each row as if it came alone: it clashes only with stored rows."""
-    return _rejecting_taken(_screened(batch, table, stored), batch, table, stored[table])
+    return rejecting(contested, "unique", F.expr("row_no > _first")).drop("_value", "_first")
 
 
 def validate(batch: DataFrame, table: Table, stored: Mapping[Table, DataFrame]) -> DataFrame:
@@ -94,9 +95,14 @@ def validate(batch: DataFrame, table: Table, stored: Mapping[Table, DataFrame])
     return with_ids(materialise(verdict, "verdict"), table.key, stored[table], accepted=F.isnull("reason"))
 
 
+def typed_values(table: Table) -> dict[str, Column]:
+    """What an accepted batch row stores in each of the table's columns."""
+    return {f.name: strict_date(f.name) if f.type == DATE else value_of(f) for f in table.fields}
+
+
 def accepted_rows(verdict: DataFrame, table: Table) -> DataFrame:
     """``row_no`` and the table's typed columns for each accepted row, with defaults and any new id."""
-    values = {f.name: strict_date(f.name) if f.type == DATE else value_of(f) for f in table.fields}
+    values = typed_values(table)
     if "stored_id" in verdict.columns:
         values[table.key] = F.col("stored_id")
     return verdict.where("reason IS NULL").withColumns(values).select("row_no", *table.columns)

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstrata.operators import rfm
 from shopstrata.operators.joins import union_all
 from shopstrata.plans.year_end import JANUARY_END, YEAR_END
+from shopstrata.session import scratch_scope
 from shopstrata.sources.shop import Export
 from shopstrata.sources.warehouse import Warehouse
 from shopstrata.streaming import orders, products, scores
+from shopstrata.streaming.intake import Intake
 from shopstrata.tables import LOOKUP_RESPONSES, ORDER_CHANGES, ORDER_LINES, ORDERS
 
 
@@ -53,17 +55,18 @@ def stream_order_totals(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_city_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the sales per city and category current as order lines arrive."""
     shop, warehouse = Export(spark, data_dir), Warehouse(spark, output_dir)
-    orders.follow_city_sales(shop.stream(ORDER_LINES), shop, warehouse).awaitTermination()
-    return orders.CITY_SALES.read(warehouse.current())
+    with scratch_scope(spark):
+        lines = shop.stream(ORDER_LINES)
+        orders.follow_city_sales(lines, shop, warehouse, profile=shop.landed(ORDER_LINES)).awaitTermination()
+    return warehouse.read(orders.CITY_SALES)
 
 
 def stream_order_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check new orders as they arrive, landing the good ones and quarantining the rest."""
-    shop, warehouse = Export(spark, data_dir), Warehouse(spark, output_dir)
-    orders.follow_new_orders(shop.stream(ORDERS.batch), shop, warehouse).awaitTermination()
-    stored = warehouse.current()
-    rejected = stored.read(orders.QUARANTINED_ORDERS).select("row_no", "reason")
-    return union_all([rejected, stored.read(orders.LANDED_ORDERS)])
+    shop, intake = Export(spark, data_dir), Intake(Warehouse(spark, output_dir), ORDERS)
+    with scratch_scope(spark):
+        intake.follow(shop.stream(ORDERS.batch), shop, profile=shop.landed(ORDERS.batch)).awaitTermination()
+    return union_all([intake.quarantined().select("row_no", "reason"), intake.landed()])
 
 
 def stream_product_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

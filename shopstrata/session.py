@@ -39,6 +39,19 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the block only, those of the settings that the user has not chosen."""
+    borrowed = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    for key, value in borrowed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in borrowed:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -102,7 +115,7 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialise_bucketed(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+def materialise_bucketed(rows: DataFrame, keys: Sequence[str], label: str, sort: bool = False) -> DataFrame:
     """Like :func:`materialise`, but in buckets by ``keys``, so that joins on them leave these rows in place.
 
     Spark keeps a bucket layout only in the catalog. The entry made for it is dropped as soon as it has
@@ -111,6 +124,7 @@ def materialise_bucketed(rows: DataFrame, keys: Sequence[str], label: str) -> Da
     spark = rows.sparkSession
     table, buckets = f"{label}_{uuid.uuid4().hex}", shuffle_partitions(spark)
     writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer = writer.sortBy(*keys) if sort else writer
     writer.saveAsTable(table, "parquet", path=f"{scratch_folder(spark, label)}/rows", compression="zstd")
     try:
         return spark.table(table)

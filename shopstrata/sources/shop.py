@@ -92,6 +92,10 @@ class Export(Shop):
         files, path = hadoop_path(self.spark, f"{self._stem(table)}.parquet")
         return files.exists(path)
 
+    def landed(self, table: Table) -> DataFrame:
+        """The rows that a stream of the table would start with; none if no file has landed yet."""
+        return self.read(table) if self.has(table) else self.empty(table)
+
     def stream(self, table: Table, files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream of its files, including files that land later."""
         reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,13 @@ from shopstrata.tables import Table
 
 BASE_PART = "base"
 
+#: How Spark is to write rows into a new folder.
+Write = Callable[[DataFrame, str], None]
+
+
+def _plainly(rows: DataFrame, folder: str) -> None:
+    rows.write.parquet(folder)
+
 
 class ConcurrentChange(RuntimeError):
     """Another writer committed first. Nothing of this change is visible; run it again."""
@@ -99,10 +106,10 @@ class Change(Version):
     def _parts_of(self, table: Table) -> dict[str, list[str]]:
         return self._tables.setdefault(table.name, {"schema": table.schema.jsonValue(), "parts": {}})["parts"]
 
-    def put(self, table: Table, rows: DataFrame, part: str) -> None:
+    def put(self, table: Table, rows: DataFrame, part: str, write: Write = _plainly) -> None:
         """Add ``rows`` to the table as ``part``, in place of an earlier part of that name."""
         folder = f"tables/{table.name}/{uuid.uuid4().hex}"
-        rows.select(table.columns).to(table.schema).write.parquet(f"{self.root}/{folder}")
+        write(rows.select(table.columns).to(table.schema), f"{self.root}/{folder}")
         self._parts_of(table)[part] = [folder]
 
     def put_all(self, contents: Mapping[Table, DataFrame], part: str) -> None:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
-Every ``follow_*`` function starts a query and returns it. By default the query works through what
+Every ``follow`` function starts a query and returns it. By default the query works through what
 has arrived and ends; with ``every="30 seconds"`` it keeps running. Started again on the same
 warehouse, it carries on from its checkpoint without losing or doubling a row.
 

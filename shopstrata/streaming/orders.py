@@ -1,4 +1,4 @@
-"""Streams about orders: their current state, hourly activity, totals, sales and validation."""
+"""Streams about orders: their current state, hourly activity, totals and sales."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,14 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstrata.functions.money import cents, line_cents, total
 from shopstrata.functions.text import folded
 from shopstrata.operators.joins import latest, lookup_join, union_all
-from shopstrata.operators.loading import accepted_rows, rejected_rows, validate_singly
 from shopstrata.operators.maintenance import CHANGE_ORDER
-from shopstrata.operators.sales import city_names
+from shopstrata.operators.sales import city_names, tagged_orders
 from shopstrata.session import materialise, run_together
 from shopstrata.sources.shop import Shop
 from shopstrata.sources.warehouse import Change, Warehouse
-from shopstrata.streaming.sink import Backlog, RunningTable, append_batch, first_arrivals, follow
-from shopstrata.tables import COUNT, CUSTOMERS, FLAG, ID, INSTANT, MONEY, ORDER_LINES, ORDERS, TEXT, Field, Table
+from shopstrata.streaming.sink import RunningTable, first_arrivals, follow
+from shopstrata.streaming.standing import join_standing
+from shopstrata.tables import COUNT, FLAG, ID, INSTANT, MONEY, ORDERS, TEXT, Field, Table
 
 ORDER_STATES = RunningTable(
     Table(
@@ -57,25 +57,16 @@ ORDER_TOTALS = RunningTable(
     keys=("order_id",),
 )
 
-CITY_SALES = RunningTable(
-    Table(
-        "city_sales",
-        Field("city", TEXT),
-        Field("category_id", ID),
-        Field("category_name", TEXT),
-        Field("units_sold", COUNT),
-        Field("revenue", MONEY),
-    ),
-    keys=("city", "category_id"),
-    summed=("units_sold", "revenue"),
+CITY_SALES = Table(
+    "city_sales",
+    Field("city", TEXT),
+    Field("category_id", ID),
+    Field("category_name", TEXT),
+    Field("units_sold", COUNT),
+    Field("revenue", MONEY),
 )
 
-WAITING_LINES = Backlog(Table("waiting_lines", *ORDER_LINES.fields))
-
-RUNNING_TABLES = (ORDER_STATES, HOURLY_ACTIVITY, ORDER_TOTALS, CITY_SALES, WAITING_LINES)
-
-LANDED_ORDERS = Table("landed_orders", Field("row_no", ID), *ORDERS.fields)
-QUARANTINED_ORDERS = Table("quarantined_orders", *ORDERS.quarantine.fields)
+RUNNING_TABLES = (ORDER_STATES, HOURLY_ACTIVITY, ORDER_TOTALS)
 
 
 def follow_order_states(changes: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -129,60 +120,38 @@ def follow_order_totals(
     return follow(totals, warehouse, "order_totals", ORDER_TOTALS.upsert, every)
 
 
-def follow_city_sales(lines: DataFrame, shop: Shop, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep ``CITY_SALES`` per city and category while lines arrive. Each batch adds only its own sums.
+def follow_city_sales(
+    lines: DataFrame, shop: Shop, warehouse: Warehouse, every: str | None = None, profile: DataFrame | None = None
+) -> StreamingQuery:
+    """Keep ``CITY_SALES`` per city and category while lines arrive. The sums live in the stream's state.
 
-    A batch sees ``shop`` as it stands then. A line whose order, customer, product or category is not
-    there yet goes to ``WAITING_LINES`` and is tried again with every later batch. A city keeps the
-    spelling under which it was first published.
+    The shop's other four tables stand still. They are joined once, at the start, into each order's city
+    and each product's category, and a line that finds no partner there does not count, then or later.
+    A restart sees them anew, for the lines to come. See :func:`join_standing` for ``profile``.
     """
-
-    def store(change: Change, new_lines: DataFrame, batch_id: int) -> None:
-        placed = _placed_lines(new_lines.unionByName(WAITING_LINES.read(change, before=batch_id)), shop)
-        known = F.expr("city_key IS NOT NULL AND category_id IS NOT NULL")
-        sales = (
-            placed.where(known)
-            .groupBy("city_key", "category_id")
-            .agg(F.sum("quantity").alias("units_sold"), total(line_cents()).alias("revenue"))
-        )
-        published = CITY_SALES.read(change, before=batch_id).select(F.col("city").alias("published")).distinct()
-        named = (
-            sales.join(city_names(shop.customers), "city_key")
-            .join(published.withColumn("city_key", folded("published")), "city_key", "left")
-            .withColumn("city", F.coalesce("published", "city"))
-        )
-        run_together(
-            shop.spark,
-            lambda: CITY_SALES.upsert(change, named.join(shop.categories, "category_id"), batch_id),
-            lambda: WAITING_LINES.hand_on(change, placed.where(~known), batch_id),
-        )
-
-    return follow(lines, warehouse, "city_sales", store, every)
-
-
-def _placed_lines(lines: DataFrame, shop: Shop) -> DataFrame:
-    """All lines but those of cancelled orders, with ``city_key`` and ``category_id`` where the shop knows them."""
-    owners = shop.orders.select("order_id", "customer_id", "status")
-    owned = lookup_join(lines, owners, "order_id", "left", spread_by="line_id")
-    owned = materialise(owned.where("status IS DISTINCT FROM 'cancelled'").drop("status"), "owned-lines")
     homes = shop.customers.select("customer_id", folded("city").alias("city_key"))
-    shelves = shop.products.select("product_id", "category_id")
-    shelves = lookup_join(shelves, shop.categories.select("category_id"), "category_id", spread_by="product_id")
-    placed = lookup_join(owned, homes, "customer_id", "left", spread_by="line_id")
-    placed = lookup_join(placed, shelves, "product_id", "left", spread_by="line_id", profile=owned)
-    return materialise(placed.drop("customer_id"), "placed-lines")
-
-
-def follow_new_orders(orders: DataFrame, shop: Shop, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Sort unchecked orders into ``LANDED_ORDERS`` and ``QUARANTINED_ORDERS``, checking each alone.
-
-    Both tables get a batch in the same commit, so every row is in exactly one of them.
-    """
-    stored = shop.read_all(CUSTOMERS, ORDERS)
+    cities = tagged_orders(shop.orders, homes).select("order_id", "city_key")
+    shelves = lookup_join(shop.products, shop.categories.select("category_id"), "category_id", spread_by="product_id")
+
+    def placed_lines() -> DataFrame:
+        placed = lines.select("line_id", "order_id", "product_id", "quantity", line_cents().alias("cents"))
+        for key, standing in {"order_id": cities, "product_id": shelves.select("product_id", "category_id")}.items():
+            placed = join_standing(placed, standing, key, "inner", spread_by="line_id", profile=profile)
+        return placed
+
+    placed, spellings, categories = run_together(
+        shop.spark,
+        placed_lines,
+        lambda: materialise(city_names(shop.customers), "cities"),
+        lambda: materialise(shop.categories, "categories"),
+    )
+    sales = placed.groupBy("city_key", "category_id").agg(
+        F.sum("quantity").alias("units_sold"), total(F.col("cents")).alias("revenue")
+    )
 
-    def store(change: Change, batch: DataFrame, batch_id: int) -> None:
-        verdict = materialise(validate_singly(batch, ORDERS, stored), "verdict")
-        outputs = {LANDED_ORDERS: accepted_rows(verdict, ORDERS), QUARANTINED_ORDERS: rejected_rows(verdict, ORDERS)}
-        append_batch(change, outputs, batch_id)
+    def store(change: Change, sums: DataFrame, batch_id: int) -> None:
+        # Only partitions that are read to their end save their state, and a join might skip some.
+        sums = materialise(sums, "sales")
+        change.replace({CITY_SALES: sums.join(spellings, "city_key").join(categories, "category_id")})
 
-    return follow(orders, warehouse, "landed_orders", store, every)
+    return follow(sales, warehouse, "city_sales", store, every, output_mode="complete")

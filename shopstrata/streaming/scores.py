@@ -1,51 +1,34 @@
 """Streams that keep buyers' RFM measures and scores current."""
 
-from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType
 
 from shopstrata.operators import rfm
-from shopstrata.operators.maintenance import apply_changes, last_changes, measure_changes
-from shopstrata.session import run_together, shuffle_partitions
-from shopstrata.sources.warehouse import Change, Version, Warehouse
+from shopstrata.operators.corrections import corrected_measures, order_corrections, with_day_links
+from shopstrata.operators.maintenance import last_changes
+from shopstrata.operators.ranges import range_bounds, with_range
+from shopstrata.session import materialise, run_together, shuffle_partitions
+from shopstrata.sources.warehouse import BASE_PART, Change, Version, Warehouse
 from shopstrata.streaming.sink import RunningTable, follow
-from shopstrata.tables import CUSTOMER_MEASURES, INTEGER, ORDER_CHANGES, ORDERS, RFM_SNAPSHOTS, Field, Table
+from shopstrata.tables import COUNT, CUSTOMER_MEASURES, DATE, ID, INTEGER, RFM_SNAPSHOTS, Field, Table
 
 BUYER_MEASURES = RunningTable(Table("buyer_measures", *CUSTOMER_MEASURES.fields), keys=("customer_id",))
 
-_CURRENT_SCORES = Table("current_scores", *RFM_SNAPSHOTS.fields)
-_CURRENT_MEASURES = RunningTable(Table("current_measures", *CUSTOMER_MEASURES.fields), keys=("customer_id",))
-_LAST_CHANGES = RunningTable(
-    Table("last_changes", *(field for field in ORDER_CHANGES.fields if field.name != "received_at")), keys=("order_id",)
-)
-
-
-@dataclass(frozen=True)
-class ShelvedOrders:
-    """A copy of the standing orders in ``count`` parts by a hash of ``key``, so that few keys read few parts."""
-
-    key: str
-    count: int
-
-    @property
-    def table(self) -> Table:
-        return Table(f"orders_in_{self.count}_by_{self.key}", *ORDERS.fields, Field("shelf", INTEGER))
-
-    @property
-    def _shelf(self) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(self.count)).cast("int").alias("shelf")
-
-    def store(self, change: Change, orders: DataFrame) -> None:
-        change.put_split(self.table, orders.select("*", self._shelf).hint("rebalance", "shelf"), by="shelf")
+_COUNTED = Table("counted", Field("customer_id", ID), Field("order_date", DATE), Field("cents", COUNT))
+_LINKED = Table("linked", *_COUNTED.fields, Field("orders_that_day", COUNT), Field("previous_day", DATE))
 
-    def holding(self, version: Version, keys: DataFrame) -> DataFrame:
-        """The orders on the shelves of these keys."""
-        shelves = [str(shelf) for (shelf,) in keys.select(self._shelf).distinct().collect()]
-        return version.read(self.table, shelves).drop("shelf")
+STANDING_ORDERS = Table("standing_orders", Field("order_id", ID), *_LINKED.fields, Field("order_range", INTEGER))
+_STANDING_BOUNDS = Table("standing_bounds", Field("bound", DoubleType()))
+_STANDING_MEASURES = Table("standing_measures", *CUSTOMER_MEASURES.fields)
+_CORRECTIONS = RunningTable(
+    Table("corrections", Field("order_id", ID), Field("before", _LINKED.schema), Field("after", _COUNTED.schema)),
+    keys=("order_id",),
+)
+_CURRENT_SCORES = Table("current_scores", *RFM_SNAPSHOTS.fields)
 
 
 def follow_buyer_measures(orders: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -59,45 +42,59 @@ def follow_scores(
     warehouse: Warehouse,
     snapshot_date: date | None = None,
     every: str | None = None,
-    shelves: int | None = None,
+    ranges: int | None = None,
 ) -> StreamingQuery:
     """Publish all buyers' scores after each batch of ``changes`` to the standing ``orders``.
 
-    The stream's state knows the last change of every order, so late and repeated changes do no
-    harm. Only the customers whom a batch touches are measured again, but everyone is scored again,
-    because one buyer's rank moves the others. Without a date, each batch is scored for its own day.
+    The stream's state knows the last change of every order, so late and repeated changes do no harm.
+    Everyone is scored again, because one buyer's rank moves the others. Without a date, each batch is
+    scored for its own day.
 
-    The standing orders are copied once onto ``shelves`` (by default one per shuffle partition), both by
-    order and by customer. A batch reads only the shelves of its own orders and of their customers.
+    The first start measures the standing orders and copies them into ``ranges`` partitions of neighbouring
+    ids, by default one per shuffle partition. Most changes concern recent orders, and a batch reads only
+    the partitions of its own. It never needs their buyers' other orders.
     """
-    count = shelves or shuffle_partitions(warehouse.spark)
-    by_order, by_customer = ShelvedOrders("order_id", count), ShelvedOrders("customer_id", count)
-    first = warehouse.change()
-    setup = [partial(copy.store, first, orders) for copy in (by_order, by_customer) if not first.has(copy.table)]
-    if not _CURRENT_MEASURES.exists(first):
-        setup.append(partial(_CURRENT_MEASURES.seed, first, rfm.customer_measures(orders)))
-    if setup:
-        run_together(warehouse.spark, *setup)
-        first.commit()
+    if not warehouse.has(STANDING_ORDERS):
+        _prepare(orders, warehouse, ranges or shuffle_partitions(warehouse.spark))
+    prepared = warehouse.current()
+    standing, bounds = prepared.read(STANDING_ORDERS), [bound for (bound,) in prepared.read(_STANDING_BOUNDS).collect()]
 
     def store(change: Change, last: DataFrame, batch_id: int) -> None:
-        earlier = _LAST_CHANGES.read(change, before=batch_id)
-        measures_before = _CURRENT_MEASURES.read(change, before=batch_id)
-        last = _LAST_CHANGES.upsert(change, last, batch_id)
-        replaced = apply_changes(by_order.holding(change, last), earlier).join(last, "order_id", "left_semi")
-        touched = replaced.select("customer_id").union(last.select("customer_id"))
-        orders_before = apply_changes(by_customer.holding(change, touched), earlier)
-        _CURRENT_MEASURES.upsert(change, measure_changes(measures_before, orders_before, last), batch_id)
+        last = materialise(with_range(last, "order_id", bounds, "order_range"), "changes")
+        _CORRECTIONS.upsert(change, order_corrections(last, changed_orders(standing, last)), batch_id)
         change.replace({_CURRENT_SCORES: _scored(change, snapshot_date)})
 
     return follow(last_changes(changes), warehouse, "current_scores", store, every)
 
 
+def changed_orders(standing: DataFrame, last: DataFrame) -> DataFrame:
+    """The standing orders that ``last`` names. Spark prunes their partitions by its ``order_range`` at run time."""
+    # There are at most a few thousand ranges. Spark prunes only by a side that is filtered, hence the condition.
+    touched = F.broadcast(last.where("order_range >= 0").select("order_range").distinct())
+    return standing.join(touched, "order_range").join(last.select("order_id"), "order_id", "left_semi")
+
+
 def current_scores(version: Version, snapshot_date: date | None = None) -> DataFrame:
     """What :func:`follow_scores` published last; before any change, the standing orders' scores."""
-    return version.read(_CURRENT_SCORES) if version.parts(_CURRENT_SCORES) else _scored(version, snapshot_date)
+    return version.read(_CURRENT_SCORES) if version.has(_CURRENT_SCORES) else _scored(version, snapshot_date)
+
+
+def _prepare(orders: DataFrame, warehouse: Warehouse, ranges: int) -> None:
+    bounds = range_bounds(orders, "order_id", ranges)
+    listed = warehouse.spark.range(1, numPartitions=1).select(F.explode(F.lit(bounds)).alias("bound"))
+    linked = with_range(with_day_links(orders), "order_id", bounds, "order_range")
+
+    def by_range(rows: DataFrame, folder: str) -> None:
+        rows.hint("rebalance", "order_range").write.partitionBy("order_range").parquet(folder)
+
+    with warehouse.change() as change:
+        run_together(
+            warehouse.spark,
+            lambda: change.put(STANDING_ORDERS, linked, BASE_PART, by_range),
+            lambda: change.replace({_STANDING_MEASURES: rfm.customer_measures(orders), _STANDING_BOUNDS: listed}),
+        )
 
 
 def _scored(version: Version, snapshot_date: date | None) -> DataFrame:
-    buyers = _CURRENT_MEASURES.read(version).where("frequency > 0")
+    buyers = corrected_measures(version.read(_STANDING_MEASURES), _CORRECTIONS.read(version))
     return rfm.snapshot_of_measures(buyers, snapshot_date or date.today())

@@ -5,19 +5,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shopstrata.operators.joins import latest
-from shopstrata.session import scratch_scope
+from shopstrata.session import default_settings, scratch_scope
 from shopstrata.sources.warehouse import BASE_PART, Change, Version, Warehouse
 from shopstrata.tables import COUNT, Field, Table
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows would cost a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Lets a join rely on the order of sorted buckets instead of sorting them for every batch.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 
 
@@ -26,23 +28,6 @@ def batch_part(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
-def append_batch(change: Change, contents: Mapping[Table, DataFrame], batch_id: int, most_parts: int = 16) -> None:
-    """Add a micro-batch to tables that only grow.
-
-    Whenever ``most_parts`` earlier parts of one tier have gathered, they become one part of the next.
-    So both the number of parts and the rewrites of a row grow only with the logarithm of the batches.
-    """
-    for table in contents:
-        tier, number = "batch", 0
-        while len(full := [part for part in change.parts(table) if part.startswith(f"{tier}-")]) >= most_parts:
-            if batch_part(batch_id) in full:
-                break
-            merged, tier = change.read(table, full), f"tier{(number := number + 1)}"
-            change.drop_parts(table, full)
-            change.put(table, merged, f"{tier}-{batch_id}")
-    change.put_all(contents, batch_part(batch_id))
-
-
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the micro-batch in which it first arrives, however late its copies.
 
@@ -82,47 +67,22 @@ class RunningTable:
     def exists(self, version: Version) -> bool:
         return bool(version.parts(self._stored))
 
-    def read(self, version: Version, before: int | None = None) -> DataFrame:
-        """One row per key. ``before`` leaves out the batch that is being processed, if it is a replay."""
-        parts = [part for part in version.parts(self._stored) if before is None or part != batch_part(before)]
-        return self._merged(version, parts).select(self.table.columns)
+    def read(self, version: Version) -> DataFrame:
+        """One row per key."""
+        return self._merged(version, version.parts(self._stored)).select(self.table.columns)
 
     def seed(self, change: Change, rows: DataFrame) -> None:
         """Store the rows that the table has before the first batch."""
         change.put(self._stored, rows.withColumn("batch_id", F.lit(-1)), BASE_PART)
 
-    def upsert(self, change: Change, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a micro-batch that has one row per key, and return it as stored."""
+    def upsert(self, change: Change, rows: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch that has one row per key."""
         earlier = change.parts(self._stored).keys() - {batch_part(batch_id)}
         if len(earlier) >= self.most_parts:
             merged = self._merged(change, earlier)
             change.drop_parts(self._stored, earlier)
             change.put(self._stored, merged, BASE_PART)
         change.put(self._stored, rows.withColumn("batch_id", F.lit(batch_id)), batch_part(batch_id))
-        return change.read(self._stored, [batch_part(batch_id)]).drop("batch_id")
-
-
-@dataclass(frozen=True)
-class Backlog:
-    """Rows that a micro-batch cannot use yet and hands on to the next one.
-
-    What a batch was handed stays stored beside what it hands on, as a replay of it needs that again.
-    """
-
-    table: Table
-
-    @property
-    def _stored(self) -> Table:
-        return Table(f"{self.table.name}_by_batch", *self.table.fields)
-
-    def read(self, version: Version, before: int | None = None) -> DataFrame:
-        """The rows that wait now, or those that were handed to the batch ``before``."""
-        last = max(map(int, version.parts(self._stored)), default=-1) if before is None else before - 1
-        return version.read(self._stored, [str(last)])
-
-    def hand_on(self, change: Change, rows: DataFrame, batch_id: int) -> None:
-        change.drop_parts(self._stored, change.parts(self._stored).keys() - {str(batch_id - 1)})
-        change.put(self._stored, rows, str(batch_id))
 
 
 def follow(
@@ -131,8 +91,9 @@ def follow(
     name: str,
     store: Callable[[Change, DataFrame, int], object],
     every: str | None = None,
+    output_mode: str = "update",
 ) -> StreamingQuery:
-    """Start ``stream``, calling ``store`` with each batch's new and changed rows inside one commit.
+    """Start ``stream``, calling ``store`` inside one commit with each batch's new and changed rows, or with all.
 
     A batch goes on from the commit of the one before, so its cost does not grow with the stream's age.
     """
@@ -144,19 +105,13 @@ def follow(
         with scratch_scope(warehouse.spark), change:
             store(change, rows, batch_id)
 
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(commit_batch)
-    )
-    # A query copies the session's settings when it starts. A state store that the user chose stays.
-    conf = stream.sparkSession.conf
-    borrowed = {key: value for key, value in _STATE_SETTINGS.items() if conf.get(key, None) is None}
-    for key, value in borrowed.items():
-        conf.set(key, value)
-    try:
+    return start(stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch), warehouse, name, every)
+
+
+def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None = None) -> StreamingQuery:
+    """Start a query of the warehouse's session from its checkpoint there, if it has one."""
+    writer = writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+    writer = writer.trigger(**({"processingTime": every} if every else {"availableNow": True}))
+    # A query copies the session's settings when it starts.
+    with default_settings(warehouse.spark, _STREAM_SETTINGS):
         return writer.start()
-    finally:
-        for key in borrowed:
-            conf.unset(key)

@@ -129,3 +129,20 @@ def executed_plan(result: DataFrame) -> str:
     """The physical plan as it stands after running the query."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scan_metrics(result: DataFrame, folder_name: str) -> list[dict[str, int]]:
+    """The metrics of each scan under a folder of that name, once the query has run."""
+
+    def scans(node):
+        match node.getClass().getSimpleName():
+            case "AdaptiveSparkPlanExec":
+                yield from scans(node.executedPlan())
+            case stage if stage.endswith("QueryStageExec"):
+                yield from scans(node.plan())
+            case "FileSourceScanExec" if f"/{folder_name}/" in node.relation().location().rootPaths().toString():
+                yield {name: node.metrics().apply(name).value() for name in ("numFiles", "numOutputRows")}
+        for number in range(node.children().size()):
+            yield from scans(node.children().apply(number))
+
+    return list(scans(result._jdf.queryExecution().executedPlan()))

@@ -1,20 +1,37 @@
 """Streams give the same tables however their input is cut, and whenever they are stopped."""
 
 import random
+import re
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
+from shopstrata.operators import rfm
+from shopstrata.operators.maintenance import merged_orders
 from shopstrata.plans import streams, streams_sql
 from shopstrata.session import CHECKPOINT_SETTING
 from shopstrata.sources.shop import Export
 from shopstrata.sources.warehouse import Warehouse
 from shopstrata.streaming import orders, scores
-from shopstrata.streaming.sink import RunningTable, append_batch
+from shopstrata.streaming.intake import Intake
+from shopstrata.streaming.sink import RunningTable
+from shopstrata.streaming.standing import join_standing
 from shopstrata.tables import COUNT, CUSTOMERS, ID, LOOKUP_RESPONSES, ORDER_CHANGES, ORDER_LINES, ORDERS, Field, Table
 from tests import worked_example
 from tests.awkward_shop import awkward_tables
-from tests.support import assert_matches_sql, frame, in_order, rows_of, settings, stopping_at_commit, write_export
+from tests.support import (
+    NO_BROADCASTS,
+    assert_matches_sql,
+    executed_plan,
+    frame,
+    rows_of,
+    rows_per_task,
+    scan_metrics,
+    settings,
+    stopping_at_commit,
+    write_export,
+)
 
 STREAMED_TABLES = {
     streams.stream_rfm_metrics: [ORDERS],
@@ -23,7 +40,6 @@ STREAMED_TABLES = {
     streams.stream_order_activity: [ORDER_CHANGES],
     streams.stream_order_totals: [ORDERS, ORDER_LINES],
     streams.stream_city_sales: [ORDER_LINES],
-    streams.stream_order_quarantine: [ORDERS.batch],
     streams.stream_product_enrichment: [LOOKUP_RESPONSES],
 }
 
@@ -45,6 +61,44 @@ def test_shuffled_batches_and_a_replay_give_the_same_result(spark, tmp_path, que
     assert_matches_sql(query(spark, export, output), getattr(streams_sql, query.__name__.upper()), export)
 
 
+@pytest.mark.parametrize("sink_had_committed", [True, False])
+def test_a_replayed_batch_of_new_orders_lands_once(spark, tmp_path, warehouse, sink_had_committed):
+    tables = awkward_tables(seed=2)
+    shuffled = random.Random(0).sample(tables[ORDERS.batch], len(tables[ORDERS.batch]))
+    export = write_export(tmp_path, tables | {ORDERS.batch: shuffled[::2]})
+    streams.stream_order_quarantine(spark, export, warehouse.root)
+    write_export(tmp_path, {ORDERS.batch: shuffled[1::2]})
+    streams.stream_order_quarantine(spark, export, warehouse.root)
+
+    # Without these notes of the second batch, the folders are as a job leaves them that stops after writing it.
+    intake = Intake(warehouse, ORDERS)
+    logs = [f"{warehouse.root}/checkpoints/landed_orders/commits", f"{intake.folder}/_spark_metadata"]
+    for log in logs[: 1 if sink_had_committed else 2]:
+        for name in ("1", ".1.crc"):
+            Path(log, name).unlink()
+    visible = shuffled if sink_had_committed else shuffled[::2]
+    assert intake.landed().count() + intake.quarantined().count() == len(visible)
+
+    replayed = streams.stream_order_quarantine(spark, export, warehouse.root)
+    assert_matches_sql(replayed, streams_sql.STREAM_ORDER_QUARANTINE, export)
+    sent = {row[0]: row for row in shuffled}
+    assert all(tuple(row) == tuple(sent[row.row_no]) for row in intake.quarantined().drop("reason").collect())
+    assert warehouse.current().number == 0
+
+
+def test_any_batch_table_can_be_streamed_in(spark, tmp_path, warehouse):
+    # The people and addresses are made up.
+    emails = {1: "new@shop.test", 2: "new@shop.test", 3: "C1@shop.test ", 4: None}
+    sent = [(row_no, None, "Roy", "Ana", email, None, "East", None, "2030-01-31") for row_no, email in emails.items()]
+    shop = Export(spark, write_export(tmp_path, worked_example.TABLES | {CUSTOMERS.batch: sent}))
+    intake = Intake(warehouse, CUSTOMERS)
+    assert intake.landed().isEmpty() and intake.quarantined().schema == CUSTOMERS.quarantine.schema
+
+    intake.follow(shop.stream(CUSTOMERS.batch), shop).awaitTermination()
+    assert rows_of(intake.landed().select("row_no", "signup_date")) == [(key, worked_example.AS_OF) for key in (1, 2)]
+    assert rows_of(intake.quarantined()) == [(*sent[2], "unique"), (*sent[3], "not_null")]
+
+
 def test_a_running_stream_takes_in_files_as_they_land(spark, tmp_path, warehouse):
     placed = worked_example.TABLES[ORDERS]
     shop = Export(spark, write_export(tmp_path, {ORDERS: placed[:2]}))
@@ -80,27 +134,49 @@ def test_a_stream_lists_the_commits_again_only_after_another_job_has_added_one(s
     assert rows_of(scores.BUYER_MEASURES.read(warehouse.current()).select("frequency")) == [(4,)]
 
 
-def test_lines_wait_for_their_order_and_customer_and_count_once_despite_a_replay(spark, tmp_path, warehouse):
+def test_city_sales_take_the_other_tables_as_they_stand_at_each_start(spark, tmp_path, warehouse):
     tables = worked_example.TABLES
     export = write_export(tmp_path, tables | {ORDER_LINES: [(1, 1, 1, 1, 10), (2, 50, 1, 20, 10), (3, 13, 1, 5, 10)]})
     assert rows_of(streams.stream_city_sales(spark, export, warehouse.root)) == [("East", 1, "Bath", 1, 10)]
-    assert rows_of(orders.WAITING_LINES.read(warehouse.current())) == [(2, 50, 1, 20, 10)]
 
     newcomer = (10, "Last10", "First10", "c10@shop.test", None, "EAST", None, worked_example.AS_OF)
     order = (50, 10, worked_example.AS_OF, 200, "pending")
-    write_export(tmp_path, {CUSTOMERS: [newcomer], ORDERS: [order], ORDER_LINES: [(4, 50, 99, 300, 10)]})
-    with stopping_at_commit(warehouse.root, committed=True):
+    later_lines = [(4, 50, 1, 300, 10), (5, 50, 99, 7, 10)]
+    write_export(tmp_path, {CUSTOMERS: [newcomer], ORDERS: [order], ORDER_LINES: later_lines})
+    with stopping_at_commit(warehouse.root, committed=False):
         streams.stream_city_sales(spark, export, warehouse.root)
-    assert rows_of(streams.stream_city_sales(spark, export, warehouse.root)) == [("East", 1, "Bath", 21, 210)]
-    assert rows_of(orders.WAITING_LINES.read(warehouse.current())) == [(4, 50, 99, 300, 10)]
-
-
-def test_a_stream_leaves_neither_scratch_folders_nor_settings_behind(spark, awkward_export, warehouse, tmp_path):
-    shop, shared = Export(spark, awkward_export), tmp_path / "shared"
+    assert rows_of(streams.stream_city_sales(spark, export, warehouse.root)) == [("EAST", 1, "Bath", 301, 3010)]
+
+
+def test_a_batch_of_lines_meets_prepared_buckets_and_none_of_the_shops_tables(spark, example, warehouse):
+    with settings(spark, NO_BROADCASTS | {"spark.sql.maxMetadataStringLength": "1000"}):
+        running = orders.follow_city_sales(example.stream(ORDER_LINES), example, warehouse)
+        running.awaitTermination()
+    plan = running._jsq.explainInternal(False)
+    assert set(re.findall(r"shop_\w+", plan)) == {"shop_order_lines"}
+    assert "StateStoreSave" in plan and plan.count("Bucketed: true") == 2
+    # The batch is sorted for each join, and shuffled for each and for the sums. The buckets are neither.
+    assert (plan.count("Sort ["), plan.count("Exchange")) == (2, 3)
+
+
+def test_a_frequent_key_and_missing_keys_of_a_batch_are_spread_over_the_buckets(spark):
+    batch = spark.range(60_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 5000 END key")
+    standing = spark.range(4000).selectExpr("id key", "id * 2 doubled")
+    with settings(spark, NO_BROADCASTS | {"spark.sql.shuffle.partitions": "16"}):
+        joined = join_standing(batch, standing, "key", "left", spread_by="id", profile=batch.dropna())
+        with rows_per_task(spark) as largest:
+            found = rows_of(joined)
+    assert found == rows_of(batch.join(standing, "key", "left"))
+    assert max(largest) < 0.12 * len(found)
+
+
+@pytest.mark.parametrize("name", ["stream_order_quarantine", "stream_city_sales", "stream_rfm_snapshot"])
+def test_a_stream_leaves_neither_scratch_folders_nor_settings_behind(spark, awkward_export, warehouse, tmp_path, name):
+    shared = tmp_path / "shared"
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {CHECKPOINT_SETTING: str(shared)}):
             before = spark.conf.getAll
-            orders.follow_new_orders(shop.stream(ORDERS.batch), shop, warehouse).awaitTermination()
+            getattr(streams, name)(spark, awkward_export, warehouse.root)
             assert spark.conf.getAll == before
     assert list(shared.iterdir()) == []
 
@@ -118,36 +194,40 @@ def test_merging_parts_is_safe_under_replays(spark, warehouse, summed, expected)
     assert len(version.parts(version.table("sums_updates"))) == 2
 
 
-def test_appended_batches_are_merged_in_tiers_and_safe_under_replays(spark, warehouse):
-    table = Table("numbers", Field("id", ID))
-    for batch_id in (0, 1, 2, 2, 3, 3, 4, 4, 5, 6, 7, 8):
-        with warehouse.change() as change:
-            append_batch(change, {table: spark.range(batch_id, batch_id + 1, numPartitions=1)}, batch_id, most_parts=2)
-    assert rows_of(warehouse.read(table)) == [(number,) for number in range(9)]
-    assert sorted(warehouse.current().parts(table)) == ["batch-8", "tier3-8"]
-
-
 def test_parts_stay_few_over_a_hundred_batches(spark, warehouse):
-    table = Table("numbers", Field("id", ID))
     running = RunningTable(Table("sums", Field("key", ID), Field("amount", COUNT)), keys=("key",), summed=("amount",))
     change = warehouse.change()
     for batch_id in range(100):
         batch = spark.range(batch_id, batch_id + 1, numPartitions=1)
         with change:
-            append_batch(change, {table: batch}, batch_id)
             running.upsert(change, batch.selectExpr("id % 2 key", "id amount"), batch_id)
-        assert len(change.parts(table)) <= 22
         assert len(change.parts(change.table("sums_updates"))) <= running.most_parts
 
-    assert rows_of(warehouse.read(table)) == in_order((number,) for number in range(100))
     assert rows_of(running.read(warehouse.current())) == [(0, 2450), (1, 2500)]
 
 
-def test_one_key_reads_only_its_own_shelf_of_the_standing_orders(spark, small_export, warehouse):
-    standing, copy = Export(spark, small_export).orders, scores.ShelvedOrders("order_id", 16)
-    with warehouse.change() as change:
-        copy.store(change, standing)
-    one = standing.orderBy("order_id").limit(1)
-    shelf = copy.holding(warehouse.current(), one)
-    assert len(shelf.inputFiles()) == 1 and shelf.count() < standing.count() / 8
-    assert one.exceptAll(shelf).isEmpty()
+def test_a_thousand_mostly_recent_changes_read_few_partitions_of_the_standing_orders(spark, tmp_path, warehouse):
+    order = ["pmod(hash(id), 9000) customer_id", "date_add(DATE '2029-01-01', int(id / 200)) order_date"]
+    standing = spark.range(64_000).selectExpr("id * id order_id", *order, "id % 90 total_amount", "'shipped' status")
+    # New orders, updates and deletes of the newest ones, and three changes to old ones.
+    ids = spark.range(63_503, 64_500).union(spark.range(500, 60_000, 20_000))
+    log = ids.selectExpr("id change_id", "if(id % 7 = 0, 'delete', 'update') op", "id * id order_id", *order)
+    log = log.selectExpr("*", "5 total_amount", "'pending' status", "now() changed_at", "now() received_at")
+    log.to(ORDER_CHANGES.schema).write.parquet(str(tmp_path / "order_changes.parquet"))
+    standing, feed, scans = standing.to(ORDERS.schema), Export(spark, str(tmp_path)), []
+
+    def measured(*frames):
+        found = look_up(*frames)
+        assert "dynamicpruningexpression(order_range" in executed_plan(found)
+        scans.extend(scan_metrics(found, scores.STANDING_ORDERS.name))
+        return found
+
+    look_up = scores.changed_orders
+    with patch.object(scores, "changed_orders", measured), settings(spark, NO_BROADCASTS):
+        running = scores.follow_scores(feed.stream(ORDER_CHANGES), standing, warehouse, worked_example.AS_OF, ranges=64)
+        running.awaitTermination()
+
+    assert [scan["numFiles"] for scan in scans] == [4]
+    assert len(warehouse.read(scores.STANDING_ORDERS).inputFiles()) == 64
+    expected = rfm.snapshot(merged_orders(standing, feed.order_changes), worked_example.AS_OF)
+    assert rows_of(scores.current_scores(warehouse.current())) == rows_of(expected)
