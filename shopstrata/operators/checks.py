@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.dates import strict_date
 from shopstrata.functions.text import folded
-from shopstrata.operators.joins import lookup_join, union_all
+from shopstrata.operators.joins import batch_join, union_all
 from shopstrata.tables import DATE, LARGEST_AMOUNT, MONEY, RFM_SNAPSHOTS, SNAPSHOT_KEY, TEXT, Field, Table
 
 ROW_RULES = ("not_null", "width", "domain", "range")
@@ -79,7 +79,7 @@ def with_presence(rows: DataFrame, batch: DataFrame, value: Column, among: DataF
     """
     values = among.toDF("_value").withColumn("_found", F.lit(True))
     keyed, profile = rows.withColumn("_value", value), batch.select(value.alias("_value"))
-    joined = lookup_join(keyed, values, "_value", "left", spread_by="row_no", profile=profile)
+    joined = batch_join(keyed, values, "_value", "left", spread_by="row_no", profile=profile)
     return joined.withColumn("present", F.isnotnull("_found")).drop("_value", "_found")
 
 
@@ -100,13 +100,13 @@ def _listed(rows: DataFrame, table_name: str, row_key: str, faults: Collection[F
 
 def _orphans(batch: DataFrame, field: Field, parents: DataFrame) -> DataFrame:
     referring = batch.select("row_no", field.name).dropna()
-    return lookup_join(referring, parents.toDF(field.name), field.name, "left_anti", spread_by="row_no")
+    return batch_join(referring, parents.toDF(field.name), field.name, "left_anti", spread_by="row_no")
 
 
 def _clashes(batch: DataFrame, field: Field, taken: DataFrame) -> DataFrame:
     sent = batch.where(F.isnotnull(field.name)).select("row_no", comparable(field).alias("value"))
     repeated = sent.groupBy("value").count().where("count > 1").select("value")
-    return lookup_join(sent, taken.union(repeated), "value", "left_semi", spread_by="row_no")
+    return batch_join(sent, taken.union(repeated), "value", "left_semi", spread_by="row_no")
 
 
 def violations(

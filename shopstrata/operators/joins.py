@@ -8,6 +8,7 @@ from functools import lru_cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstrata.operators.bloom import possibly_among
 from shopstrata.session import shuffle_partitions
 
 _SAMPLE_SHARE = 0.01
@@ -98,6 +99,27 @@ def lookup_join(
     return dealt.join(repeated, [*keys, salt], how).drop(salt)
 
 
+def narrowed_to(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """At least the rows whose keys occur in ``wanted``, unshuffled: exactly those if it is small, else a few more."""
+    if fits_broadcast(wanted := wanted.select(*keys)):
+        return rows.join(wanted, list(keys), "left_semi")
+    return possibly_among(rows, keys, wanted)
+
+
+def batch_join(
+    batch: DataFrame, stored: DataFrame, on: str, how: str, *, spread_by: str, profile: DataFrame | None = None
+) -> DataFrame:
+    """A :func:`lookup_join` of a batch that names only a small share of the stored keys.
+
+    Where neither side can be broadcast, a Bloom filter of the batch's keys keeps nearly all other stored
+    keys out of the shuffle. The join itself stays exact.
+    """
+    sent = batch if profile is None else profile
+    if not fits_broadcast(stored) and not fits_broadcast(sent):
+        stored = narrowed_to(stored, [on], sent)
+    return lookup_join(batch, stored, on, how, spread_by=spread_by, profile=profile)
+
+
 def ways_to_spread(profile: DataFrame, keys: Sequence[str]) -> Column | None:
     """Over how many partitions to deal the rows of a key, going by ``profile``. None if no key there is frequent."""
     fingerprint = F.xxhash64(*keys)

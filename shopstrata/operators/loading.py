@@ -89,6 +89,8 @@ def validate(batch: DataFrame, table: Table, stored: Mapping[Table, DataFrame])
     ``row_no``. ``stored`` holds the table itself and its parents. The result is materialised.
     """
     screened = _screened(batch, table, stored)
+    # The rivals below read this again, and would look up the parents again.
+    screened = materialise(screened, "screened") if table.references else screened
     verdict = _rejecting_taken(screened, batch, table, stored[table])
     for field in table.unique_fields:
         verdict = _rejecting_latecomers(verdict, batch, field, rivals=screened.where("reason IS NULL"))

@@ -26,6 +26,9 @@ _DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Lets a join whose partitions turn out small enough hash them instead of sorting both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Bloom filters of up to 32 MB, which serve batches of some tens of millions of rows.
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": str(1 << 28),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": str(1 << 26),
     # Recording the Python call site of every column operation doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -103,7 +106,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.delete(path, True)
 
 
-def materialise(rows: DataFrame, label: str) -> DataFrame:
+def materialise(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and read that instead.
 
     This cuts the lineage and survives the loss of executors. Unlike ``DataFrame.checkpoint`` it
@@ -111,7 +114,7 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

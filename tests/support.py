@@ -68,21 +68,39 @@ def stopping_at_commit(root: str, committed: bool):
 
 
 @contextmanager
-def rows_per_task(spark: SparkSession):
-    """Yields a list that gets, for each stage of the block, the most shuffled rows that one task read."""
-    context, group, largest = spark.sparkContext, uuid.uuid4().hex, []
+def stages_run(spark: SparkSession):
+    """Yields a list that gets the id of each stage of the block."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
     context.setJobGroup(group, "measured")
     try:
-        yield largest
+        yield stages
     finally:
         context._jsc.clearJobGroup()
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, top = context.statusTracker(), context._gateway.new_array(context._jvm.double, 1)
+    tracker = context.statusTracker()
+    stages += {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+
+
+@contextmanager
+def rows_per_task(spark: SparkSession):
+    """Yields a list that gets, for each stage of the block, the most shuffled rows that one task read."""
+    context, largest = spark.sparkContext, []
+    with stages_run(spark) as stages:
+        yield largest
+    top = context._gateway.new_array(context._jvm.double, 1)
     top[0] = 1.0
-    for job in tracker.getJobIdsForGroup(group):
-        for stage in tracker.getJobInfo(job).stageIds:
-            if (summary := context._jsc.sc().statusStore().taskSummary(stage, 0, top)).isDefined():
-                largest.append(summary.get().shuffleReadMetrics().readRecords().apply(0))
+    for stage in stages:
+        if (summary := context._jsc.sc().statusStore().taskSummary(stage, 0, top)).isDefined():
+            largest.append(summary.get().shuffleReadMetrics().readRecords().apply(0))
+
+
+@contextmanager
+def rows_shuffled(spark: SparkSession):
+    """Yields a list that gets, for each stage of the block, the rows that it wrote to a shuffle."""
+    written, store = [], spark.sparkContext._jsc.sc().statusStore()
+    with stages_run(spark) as stages:
+        yield written
+    written += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
 
 
 def duck(export: str) -> duckdb.DuckDBPyConnection:
