@@ -113,6 +113,12 @@ def merge(call: Invocation) -> None:
     _show(judged.groupBy("outcome").count())
 
 
+def delete(call: Invocation) -> None:
+    """Delete orders together with their lines."""
+    order_ids = call.spark.range(1).select(F.explode(F.lit(call.options.order_ids)).alias("order_id"))
+    upkeep.delete_orders(call.updated_shop, call.warehouse, order_ids)
+
+
 def totals(call: Invocation) -> None:
     """Set every order's total to the sum of its lines."""
     corrected = upkeep.synchronise_order_totals(call.updated_shop, call.warehouse)
@@ -235,6 +241,7 @@ def parser() -> argparse.ArgumentParser:
             option("--strict", action="store_true")
     for job in (merge, totals, audit):
         command(job)
+    command(delete)("order_ids", nargs="+", type=int, metavar="ORDER_ID")
     for job in (reports, everything):
         command(job)("--date", **day)
 

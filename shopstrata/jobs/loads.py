@@ -12,8 +12,9 @@ from shopstrata.operators.joins import union_all
 from shopstrata.operators.loading import accepted_rows, rejected_rows, validate
 from shopstrata.operators.maintenance import synchronised_totals
 from shopstrata.session import run_together
+from shopstrata.sources import order_layout
 from shopstrata.sources.shop import Shop
-from shopstrata.sources.warehouse import BASE_PART, Version, Warehouse
+from shopstrata.sources.warehouse import BASE_PART, Change, Version, Warehouse
 from shopstrata.tables import BATCH_TABLES, ORDER_LINES, ORDERS, PRODUCTS, RFM_SNAPSHOTS, SHOP_TABLES, Table
 
 VIOLATION_REPORT = "load_violations"
@@ -46,6 +47,14 @@ def _not_yet_stored(version: Version, seed: Mapping[Table, DataFrame] | None) ->
     return {table: rows for table, rows in (seed or {}).items() if not version.parts(table)}
 
 
+def _store_whole(change: Change, contents: Mapping[Table, DataFrame], like: Mapping[Table, DataFrame]) -> None:
+    """Write tables that have no rows yet, orders and lines in the layout that suits the rows ``like`` them."""
+    by_order = {table: rows for table, rows in contents.items() if table in (ORDERS, ORDER_LINES)}
+    others = {table: rows for table, rows in contents.items() if table not in by_order}
+    writes = partial(order_layout.add, change, by_order, like), partial(change.put_all, others, BASE_PART)
+    run_together(change.spark, *writes)
+
+
 def load_batches(
     warehouse: Warehouse, batches: Mapping[Table, DataFrame], name: str, seed: Mapping[Table, DataFrame] | None = None
 ) -> None:
@@ -61,7 +70,7 @@ def load_batches(
         stored = change.read_all() | seed
         run_together(
             warehouse.spark,
-            lambda: change.put_all({table: seed[table] for table in pending if table in seed}, BASE_PART),
+            lambda: _store_whole(change, {table: seed[table] for table in pending if table in seed}, seed),
             lambda: change.put_all(_validated_in_turn(pending, stored), name),
         )
         change.commit()
@@ -103,12 +112,13 @@ def build_database(warehouse: Warehouse, seed: Shop, batches: Mapping[Table, Dat
     additions = _validated_in_turn(batches, contents)
     for table in batches:
         contents[table] = contents[table].unionByName(additions.pop(table).drop("row_no"))
-    contents[ORDERS] = synchronised_totals(contents[ORDERS], contents[ORDER_LINES])
+    synchronised = contents | {ORDERS: synchronised_totals(contents[ORDERS], contents[ORDER_LINES])}
 
     with warehouse.change() as change:
         change.drop(RFM_SNAPSHOTS, *(log for table in BATCH_TABLES for log in (table.receipts, table.quarantine)))
-        change.replace(contents)
-        change.put_all(additions, name)
+        change.drop(*contents)
+        writes = partial(_store_whole, change, synchronised, contents), partial(change.put_all, additions, name)
+        run_together(warehouse.spark, *writes)
 
 
 def database_summary(shop: Shop) -> DataFrame:

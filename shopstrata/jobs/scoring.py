@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import TextIO
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shopstrata.operators import rfm
@@ -27,23 +27,24 @@ _BACKFILLED = Table("backfill_progress", Field("snapshot_date", DATE))
 
 @dataclass(frozen=True)
 class ScoringRun:
-    """What a run produced. ``products`` is None if enrichment was off."""
+    """What a run produced and what its writes counted. All about products is None if enrichment was off."""
 
     scores: DataFrame
-    products: DataFrame | None
+    valid_orders: int
+    scored_customers: int
+    products: DataFrame | None = None
+    enriched_products: int | None = None
+    graded_products: int | None = None
+
+    def counts(self) -> dict[str, int | None]:
+        names = ("valid_orders", "enriched_products", "graded_products", "scored_customers")
+        return {name: getattr(self, name) for name in names}
 
     def summary(self) -> DataFrame:
-        """One row: the valid orders, enriched and graded products, and customers that it handled."""
-        if self.products is None:
-            counts = F.lit(None).cast("struct<enriched_products: bigint, graded_products: bigint>")
-        else:
-            counted = "struct(count(*) AS enriched_products, count(nutri_grade) AS graded_products)"
-            counts = self.products.selectExpr(counted).scalar()
-        return (
-            self.scores.selectExpr("zeroifnull(sum(frequency)) valid_orders", "count(*) scored_customers")
-            .withColumns({"enrich": F.lit(self.products is not None), "products": counts})
-            .select("enrich", "valid_orders", "products.*", "scored_customers")
-        )
+        """One row: the valid orders, enriched and graded products, and customers that it handled. Reads no table."""
+        counts = (F.lit(count).cast("long").alias(name) for name, count in self.counts().items())
+        one_row = self.scores.sparkSession.range(1, numPartitions=1)
+        return one_row.select(F.lit(self.products is not None).alias("enrich"), *counts)
 
     def preview(self, count: int = 10) -> DataFrame:
         """The scored customers with the smallest ids."""
@@ -51,10 +52,9 @@ class ScoringRun:
 
     def report(self) -> str:
         """The summary and the preview as text."""
-        preview = self.preview()
-        counts, customers = run_together(preview.sparkSession, self.summary().first, preview.collect)
-        table = (" ".join(f"{value!s:>12}" for value in row) for row in (preview.columns, *customers))
-        return "\n".join([", ".join(f"{name}: {count}" for name, count in counts.asDict().items()), *table])
+        preview, counts = self.preview(), {"enrich": self.products is not None, **self.counts()}
+        table = (" ".join(f"{value!s:>12}" for value in row) for row in (preview.columns, *preview.collect()))
+        return "\n".join([", ".join(f"{name}: {count}" for name, count in counts.items()), *table])
 
 
 def stage_run(
@@ -62,19 +62,20 @@ def stage_run(
 ) -> ScoringRun:
     """Do all the work of a run as part of ``change``. Nothing shows until that is committed."""
 
-    def score() -> DataFrame:
+    def score() -> dict:
         scores = rfm.snapshot(shop.orders, snapshot_date)
-        stage_scores(change, scores, shop.customers if guard else None)
-        return scores
+        return {"scores": scores, **stage_scores(change, scores, shop.customers if guard else None).get}
 
-    def enrich_products() -> DataFrame:
+    def enrich_products() -> dict:
         responses = known_answers(change, answers or shop)
         products = enriched_products(product_catalog(shop.products, shop.categories), responses)
-        table = Table.from_schema(ENRICHED_PRODUCTS, products.schema)
-        change.replace({table: products})
-        return change.read(table)
+        table, counted = Table.from_schema(ENRICHED_PRODUCTS, products.schema), Observation()
+        counts = F.expr("count(*) enriched_products"), F.expr("count(nutri_grade) graded_products")
+        change.replace({table: products.observe(counted, *counts)})
+        return {"products": change.read(table), **counted.get}
 
-    return ScoringRun(*run_together(shop.spark, score, enrich_products)) if enrich else ScoringRun(score(), None)
+    scored, enriched = run_together(shop.spark, score, enrich_products) if enrich else (score(), {})
+    return ScoringRun(**scored, **enriched)
 
 
 def run_scoring(

@@ -1,10 +1,11 @@
 """Updates and deletes on the shop's tables.
 
 Each job reads from ``shop`` and commits the tables that it changes to ``warehouse``. To update a
-warehouse in place, pass it as both.
+warehouse in place, pass it as both. Only the parts that hold a changed order are then rewritten.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from shopstrata.operators import maintenance
 from shopstrata.operators.joins import latest, lookup_join, union_all
 from shopstrata.operators.rfm import customer_measures
-from shopstrata.session import materialise
+from shopstrata.session import materialise, run_together
+from shopstrata.sources import order_layout
 from shopstrata.sources.shop import Shop
-from shopstrata.sources.warehouse import Warehouse
+from shopstrata.sources.warehouse import Change, Warehouse
 from shopstrata.tables import CUSTOMER_MEASURES, MONEY, ORDER_CHANGES, ORDER_LINES, ORDERS, SHOP_TABLES, Field, Table
 
 REFUSED_CHANGES = Table("refused_changes", *ORDER_CHANGES.fields)
@@ -26,17 +28,37 @@ _CORRECTED_ORDERS = Table(ORDERS.name, *ORDERS.fields, Field("correction", MONEY
 def synchronise_order_totals(shop: Shop, warehouse: Warehouse) -> DataFrame:
     """Store every order with the sum of its lines as its total, and return them with the ``correction``.
 
-    The correction is kept as a further column in the files, which readers of the orders skip.
+    The correction is kept as a further column in the files, which readers of the orders skip. In place,
+    each task reads, adds up and writes one bucket, and only loose rows are shuffled.
     """
-    with warehouse.change() as change:
-        change.replace({_CORRECTED_ORDERS: maintenance.synchronised_totals(shop.orders, shop.order_lines)})
+    with warehouse.change() as change, _orders_with_lines(shop, change) as (orders, lines):
+        like, synchronised = shop.orders, maintenance.synchronised_totals(orders, *lines)
+        change.drop(ORDERS)
+        order_layout.add(change, {_CORRECTED_ORDERS: synchronised}, {_CORRECTED_ORDERS: like})
     return change.read(_CORRECTED_ORDERS)
 
 
+@contextmanager
+def _orders_with_lines(shop: Shop, change: Change) -> Iterator[tuple[DataFrame, Sequence[DataFrame]]]:
+    """The orders and the shares of their lines, in buckets as far as they are stored that way."""
+    stored = all(order_layout.is_stored(shop, change, table) for table in (ORDERS, ORDER_LINES))
+    if not (stored and order_layout.bucket_count(change)):
+        yield shop.orders, [shop.order_lines]
+        return
+    order_layout.take_in_loose(change, ORDERS)
+    with (
+        order_layout.in_buckets(change, ORDERS) as orders,
+        order_layout.in_buckets(change, ORDER_LINES) as lines,
+    ):
+        yield union_all(orders), lines
+
+
 def merge_order_changes(shop: Shop, warehouse: Warehouse, changes: DataFrame) -> None:
     """Store the orders as they are after a log of inserts, updates and deletes."""
+    last = materialise(maintenance.last_changes(changes), "changes")
     with warehouse.change() as change:
-        change.replace({ORDERS: maintenance.merged_orders(shop.orders, changes)})
+        orders = order_layout.take_out(change, shop, ORDERS, last)
+        order_layout.add(change, {ORDERS: maintenance.apply_changes(orders, last)}, {ORDERS: union_all([orders, last])})
 
 
 def apply_change_log(shop: Shop, warehouse: Warehouse, changes: DataFrame) -> DataFrame:
@@ -48,25 +70,35 @@ def apply_change_log(shop: Shop, warehouse: Warehouse, changes: DataFrame) -> Da
     with warehouse.change() as change:
         last = materialise(latest(changes, ["order_id"], maintenance.CHANGE_ORDER), "changes")
         judged = materialise(maintenance.judged_changes(last, shop.customers), "changes")
-        deleted = judged.where("outcome = 'deleted'").select("order_id")
         refused = judged.where("outcome = 'refused'").select(REFUSED_CHANGES.columns)
-        change.replace(
-            {
-                ORDERS: maintenance.apply_changes(shop.orders, judged.where("outcome <> 'refused'")),
-                ORDER_LINES: lookup_join(shop.order_lines, deleted, "order_id", "left_anti", spread_by="line_id"),
-                REFUSED_CHANGES: change.read(REFUSED_CHANGES).union(refused).distinct(),
-            }
+        run_together(
+            warehouse.spark,
+            lambda: _apply_with_cascade(shop, change, judged.where("outcome <> 'refused'")),
+            lambda: change.replace({REFUSED_CHANGES: change.read(REFUSED_CHANGES).union(refused).distinct()}),
         )
     return judged
 
 
 def delete_orders(shop: Shop, warehouse: Warehouse, order_ids: DataFrame) -> None:
-    """Delete the orders in the column ``order_id`` and their lines, in one commit."""
+    """Delete the orders in the column ``order_id`` and their lines, in one commit. Other ids have no effect."""
     doomed = materialise(order_ids.select("order_id").distinct(), "deletes")
     with warehouse.change() as change:
-        orders = shop.orders.join(doomed, "order_id", "left_anti")
-        lines = lookup_join(shop.order_lines, doomed, "order_id", "left_anti", spread_by="line_id")
-        change.replace({ORDERS: orders, ORDER_LINES: lines})
+        _apply_with_cascade(shop, change, doomed.withColumn("op", F.lit("delete")).to(ORDER_CHANGES.schema))
+
+
+def _apply_with_cascade(shop: Shop, change: Change, last: DataFrame) -> None:
+    """Apply one change per order, and remove the lines of the orders that are deleted."""
+    deleted = last.where("op = 'delete'").select("order_id")
+    orders, lines = run_together(
+        change.spark,
+        lambda: order_layout.take_out(change, shop, ORDERS, last),
+        lambda: order_layout.take_out(change, shop, ORDER_LINES, deleted),
+    )
+    changed = {
+        ORDERS: maintenance.apply_changes(orders, last),
+        ORDER_LINES: lookup_join(lines, deleted, "order_id", "left_anti", spread_by="line_id"),
+    }
+    order_layout.add(change, changed, {ORDERS: union_all([orders, last.where("op <> 'delete'")]), ORDER_LINES: lines})
 
 
 def delete_unreferenced(shop: Shop, warehouse: Warehouse, requests: Mapping[Table, Column]) -> DataFrame:

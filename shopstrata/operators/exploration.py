@@ -5,6 +5,8 @@ All of them take rows of the score history. A customer scored on two dates is tw
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +39,9 @@ class Selection:
 def apply_selections(history: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
     """Each history row once per named ``selection`` that keeps it, in a single scan."""
     kept_by = F.array(*(F.when(selection.keeps(), name) for name, selection in selections.items()))
-    return history.select(F.explode(kept_by).alias("selection"), "*").where("selection IS NOT NULL")
+    # Only a plain filter reaches the scan.
+    wanted = history.where(reduce(or_, (selection.keeps() for selection in selections.values()), F.lit(False)))
+    return wanted.select(F.explode(kept_by).alias("selection"), "*").where("selection IS NOT NULL")
 
 
 def filter_choices(history: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.functions.money import line_cents, total
+from shopstrata.functions.money import cents, line_cents, money, total
 from shopstrata.functions.text import folded
 from shopstrata.operators.checks import row_faults
 from shopstrata.operators.joins import latest, lookup_join, union_all
@@ -22,18 +22,19 @@ def _line_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy("order_id").agg(total(line_cents()).alias("line_total"), F.count("*").alias("lines"))
 
 
-def synchronised_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def synchronised_totals(orders: DataFrame, *lines: DataFrame) -> DataFrame:
     """Every order with the sum of its lines as its total, 0 without lines.
 
-    ``correction`` is how far that is from the total that was stored.
+    ``correction`` is how far that is from the total that was stored. The lines may come in several
+    shares. Each is added up by itself, so one that is bucketed like the orders needs no shuffle.
     """
-    return (
-        orders.join(_line_totals(lines), "order_id", "left")
-        .fillna(0, ["line_total"])
-        .withColumn("correction", F.expr("cast(line_total - total_amount AS decimal(18,2))"))
-        .withColumn("total_amount", F.col("line_total"))
-        .select(*ORDERS.columns, "correction")
-    )
+    summed = orders.withColumn("cents", F.lit(0))
+    for share in lines:
+        sums = share.groupBy("order_id").agg(F.sum(line_cents()).alias("added"))
+        summed = summed.join(sums, "order_id", "left").withColumn("cents", F.expr("cents + zeroifnull(added)"))
+        summed = summed.drop("added")
+    amounts = {"total_amount": money(F.col("cents")), "correction": money(F.col("cents") - cents("total_amount"))}
+    return summed.withColumns(amounts).select(*ORDERS.columns, "correction")
 
 
 def last_changes(changes: DataFrame) -> DataFrame:

@@ -1,14 +1,22 @@
-"""The dated history of RFM scores: one warehouse part per snapshot date."""
+"""The dated history of RFM scores: one warehouse part per snapshot date.
+
+Each file is sorted by segment and recency, which are the dashboard's two filters. Parquet keeps the
+range of every row group and page, so a filter on either skips most of what it does not want.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from shopstrata.operators.checks import InvalidScores, require_complete_scores, score_violations
 from shopstrata.session import run_together
 from shopstrata.sources.warehouse import Change, Warehouse
 from shopstrata.tables import RFM_SNAPSHOTS, SNAPSHOT_KEY
 
+# Scores are so narrow that a file would otherwise be a single row group.
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": 1 << 18, "parquet.page.row.count.limit": 1 << 11}
+
 
 class RefusedScores(InvalidScores):
     """A guarded batch of scores was not stored. ``violations`` lists every reason."""
@@ -30,29 +38,38 @@ def stored_dates(warehouse: Warehouse) -> list[date]:
     return sorted(map(date.fromisoformat, warehouse.current().parts(RFM_SNAPSHOTS)))
 
 
-def stage_scores(change: Change, scores: DataFrame, customers: DataFrame | None = None) -> None:
+def stage_scores(change: Change, scores: DataFrame, customers: DataFrame | None = None) -> Observation:
     """Upsert ``scores`` on customer and date as part of ``change``.
 
     Only the dates in the batch are rewritten. A stored customer who is missing from the batch keeps
     their row. A batch with a null value or a repeated key is refused with an error, after which
     the change must not be committed. Passing ``customers`` guards the history's other constraints too.
+
+    Returns what was counted on the way into the files: the ``scored_customers`` and their ``valid_orders``.
     """
     if customers is not None and not (violations := score_violations(scores, customers)).isEmpty():
         raise RefusedScores(violations)
-    stored = change.parts(RFM_SNAPSHOTS)
-    dates = change.put_split(RFM_SNAPSHOTS, scores, by="snapshot_date")
+    stored, counted = change.parts(RFM_SNAPSHOTS), Observation()
+    counts = F.expr("zeroifnull(sum(frequency)) valid_orders"), F.expr("count(*) scored_customers")
+    dates = change.put_split(RFM_SNAPSHOTS, scores.observe(counted, *counts), _by_date_and_segment)
     written = change.read(RFM_SNAPSHOTS, dates)
 
     def keep_the_rest() -> None:
         if replaced := [folder for day in dates for folder in stored.get(day, [])]:
             earlier = change.spark.read.schema(RFM_SNAPSHOTS.schema).parquet(*replaced)
             kept = earlier.join(written, SNAPSHOT_KEY, "left_anti")
-            change.put_split(RFM_SNAPSHOTS, kept, by="snapshot_date", extend=True)
+            change.put_split(RFM_SNAPSHOTS, kept, _by_date_and_segment, extend=True)
 
     run_together(change.spark, lambda: require_complete_scores(written), keep_the_rest)
+    return counted
 
 
 def upsert_scores(warehouse: Warehouse, scores: DataFrame, customers: DataFrame | None = None) -> None:
     """Upsert one batch of scores, wholly or not at all."""
     with warehouse.change() as change:
         stage_scores(change, scores, customers)
+
+
+def _by_date_and_segment(scores: DataFrame, folder: str) -> None:
+    in_order = scores.withColumn("part", F.col("snapshot_date")).sortWithinPartitions("part", "segment", "recency")
+    in_order.write.partitionBy("part").options(**_SMALL_ROW_GROUPS).parquet(folder)

@@ -34,6 +34,10 @@ class Shop(ABC):
     def has(self, table: Table) -> bool:
         return table in tables.SHOP_TABLES
 
+    def source_of(self, table: Table) -> Shop:
+        """The shop in which the table is really kept."""
+        return self
+
     @property
     def categories(self) -> DataFrame:
         return self.read(tables.CATEGORIES)
@@ -66,8 +70,11 @@ class Overlay(Shop):
         self.spark = upper.spark
         self._upper, self._lower = upper, lower
 
+    def source_of(self, table: Table) -> Shop:
+        return (self._upper if self._upper.has(table) else self._lower).source_of(table)
+
     def read(self, table: Table) -> DataFrame:
-        return (self._upper if self._upper.has(table) else self._lower).read(table)
+        return self.source_of(table).read(table)
 
 
 class Export(Shop):

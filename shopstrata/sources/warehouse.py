@@ -116,14 +116,13 @@ class Change(Version):
         """``put`` for several tables, written side by side."""
         run_together(self.spark, *(partial(self.put, table, rows, part) for table, rows in contents.items()))
 
-    def put_split(self, table: Table, rows: DataFrame, by: str, extend: bool = False) -> list[str]:
-        """Write one part per value of the date or number column ``by``, and return their names.
+    def put_split(self, table: Table, rows: DataFrame, write: Write, extend: bool = False) -> list[str]:
+        """Have ``write`` partition the rows by a column ``part`` that it adds, and return the parts' names.
 
         The rows replace earlier parts of those names or, with ``extend``, are added to them.
         """
         folder = f"tables/{table.name}/{uuid.uuid4().hex}"
-        split = rows.select(table.columns).to(table.schema).withColumn("part", F.col(by))
-        split.write.partitionBy("part").parquet(f"{self.root}/{folder}")
+        write(rows.select(table.columns).to(table.schema), f"{self.root}/{folder}")
         files, path = hadoop_path(self.spark, f"{self.root}/{folder}")
         entries = [entry.getPath().getName() for entry in files.listStatus(path)]
         names = [entry.removeprefix("part=") for entry in entries if entry.startswith("part=")]

@@ -49,6 +49,14 @@ def test_totals_and_merge_keep_the_loaded_orders_and_commit_once_each(spark, sma
     assert warehouse.current().number == built.number + 2
 
 
+def test_a_deleted_order_takes_its_lines_along(spark, small_export, run, warehouse):
+    export = Export(spark, small_export)
+    doomed = export.order_lines.first().order_id
+    run(f"delete {doomed} -1")
+    assert warehouse.orders.count() == export.orders.count() - 1
+    assert warehouse.order_lines.count() == export.order_lines.where(f"order_id <> {doomed}").count()
+
+
 def test_a_statement_can_be_saved_whole(spark, run, tmp_path):
     run(f"sql 'SELECT * FROM range(100)' --save {tmp_path / 'all'}")
     assert spark.read.parquet(str(tmp_path / "all")).count() == 100

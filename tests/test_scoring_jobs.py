@@ -4,16 +4,18 @@ from io import StringIO
 
 import pytest
 
+from shopstrata.functions.segments import SEGMENTS
 from shopstrata.jobs import scoring
 from shopstrata.jobs.dashboard import refresh_dashboard
 from shopstrata.jobs.reporting import SCORED_CUSTOMERS_VIEW, publish_reports, register_scored_customers
 from shopstrata.operators import rfm
 from shopstrata.operators.checks import InvalidScores
+from shopstrata.operators.exploration import Selection, apply_selections
 from shopstrata.sources.history import RefusedScores, read_history, stored_dates, upsert_scores
 from shopstrata.sources.shop import Export
 from shopstrata.tables import CUSTOMERS, LOOKUP_RESPONSES, ORDERS, RFM_SNAPSHOTS
 from tests import worked_example
-from tests.support import frame, listed, rows_of, stopping_at_commit, write_export
+from tests.support import executed_plan, frame, listed, rows_of, scan_metrics, stopping_at_commit, write_export
 from tests.worked_example import AS_OF
 
 MONDAY, TUESDAY = date(2030, 1, 7), date(2030, 1, 8)
@@ -42,6 +44,28 @@ def test_a_batch_with_a_repeat_or_a_null_is_refused_whole(spark, warehouse, flaw
     assert stored_dates(warehouse) == []
 
 
+def test_the_dashboards_filters_skip_most_of_the_stored_history(spark, warehouse):
+    segment = f"array{tuple(SEGMENTS)}[pmod(hash(id), 5)] segment"
+    constants = [f"1 {name}" for name in RFM_SNAPSHOTS.columns[2:-2]] + [f"DATE '{MONDAY}' snapshot_date"]
+    scores = spark.range(0, 300_000, 1, 2).selectExpr("id customer_id", "id % 1000 recency", segment, *constants)
+    upsert_scores(warehouse, scores)
+    upsert_scores(warehouse, scores.where("customer_id % 3 = 0"))
+
+    history, best, recent = read_history(warehouse), Selection(["Champions"]), Selection(recency=(0, 49))
+    for selected in (best.apply(history), recent.apply(history), apply_selections(history, {"best": best})):
+        found = selected.selectExpr("count(*)")
+        ((count,),) = found.collect()
+        (scan,) = scan_metrics(found, RFM_SNAPSHOTS.name)
+        assert 15_000 <= count <= scan["numOutputRows"] < 0.26 * 300_000
+
+
+def test_a_runs_counts_come_from_its_writes_and_leave_out_rows_that_were_stored_before(spark, example, warehouse):
+    upsert_scores(warehouse, frame(spark, RFM_SNAPSHOTS, [score_row(1, AS_OF), score_row(9, AS_OF)]))
+    summary = scoring.run_scoring(example, warehouse, AS_OF, guard=True).summary()
+    assert listed(summary) == [(True, 12, 3, 0, 7)]
+    assert "Scan" not in executed_plan(summary)
+
+
 def test_a_run_without_enrichment_needs_only_the_orders_and_scores_today(spark, warehouse, tmp_path):
     orders_only = Export(spark, write_export(tmp_path, {ORDERS: worked_example.TABLES[ORDERS]}))
     started = date.today()

@@ -14,6 +14,10 @@ def ids(rows) -> list[int]:
     return [key for (key,) in rows_of(rows)]
 
 
+def one_part_per_id(rows, folder: str) -> None:
+    rows.withColumn("part", F.col("id")).write.partitionBy("part").parquet(folder)
+
+
 def test_a_table_that_was_never_written_is_empty_with_its_columns(warehouse):
     assert warehouse.orders.schema == ORDERS.schema
     assert warehouse.orders.isEmpty()
@@ -68,7 +72,7 @@ def test_replaced_and_abandoned_folders_are_listed_as_unused(spark, warehouse):
     (replaced,) = warehouse.current().parts(LEFT)["base"]
     with warehouse.change() as change:
         change.drop(LEFT)
-        change.put_split(LEFT, spark.range(2), by="id")
+        change.put_split(LEFT, spark.range(2), one_part_per_id)
     abandoned = warehouse.change()
     abandoned.put(RIGHT, spark.range(1), "late")
 
