@@ -1,6 +1,7 @@
 """Run numpy code over text columns in portions of bounded size."""
 
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,22 +10,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.llm.arrays import offsets_of, runs
+from shopstrata.llm.words import raw_bytes
 from shopstrata.operators.joins import spare_name
 
+_WHITE_SPACE = re.compile(rb"[\t-\r ]")
+_CHARACTER_START = re.compile(rb"[^\x80-\xbf]")
+
 
 def portions(texts: pa.Array, *others: pa.Array, size: int = 1 << 20) -> Iterator[list[pa.Array]]:
     """Slice columns of equal length so that the texts of a slice, but for the last, fit in ``size`` bytes."""
     _settle_memory()
-    before = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    for start, rows in zip(*runs(before // size)):
-        yield [column.slice(start, rows) for column in (texts, *others)]
+    return _slices(texts, others, size)
 
 
-def map_texts(compute: Callable[..., pa.Array], result_type: str, text: Column | str, *others: Column | str) -> Column:
+def pieces(texts: pa.Array, size: int, cut_words: bool = False) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Like :func:`portions`, but a longer text comes in pieces, each with the number of its row. Null is empty.
+
+    A piece ends at the first ASCII white space after ``size`` bytes. With ``cut_words``, one that would grow
+    to twice that ends between two characters instead.
+    """
+    data, offsets = raw_bytes(texts.fill_null(""))
+    long_texts = (offsets[row : row + 2] for row in np.flatnonzero(np.diff(offsets) > size))
+    cuts = [cut for start, stop in long_texts for cut in _cuts(data, start, stop, size, cut_words)]
+    places = np.searchsorted(offsets, cuts, "right")
+    rows, edges = np.insert(np.arange(len(texts)), places, places - 1), np.insert(offsets, places, cuts)
+    cut = pa.StringArray.from_buffers(len(rows), pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(data))
+    return ((some, owners.to_numpy()) for some, owners in _slices(cut, [pa.array(rows)], size))
+
+
+def map_texts(
+    compute: Callable[..., pa.Array], result_type: str, text: Column | str, *others: Column | str, size: int = 1 << 20
+) -> Column:
     """The column that ``compute`` makes of each portion of the given ones. No other column leaves the JVM."""
 
     def over_portions(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(*portion) for portion in portions(*columns)])
+        return pa.concat_arrays([compute(*portion) for portion in portions(*columns, size=size)])
 
     return F.arrow_udf(over_portions, result_type)(text, *others)
 
@@ -45,6 +65,23 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
+def _slices(texts: pa.Array, others: Sequence[pa.Array], size: int) -> Iterator[list[pa.Array]]:
+    before = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    for start, rows in zip(*runs(before // size)):
+        yield [column.slice(start, rows) for column in (texts, *others)]
+
+
+def _cuts(data: np.ndarray, start: int, stop: int, size: int, cut_words: bool) -> Iterator[int]:
+    while start + size < stop:
+        limit = min(start + 2 * size, stop) if cut_words else stop
+        found = _WHITE_SPACE.search(data, start + size, limit)
+        if not found and limit < stop:
+            found = _CHARACTER_START.search(data, start + size, stop)
+        if not found:
+            return
+        yield (start := found.start())
+
+
 def _settle_memory() -> None:
     """Give back what earlier batches left with the allocators, and let this batch's portions reuse their arrays.
 

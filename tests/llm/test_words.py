@@ -2,7 +2,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shopstrata.llm.batches import portions
+from shopstrata.llm.batches import pieces, portions
 from shopstrata.llm.words import character_ngrams, split_at_white_space, split_folded
 from tests.llm.samples import lower_ascii, words_of
 
@@ -41,3 +41,17 @@ def test_ngrams_count_characters_and_stay_inside_their_word():
 def test_portions_keep_every_row_whole():
     texts = pa.array(["a" * 6, None, "b" * 25, "c", ""])
     assert [part.to_pylist() for (part,) in portions(texts, size=10)] == [["a" * 6, None, "b" * 25], ["c", ""]]
+
+
+@settings(deadline=None, database=None)
+@given(TEXTS, st.integers(1, 20), st.booleans())
+def test_pieces_add_up_to_their_texts_and_keep_words_whole_unless_told_otherwise(texts, size, cut_words):
+    found = [[] for _ in texts]
+    for some, rows in pieces(pa.array(texts, pa.string()), size, cut_words):
+        for piece, row in zip(some.to_pylist(), rows):
+            found[row].append(piece)
+    assert ["".join(own) for own in found] == [text or "" for text in texts]
+    if cut_words:
+        assert all(len(piece.encode()) <= 2 * size + 3 for own in found for piece in own)
+    else:
+        assert [sum(map(words_of, own), []) for own in found] == list(map(words_of, texts))
