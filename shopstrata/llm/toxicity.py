@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.llm.arrays import as_lists, flat_values, offsets_of, owners_of, ranges
-from shopstrata.llm.batches import map_texts, portions, struct_of, valid_text
+from shopstrata.llm.batches import map_texts, pieces, portions, struct_of, valid_text
 from shopstrata.llm.saving import load_arrays, save_arrays
 from shopstrata.llm.sums import BLOCK_COLUMNS, as_blocks, collect_sums
 from shopstrata.llm.words import character_ngrams, split_folded
@@ -30,10 +30,10 @@ _DIMENSIONS = 8
 _STEPS = 300
 _LEARNING_RATE = 0.05
 _WEIGHT_DECAY = 0.001
-# A text that repeats an n-gram is stronger evidence for it than one that does not, up to this many times.
-_EVIDENCE_PER_TEXT = 4
-# Expanding texts into their n-grams takes about a hundred times their bytes.
-_EXPANDED_BYTES = 1 << 18
+# Expanding texts into their n-grams takes up to a hundred times their bytes.
+_PIECE_BYTES = 1 << 19
+# A vector with less freedom than this could change no score.
+_LEAST_FREEDOM = 1e-4
 
 
 @dataclass(frozen=True)
@@ -46,10 +46,13 @@ class ToxicityModel:
     bias: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000):
-        """Learn from at most ``max_examples`` of the ``labels`` (``doc_id``, ``toxic``), drawn by a hash of the id.
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_bytes: int = 128 << 20):
+        """Learn from a sample of the ``labels`` (``doc_id``, ``toxic``), drawn by a hash of the id.
 
-        Every n-gram that they tie to toxic texts gets a vector. Labels other than 0 and 1 and null ids are
+        The sample has at most ``max_examples``. Their bags of n-grams are collected for the gradient steps,
+        in the order drawn, as long as they fit in ``max_bytes``. A long text is read whole, piece by piece.
+
+        Every n-gram that the sample ties to toxic texts gets a vector. Labels other than 0 and 1 and null ids are
         ignored. An id with both labels is toxic, and an id with several texts gives one example. Without
         examples of both classes, every text scores the smoothed share of toxic examples, about 0 if there are none.
         """
@@ -63,7 +66,7 @@ class ToxicityModel:
         buckets, freedom = _telling_buckets(*uses)
         bag = map_texts(partial(_bags, buckets=buckets), "slots array<int>, shares array<float>", "text")
         bags = examples.select("doc_id", "label", bag.alias("bag")).select("doc_id", "label", "bag.*")
-        return cls(buckets, *_train(bags.toArrow().sort_by("doc_id"), freedom))
+        return cls(buckets, *_train(_collected(materialise(bags, "bags"), max_bytes), freedom))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a new folder, so that later jobs can score without the labels."""
@@ -77,6 +80,8 @@ class ToxicityModel:
         """Add ``score``, the probability that the whole ``text`` is toxic, in place of any column of that name.
 
         Nothing but the text counts, so equal texts tie. Null and empty texts get the score of the bias alone.
+        A long text is read whole, piece by piece; only a run of a megabyte without white space is cut within a
+        word. An empty table gives no rows.
         """
         return docs.withColumn("score", self._probability(docs))
 
@@ -104,50 +109,71 @@ class _Subwords:
         """For each text the sum of its n-grams' values, or their number."""
         return np.bincount(self.rows, np.bincount(self.sources, values, self.words)[self.codes], self.texts)
 
-    def counts(self, wanted: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The wanted n-grams as a sparse matrix: text, bucket and number of occurrences."""
+    def uses(self, chosen: np.ndarray) -> np.ndarray:
+        """For each of ``buckets``, how often the chosen texts use that n-gram's word."""
+        return np.bincount(self.codes, chosen[self.rows], self.words)[self.sources]
+
+    def occurrences(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the bucket of every occurrence of the wanted n-grams."""
         sources = self.sources[wanted]
         buckets, sizes = self.buckets[wanted][np.argsort(sources)], np.bincount(sources, minlength=self.words)
-        expanded = buckets[ranges(offsets_of(sizes)[self.codes], sizes[self.codes])]
-        cells, counts = np.unique(np.repeat(self.rows, sizes[self.codes]) << _BITS | expanded, return_counts=True)
-        return cells >> _BITS, cells & ((1 << _BITS) - 1), counts
+        starts, sizes = offsets_of(sizes)[self.codes], sizes[self.codes]
+        return np.repeat(self.rows, sizes), buckets[ranges(starts, sizes)]
+
+
+def _subwords(texts: pa.Array) -> Iterator[tuple[_Subwords, np.ndarray]]:
+    """The n-grams of the texts in pieces of bounded size, with the row of each piece."""
+    return ((_Subwords(some), rows) for some, rows in pieces(texts, _PIECE_BYTES, cut_words=True))
 
 
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each class and bucket, how often the texts use it."""
-    uses = np.zeros((2, 1 << _BITS), np.float32)
+    uses = np.zeros((2, 1 << _BITS))
     for batch in batches:
-        for texts, labels in portions(*batch.columns, size=_EXPANDED_BYTES):
-            rows, buckets, counts = _Subwords(texts).counts()
-            cells = labels.to_numpy().astype(np.int64)[rows] << _BITS | buckets
-            np.add.at(uses.ravel(), cells, np.minimum(counts, _EVIDENCE_PER_TEXT).astype(np.float32))
+        for texts, labels in portions(*batch.columns):
+            for subwords, rows in _subwords(texts):
+                for label, counts in enumerate(uses):
+                    np.add.at(counts, subwords.buckets, subwords.uses(labels.to_numpy()[rows] == label))
     yield from (as_blocks(label, row) for label, row in enumerate(uses))
 
 
 def _telling_buckets(clean: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All buckets that are surely commoner in toxic texts, and how freely each may move, from 0 to 1.
+    """All buckets that are tied to toxic texts, and how freely each may move, from 0 to 1.
 
-    Sureness is the log ratio of the two rates less two standard errors. Freedom falls steeply with it,
-    so that n-grams which only single out one training text cannot stand in for the telling ones.
+    The tie is ``log(1 + r)``, where ``r`` is how much commoner a bucket is in toxic texts, less two standard
+    errors. Freedom falls steeply from the strongest tie, so that n-grams which only single out one training
+    text cannot stand in for the telling ones.
     """
-    candidates = np.flatnonzero(toxic) if clean.any() else np.empty(0, np.int64)
     expected = toxic.sum(dtype=float) / max(clean.sum(dtype=float), 1)
+    candidates = np.flatnonzero((toxic > expected * clean) & clean.any())
     toxic, clean = toxic[candidates] + expected, clean[candidates] + 1.0
-    sureness = np.log(toxic / clean / expected) - 2 * np.sqrt(1 / toxic + 1 / clean)
-    # On very few examples nothing is sure, and the surest must still be free to move.
-    sureness += max(0, 1 - sureness.max(initial=-np.inf))
-    return candidates[sureness > 0], (sureness[sureness > 0] / sureness.max(initial=1)) ** 4
+    ties = np.log1p(toxic / clean / expected * np.exp(-2 * np.sqrt(1 / toxic + 1 / clean)))
+    freedom = (ties / ties.max(initial=0)) ** 4
+    return candidates[freedom >= _LEAST_FREEDOM], freedom[freedom >= _LEAST_FREEDOM]
 
 
 def _bags(texts: pa.Array, buckets: np.ndarray) -> pa.StructArray:
     """For each text, which of the buckets it holds and their shares of all its n-grams."""
-    subwords = _Subwords(texts)
-    rows, held, counts = subwords.counts(np.isin(subwords.buckets, buckets))
-    sizes, shares = np.bincount(rows, minlength=len(texts)), counts / subwords.totals()[rows]
-    slots = np.searchsorted(buckets, held).astype(np.int32)
+    totals, cells, counts = np.zeros(len(texts)), np.empty(0, np.int64), np.empty(0)
+    for subwords, rows in _subwords(texts):
+        np.add.at(totals, rows, subwords.totals())
+        holders, held = subwords.occurrences(np.isin(subwords.buckets, buckets))
+        cells, alike = np.unique(np.append(cells, rows[holders] << _BITS | held), return_inverse=True)
+        counts = np.bincount(alike, np.append(counts, np.ones(len(held))))
+    rows, slots = cells >> _BITS, np.searchsorted(buckets, cells % (1 << _BITS)).astype(np.int32)
+    sizes, shares = np.bincount(rows, minlength=len(texts)), counts / totals[rows]
     return struct_of(slots=as_lists(slots, sizes), shares=as_lists(shares.astype(np.float32), sizes))
 
 
+def _collected(bags: DataFrame, max_bytes: int) -> pa.Table:
+    """The first bags in the order drawn that fit in ``max_bytes`` together, by id."""
+    draw = F.xxhash64("doc_id").alias("draw")
+    draws, sizes = (column.to_numpy() for column in bags.select(draw, F.size("slots")).toArrow().sort_by("draw"))
+    if len(beyond := draws[8 * np.cumsum(sizes) > max_bytes]):
+        bags = bags.where(F.xxhash64("doc_id") < int(beyond[0]))
+    return bags.toArrow().sort_by("doc_id")
+
+
 def _train(examples: pa.Table, freedom: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Minimise the cross-entropy over embeddings, weights and bias together, by full-batch Adam."""
     (slots, sizes), (shares, _) = flat_values(examples["slots"]), flat_values(examples["shares"])
@@ -181,7 +207,9 @@ def _train(examples: pa.Table, freedom: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _scores(texts: pa.Array, buckets: np.ndarray, margins: np.ndarray, bias: float) -> pa.Array:
-    subwords, by_bucket = _Subwords(texts), np.zeros(1 << _BITS, np.float32)
+    by_bucket, (sums, totals) = np.zeros(1 << _BITS, np.float32), np.zeros((2, len(texts)))
     by_bucket[buckets] = margins
-    margin = bias + subwords.totals(by_bucket[subwords.buckets]) / np.maximum(subwords.totals(), 1)
-    return pa.array(np.exp(-np.logaddexp(0, -margin)))
+    for subwords, rows in _subwords(texts):
+        np.add.at(sums, rows, subwords.totals(by_bucket[subwords.buckets]))
+        np.add.at(totals, rows, subwords.totals())
+    return pa.array(np.exp(-np.logaddexp(0, -bias - sums / np.maximum(totals, 1))))
