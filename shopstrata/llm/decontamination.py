@@ -1,8 +1,9 @@
 """Find benchmark items in documents, even after a few edits, by pigeonhole filtering.
 
-An item that may take ``k`` edits is split into ``k + 1`` pieces, so any occurrence holds one piece
-unchanged. Exact hits of pieces are found by hash, and only the words around a hit are verified, with
-the bit-parallel edit distance of Myers (1999). No occurrence within the budget is missed.
+An item that may take ``k`` edits gives ``k + 1`` pieces that do not overlap, so any occurrence holds one
+piece unchanged. The pieces are chosen to be rare, which keeps an opening that many items share from being
+one. Exact hits of pieces are found by hash, and only the words around a hit are verified, with the
+bit-parallel edit distance of Myers (1999). No occurrence within the budget is missed.
 
 An edit inserts, deletes or replaces one word. Case, punctuation and spacing are ignored, and words
 are compared by 64-bit hashes. The documents are scanned in place and never shuffled.
@@ -10,22 +11,26 @@ are compared by 64-bit hashes. The documents are scanned in place and never shuf
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.llm.arrays import GOLDEN, as_lists, flat_values, offsets_of, owners_of, ranges, runs
 from shopstrata.llm.batches import map_texts, struct_of, valid_text
+from shopstrata.llm.rare_pieces import LONGEST_PIECE, choose_pieces, window_keys
 from shopstrata.llm.words import split_folded
 from shopstrata.session import materialise
 
 _LEAKS = "array<struct<item_id: long, distance: int, item_words: int>>"
-# A longer piece is looked up by this many of its words, which can only add candidates.
-_KEY_WORDS = 8
 _FILTER_BITS = 24
+# These two bound the memory, not the work: all hits are verified, so many at a time.
+_HITS_AT_ONCE = 1 << 18
+_WORDS_AT_ONCE = 1 << 16
 
 
 class _PieceIndex(NamedTuple):
@@ -42,6 +47,12 @@ class _PieceIndex(NamedTuple):
     #: Whether any key begins with these bits; this spares most windows the binary search.
     key_filter: np.ndarray
 
+    def lengths(self, items: np.ndarray) -> np.ndarray:
+        return self.item_bounds[items + 1] - self.item_bounds[items]
+
+    def words_of(self, item: int) -> np.ndarray:
+        return self.item_words[self.item_bounds[item] : self.item_bounds[item + 1]]
+
 
 def mark_leaks(
     docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, words_per_scan: int = 4_000_000
@@ -56,21 +67,30 @@ def mark_leaks(
     whole. Every row is judged alone, so null or repeated ids do not matter. A repeated item counts
     once, and a null ``item_id`` is reported as null. Either table may be empty.
     """
-    if not 0 <= error_rate < 1:
-        raise ValueError("The error rate must be at least 0 and below 1.")
-    items = benchmark.select(F.col("item_id").cast("long"), valid_text()).distinct()
-    items = items.select("item_id", map_texts(_word_hashes, "array<long>", "text").alias("words"))
-    items = materialise(items, "items").where("size(words) > 0")
-    scans = math.ceil((items.agg(F.sum(F.size("words"))).first()[0] or 0) / words_per_scan)
-
     marked = docs.withColumn("leaks", F.array().cast(_LEAKS))
-    for scan in range(scans):
-        share = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(scans)) == scan)
+    for scan, index in enumerate(_indexes(benchmark, error_rate, words_per_scan)):
         marked = materialise(marked, "leaks") if scan else marked
-        marked = marked.withColumn("leaks", F.concat("leaks", _leaks_of(share, error_rate)))
+        marked = marked.withColumn("leaks", F.concat("leaks", map_texts(partial(_leaks, index), _LEAKS, valid_text())))
     return marked.withColumn("leaks", F.sort_array("leaks"))
 
 
+def mark_remnants(
+    docs: DataFrame, uncut: str, benchmark: DataFrame, error_rate: float = 0.2, words_per_scan: int = 4_000_000
+) -> DataFrame:
+    """Add ``has_remnant``: whether cutting the column ``uncut`` down to ``text`` has hidden a leak.
+
+    It has if an item occurs only in the uncut text, in the sense of :func:`mark_leaks`, while eight of its words
+    in a row are still there. That is false for null and unchanged texts, which are not searched.
+    """
+    before, after = (F.when(F.col(uncut) != F.col("text"), F.make_valid_utf8(name)) for name in (uncut, "text"))
+    marked = docs.withColumn("has_remnant", F.lit(False))
+    for scan, index in enumerate(_indexes(benchmark, error_rate, words_per_scan)):
+        marked = materialise(marked, "remnants") if scan else marked
+        hidden = map_texts(partial(_remnants, index), "boolean", before, after)
+        marked = marked.withColumn("has_remnant", F.col("has_remnant") | hidden)
+    return marked
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2) -> DataFrame:
     """One row for each document and item in it: ``doc_id`` and the fields of :func:`mark_leaks`."""
     marked = mark_leaks(docs.select("doc_id", "text"), benchmark, error_rate)
@@ -112,79 +132,113 @@ def _word_hashes(texts: pa.Array) -> pa.ListArray:
     return as_lists(words.hashes().view(np.int64), words.per_text)
 
 
-def _leaks_of(items: DataFrame, error_rate: float) -> Column:
-    index = items.sparkSession.sparkContext.broadcast(tuple(_index(items.toArrow(), error_rate)))
-    return map_texts(lambda texts: _leaks(texts, _PieceIndex(*index.value)), _LEAKS, valid_text())
-
-
-def _window_keys(words: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """For each of the sizes, the hash of that many words from every position."""
-    keys = words
-    for size in range(1, max(sizes, default=0) + 1):
-        if size in sizes:
-            yield size, keys
-        keys = keys[:-1] * GOLDEN + words[size:]
+def _indexes(benchmark: DataFrame, error_rate: float, words_per_scan: int) -> Iterator[Broadcast]:
+    """The fields of a :class:`_PieceIndex` for each share of the items."""
+    if not 0 <= error_rate < 1:
+        raise ValueError("The error rate must be at least 0 and below 1.")
+    items = benchmark.select(F.col("item_id").cast("long"), valid_text()).distinct()
+    items = items.select("item_id", map_texts(_word_hashes, "array<long>", "text").alias("words"))
+    items = materialise(items, "items").where("size(words) > 0")
+    scans = math.ceil((items.agg(F.sum(F.size("words"))).first()[0] or 0) / words_per_scan)
+    for scan in range(scans):
+        share = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(scans)) == scan)
+        yield items.sparkSession.sparkContext.broadcast(tuple(_index(share.toArrow(), error_rate)))
 
 
 def _index(items: pa.Table, error_rate: float) -> _PieceIndex:
     words, lengths = flat_values(items["words"])
     words, bounds = words.view(np.uint64), offsets_of(lengths)
     budgets = np.floor(np.round(lengths * error_rate, 9)).astype(np.int64)
-    pieces = budgets + 1
-    piece_items, numbers = owners_of(pieces), ranges(np.zeros_like(pieces), pieces)
-    starts, stops = (edge * lengths[piece_items] // pieces[piece_items] for edge in (numbers, numbers + 1))
-
-    sizes, keys = np.minimum(stops - starts, _KEY_WORDS), np.empty(len(starts), np.uint64)
-    key_sizes = np.unique(sizes).tolist()
-    for size, windows in _window_keys(words, key_sizes):
-        keys[sizes == size] = windows[(bounds[piece_items] + starts)[sizes == size]]
+    places, sizes = choose_pieces(words, lengths, budgets + 1)
+
+    keys, key_sizes = np.empty(len(places), np.uint64), np.unique(sizes).tolist()
+    for size, windows in window_keys(words, key_sizes):
+        keys[sizes == size] = windows[places[sizes == size]]
     key_filter = np.zeros(1 << _FILTER_BITS, bool)
     key_filter[keys >> (64 - _FILTER_BITS)] = True
-    order = np.argsort(keys)
-    ids = np.array(items["item_id"].to_pylist(), object)
-    return _PieceIndex(
-        ids, bounds, words, budgets, keys[order], key_sizes, piece_items[order], starts[order], key_filter
-    )
+    order, ids = np.argsort(keys), np.array(items["item_id"].to_pylist(), object)
+    owners = np.searchsorted(bounds, places[order], "right") - 1
+    starts = places[order] - bounds[owners]
+    return _PieceIndex(ids, bounds, words, budgets, keys[order], key_sizes, owners, starts, key_filter)
 
 
-def _piece_hits(words: np.ndarray, index: _PieceIndex) -> np.ndarray:
-    """Two rows: a word position, and a piece that starts there."""
-    hits = [np.empty((2, 0), np.int64)]
-    for _, windows in _window_keys(words, index.key_sizes):
+def _in_shares(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Consecutive slices whose sizes, but for the last one, add up to less than ``most``."""
+    return (slice(start, start + count) for start, count in zip(*runs(offsets_of(sizes)[:-1] // most)))
+
+
+def _piece_hits(hashes: np.ndarray, index: _PieceIndex) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word positions, each with a piece that starts there."""
+    found = [np.empty((3, 0), np.int64)]
+    for _, windows in window_keys(hashes, index.key_sizes):
         places = np.flatnonzero(index.key_filter[(windows >> (64 - _FILTER_BITS)).view(np.int64)])
         first, stop = (np.searchsorted(index.keys, windows[places], side) for side in ("left", "right"))
-        hits.append([np.repeat(places, stop - first), ranges(first, stop - first)])
-    return np.hstack(hits)
+        found.append([places, first, stop - first])
+    found = np.hstack(found)
+    places, firsts, counts = found[:, np.argsort(found[0])]
+    for some in _in_shares(counts, _HITS_AT_ONCE):
+        yield np.repeat(places[some], counts[some]), ranges(firsts[some], counts[some])
 
 
-def _leaks(texts: pa.Array, index: _PieceIndex) -> pa.ListArray:
-    words = split_folded(texts)
+def _regions(hashes: np.ndarray, bounds: np.ndarray, index: _PieceIndex) -> Iterator[np.ndarray]:
+    """Rows of text, item, first word and end, outside of which no item occurs.
+
+    An occurrence lies within the budget of where a hit puts the item. Overlapping regions are merged.
+    """
+    for places, pieces in _piece_hits(hashes, index):
+        rows, items = np.searchsorted(bounds, places, "right") - 1, index.piece_items[pieces]
+        aligned = places - index.piece_starts[pieces]
+        order = np.lexsort((aligned, items, rows))
+        rows, items, aligned = rows[order], items[order], aligned[order]
+
+        lows = np.maximum(aligned - index.budgets[items], bounds[rows])
+        highs = np.minimum(aligned + index.lengths(items) + index.budgets[items], bounds[rows + 1])
+        firsts, sizes = runs(rows, items, np.cumsum(lows > np.roll(highs, 1)))
+        regions = np.column_stack([rows[firsts], items[firsts], lows[firsts], highs[firsts + sizes - 1]])
+        words = regions[:, 3] - regions[:, 2] + index.lengths(regions[:, 1])
+        yield from (regions[some] for some in _in_shares(words, _WORDS_AT_ONCE))
+
+
+def _hopeful(regions: np.ndarray, hashes: np.ndarray, index: _PieceIndex) -> np.ndarray:
+    """The regions that lack no more of their item's words than it may take edits, and by chance a few others."""
+    _, items, lows, highs = regions.T
+    bits = int(16 * (highs - lows).sum() + 1).bit_length()
+
+    def cells(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        in_region = words[ranges(starts, sizes)] + owners_of(sizes).view(np.uint64)
+        return (in_region * GOLDEN >> (64 - bits)).view(np.int64)
+
+    seen, lengths = np.zeros(1 << bits, bool), index.lengths(items)
+    seen[cells(hashes, lows, highs - lows)] = True
+    held = np.add.reduceat(seen[cells(index.item_words, index.item_bounds[items], lengths)], offsets_of(lengths)[:-1])
+    return regions[lengths - held <= index.budgets[items]]
+
+
+def _distances(texts: pa.Array, index: _PieceIndex) -> dict[tuple[int, int], int]:
+    """The fewest edits for each text and item that occurs in it."""
+    words, best = split_folded(texts), {}
     hashes = words.hashes()
-    places, pieces = _piece_hits(hashes, index)
-    rows, items = np.searchsorted(words.bounds, places, "right") - 1, index.piece_items[pieces]
-    aligned = places - index.piece_starts[pieces]
-    order = np.lexsort((aligned, items, rows))
-    rows, items, aligned = rows[order], items[order], aligned[order]
-
-    # An occurrence lies within the budget of where the hit puts the item. Overlapping regions are merged.
-    lengths, budgets = np.diff(index.item_bounds), index.budgets[items]
-    lows = np.maximum(aligned - budgets, words.bounds[rows])
-    highs = np.minimum(aligned + lengths[items] + budgets, words.bounds[rows + 1])
-    firsts, sizes = runs(rows, items, np.cumsum(lows > np.roll(highs, 1)))
-    regions = np.column_stack([rows[firsts], items[firsts], lows[firsts], highs[firsts + sizes - 1], budgets[firsts]])
-
-    best: dict[tuple[int, int], int] = {}
-    for row, item, low, high, budget in regions.tolist():
-        pattern = index.item_words[index.item_bounds[item] : index.item_bounds[item + 1]].tolist()
-        region = hashes[low:high].tolist()
-        if len(set(pattern).difference(region)) <= budget:
-            if (distance := substring_distance(pattern, region)) <= best.get((row, item), budget):
+    for regions in _regions(hashes, words.bounds, index):
+        for row, item, low, high in _hopeful(regions, hashes, index).tolist():
+            distance = substring_distance(index.words_of(item).tolist(), hashes[low:high].tolist())
+            if distance <= best.get((row, item), index.budgets[item]):
                 best[row, item] = distance
+    return best
+
 
-    rows, items = np.array(list(best), np.int64).reshape(-1, 2).T
-    leaks = struct_of(
-        item_id=pa.array(index.item_ids[items], pa.int64()),
-        distance=pa.array(best.values(), pa.int32()),
-        item_words=lengths[items].astype(np.int32),
-    )
+def _leaks(shared: Broadcast, texts: pa.Array) -> pa.ListArray:
+    index = _PieceIndex(*shared.value)
+    found = sorted((*pair, distance) for pair, distance in _distances(texts, index).items())
+    rows, items, distances = np.array(found, np.int32).reshape(-1, 3).T.copy()
+    ids, lengths = pa.array(index.item_ids[items], pa.int64()), index.lengths(items).astype(np.int32)
+    leaks = struct_of(item_id=ids, distance=distances, item_words=lengths)
     return as_lists(leaks, np.bincount(rows, minlength=len(texts)))
+
+
+def _remnants(shared: Broadcast, before: pa.Array, after: pa.Array) -> pa.Array:
+    index, hidden = _PieceIndex(*shared.value), np.zeros(len(before), bool)
+    for row, item in _distances(before, index).keys() - _distances(after, index).keys():
+        sides = index.words_of(item), split_folded(after.slice(row, 1)).hashes()
+        own, left = (dict(window_keys(words, [LONGEST_PIECE]))[LONGEST_PIECE] for words in sides)
+        hidden[row] |= np.isin(own, left).any()
+    return pa.array(hidden)

@@ -1,10 +1,15 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shopstrata.llm.decontamination import decontaminate, find_leaks, mark_leaks, substring_distance
+from shopstrata.llm import decontamination
+from shopstrata.llm.decontamination import decontaminate, find_leaks, mark_leaks, mark_remnants, substring_distance
+from shopstrata.llm.rare_pieces import choose_pieces
+from shopstrata.llm.words import split_folded
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import executed_plan, frame, in_order, rows_of
 
@@ -78,3 +83,47 @@ def test_odd_rows_on_both_sides(spark):
 def test_either_table_may_be_empty(spark):
     assert decontaminate(documents(spark, [(1, QUESTION)]), frame(spark, ITEMS, [])).count() == 1
     assert find_leaks(documents(spark, []), frame(spark, ITEMS, [(1, QUESTION)])).count() == 0
+
+
+@settings(deadline=None, database=None, max_examples=50)
+@given(st.lists(st.tuples(st.integers(1, 120), st.floats(0, 1)), min_size=1, max_size=5))
+def test_every_item_gets_its_number_of_pieces_and_none_overlap(items):
+    lengths, counts = np.array([(length, max(1, round(length * share))) for length, share in items]).T
+    owners = np.repeat(range(len(items)), lengths)
+    starts, sizes = choose_pieces(np.random.default_rng(0).integers(0, 5, len(owners), np.uint64), lengths, counts)
+    covered = [place for start, size in zip(starts, sizes) for place in range(start, start + size)]
+    assert len(set(covered)) == len(covered) and sizes.min() > 0
+    assert np.array_equal(owners[starts], owners[starts + sizes - 1])
+    assert np.array_equal(np.bincount(owners[starts]), counts)
+
+
+def regions_hit_and_verified(items: list[str], texts: list[str]) -> tuple[int, int]:
+    table = pa.table({"item_id": range(len(items)), "words": decontamination._word_hashes(pa.array(items))})
+    index, words = decontamination._index(table, 0.2), split_folded(pa.array(texts))
+    hit = list(decontamination._regions(words.hashes(), words.bounds, index))
+    return sum(map(len, hit)), sum(len(decontamination._hopeful(some, words.hashes(), index)) for some in hit)
+
+
+@pytest.mark.parametrize("own_words", [8, 13, 40])
+def test_an_opening_that_thousands_of_items_share_is_no_piece(own_words):
+    opening = "which of the following statements is true"
+    items = [f"{opening} {prose(seed, own_words)}" for seed in range(5000)]
+    texts = [f"{prose(seed, 20)} {opening} {prose(2 * seed, 20)}" for seed in range(10_000, 10_200)]
+    hit, verified = regions_hit_and_verified(items, [*texts, items[7]])
+    assert hit < len(texts) / 10 and verified == 1
+
+
+def test_hits_of_a_template_that_no_choice_avoids_are_rejected_before_the_edit_distance():
+    opening, closing = "which of the following statements is true", prose(0, 11)
+    items = [f"{opening} {prose(seed, 2)} {closing}" for seed in range(1, 5001)]
+    hit, verified = regions_hit_and_verified(items, [f"{prose(9000, 30)} {part}" for part in (opening, closing)])
+    assert hit >= len(items) and verified < len(items) / 100
+
+
+def test_a_remnant_is_a_long_stretch_of_an_item_that_only_the_uncut_text_holds(spark):
+    words = prose(1, 40).split()
+    whole, part = " ".join(words), " ".join(words[:20])
+    pairs = [(whole, part), (whole, " ".join(words[2:])), (whole, " ".join(words[:7])), (f"{part} more", part)]
+    rows = [(number, *pair) for number, pair in enumerate([*pairs, (whole, whole), (whole, ""), (None, None)])]
+    docs, benchmark = frame(spark, "id int, was string, text string", rows), frame(spark, ITEMS, [(1, whole)])
+    assert [row[-1] for row in rows_of(mark_remnants(docs, "was", benchmark))] == [True, *6 * [False]]
