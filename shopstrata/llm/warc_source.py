@@ -6,7 +6,8 @@ only if the record passes and the schema asks for them, so name the columns that
 
 Any column that is not in ``RECORD_SCHEMA`` stands for a header of its name: ``page_id`` is
 ``WARC-Page-Id``. A header that is absent, or is no number where one is asked for, reads as null.
-Files are reached through pyarrow: on shared disks, or by ``hdfs://``, ``s3://`` or ``gs://``.
+Paths mean what they mean to Spark, so one without a scheme lies on Hadoop's default file system. The files
+are reached through pyarrow, and a scheme that it lacks is refused.
 
 Prefer :func:`read_warc` to ``spark.read.format("warc")``. Spark 4.1 remembers the predicates last
 pushed into a loaded Python source and applies them to every other use of it, so the result of a bare
@@ -16,6 +17,7 @@ pushed into a loaded Python source and applies them to every other use of it, so
 import io
 import operator
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -56,6 +58,9 @@ _COMPARISONS = {
     datasource.StringContains: operator.contains,
     datasource.In: lambda value, choices: value in choices or (None if None in choices else False),
 }
+# Hadoop's schemes that pyarrow can open, with its own name for each.
+_SCHEMES = {"file": "file", "hdfs": "hdfs", "viewfs": "viewfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
+_LOCATION = re.compile(r"(?:([^:/]+):)?(?://([^/]*))?(.*)", re.DOTALL)
 _BATCH_BYTES = 8 << 20
 _BATCH_ROWS = 4096
 _BUFFER_BYTES = 1 << 20
@@ -64,7 +69,23 @@ _BUFFER_BYTES = 1 << 20
 def register(spark: SparkSession) -> None:
     """Make ``format("warc")`` known to the session, and let Python sources take over predicates."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcSource)
+    default = spark._jsparkSession.sessionState().newHadoopConf().get("fs.defaultFS")
+    spark.dataSource.register(type(WarcSource.__name__, (WarcSource,), {"default_file_system": default}))
+
+
+def qualified(location: str, default_file_system: str) -> str:
+    """The location in full, as ``scheme://authority/path``, with what it leaves out taken from the default."""
+    scheme, authority, path = _LOCATION.fullmatch(location).groups()
+    default_scheme, default_authority, _ = _LOCATION.fullmatch(default_file_system).groups()
+    scheme = (scheme or default_scheme).lower()
+    authority = authority or scheme == default_scheme and default_authority
+    if scheme not in _SCHEMES:
+        raise ValueError(f"Archives cannot be reached by {scheme}:, only by {', '.join(_SCHEMES)}: {location}")
+    if scheme == "file":
+        return f"file://{os.path.abspath(path)}"
+    if not authority or path[:1] not in ("", "/"):
+        raise ValueError(f"A location on {scheme} needs a host or bucket and an absolute path: {location}")
+    return f"{_SCHEMES[scheme]}://{authority}{path}"
 
 
 def read_warc(
@@ -99,6 +120,9 @@ def write_warc(records: DataFrame, folder: str, **options) -> None:
 
 
 class WarcSource(datasource.DataSource):
+    #: A source cannot reach the session, so :func:`register` fills this in.
+    default_file_system: str
+
     @classmethod
     def name(cls) -> str:
         return "warc"
@@ -107,12 +131,15 @@ class WarcSource(datasource.DataSource):
         return RECORD_SCHEMA
 
     def reader(self, schema: StructType) -> "WarcReader":
-        return WarcReader(to_arrow_schema(schema), dict(self.options))
+        return WarcReader(to_arrow_schema(schema), self._qualified_options())
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
             raise ValueError("Archives are only ever added to; use the mode append.")
-        return WarcWriter(dict(self.options))
+        return WarcWriter(self._qualified_options())
+
+    def _qualified_options(self) -> dict[str, str]:
+        return {**self.options, "path": qualified(self.options["path"], self.default_file_system)}
 
 
 class _Split(NamedTuple):
@@ -212,7 +239,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
     """Each attempt of a task writes hidden files of its own, and the commit reveals those of the winners."""
 
     def __init__(self, options: dict[str, str]):
-        self.path = options["path"] if "://" in options["path"] else _open(options["path"])[1]
+        self.path = options["path"]
         self.file_bytes, self.level = int(options.get("file_bytes", 128 << 20)), int(options.get("level", 3))
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> _Written:
@@ -247,9 +274,10 @@ class WarcWriter(datasource.DataSourceArrowWriter):
 
 
 def _open(location: str) -> tuple[fs.FileSystem, str]:
-    if "://" in location and not location.startswith("file:"):
-        return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-    return fs.LocalFileSystem(), os.path.abspath(location.removeprefix("file:").removeprefix("//"))
+    """The file system and the path of a location that :func:`qualified` gave."""
+    if location.startswith("file://"):
+        return fs.LocalFileSystem(), location.removeprefix("file://")
+    return fs.FileSystem.from_uri(location)
 
 
 def _hidden(relative_path: str) -> bool:

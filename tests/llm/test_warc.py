@@ -9,7 +9,7 @@ from pyspark.sql.datasource import EqualTo, In, Not, StringEndsWith
 
 from shopstrata.llm.archiving import archive_pages, read_page_records, restore_pages
 from shopstrata.llm.warc_format import encode_record, gzip_member
-from shopstrata.llm.warc_source import WarcReader, read_warc
+from shopstrata.llm.warc_source import WarcReader, qualified, read_warc
 from tests.llm.samples import prose, with_clashes
 from tests.support import executed_plan, frame, in_order, rows_of
 
@@ -176,3 +176,32 @@ def test_pages_come_back_unchanged_with_each_large_payload_stored_once(spark, tm
 def test_no_pages_leave_an_empty_archive(spark, tmp_path):
     archive_pages(frame(spark, PAGES, []), str(tmp_path / "none"))
     assert read_page_records(spark, str(tmp_path / "none")).count() == 0
+
+
+@pytest.mark.parametrize(
+    "location, default, expected",
+    [
+        ("/user/x/ck", "hdfs://names:8020", "hdfs://names:8020/user/x/ck"),
+        ("hdfs:/ck/a", "hdfs://names:8020/", "hdfs://names:8020/ck/a"),
+        ("hdfs://other/ck", "hdfs://names:8020", "hdfs://other/ck"),
+        ("file:/mnt/a b", "hdfs://names:8020", "file:///mnt/a b"),
+        ("/mnt/a:b", "file:///", "file:///mnt/a:b"),
+        ("s3a://bucket/ck", "file:///", "s3://bucket/ck"),
+    ],
+)
+def test_locations_are_completed_from_the_default_file_system(location, default, expected):
+    # The hosts and the bucket are made up, and nothing connects to them.
+    assert qualified(location, default) == expected
+
+
+@pytest.mark.parametrize("location, default", [("other:/ck", "file:///"), ("hdfs:/ck", "file:///"), ("ck", "hdfs://n")])
+def test_a_location_that_cannot_be_reached_never_becomes_a_local_one(location, default):
+    with pytest.raises(ValueError, match=location):
+        qualified(location, default)
+
+
+def test_the_source_follows_the_sessions_default_file_system(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.defaultFS", "other://cluster")
+    with pytest.raises(Exception, match="cannot be reached by other:"):
+        read_warc(session, str(tmp_path)).count()
