@@ -1,14 +1,15 @@
 """Pack tokenised documents into windows of near-equal length by Karmarkar-Karp differencing.
 
 The three steps compose: ``assemble(place(cut_into_pieces(docs, ...)))`` gives training sequences.
-A document is cut only where it is longer than a window. Token ids are held as little-endian
-unsigned 32-bit numbers in a binary column.
+A document is cut where it is longer than a window, and otherwise only if whole ones would leave too much
+padding. Token ids are held as little-endian unsigned 32-bit numbers in a binary column.
 """
 
 import heapq
 import math
 from collections.abc import Iterator, Sequence
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,17 @@ from shopstrata.session import materialise
 # Pools of tiny documents are bounded by their number of pieces rather than by their tokens.
 _PIECES_PER_WINDOW = 64
 
+#: A window's total, and the positions of the lengths in it.
+Window = tuple[int, list[int]]
+
+
+class Part(NamedTuple):
+    """``length`` tokens of the piece at ``position``, after the first ``skip``."""
+
+    position: int
+    skip: int
+    length: int
+
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096) -> DataFrame:
     """Each document's ids, followed by ``end_id``, cut after every ``capacity`` of them.
@@ -50,19 +62,26 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def place(pieces: DataFrame, capacity: int = 4096, windows_per_pool: int = 1024) -> DataFrame:
+def place(pieces: DataFrame, capacity: int = 4096, windows_per_pool: int = 1024, padding: float = 0.01) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, in place of columns of those names.
 
-    ``pieces`` needs ``doc_id``, ``start`` and ``length``; drop the ids first if only the layout matters.
-    A hash deals the pieces into pools of about ``windows_per_pool`` windows, which mixes the sources and
-    makes the layout independent of the input's order. Each pool is packed by :func:`fewest_windows`.
-    Pieces that many rows repeat are dealt by row number instead, so they cannot overfill a pool.
+    ``pieces`` needs ``doc_id``, ``start`` and ``length``. A hash deals them into pools of about
+    ``windows_per_pool`` windows, which mixes the sources and makes the layout independent of the input's
+    order. Pieces that many rows repeat are dealt by row number instead, so they cannot overfill a pool.
+
+    Each pool is packed by :func:`fill_windows`. A piece that it cuts comes back as several rows, each with
+    its own ``start``, ``length`` and binary ``ids``, if there are any, and with the other columns unchanged.
 
     Sequence ids are unique but have gaps. Equal lengths are ordered by id and start. No pieces give no
     rows, and a piece longer than ``capacity`` is an error.
     """
+    part = F.col("piece").withField("start", F.expr("piece.start + skip")).withField("length", F.col("length"))
+    if ("ids", "binary") in pieces.dtypes:
+        first, size = (F.col(name).cast("int") * ID_TYPE.itemsize for name in ("skip", "length"))
+        part = part.withField("ids", F.substring("piece.ids", first + 1, size))
+
     pieces = pieces.drop("sequence_id", "offset").select("doc_id", "start", "length", F.struct("*").alias("piece"))
-    stored = materialise(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    stored = materialise(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces", compression="zstd")
     count, tokens, longest = stored.agg(F.count("*"), F.sum("length"), F.max("length")).fillna(0).first()
     if longest > capacity:
         raise ValueError(f"A piece of {longest} tokens does not fit a window of {capacity}.")
@@ -75,16 +94,21 @@ def place(pieces: DataFrame, capacity: int = 4096, windows_per_pool: int = 1024)
 
     def pack(members: pa.Table) -> pa.Table:
         order = pc.sort_indices(members, [(name, "ascending") for name in ("doc_id", "start", "length")])
-        windows = fewest_windows(members["length"].take(order).to_pylist(), capacity)
-        members, sizes = members.take(order.take(np.concatenate(windows))), np.array(list(map(len, windows)))
-        before = offsets_of(members["length"].to_numpy())
-        sequence_ids = owners_of(sizes) * pools + members["pool"].to_numpy()
-        offsets = before[:-1] - np.repeat(before[offsets_of(sizes)[:-1]], sizes)
-        return pa.table({"piece": members["piece"], "sequence_id": sequence_ids, "offset": offsets})
-
-    schema = StructType([stored.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
-    placed = dealt.repartitionById(pools, "pool").groupBy("pool").applyInArrow(pack, schema)
-    return placed.select("piece.*", "sequence_id", "offset")
+        windows = fill_windows(members["length"].take(order).to_pylist(), capacity, padding)
+        (positions, skips, lengths), sizes = np.concatenate(windows).T, np.array(list(map(len, windows)))
+        before = offsets_of(lengths)
+        layout = {
+            "skip": skips,
+            "length": lengths,
+            "sequence_id": owners_of(sizes) * pools + members["pool"][0].as_py(),
+            "offset": before[:-1] - np.repeat(before[offsets_of(sizes)[:-1]], sizes),
+        }
+        return pa.table({"piece": members["piece"].take(order.take(positions)), **layout})
+
+    layout = StructType.fromDDL("skip long, length long, sequence_id long, offset long")
+    pooled = dealt.repartitionById(pools, "pool").groupBy("pool")
+    placed = pooled.applyInArrow(pack, StructType([stored.schema["piece"], *layout]))
+    return placed.withColumn("piece", part).select("piece.*", "sequence_id", "offset")
 
 
 def assemble(placed: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -102,6 +126,34 @@ def assemble(placed: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFr
     return sequences.withColumn("ids", F.when(F.bit_count("tokens") == 1, F.col("ids")).otherwise(padded))
 
 
+def fill_windows(lengths: Sequence[int], capacity: int, padding: float) -> list[list[Part]]:
+    """Windows within ``capacity`` of which at most the share ``padding``, or less than one window, stays empty.
+
+    Pieces stay whole if :func:`fewest_windows` can do that well. Otherwise the count stops rising at what
+    ``padding`` allows. What overflows a window is then cut off its longest piece, and these offcuts are
+    differenced against the trimmed windows, until nothing overflows. A padding of 1 never cuts.
+    """
+    needed = sum(lengths) / capacity
+    most = max(math.ceil(needed), math.floor(needed / (1 - padding))) if padding < 1 else len(lengths)
+    parts, windows = [Part(position, 0, length) for position, length in enumerate(lengths)], difference(lengths, most)
+    if windows[-1][0] <= capacity and len(fewest := fewest_windows(lengths, capacity)) <= most:
+        return [[parts[member] for member in members] for members in fewest]
+
+    while windows[-1][0] > capacity:
+        # The first offcut to be placed fits the lightest window, so every round leaves less overflow.
+        room, placed = capacity - windows[0][0], len(parts)
+        for total, members in windows:
+            while total > capacity:
+                longest = max(members, key=lambda member: parts[member].length)
+                position, skip, length = parts[longest]
+                size = min(total - capacity, room, length)
+                parts[longest], total = Part(position, skip, length - size), total - size
+                parts.append(Part(position, skip + length - size, size))
+        trimmed = [(min(total, capacity), members) for total, members in windows]
+        windows = difference([part.length for part in parts[placed:]], most, trimmed)
+    return [[parts[member] for member in members if parts[member].length] for _, members in windows]
+
+
 def fewest_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """The positions of the lengths, grouped by :func:`difference` into windows within ``capacity``.
 
@@ -119,14 +171,19 @@ def fewest_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     return [members for _, members in windows]
 
 
-def difference(lengths: Sequence[int], count: int) -> list[tuple[int, list[int]]]:
+def difference(lengths: Sequence[int], count: int, begun: Sequence[Window] = ()) -> list[Window]:
     """Split into at most ``count`` windows by multiway differencing: (total, positions), lightest first.
 
     Each length starts as a partial partition of its own. The two most uneven partitions are merged,
     the heaviest window of one with the lightest of the other, until one is left. A partition is a heap
     of only its filled windows, so a merge costs no more than its smaller side.
+
+    ``begun`` is one more partition, of ``count`` windows. The positions of the lengths follow those in it.
     """
-    partitions = [(-length, place, length, [(length, [place])]) for place, length in enumerate(lengths)]
+    numbered = enumerate(lengths, sum(len(members) for _, members in begun))
+    partitions = [(-length, place, length, [(length, [place])]) for place, length in numbered]
+    if begun := sorted(begun):
+        partitions.append((begun[0][0] - begun[-1][0], -1, begun[-1][0], begun))
     heapq.heapify(partitions)
     while len(partitions) > 1:
         _, names, tops, heaps = zip(heapq.heappop(partitions), heapq.heappop(partitions))

@@ -1,25 +1,30 @@
 """Ready-made queries of ``(spark, data_dir)`` that apply each operator, with production settings, to a whole table.
 
 The folder holds the Parquet tables ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``.
+The two queries on conversations take their rows instead.
 """
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.llm import archiving, decontamination, packing, simhash, substrings, urls
+from shopstrata.llm import archiving, chat, decontamination, packing, repair, simhash, substrings, urls
+from shopstrata.llm.conversations import digest, hashed_if_whole
 from shopstrata.llm.language import LanguageModel
 from shopstrata.llm.likelihood import TextModel
 from shopstrata.llm.neighbours import NeighbourIndex
 from shopstrata.llm.toxicity import ToxicityModel
-from shopstrata.session import scratch_folder
+from shopstrata.llm.whitening import Whitening, identity_error
+from shopstrata.session import materialise, scratch_folder
 
 TOXIC_FROM = 0.3
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 PASSAGE_WORDS = 50
 LEAK_ERROR_RATE = 0.2
 TOKENIZER_FILE, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 2, 4096
+WHITENED_COMPONENTS, LEVELS_PER_UNIT, ZERO_LEVEL = 32, 64, 1_000_000
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
 
@@ -33,10 +38,14 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return ToxicityModel.fit(read_table(spark, data_dir, "documents"), labels)
 
 
-def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents as pieces of token ids with a checksum. The folder defaults to ``TOKENIZER_DIR``."""
+def placed_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of token ids, each with its place in a sequence and a checksum.
+
+    The folder of the vocabulary defaults to ``TOKENIZER_DIR``.
+    """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return packing.cut_into_pieces(docs, tokenizer, END_ID, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = packing.cut_into_pieces(docs, tokenizer, END_ID, SEQUENCE_TOKENS)
+    return packing.place(pieces, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +68,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    pieces = token_pieces(read_table(spark, data_dir, "documents"))
-    return packing.place(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"), SEQUENCE_TOKENS)
+    placed = placed_tokens(read_table(spark, data_dir, "documents"))
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +113,45 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return TextModel.fit(docs.where("NOT held_out")).score(docs)
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's whitened value on each principal component, and how white all of them together are."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    model = Whitening.fit(vectors, WHITENED_COMPONENTS, LEVELS_PER_UNIT, ZERO_LEVEL)
+    whitened = materialise(model.transform(vectors).select("vec_id", "deviation", "whitened"), "whitened")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained)[F.col("place")].alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def chat_digests(rows: DataFrame) -> DataFrame:
+    """Format the conversations, and give the sizes and digests of the turns and the loss text that read back."""
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    found = {
+        "n_turns": F.size("turns"),
+        "turns_sha256": hashed_if_whole(F.array_join(lines, "")),
+        "loss_chars": F.length("loss_text"),
+        "loss_sha256": hashed_if_whole(F.col("loss_text")),
+        "formatted_chars": F.length("text"),
+    }
+    totals = (digest(name) if name.endswith("sha256") else F.sum(name).alias(name) for name in found)
+    return chat.read_back(chat.format_chats(rows)).withColumns(found).groupBy("conv_id").agg(*totals)
+
+
+def repair_digests(rows: DataFrame, expected: DataFrame) -> DataFrame:
+    """Repair the conversations, and report on every ``conv_id`` of ``expected``. One without rows is empty."""
+    report = repair.repair_report(repair.repair_conversations(rows), with_digest=True)
+    ids = expected.select(F.col("conv_id").alias("id")).distinct()
+    listed = ids.join(report, F.expr("id <=> conv_id"), "left").drop("conv_id").withColumnRenamed("id", "conv_id")
+    empty = dict.fromkeys(report.columns[1:], 0) | {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    return listed.fillna(empty)
+
+
 def _held_out(folds: int) -> Column:
     """Whether the row is in the one fold that is kept for evaluation. A row without an id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2).alias("held_out")

@@ -1,14 +1,16 @@
 """Small documents for the corpus tests. All their text is made up."""
 
+import hashlib
 import random
 import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import frame, in_order
 
 DOCS = "doc_id long, text string"
+TURNS = "conv_id long, turn long, role string, text string"
 ODD_TEXTS = [None, "", " \t\r\n", "x", "nul\x00 inside", "no\u00a0break É 漢字 🙂", "y" * 100_000]
 
 
@@ -32,3 +34,15 @@ def documents(spark, rows) -> DataFrame:
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns that an operator might use itself, each holding its own name."""
     return rows.withColumns({name: F.lit(name) for name in ("row", "fields", "_salt", "count", "a.b", *names)})
+
+
+def turns_by_conversation(rows) -> dict[int | None, list[tuple]]:
+    """Each conversation's (turn, role, text) in order, with empty strings for nulls."""
+    conversations = {}
+    for conv_id, *turn in in_order((conv_id, turn, role or "", text or "") for conv_id, turn, role, text in rows):
+        conversations.setdefault(conv_id, []).append(tuple(turn))
+    return conversations
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()

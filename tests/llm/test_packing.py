@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shopstrata.llm.packing import assemble, cut_into_pieces, difference, fewest_windows, place
+from shopstrata.llm.packing import assemble, cut_into_pieces, difference, fewest_windows, fill_windows, place
 from shopstrata.llm.tokens import Encoder
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import frame, in_order, listed, rows_of
@@ -45,6 +45,49 @@ def test_every_length_lands_once_within_capacity(lengths):
     assert all(0 < sum(lengths[place] for place in window) <= 30 for window in windows)
 
 
+def plain_differencing(lengths: list[int], count: int) -> list[int]:
+    partitions = [[0] * (count - 1) + [length] for length in lengths]
+    while len(partitions) > 1:
+        *partitions, second, first = sorted(partitions, key=lambda totals: totals[-1] - totals[0])
+        partitions.append(sorted(light + heavy for light, heavy in zip(first, reversed(second))))
+    return [total for total in partitions[0] if total]
+
+
+@pytest.mark.parametrize("count", [1, 2, 3, 7, 40, 100])
+def test_differencing_equals_its_plain_version(count):
+    lengths = random.Random(count).sample(range(1, 10**9), 90)
+    assert [total for total, _ in difference(lengths, count)] == plain_differencing(lengths, count)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 30), min_size=1, max_size=80), st.sampled_from([0, 0.1, 1]))
+def test_parts_cover_every_token_once_within_capacity_and_padding(lengths, padding):
+    windows = fill_windows(lengths, 30, padding)
+    tokens = [[(place, skip + step) for place, skip, length in parts for step in range(length)] for parts in windows]
+    assert sorted(sum(tokens, [])) == [(place, step) for place, length in enumerate(lengths) for step in range(length)]
+    assert all(0 < len(held) <= 30 for held in tokens)
+    assert 30 * len(windows) - sum(lengths) <= max(29, padding * 30 * len(windows) + 1e-9)
+    assert padding < 1 or sum(map(len, windows)) == len(lengths)
+
+
+@pytest.mark.parametrize("shortest, longest", [(1400, 1400), (2100, 2100), (1500, 3500), (4000, 4096)])
+def test_documents_of_middling_length_leave_little_padding_and_are_seldom_cut(spark, shortest, longest):
+    draw = random.Random(0)
+    docs = {doc_id: draw.randbytes(4 * draw.randint(shortest, longest)) for doc_id in range(400)}
+    pieces = frame(spark, f"{PIECES}, ids binary", [(doc_id, 0, len(ids) // 4, ids) for doc_id, ids in docs.items()])
+    placed = rows_of(place(pieces))
+
+    restored, filled = dict.fromkeys(docs, b""), Counter()
+    for doc_id, start, length, ids, _, _ in placed:
+        assert (4 * start, 4 * length) == (len(restored[doc_id]), len(ids))
+        restored[doc_id] += ids
+    for sequence_id, offset, length in sorted((row[4], row[5], row[2]) for row in placed):
+        assert offset == filled[sequence_id]
+        filled[sequence_id] += length
+    assert restored == docs and len(placed) < 2.2 * len(docs)
+    assert max(filled.values()) <= 4096 and filled.total() >= 0.99 * 4096 * len(filled)
+
+
 @pytest.fixture(scope="module")
 def word_tokenizer():
     tokenizer = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
@@ -88,11 +131,11 @@ def test_sequences_give_back_exactly_the_tokenizers_ids(spark, name):
 
     tokenizer = Tokenizer.from_file(vocabulary(name))
     expected = {doc_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for doc_id, text in rows}
-    assert restored == {
-        (doc_id, start): ids[start : start + 128]
-        for doc_id, ids in expected.items()
-        for start in range(0, len(ids), 128)
-    }
+    joined = {doc_id: [] for doc_id in expected}
+    for (doc_id, start), ids in sorted(restored.items()):
+        assert start == len(joined[doc_id])
+        joined[doc_id] += ids
+    assert joined == expected
 
 
 def test_padding_is_small_and_the_layout_ignores_the_input_order(spark):
