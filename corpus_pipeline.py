@@ -11,68 +11,84 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.llm import decontamination, packing, queries, simhash, substrings
+from shopstrata.llm import decontamination, queries, simhash, substrings
 from shopstrata.operators.joins import spare_name
-from shopstrata.session import materialise
+from shopstrata.session import default_settings, materialise
 
-_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+# A batch is held several times outside the JVM's heap, which small executors cannot afford at Spark's 64 MB.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
 
 
-def in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make the session hand texts to Python in small batches, unless the user has chosen a size.
+def stage(work: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run the work at once, write its result to the shared folder as Parquet, and return that.
 
-    A batch is held several times outside the JVM's heap, which small executors cannot afford at 64 MB.
+    Meanwhile texts go to Python in small batches, unless the user has chosen a size.
     """
 
-    @wraps(stage)
-    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-            spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
-        return stage(spark, docs, sf_dir)
+    @wraps(work)
+    def stored(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        with default_settings(spark, _SMALL_BATCHES):
+            return materialise(work(spark, docs, sf_dir), work.__name__, compression="zstd")
 
-    return configured
+    return stored
 
 
-@in_small_batches
+@stage
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. Each row is judged by its text alone; a null one is empty."""
+    """Drop the documents that the classifier rejects. Each row is judged by its text alone; a null one is empty.
+
+    A long text is judged whole, by the average over all its words.
+    """
     return queries.toxicity_model(spark, sf_dir).reject(docs, queries.TOXIC_FROM)
 
 
-@in_small_batches
+@stage
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of each group of near copies. Null and empty texts are one group."""
+    """Keep one row, that of the smallest id, of each group of near copies. Null and empty texts are one group.
+
+    A long text has one fingerprint, of all its shingles.
+    """
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
-@in_small_batches
+@stage
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that a smaller id holds, and bring ``n_chars`` up to date where that happened.
 
-    A document that loses all its words is dropped. One that had none, or has no id, stays as it is.
+    A long text is searched whole. A document that loses all its words is dropped. One that had none, or has
+    no id, stays as it is. So does one in which the cut would leave only a part of a benchmark item, which the
+    next stage could no longer recognise.
     """
-    counts = ("n_words", "n_removed", "removed_spans")
-    set_aside = {name: spare_name(docs, name) for name in docs.columns if name.lower() in counts}
-    cut = substrings.remove_repeats(docs.withColumnsRenamed(set_aside), queries.PASSAGE_WORDS)
-    kept = cut.where("n_removed = 0 OR n_removed < n_words")
+    added = ("n_words", "n_removed", "removed_spans", "has_remnant")
+    set_aside = {name: spare_name(docs, name) for name in docs.columns if name.lower() in added}
+    uncut, benchmark = spare_name(docs, "uncut"), queries.read_table(spark, sf_dir, "benchmark")
+    cut = substrings.remove_repeats(docs.withColumnsRenamed(set_aside), queries.PASSAGE_WORDS, keep_as=uncut)
+    # A fraction of one keeps every row. Without it, the optimiser would cut each text again for the filter.
+    kept = cut.sample(1.0, seed=0).where("n_removed = 0 OR n_removed < n_words")
+    kept = decontamination.mark_remnants(kept, uncut, benchmark, queries.LEAK_ERROR_RATE)
+    kept = kept.withColumn("text", F.when(F.col("has_remnant"), F.col(uncut)).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.expr("if(n_removed > 0, length(text), n_chars)"))
-    return kept.drop(*counts).toDF(*docs.columns)
+        kept = kept.withColumn("n_chars", F.expr("if(n_removed > 0 AND NOT has_remnant, length(text), n_chars)"))
+    return kept.drop(*added, uncut).toDF(*docs.columns)
 
 
-@in_small_batches
+@stage
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Each row is judged alone; null and empty texts stay."""
+    """Drop the documents that hold a benchmark item anywhere, however long they are.
+
+    Each row is judged alone; null and empty texts stay.
+    """
     return decontamination.decontaminate(docs, queries.read_table(spark, sf_dir, "benchmark"), queries.LEAK_ERROR_RATE)
 
 
-@in_small_batches
+@stage
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence.
 
-    Every row is packed, repeated or not. A null or empty text is the end token alone.
+    Every row is packed, repeated or not. A null or empty text is the end token alone, and a long one fills
+    as many sequences as it needs.
     """
-    return packing.place(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
+    return queries.placed_tokens(docs)
 
 
 STAGES = [
@@ -85,8 +101,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
+    """Apply the stages to ``documents``. Each reads the Parquet table that the one before it wrote."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
+    for _, apply in STAGES:
+        docs = apply(spark, docs, sf_dir)
     return docs

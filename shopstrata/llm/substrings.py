@@ -36,13 +36,13 @@ _ALONE, _SOURCE, _COPY = range(3)
 _REMEMBERED_WINDOWS = 1 << 17
 
 
-def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 50, keep_as: str | None = None) -> DataFrame:
     """Cut out every word covered by ``window`` consecutive words that a smaller ``doc_id`` also holds.
 
     Words lie between ASCII white space and are compared unchanged; windows are judged on the input.
     Every row comes back, with the rest of its ``text`` and with ``n_words``, ``n_removed`` and
     ``removed_spans`` (``start`` and ``words``), which replace columns of those names. A removed word
-    takes the white space after it along; all other bytes stay.
+    takes the white space after it along; all other bytes stay. ``keep_as`` names a column for the uncut text.
 
     Null, empty and short texts stay as they are, and long ones are read whole. Rows with equal ids do
     not count against each other, so repeated rows get equal results. A row with a null id is neither
@@ -52,6 +52,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     shared = next(level for length, level, last in corpus.levels() if last or length == window)
     stretches = spare_name(corpus.rows, "stretches")
     marked = corpus.attach(shared, "copied", stretches, "left")
+    marked = marked.withColumn(keep_as, F.col("text")) if keep_as else marked
     fields = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, words: long>>"
     cut = map_texts(partial(_cut, window=window), fields, "text", stretches)
     return with_fields(marked, cut).drop(stretches, *corpus.keys)

@@ -2,16 +2,15 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shopstrata.llm.queries import read_table
-from shopstrata.session import materialise
-from tests.llm.samples import prose, with_clashes
+from tests.llm.samples import documents, prose, with_clashes
 from tests.support import frame, rows_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def stage_results(spark, docs, folder):
-    for name, stage in corpus_pipeline.STAGES:
-        yield (docs := materialise(stage(spark, docs, folder), name))
+    for _, stage in corpus_pipeline.STAGES:
+        yield (docs := stage(spark, docs, folder))
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_export):
@@ -47,6 +46,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_export):
     assert rows_of(packed.select("doc_id").distinct()) == rows_of(filtered[-1].select("doc_id"))
 
 
+def test_cutting_a_passage_does_not_hide_a_leak_from_the_next_stage(spark, tmp_path):
+    boilerplate, item, folder = prose(1, 60), prose(2, 59), str(tmp_path)
+    frame(spark, "item_id long, text string", [(1, item)]).write.parquet(f"{folder}/benchmark.parquet")
+    earlier, own = f"{boilerplate} {' '.join(item.split()[:15])}", prose(3, 30)
+    rows = [(1, earlier), (2, f"{boilerplate} {item}"), (3, f"{item} {own}")]
+    docs, before = with_clashes(documents(spark, rows), "uncut", "has_remnant"), spark.conf.getAll
+
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, folder)
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, cut, folder)
+    assert rows_of(kept) == [(1, earlier, *docs.columns[2:]), (3, own, *docs.columns[2:])]
+    assert spark.conf.getAll == before
+
+
 def test_no_documents_pass_through_every_stage(spark, small_export):
     assert [kept.count() for kept in stage_results(spark, frame(spark, DOCUMENTS, []), small_export)] == 5 * [0]
 
