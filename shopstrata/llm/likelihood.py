@@ -1,136 +1,133 @@
 """Score how likely texts are, by a hashed maximum-entropy language model and by a unigram baseline.
 
 A text's tokens are its words, split at ASCII white space with A to Z lower-cased, and then one end
-token. Every training token is a symbol of its own in the class-factored model of
-:mod:`shopstrata.llm.maxent`, both to be predicted and as context: its rank by count. One last symbol
-stands for the tokens that training never saw. Probabilities sum to one over all these symbols.
+token. They are told apart by 64-bit hashes, which :mod:`shopstrata.llm.maxent` takes as they are, both
+to predict and as context. So training looks nothing up. The tokens of one slot share its probability by
+their exact counts, and one more token stands for all that training never saw. Probabilities sum to one.
 
-Every training text is counted and learned from. Tokens are told apart by 64-bit hashes. The count
-table grows with the corpus and stays distributed: only its head, of fixed size, is broadcast, and
-the tokens outside the head are joined to it. The size of the head changes no result.
+Every training text is counted and learned from. The count table grows with the corpus and stays
+distributed. Only the weights and the slots' frequencies, whose sizes are fixed, are collected or broadcast.
 """
 
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.llm.arrays import as_binaries, as_lists, owners_of
-from shopstrata.llm.batches import map_texts, portions, struct_of
-from shopstrata.llm.maxent import MaxEnt
+from shopstrata.llm.arrays import as_binaries, as_lists, offsets_of
+from shopstrata.llm.batches import map_texts, pieces, portions, struct_of
+from shopstrata.llm.maxent import FEATURES, MaxEnt, slots_of
 from shopstrata.llm.saving import load_arrays, save_arrays
 from shopstrata.llm.sums import BLOCK_COLUMNS, as_blocks, collect_sums
 from shopstrata.llm.words import raw_bytes, split_at_white_space
-from shopstrata.operators.joins import lookup_join, spare_name
-from shopstrata.operators.ranking import with_position
-from shopstrata.session import materialise, scratch_scope
-
-_END_TOKEN = 0
-_FEWEST_BITS = 16
-_LEARNING_RATE = 0.6
-_INITIAL_SQUARES = 10
-_TEXTS_PER_PASS = 256
+from shopstrata.operators.joins import spare_name
+from shopstrata.session import materialise
+
+END_TOKEN, UNKNOWN_TOKEN = 0, -1
+
+_LEARNING_RATE = 4
+_INITIAL_EVIDENCE = 20
+_PIECE_BYTES = 1 << 20
+_BLOCK_BYTES = 8 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_SCORED = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """The ``counts`` of all training tokens (``token``, ``count``, ``symbol``), their totals, and the weights."""
+    """The ``counts`` of all training tokens (``token``, ``count``), their totals, and the weights."""
 
     counts: DataFrame
     train_tokens: int
     distinct_tokens: int
-    #: The most frequent tokens, each at the place of its symbol.
-    head: pd.Index
     maxent: MaxEnt
 
     @classmethod
     def fit(
         cls,
         docs: DataFrame,
-        classes: int = 32,
-        bits: int | None = None,
+        classes: int = 16,
+        bits: int = 17,
+        slot_bits: int = 20,
         mixes: int = 3,
         tokens_per_learner: int = 4_000_000,
-        head_size: int = 1 << 18,
     ) -> "TextModel":
-        """Learn from every ``text``; a null one is empty, and a repeated one counts again.
+        """Learn from every whole ``text``, however long; a null one is empty, and a repeated one counts again.
 
         Training is iterative parameter mixing (McDonald et al., 2010). A hash deals the texts into
-        ``mixes`` shares, and each share to learners of about ``tokens_per_learner``. The learners take
-        gradient steps from common weights, and the mean of their changes starts the next share. The
-        weights are ``2**bits`` rows of ``classes`` numbers. By default there are 65,536 rows for up to as many
-        different tokens, and twice the rows for four times the tokens. An empty table gives every text probability one.
+        ``mixes`` shares, and each share to learners of about ``tokens_per_learner``. They take gradient
+        steps from common weights, and their changes, weighted by their evidence, start the next share.
+
+        A softmax chooses among ``classes``, each feature has ``2**bits`` rows of weights, and there are
+        ``2**slot_bits`` slots: 33 MB in all by default. An empty table gives every text probability one.
         """
-        if classes % 2 or not 2 <= classes <= 180:
-            raise ValueError("The number of classes must be even, from 2 to 180.")
-        tallies = docs.select("text").mapInArrow(_tally, "token long, count long")
-        counts = tallies.groupBy("token").agg(F.sum("count").alias("count"))
-        counts = with_position(counts, [F.desc("count"), "token"]).selectExpr("token", "count", "position - 1 symbol")
-        head = counts.where(F.col("symbol") < head_size).toArrow().sort_by("symbol")["token"].to_numpy()
-
-        # A corpus of n tokens has fewer than sqrt(2 n) different counts.
-        spectrum = counts.groupBy(F.col("count").alias("uses")).count().toArrow().sort_by([("uses", "descending")])
-        uses, sizes = (column.to_numpy() for column in spectrum)
-        total, distinct = int(uses @ sizes), int(sizes.sum())
-        if bits is None:
-            bits = _FEWEST_BITS + math.ceil(max(0, distinct.bit_length() - _FEWEST_BITS) / 2)
-        unigrams = MaxEnt.from_runs(np.append(uses, 0) + 1, np.append(sizes, 1), classes, bits)
-        model = cls(counts, total, distinct, pd.Index(head), unigrams)
-
-        learners = math.ceil(total / mixes / tokens_per_learner)
-        drawn = docs.select("text", F.xxhash64("doc_id", "text").alias("draw"))
-        for mix in range(mixes if total else 0):
-            with scratch_scope(docs.sparkSession), _releasing_shuffles(docs.sparkSession):
-                share = model._encoded(drawn.where(F.pmod("draw", F.lit(mixes)) == mix), "symbols", "outside")
-                weights = model.maxent.weights + _changes(share, model.maxent, learners) / learners
-            model = replace(model, maxent=model.maxent._replace(weights=weights))
-        return model
+        if classes % 2 or classes < 2:
+            raise ValueError("The number of classes must be even and positive.")
+        with _releasing_shuffles(docs.sparkSession):
+            tallies = docs.select("text").mapInArrow(_tally, "token long, count long")
+            counts = materialise(tallies.groupBy("token").agg(F.sum("count").alias("count")), "counts")
+            total, distinct = counts.selectExpr("zeroifnull(sum(count))", "count(*)").first()
+            maxent = MaxEnt.from_frequencies(_slot_frequencies(counts, slot_bits), classes, bits)
+
+            evidence = np.full(len(maxent.weights), _INITIAL_EVIDENCE, np.float32)
+            drawn = docs.select("text", F.xxhash64("doc_id", "text").alias("draw"))
+            for mix in range(mixes if total else 0):
+                share = drawn.where(F.pmod("draw", F.lit(mixes)) == mix)
+                _mix(share, maxent, evidence, learners=math.ceil(total / mixes / tokens_per_learner))
+        return cls(counts, total, distinct, maxent)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a new folder. The weights come last, so a save that stopped cannot be loaded."""
         self.counts.write.parquet(f"{folder}/counts")
         totals = [self.train_tokens, self.distinct_tokens]
-        save_arrays(spark, f"{folder}/arrays", totals=totals, head=self.head, **self.maxent._asdict())
+        save_arrays(spark, f"{folder}/arrays", totals=totals, **self.maxent._asdict())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TextModel":
         arrays = load_arrays(spark, f"{folder}/arrays")
-        head, maxent = pd.Index(arrays["head"]), MaxEnt(*(arrays[name] for name in MaxEnt._fields))
-        return cls(spark.read.parquet(f"{folder}/counts"), *arrays["totals"].tolist(), head, maxent)
+        maxent = MaxEnt(*(arrays[name] for name in MaxEnt._fields))
+        return cls(spark.read.parquet(f"{folder}/counts"), *arrays["totals"].tolist(), maxent)
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
         """Replace ``text`` by ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
-        ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of add-one
-        unigrams. A null or empty text is the end token alone. Every row is scored by itself, whatever its
-        id; other columns pass through unless they have one of those five names.
+        ``score`` is the model's log10 probability of the whole text, however long, and ``base_score`` that
+        of add-one unigrams. A null or empty text is the end token alone, and an empty table gives no rows.
+        Every row is scored by itself, whatever its id; other columns pass through unless they have one of
+        those five names.
+
+        Texts are taken in blocks of about ``block_bytes``, and a block asks the count table once for each
+        different token in it. So no token is frequent in that join, and the blocks change no result.
         """
-        maxent, total = docs.sparkSession.sparkContext.broadcast(tuple(self.maxent)), self.train_tokens
-        symbols, outside, found = (spare_name(docs, name) for name in ("symbols", "outside", "found"))
-        scores = map_texts(lambda *encoded: _score(*encoded, MaxEnt(*maxent.value), total), _SCORED, symbols, outside)
-        scored = self._encoded(docs, symbols, outside).withColumn(found, scores)
-        results = {name: F.col(found)[name] for name in scored.schema[found].dataType.names}
-        return scored.withColumns(results).drop(symbols, outside, found)
-
-    def _encoded(self, docs: DataFrame, symbols: str, outside: str) -> DataFrame:
-        """Replace ``text`` by two columns of the given names, which :func:`_all_symbols` puts together."""
-        head, row = docs.sparkSession.sparkContext.broadcast(self.head), spare_name(docs, "row")
-        found = map_texts(lambda texts: _look_up(texts, head.value), "symbols binary, outside array<long>", "text")
-        found = docs.withColumn(symbols, found).drop("text").withColumn(row, F.monotonically_increasing_id())
-        found = materialise(found, "symbols")
-
-        others = found.select(F.col(row).alias("row"), F.posexplode(f"{symbols}.outside").alias("gap", "token"))
-        others = lookup_join(others, self.counts.select("token", "symbol"), "token", spread_by="row")
-        others = others.groupBy("row").agg(F.collect_list(F.struct("gap", "symbol"))).toDF(row, outside)
-        return found.withColumn(symbols, F.col(f"{symbols}.symbols")).join(others, row, "left").drop(row)
+        row, found = (spare_name(docs, name) for name in ("row", "found"))
+        encoded = map_texts(_encode, "place long, codes binary, tokens array<long>", "text", size=block_bytes)
+        stored = docs.withColumn(found, encoded).drop("text").withColumn(row, F.monotonically_increasing_id())
+        stored = materialise(stored, "tokens")
+
+        texts = stored.select(F.col(row).alias("row"), f"{found}.*").withColumn("block", F.expr("row - place"))
+        asked = texts.select(F.col("row").alias("block"), F.posexplode("tokens").alias("code", "token"))
+        known = asked.join(self.counts, "token").groupBy("block")
+        model = docs.sparkSession.sparkContext.broadcast((self.train_tokens, self.distinct_tokens, *self.maxent))
+        blocks = texts.select("block", "row", "codes").groupBy("block").cogroup(known)
+        scores = blocks.applyInArrow(lambda rows, counts: _score(rows, counts, *model.value), f"row long, {_SCORES}")
+
+        scored = stored.drop(found).join(scores.select("row", F.struct("*")).toDF(row, found), row)
+        return scored.withColumns({name: F.col(found)[name] for name in scores.columns[1:]}).drop(row, found)
+
+
+def tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all texts in a row, and how many each text has."""
+    hashes, words_per_text = [], np.zeros(len(texts), np.int64)
+    for some, rows in pieces(texts, _PIECE_BYTES):
+        words = split_at_white_space(some, lower_ascii=True)
+        hashes.append(words.hashes().view(np.int64))
+        np.add.at(words_per_text, rows, words.per_text)
+    return np.insert(np.concatenate(hashes), np.cumsum(words_per_text), END_TOKEN), words_per_text + 1
 
 
 @contextmanager
@@ -144,66 +141,83 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of all texts in a row, and how many each text has."""
-    words = split_at_white_space(texts, lower_ascii=True)
-    return np.insert(words.hashes().view(np.int64), words.bounds[1:], _END_TOKEN), words.per_text + 1
-
-
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for (texts,) in portions(batch["text"]):
-            yield pa.record_batch(pa.array(_tokens(texts)[0]).value_counts().flatten(), ["token", "count"])
+        for (texts,) in portions(batch["text"], size=_BLOCK_BYTES):
+            yield pa.record_batch(pa.array(tokenise(texts)[0]).value_counts().flatten(), ["token", "count"])
 
 
-def _look_up(texts: pa.Array, head: pd.Index) -> pa.StructArray:
-    """Per text, its symbols with a gap of -1 for each token outside the head, and those tokens."""
-    tokens, per_text = _tokens(texts)
-    symbols = head.get_indexer(tokens).astype(np.int32)
-    gaps_per_text = np.bincount(owners_of(per_text)[symbols < 0], minlength=len(texts))
-    return struct_of(symbols=as_binaries(symbols, per_text), outside=as_lists(tokens[symbols < 0], gaps_per_text))
+def _slot_frequencies(counts: DataFrame, slot_bits: int) -> np.ndarray:
+    """For each slot the add-one counts of its tokens, the unknown one included."""
+    slots = counts.groupBy(F.shiftrightunsigned("token", 64 - slot_bits)).agg(F.expr("sum(count + 1)")).toArrow()
+    frequencies = np.bincount(*(column.to_numpy() for column in slots), 1 << slot_bits).astype(float)
+    frequencies[slots_of(np.array([UNKNOWN_TOKEN]), slot_bits)] += 1
+    return frequencies
 
 
-def _all_symbols(in_head: pa.Array, outside: pa.Array, unknown: int) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of all texts in a row, with their gaps filled, and how many each text has."""
-    data, offsets = raw_bytes(in_head)
-    symbols, bounds = data.view(np.int32).astype(np.int64), offsets // 4
-    gaps = np.flatnonzero(symbols < 0)
-    first_gaps = np.repeat(np.searchsorted(gaps, bounds[:-1]), outside.value_lengths().fill_null(0).to_numpy())
-    numbers, joined = (field.to_numpy() for field in outside.flatten().flatten())
-    symbols[gaps] = unknown
-    symbols[gaps[first_gaps + numbers]] = joined
-    return symbols, np.diff(bounds)
+def _mix(share: DataFrame, maxent: MaxEnt, evidence: np.ndarray, learners: int) -> None:
+    """Add what the learners find in the share to the weights and to their ``evidence``, in place.
 
-
-def _changes(share: DataFrame, start: MaxEnt, learners: int) -> np.ndarray:
-    """The sum of what the learners change in the weights. Only symbols are shuffled to them, not texts."""
-    common = share.sparkSession.sparkContext.broadcast(tuple(start))
+    A learner's change to a row counts by all the evidence that it had for that row, as when Gaussian
+    beliefs with a common prior are combined (Tresp, 2000). So a row that one learner saw takes its whole
+    change, and a row that all know well takes their mean, however many learners there are.
+    """
+    common = share.sparkSession.sparkContext.broadcast((tuple(maxent), evidence))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        *unigrams, weights = common.value
-        model, squares = MaxEnt(*unigrams, weights.copy()), np.full(len(weights), _INITIAL_SQUARES, np.float32)
+        start, known = MaxEnt(*common.value[0]), common.value[1]
+        model, own = start._replace(weights=start.weights.copy()), known.copy()
         for batch in batches:
-            for first in range(0, len(batch), _TEXTS_PER_PASS):
-                texts = batch.slice(first, _TEXTS_PER_PASS)
-                symbols, per_text = _all_symbols(texts["symbols"], texts["outside"], model.last_symbol)
-                model.learn(symbols, per_text, squares, _LEARNING_RATE)
-        yield as_blocks(0, model.weights - weights)
+            for (texts,) in portions(batch["text"]):
+                model.learn(*tokenise(texts), own, _LEARNING_RATE)
+        by_feature = (np.split(array, len(FEATURES)) for array in (model.weights, start.weights, own, known))
+        for feature, (after, before, had, given) in enumerate(zip(*by_feature)):
+            yield as_blocks(feature, np.column_stack([(after - before) * had[:, None], had - given]))
 
     dealt = share.withColumn("learner", F.pmod(F.hash("draw"), F.lit(learners)))
     in_order = dealt.repartitionById(learners, "learner").sortWithinPartitions("learner", "draw")
-    changes = collect_sums(in_order.groupBy("learner").applyInArrow(learn, BLOCK_COLUMNS), 1, start.weights.size)
+    changes = in_order.groupBy("learner").applyInArrow(learn, BLOCK_COLUMNS)
+    sums = collect_sums(changes, len(FEATURES), (maxent.weights.size + evidence.size) // len(FEATURES))
     common.destroy()
-    return changes.reshape(start.weights.shape)
+
+    sums = sums.reshape(len(evidence), -1)
+    evidence += sums[:, -1]
+    sums /= evidence[:, None]
+    maxent.weights[:] += sums[:, :-1]
 
 
-def _score(in_head: pa.Array, outside: pa.Array, maxent: MaxEnt, train_tokens: int) -> pa.StructArray:
-    symbols, per_text = _all_symbols(in_head, outside, maxent.last_symbol)
-    rows = owners_of(per_text)
+def _encode(texts: pa.Array) -> pa.StructArray:
+    """A block's different tokens, held by its first text, and each text as their numbers."""
+    tokens, per_text = tokenise(texts)
+    encoded, places = pa.array(tokens).dictionary_encode(), np.arange(len(texts))
     return struct_of(
-        n_tokens=per_text,
-        n_known=np.bincount(rows[symbols != maxent.last_symbol], minlength=len(per_text)),
-        train_tokens=np.full(len(per_text), train_tokens),
-        base_score=np.bincount(rows, maxent.unigram_log_probabilities(symbols)) / math.log(10),
-        score=np.bincount(rows, maxent.log_probabilities(symbols, per_text)) / math.log(10),
+        place=places,
+        codes=as_binaries(encoded.indices.to_numpy(), per_text),
+        tokens=as_lists(encoded.dictionary, (places == 0) * len(encoded.dictionary)),
     )
+
+
+def _score(texts: pa.Table, known: pa.Table, train_tokens: int, distinct_tokens: int, *arrays: np.ndarray) -> pa.Table:
+    maxent, found = MaxEnt(*arrays), known["code"].to_numpy()
+    # The last entry serves all codes beyond the known ones.
+    tokens, counts = (np.full(found.max(initial=-1) + 2, default) for default in (UNKNOWN_TOKEN, 0))
+    tokens[found], counts[found] = known["token"].to_numpy(), known["count"].to_numpy()
+    unigrams = np.log10((counts + 1) / (train_tokens + distinct_tokens + 1))
+
+    def scored(encoded: pa.Array, rows: pa.Array) -> pa.RecordBatch:
+        data, offsets = raw_bytes(encoded)
+        codes = data.view(np.int32).clip(max=len(tokens) - 1)
+        starts, per_text = offsets[:-1] // codes.itemsize, np.diff(offsets) // codes.itemsize
+        base = np.add.reduceat(unigrams[codes], starts)
+        results = {
+            "row": rows,
+            "n_tokens": per_text,
+            "n_known": np.add.reduceat(counts[codes] > 0, starts, dtype=np.int64),
+            "train_tokens": np.full(len(rows), train_tokens),
+            "base_score": base,
+            "score": base + np.add.reduceat(maxent.log_gains(tokens[codes], per_text), starts) / math.log(10),
+        }
+        return pa.record_batch(results)
+
+    columns = (texts[name].combine_chunks() for name in ("codes", "row"))
+    return pa.Table.from_batches([scored(*portion) for portion in portions(*columns)])

@@ -1,128 +1,119 @@
-"""A hashed maximum-entropy model of the next symbol, with a class-factored softmax (Goodman, 2001).
+"""A hashed maximum-entropy model of the next token, with a class-factored softmax (Goodman, 2001).
 
-Symbols are numbered from 0 and fall into ``width`` classes of consecutive numbers. A class is split into
-``width`` parts, and those again, down to single symbols. A symbol's probability is the product of the
-choices on its path, so a prediction costs a few small softmaxes however many symbols there are.
+Tokens are 64-bit hashes, and their leading bits put each into a *slot*. Slots are gathered into classes
+and those into larger ones, the rarest first, as in a Huffman code. A slot's probability is the product of
+the choices on its path, so a prediction costs a few small softmaxes, and fewest for a frequent token.
 
-A feature is a pattern of earlier symbols. It is hashed, together with the softmax that it feeds, to one
+A feature is a pattern of earlier tokens. It is hashed, together with the softmax that it feeds, to one
 row of weights (Mikolov et al., 2011). The unigram feature is fixed at the log-frequencies, so zero weights
-give the unigram model.
+give the unigram model. No array's size depends on the corpus.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
-from shopstrata.llm.arrays import GOLDEN, chain_hashes, offsets_of, owners_of, ranges
+from shopstrata.llm.arrays import GOLDEN, chain_hashes, offsets_of
 
 # How far back each feature looks: the bigram, the trigram and the bigram that skips a word.
 FEATURES = ((1,), (1, 2), (2,))
 
+_REACH = max(map(max, FEATURES))
 _BEFORE_TEXT = np.uint64(1 << 63)
-_LEVEL_BITS = 6
 _TOKENS_PER_STEP = 2048
 # Within this range no odds and no probability leave single precision.
 _LARGEST_LOGIT = 40
 
 
+def slots_of(tokens: np.ndarray, slot_bits: int) -> np.ndarray:
+    return (tokens.view(np.uint64) >> (64 - slot_bits)).view(np.int64)
+
+
 class MaxEnt(NamedTuple):
-    #: Class ``i`` holds the symbols from ``class_bounds[i]`` up to ``class_bounds[i + 1]``.
-    class_bounds: np.ndarray
-    #: Each symbol from ``run_bounds[i]`` up to ``run_bounds[i + 1]`` has the frequency ``frequencies[i]``.
-    run_bounds: np.ndarray
-    frequencies: np.ndarray
+    #: For each slot and then for each class, its cell in ``priors``: the softmax that chooses it, and the outcome.
+    cells: np.ndarray
+    #: For each softmax, the log-probabilities of its outcomes without context. The last one makes the first choice.
+    priors: np.ndarray
+    #: One equal share of the rows per feature.
     weights: np.ndarray
 
     @classmethod
-    def from_frequencies(cls, frequencies: np.ndarray, bits: int) -> "MaxEnt":
-        """The unigram model of a square matrix of frequencies, one class per row."""
-        width, bounds = len(frequencies), np.arange(frequencies.size + 1)
-        return cls(bounds[::width], bounds, frequencies.ravel(), np.zeros((1 << bits, width), np.float32))
-
-    @classmethod
-    def from_runs(cls, frequencies: np.ndarray, sizes: np.ndarray, width: int, bits: int) -> "MaxEnt":
-        """The unigram model of ``sizes[i]`` symbols for each ``frequencies[i]``, in about equally likely classes."""
-        run_bounds, below, bounds = offsets_of(sizes), offsets_of(frequencies * sizes), [0]
-        for left in range(width, 1, -1):
-            taken = np.interp(bounds[-1], run_bounds, below)
-            end = round(np.interp(taken + (below[-1] - taken) / left, below, run_bounds))
-            bounds.append(min(max(end, bounds[-1] + 1), run_bounds[-1]))
-        return cls(np.append(bounds, run_bounds[-1]), run_bounds, frequencies, np.zeros((1 << bits, width), np.float32))
+    def from_frequencies(cls, frequencies: np.ndarray, width: int, bits: int) -> "MaxEnt":
+        """The unigram model of these slot counts, with softmaxes of ``width`` and ``2**bits`` rows per feature."""
+        slots = len(frequencies)
+        softmaxes = -(-(slots - 1) // (width - 1))
+        cells, priors = np.zeros(slots + softmaxes, np.int32), np.full((softmaxes, width), -np.inf, np.float32)
+        # Outcomes that lead nowhere fill up the first class. They are noted for the last one, which has no cell.
+        spare = softmaxes * (width - 1) + 1 - slots
+        nodes, masses, done = np.arange(-spare, slots).clip(min=-1), np.append(np.zeros(spare), frequencies), 0
+        while done < softmaxes:
+            order = np.argsort(masses, kind="stable")
+            nodes, masses = nodes[order], masses[order]
+            # Nothing that is merged now is heavier than the lightest new class, so one round can make many.
+            new = max(1, np.searchsorted(masses, masses[:width].sum(), "right") // width)
+            parts = masses[: new * width].reshape(new, width)
+            totals = parts.sum(axis=1)
+            np.log(parts / np.maximum(totals, 1)[:, None], out=priors[done : done + new], where=parts > 0)
+            cells[nodes[: parts.size]] = np.arange(parts.size) + done * width
+            nodes = np.append(nodes[parts.size :], np.arange(new) + slots + done)
+            masses, done = np.append(masses[parts.size :], totals), done + new
+        return cls(cells, priors, np.zeros((len(FEATURES) << bits, width), np.float32))
 
     @property
-    def last_symbol(self) -> int:
-        return self.run_bounds[-1] - 1
-
-    def unigram_log_probabilities(self, symbols: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each symbol's probability without context."""
-        frequencies = self.frequencies[np.searchsorted(self.run_bounds, symbols, "right") - 1]
-        return np.log(frequencies / (self.frequencies @ np.diff(self.run_bounds)))
-
-    def log_probabilities(self, symbols: np.ndarray, per_text: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each symbol's probability, given the earlier ones of its text."""
-        result = np.zeros(len(symbols))
-        for tokens, logits, rows, outcomes in self._decisions(symbols, per_text):
-            odds, totals = self._odds(logits, rows)
-            np.add.at(result, tokens, np.log(odds[np.arange(len(odds)), outcomes] / totals, dtype=float))
-        return result
-
-    def learn(self, symbols: np.ndarray, per_text: np.ndarray, squares: np.ndarray, rate: float) -> None:
-        """One pass of mini-batch AdaGrad, in place. ``squares`` holds each row's sum of squared gradients."""
-        for _, logits, rows, outcomes in self._decisions(symbols, per_text):
-            errors, totals = self._odds(logits, rows)
-            errors /= totals[:, None]
-            errors[np.arange(len(errors)), outcomes] -= 1
-            np.add.at(squares, rows.ravel(), np.tile(np.einsum("ij,ij->i", errors, errors), len(rows)))
+    def slot_bits(self) -> int:
+        return (len(self.cells) - len(self.priors)).bit_length() - 1
+
+    def log_gains(self, tokens: np.ndarray, per_text: np.ndarray) -> np.ndarray:
+        """The natural logarithm of how much likelier the earlier tokens of its text make each token."""
+        gains = np.zeros(len(tokens))
+        for places, cells, rows in self._choices(tokens, per_text):
+            chances = self._chances(cells, rows)[np.arange(len(cells)), cells % self.priors.shape[1]]
+            priors = np.maximum(self.priors.take(cells), -_LARGEST_LOGIT)
+            np.add.at(gains, places, np.log(chances, dtype=float) - priors)
+        return gains
+
+    def learn(self, tokens: np.ndarray, per_text: np.ndarray, evidence: np.ndarray, rate: float) -> None:
+        """One pass of mini-batch gradient descent, in place.
+
+        ``evidence`` holds each row's sum of squared gradients. Steps are divided by it, as in Newton's method.
+        """
+        for _, cells, rows in self._choices(tokens, per_text):
+            errors = self._chances(cells, rows)
+            errors[np.arange(len(cells)), cells % self.priors.shape[1]] -= 1
+            squares = np.einsum("ij,ij->i", errors, errors)
             for feature_rows in rows:
-                _add_rows(self.weights, feature_rows, errors * (-rate / np.sqrt(squares[feature_rows]))[:, None])
-
-    def _decisions(self, symbols: np.ndarray, per_text: np.ndarray):
-        """In batches that mix the texts, each softmax to evaluate: token, unigram logits, weight rows and outcome."""
-        shift, contexts = 65 - len(self.weights).bit_length(), _contexts(symbols, per_text)
-        codes, distinct = pd.factorize(symbols)
-        lengths, softmaxes, outcomes = self._paths(distinct)
-        tables, distinct = pd.factorize(softmaxes)
-        logits, starts, softmaxes = self._unigram_logits(distinct), offsets_of(lengths), softmaxes.view(np.uint64)
-        steps = -(-len(symbols) // _TOKENS_PER_STEP)
+                np.add.at(evidence, feature_rows, squares)
+                _add_rows(self.weights, feature_rows, errors * (-rate / evidence[feature_rows])[:, None])
+
+    def _choices(self, tokens: np.ndarray, per_text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """In batches that mix the texts, every choice to be made: the token's place, the cell and the weight rows."""
+        tokens, before = tokens.view(np.uint64), _tokens_before(per_text)
+        rows_per_feature, steps = len(self.weights) // len(FEATURES), -(-len(tokens) // _TOKENS_PER_STEP)
+        first_rows, shift = np.arange(len(FEATURES))[:, None] * rows_per_feature, 65 - rows_per_feature.bit_length()
         for step in range(steps):
-            paths = codes[step::steps]
-            sizes = lengths[paths]
-            tokens, choices = np.repeat(np.arange(step, len(symbols), steps), sizes), ranges(starts[paths], sizes)
-            rows = ((contexts.take(tokens, axis=0).T + softmaxes[choices]) * GOLDEN >> shift).astype(np.intp, order="C")
-            yield tokens, logits.take(tables[choices], axis=0), rows, outcomes[choices]
-
-    def _paths(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """How many choices lead to each symbol, and the softmax and the outcome of all those choices in a row.
-
-        Softmax 0 chooses the class. Any other is numbered by the first of its ``width**level`` symbols and its level.
-        """
-        width, sizes = self.weights.shape[1], np.diff(self.class_bounds)
-        spans = np.ones(1, np.int64)
-        while spans[-1] < sizes.max():
-            spans = np.append(spans, spans[-1] * width)
-        classes = np.searchsorted(self.class_bounds, symbols, "right") - 1
-        lengths = np.searchsorted(spans, sizes)[classes] + 1
-        owners, levels = owners_of(lengths), ranges(np.zeros_like(lengths), lengths)
-        slots = (symbols - self.class_bounds[classes])[owners] % spans[levels]
-        softmaxes = np.where(levels, (symbols[owners] - slots) << _LEVEL_BITS | levels, 0)
-        return lengths, softmaxes, np.where(levels, slots // spans[levels - 1], classes[owners])
-
-    def _unigram_logits(self, softmaxes: np.ndarray) -> np.ndarray:
-        """For each softmax, the log-frequencies of its parts."""
-        width, (firsts, levels) = self.weights.shape[1], np.divmod(softmaxes[:, None], 1 << _LEVEL_BITS)
-        ends = self.class_bounds[np.searchsorted(self.class_bounds, firsts, "right")]
-        edges = np.minimum(firsts + width**levels // width * np.arange(width + 1), ends)
-        edges[softmaxes == 0] = self.class_bounds
-        below = np.append(0, np.cumsum(self.frequencies * np.diff(self.run_bounds)))
-        table = np.diff(np.interp(edges, self.run_bounds, below)).astype(np.float32)
-        return np.log(table / table.max(axis=1, keepdims=True), out=np.full_like(table, -np.inf), where=table > 0)
-
-    def _odds(self, logits: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            places = np.arange(step, len(tokens), steps)
+            owners, cells = self._paths(slots_of(tokens[places], self.slot_bits))
+            softmaxes = (cells // self.priors.shape[1]).astype(np.uint64)
+            hashes = (_contexts(tokens, before, places).take(owners, axis=1) + softmaxes) * GOLDEN
+            yield places[owners], cells, (hashes >> shift).view(np.int64) + first_rows
+
+    def _paths(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All choices that lead to the slots: for which of them each is made, and its cell."""
+        levels = [(np.arange(len(slots)), self.cells[slots])]
+        while len(owners := levels[-1][0]):
+            classes = levels[-1][1] // self.priors.shape[1]
+            below_top = classes < len(self.priors) - 1
+            levels.append((owners[below_top], self.cells[classes[below_top] + (1 << self.slot_bits)]))
+        return tuple(map(np.concatenate, zip(*levels)))
+
+    def _chances(self, cells: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        logits = self.priors.take(cells // self.priors.shape[1], axis=0)
         for feature_rows in rows:
             logits += self.weights.take(feature_rows, axis=0)
         odds = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
-        return odds, np.einsum("ij->i", odds)
+        odds /= np.einsum("ij->i", odds)[:, None]
+        return odds
 
 
 def _add_rows(weights: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
@@ -141,16 +132,21 @@ def _add_rows(weights: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
     np.add.at(pairs.ravel(), cells.ravel(), steps.take(others, axis=0).view(np.complex64).ravel())
 
 
-def _contexts(symbols: np.ndarray, per_text: np.ndarray) -> np.ndarray:
-    """For each token, the hash of each feature's earlier symbols."""
-    starts = offsets_of(per_text)[:-1]
-    contexts = np.empty((len(symbols), len(FEATURES)), np.uint64)
-    for number, distances in enumerate(FEATURES):
-        hashes = np.full(1, number + 1, np.uint64)
-        for distance in distances:
-            earlier = np.roll(symbols.astype(np.uint64), distance)
-            for place in range(distance):
-                earlier[starts[per_text > place] + place] = _BEFORE_TEXT
-            hashes = chain_hashes(hashes, earlier)
-        contexts[:, number] = hashes
+def _tokens_before(per_text: np.ndarray) -> np.ndarray:
+    """For each token, how many tokens of its text come before it, as far as any feature looks."""
+    starts, before = offsets_of(per_text), np.full(per_text.sum(), _REACH, np.int8)
+    for place in range(_REACH):
+        before[starts[:-1][per_text > place] + place] = place
+    return before
+
+
+def _contexts(tokens: np.ndarray, before: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each feature, the hash of its earlier tokens at each of the places."""
+    distances = range(1, _REACH + 1)
+    earlier = {d: np.where(before[places] >= d, tokens.take(places - d, mode="clip"), _BEFORE_TEXT) for d in distances}
+    contexts = np.empty((len(FEATURES), len(places)), np.uint64)
+    for number, feature in enumerate(FEATURES):
+        contexts[number] = number + 1
+        for distance in feature:
+            contexts[number] = chain_hashes(contexts[number], earlier[distance])
     return contexts

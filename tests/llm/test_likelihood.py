@@ -3,14 +3,16 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shopstrata.llm.likelihood import TextModel
-from shopstrata.llm.maxent import MaxEnt
+from shopstrata.llm.arrays import GOLDEN, chain_hashes
+from shopstrata.llm.likelihood import UNKNOWN_TOKEN, TextModel, tokenise
+from shopstrata.llm.maxent import FEATURES, MaxEnt
 from tests.llm.samples import ODD_TEXTS, documents, lower_ascii, prose, with_clashes, words_of
-from tests.support import NO_BROADCASTS, in_order, rows_of, settings
+from tests.support import NO_BROADCASTS, in_order, rows_of, rows_shuffled, settings
 
-SMALL = {"classes": 6, "bits": 12, "mixes": 2, "tokens_per_learner": 8000, "head_size": 40}
+SMALL = {"classes": 6, "bits": 12, "slot_bits": 10, "mixes": 2, "tokens_per_learner": 8000}
 
 
 def story(seed: int) -> str:
@@ -33,24 +35,57 @@ def model(spark):
 
 
 def test_probabilities_sum_to_one_in_every_context_after_learning():
-    frequencies = np.array([[9, 0, 0, 0], [5, 4, 3, 3], [2, 2, 0, 0], [0, 0, 0, 0]], float)
-    symbols, maxent = np.flatnonzero(frequencies), MaxEnt.from_frequencies(frequencies, bits=8)
-    assert np.exp(maxent.log_probabilities(symbols, np.array([7]))) == pytest.approx(frequencies.ravel()[symbols] / 28)
+    frequencies = np.array([9, 0, 0, 0, 5, 4, 3, 3, 2, 2, 0, 0, 0, 0, 0, 0], float)
+    slots, maxent = np.flatnonzero(frequencies), MaxEnt.from_frequencies(frequencies, width=4, bits=8)
+    assert maxent.log_gains(slots << 60, np.array([7])) == pytest.approx(0, abs=1e-6)
 
-    maxent.learn(np.tile(symbols, 3000), np.full(1000, 21), np.ones(256, np.float32), rate=0.2)
+    maxent.learn(np.tile(slots << 60, 3000), np.full(1000, 21), np.ones(len(maxent.weights), np.float32), rate=2)
     for context in ([4, 5], [9, 9]):
-        texts = np.ravel([[*context, symbol] for symbol in symbols])
-        chances = np.exp(maxent.log_probabilities(texts, np.full(7, 3))[2::3])
+        texts = np.ravel([[*context, slot] for slot in slots]) << 60
+        chances = np.exp(maxent.log_gains(texts, np.full(7, 3))[2::3]) * frequencies[slots] / 28
         assert chances.sum() == pytest.approx(1, abs=1e-5)
-        assert context != [4, 5] or symbols[chances.argmax()] == 6
+        assert context != [4, 5] or slots[chances.argmax()] == 6
 
 
-def test_the_baseline_uses_exact_counts_inside_and_outside_the_head(spark, model):
-    rows = [*TRAINING[-12:], (0, story(0)), (500, "never seen WHO1"), (501, prose(1, 50_000, 400))]
+def plain_score(model: TextModel, counts: dict[int, int], text: str | None) -> float:
+    """The model's definition, one token, one softmax and one feature at a time."""
+    maxent, (softmaxes, width) = model.maxent, model.maxent.priors.shape
+
+    def slot_of(token: int) -> int:
+        return token % (1 << 64) >> 64 - SMALL["slot_bits"]
+
+    def weight_row(feature: int, earlier: list[int], softmax: int) -> int:
+        context = np.array([feature + 1], np.uint64)
+        for distance in FEATURES[feature]:
+            context = chain_hashes(context, np.array([earlier[-distance] % (1 << 64)], np.uint64))
+        return (feature << SMALL["bits"]) + int(((context + softmax) * GOLDEN)[0] >> 64 - SMALL["bits"])
+
+    total, earlier = 0, [1 << 63, 1 << 63]
+    for token in tokenise(pa.array([text], pa.string()))[0].tolist():
+        token = token if token in counts else UNKNOWN_TOKEN
+        node = slot_of(token)
+        total += math.log10((counts[token] + 1) / sum(n + 1 for other, n in counts.items() if slot_of(other) == node))
+        while node < len(maxent.cells) - 1:
+            softmax, outcome = divmod(int(maxent.cells[node]), width)
+            rows = [weight_row(feature, earlier, softmax) for feature in range(len(FEATURES))]
+            odds = np.exp(maxent.priors[softmax] + maxent.weights[rows].sum(axis=0, dtype=float))
+            total, node = total + math.log10(odds[outcome] / odds.sum()), len(maxent.cells) - softmaxes + softmax
+        earlier.append(token)
+    return total
+
+
+def test_scores_equal_a_plain_evaluation_of_the_model(spark, model):
+    texts, counts = [story(1000), "never seen WHO1 did2 what1", *ODD_TEXTS], dict(model.counts.collect())
+    found = [score for _, score in rows_of(model.score(documents(spark, enumerate(texts))).select("doc_id", "score"))]
+    assert found == pytest.approx([plain_score(model, counts | {UNKNOWN_TOKEN: 0}, text) for text in texts], rel=1e-5)
+
+
+def test_the_baseline_uses_exact_counts(spark, model):
+    rows = [*TRAINING[-12:], (0, story(0)), (500, "never seen WHO1"), (501, prose(1, 500_000, 400))]
     counts = Counter(token for _, text in TRAINING for token in tokens_of(text))
     total = counts.total() + len(counts) + 1
     with settings(spark, NO_BROADCASTS):
-        scored = model.score(with_clashes(documents(spark, rows), "score", "found", "outside"))
+        scored = model.score(with_clashes(documents(spark, rows), "score", "found", "block"))
         found = rows_of(scored.select("doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score", "found"))
 
     expected = in_order(
@@ -80,26 +115,38 @@ def test_rare_words_are_predicted_from_rare_words(spark):
     # Made-up pairs of 3,000 equally frequent words, so only context tells a right pair from a wrong one.
     pairs = [f"ask{number} reply{number}" for number in range(1500)]
     mixed_up = [f"ask{number} reply{(number + 1) % 1500}" for number in range(1500)]
-    learned = TextModel.fit(documents(spark, enumerate(pairs * 4)), mixes=1, head_size=100)
+    learned = TextModel.fit(documents(spark, enumerate(pairs * 4)), mixes=1)
     scores = rows_of(learned.score(documents(spark, enumerate(pairs + mixed_up))).select("doc_id", "score"))
     assert all(right > wrong for (_, right), (_, wrong) in zip(scores[:1500], scores[1500:], strict=True))
 
 
 def test_probabilities_sum_to_one_over_all_training_tokens_and_one_unknown(model):
-    symbols = np.arange(model.distinct_tokens + 1)
-    texts = np.ravel([[3, 200, symbol] for symbol in symbols])
-    chances = np.exp(model.maxent.log_probabilities(texts, np.full(len(symbols), 3))[2::3])
-    assert chances.sum() == pytest.approx(1, abs=1e-5)
+    tokens, counts = np.array([*model.counts.collect(), (UNKNOWN_TOKEN, 0)]).T
+    texts = np.ravel([[tokens[3], tokens[200], token] for token in tokens])
+    gains = model.maxent.log_gains(texts, np.full(len(tokens), 3))[2::3]
+    assert np.exp(gains) @ (counts + 1) / (counts + 1).sum() == pytest.approx(1, abs=1e-5)
 
     untrained = model.maxent._replace(weights=np.zeros_like(model.maxent.weights))
-    found = untrained.log_probabilities(symbols, np.array([len(symbols)]))
-    assert found == pytest.approx(untrained.unigram_log_probabilities(symbols), abs=1e-5)
+    assert untrained.log_gains(tokens.copy(), np.array([len(tokens)])) == pytest.approx(0, abs=1e-5)
 
 
-def test_the_size_of_the_head_changes_no_score(spark, model):
+def test_the_size_of_the_blocks_changes_no_score(spark, model):
     docs = documents(spark, TRAINING)
-    all_in_head = TextModel.fit(docs, **SMALL | {"head_size": 1000})
-    assert rows_of(all_in_head.score(docs)) == rows_of(model.score(docs))
+    assert rows_of(model.score(docs, block_bytes=3000)) == rows_of(model.score(docs))
+
+
+def test_counts_are_fetched_by_different_token_and_not_by_occurrence(spark, model):
+    with settings(spark, NO_BROADCASTS), rows_shuffled(spark) as shuffled:
+        assert model.score(documents(spark, [(1, prose(1, 100_000, 500))])).first().n_tokens == 100_001
+    assert sum(shuffled) < 2000
+
+
+def test_many_learners_learn_about_as_much_as_one(spark):
+    # Made-up pairs, each of which only few of the learners get to see.
+    docs = documents(spark, enumerate([f"ask{number} reply{number}" for number in range(1000)] * 3))
+    models = (TextModel.fit(docs, bits=13, slot_bits=14, mixes=1, tokens_per_learner=size) for size in (9000, 600))
+    alone, together = (learned.score(docs).selectExpr("avg(score - base_score)").first()[0] for learned in models)
+    assert together > 0.9 * alone > 0.5
 
 
 def test_empty_tables(spark, model):

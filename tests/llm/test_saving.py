@@ -9,6 +9,7 @@ from shopstrata.llm.likelihood import TextModel
 from shopstrata.llm.neighbours import NeighbourIndex
 from shopstrata.llm.saving import load_arrays, save_arrays
 from shopstrata.llm.toxicity import ToxicityModel
+from shopstrata.llm.whitening import Whitening
 from tests.llm.samples import prose
 from tests.support import frame, rows_of
 
@@ -16,8 +17,9 @@ MODELS = {
     "toxicity": (lambda rows: ToxicityModel.fit(rows, rows), ToxicityModel.score),
     "language": (LanguageModel.fit, LanguageModel.predict),
     "no language": (lambda rows: LanguageModel.fit(rows.limit(0)), LanguageModel.predict),
-    "likelihood": (lambda rows: TextModel.fit(rows, mixes=1, bits=8, head_size=20), TextModel.score),
+    "likelihood": (lambda rows: TextModel.fit(rows, mixes=1, bits=8, slot_bits=8), TextModel.score),
     "neighbours": (lambda rows: NeighbourIndex.build(rows, shard_rows=8, degree=4), NeighbourIndex.search),
+    "whitening": (Whitening.fit, Whitening.transform),
 }
 
 
