@@ -1,4 +1,4 @@
-"""The daily scoring run, and the backfill of past dates."""
+"""The daily scoring run, the backfill of past dates, and the test of stored scores against later orders."""
 
 import hashlib
 from collections.abc import Iterable
@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shopstrata.operators import rfm
+from shopstrata.operators.activity import score_backtest
 from shopstrata.operators.enrichment import enriched_products
 from shopstrata.operators.sales import product_catalog
 from shopstrata.session import run_together
 from shopstrata.sources.answers import known_answers
-from shopstrata.sources.history import stage_scores
+from shopstrata.sources.history import stage_scores, stored_dates
 from shopstrata.sources.shop import Shop
 from shopstrata.sources.warehouse import Change, Warehouse
-from shopstrata.tables import DATE, Field, Table
+from shopstrata.tables import DATE, RFM_SNAPSHOTS, Field, Table
 
 ENRICHED_PRODUCTS = "enriched_products"
 
@@ -125,3 +126,9 @@ def backfill_history(
                 stored = change.spark.range(1).select(F.explode(F.lit(dates[:stop])).alias("snapshot_date"))
                 change.put(_BACKFILLED, stored, f"{backfill}-{change.number + 1}")
     return dates[len(done) :]
+
+
+def backtest_history(warehouse: Warehouse, orders: DataFrame, as_of: date, horizon: int = 90) -> DataFrame:
+    """The :func:`score_backtest` of every stored date that lies at least ``horizon`` days before ``as_of``."""
+    dates = [day for day in stored_dates(warehouse) if (as_of - day).days >= horizon]
+    return score_backtest(warehouse.read(RFM_SNAPSHOTS, [day.isoformat() for day in dates]), orders, dates, horizon)

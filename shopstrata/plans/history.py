@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.functions.money import cents, total
-from shopstrata.jobs.scoring import backfill_history, run_scoring, stage_run
+from shopstrata.jobs.scoring import backfill_history, backtest_history, run_scoring, stage_run
 from shopstrata.operators import rfm
 from shopstrata.operators.checks import score_violations
 from shopstrata.operators.joins import labelled_union, union_all
@@ -69,6 +69,13 @@ def rfm_history_backfill(spark: SparkSession, data_dir: str, output_dir: str | N
     return read_history(warehouse)
 
 
+def rfm_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the year's month-end scores, and show per score how many buyers ordered again within 90 days."""
+    orders, warehouse = Export(spark, data_dir).orders, Warehouse(spark, output_dir)
+    backfill_history(orders, warehouse, MONTH_ENDS)
+    return backtest_history(warehouse, orders, YEAR_END)
+
+
 def snapshot_read(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the history before anything is stored, and then whole and for year end alone."""
     warehouse = Warehouse(spark, output_dir)

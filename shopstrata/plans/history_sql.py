@@ -38,6 +38,25 @@ RFM_SNAPSHOT_UPSERT = f"SELECT * FROM {sql.YEAR_END_SCORES} UNION ALL SELECT * F
 
 RFM_HISTORY_BACKFILL = f"SELECT * FROM {sql.history(*MONTH_ENDS)}"
 
+RFM_BACKTEST = f"""
+WITH followed AS (
+    SELECT snapshot_date, rfm_score, segment, sum(total_amount) AS spent
+    FROM {sql.history(*MONTH_ENDS)} h
+    LEFT JOIN {sql.VALID_ORDERS_TABLE} o
+        ON o.customer_id = h.customer_id AND order_date - snapshot_date BETWEEN 1 AND 90
+    WHERE DATE '2025-12-31' - snapshot_date >= 90
+    GROUP BY 1, 2, 3, h.customer_id
+), scores AS (
+    SELECT snapshot_date, rfm_score, segment, count(*) AS buyers, count(spent) AS responders,
+           coalesce(sum(spent), 0) AS later_revenue, responders / buyers AS response_rate
+    FROM followed GROUP BY 1, 2, 3
+)
+SELECT *, response_rate * sum(buyers) OVER that_day / nullif(sum(responders) OVER that_day, 0) AS lift,
+       sum(responders) OVER (that_day ORDER BY rfm_score DESC)
+           / nullif(sum(responders) OVER that_day, 0) AS captured_share
+FROM scores WINDOW that_day AS (PARTITION BY snapshot_date)
+"""
+
 SNAPSHOT_READ = f"""
 SELECT unnest(if(snapshot_date = DATE '2025-12-31', ['all', 'one_date'], ['all'])) AS request, *
 FROM {sql.DASHBOARD_HISTORY}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata.operators import accounts, baskets, cohorts, rfm, segments
+from shopstrata.operators import accounts, activity, baskets, cohorts, rfm, segments
 from shopstrata.plans.enrichment import product_enrichment
 from shopstrata.plans.year_end import DASHBOARD_DATES, MONTH_ENDS, PREVIOUS_YEAR_END, YEAR_END
 from shopstrata.sources.shop import Export
@@ -29,6 +29,17 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.retention(Export(spark, data_dir).orders)
 
 
+def daily_sales_indicators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish each day's orders, revenue and new buyers, and the active buyers of its trailing month and year."""
+    days = activity.daily_indicators(Export(spark, data_dir).orders)
+    return Warehouse(spark, output_dir).publish({"daily_sales_indicators": days})["daily_sales_indicators"]
+
+
+def time_to_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long first-time and repeat buyers take to order again, counting those who are not back yet."""
+    return activity.waits_for_next_order(Export(spark, data_dir).orders, YEAR_END)
+
+
 def win_back_audience(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the contact details of customers who dropped out of the best segments during the year."""
     shop = Export(spark, data_dir)

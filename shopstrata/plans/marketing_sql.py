@@ -150,3 +150,38 @@ FROM (
     GROUP BY 1, 2, 3
 )
 """
+
+DAILY_SALES_INDICATORS = f"""
+WITH days AS (
+    SELECT min(order_date) + unnest(range(max(order_date) - min(order_date) + 1))::INTEGER AS sales_date
+    FROM shop_orders
+), sold AS (
+    SELECT *, min(order_date) OVER (PARTITION BY customer_id) AS first_day FROM {sql.VALID_ORDERS_TABLE}
+)
+SELECT sales_date, count(*) FILTER (order_date = sales_date) AS order_count,
+       coalesce(sum(total_amount) FILTER (order_date = sales_date), 0) AS revenue,
+       (SELECT count(*) FROM shop_orders WHERE order_date = sales_date AND status = 'cancelled') AS cancelled_orders,
+       (sign(revenue) * ((abs(revenue * 200)::BIGINT + order_count) // nullif(2 * order_count, 0)))::BIGINT * 0.01
+           AS avg_basket,
+       count(DISTINCT customer_id) FILTER (first_day = sales_date) AS new_buyers,
+       coalesce(sum(total_amount) FILTER (order_date > sales_date - 30), 0) AS revenue_30d,
+       count(DISTINCT customer_id) FILTER (order_date > sales_date - 30) AS buyers_30d,
+       count(DISTINCT customer_id) AS buyers_365d
+FROM days LEFT JOIN sold ON order_date BETWEEN sales_date - 364 AND sales_date
+GROUP BY sales_date
+"""
+
+TIME_TO_NEXT_ORDER = f"""
+WITH waits AS (
+    SELECT if(row_number() OVER in_time = 1, 'first', 'repeat') AS stage, lead(order_date) OVER in_time AS next_day,
+           order_date
+    FROM (SELECT DISTINCT customer_id, order_date FROM {sql.VALID_ORDERS_TABLE} WHERE order_date <= DATE '2025-12-31')
+    WINDOW in_time AS (PARTITION BY customer_id ORDER BY order_date)
+), lengths AS (
+    SELECT stage, coalesce(next_day, DATE '2025-12-31') - order_date AS wait_days,
+           count(next_day) AS returned, count(*) - returned AS still_open
+    FROM waits GROUP BY 1, 2
+)
+SELECT *, product(1 - returned / waiting) OVER (PARTITION BY stage ORDER BY wait_days) AS share_not_back
+FROM (SELECT *, sum(returned + still_open) OVER (PARTITION BY stage ORDER BY wait_days DESC) AS waiting FROM lengths)
+"""
