@@ -18,7 +18,11 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A batch for Python is held several times outside the JVM's heap, which small executors cannot afford at 64 MB.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+
 _DEFAULT_SETTINGS = {
+    **SMALL_ARROW_BATCHES,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
