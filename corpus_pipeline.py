@@ -13,27 +13,26 @@ from pyspark.sql import functions as F
 
 from shopstrata.llm import decontamination, queries, simhash, substrings
 from shopstrata.operators.joins import spare_name
-from shopstrata.session import default_settings, materialise
+from shopstrata.session import SMALL_ARROW_BATCHES, default_settings, materialise
 
-# A batch is held several times outside the JVM's heap, which small executors cannot afford at Spark's 64 MB.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
 
+def in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make the session hand texts to Python in small batches, unless it has a size already.
 
-def stage(work: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Run the work at once, write its result to the shared folder as Parquet, and return that.
-
-    Meanwhile texts go to Python in small batches, unless the user has chosen a size.
+    Sessions of ``start_session`` have one, and :func:`run` lends one. Only a stage that is called by itself in
+    some other session sets it for good, because its result is computed after it has returned.
     """
 
-    @wraps(work)
-    def stored(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        with default_settings(spark, _SMALL_BATCHES):
-            return materialise(work(spark, docs, sf_dir), work.__name__, compression="zstd")
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        for key, value in SMALL_ARROW_BATCHES.items():
+            spark.conf.set(key, spark.conf.get(key, value))
+        return stage(spark, docs, sf_dir)
 
-    return stored
+    return configured
 
 
-@stage
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects. Each row is judged by its text alone; a null one is empty.
 
@@ -42,7 +41,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return queries.toxicity_model(spark, sf_dir).reject(docs, queries.TOXIC_FROM)
 
 
-@stage
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, of each group of near copies. Null and empty texts are one group.
 
@@ -51,7 +50,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
-@stage
+@in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that a smaller id holds, and bring ``n_chars`` up to date where that happened.
 
@@ -72,7 +71,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return kept.drop(*added, uncut).toDF(*docs.columns)
 
 
-@stage
+@in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item anywhere, however long they are.
 
@@ -81,7 +80,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return decontamination.decontaminate(docs, queries.read_table(spark, sf_dir, "benchmark"), queries.LEAK_ERROR_RATE)
 
 
-@stage
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence.
 
@@ -101,8 +100,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each reads the Parquet table that the one before it wrote."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again.
+
+    The session's settings are afterwards as they were.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = apply(spark, docs, sf_dir)
+    with default_settings(spark, SMALL_ARROW_BATCHES):
+        for name, stage in STAGES:
+            docs = materialise(stage(spark, docs, sf_dir), name)
     return docs

@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shopstrata.llm.queries import read_table
+from shopstrata.session import SMALL_ARROW_BATCHES, materialise
 from tests.llm.samples import documents, prose, with_clashes
 from tests.support import frame, rows_of
 
@@ -9,8 +10,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def stage_results(spark, docs, folder):
-    for _, stage in corpus_pipeline.STAGES:
-        yield (docs := stage(spark, docs, folder))
+    for name, stage in corpus_pipeline.STAGES:
+        yield (docs := materialise(stage(spark, docs, folder), name))
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_export):
@@ -51,20 +52,24 @@ def test_cutting_a_passage_does_not_hide_a_leak_from_the_next_stage(spark, tmp_p
     frame(spark, "item_id long, text string", [(1, item)]).write.parquet(f"{folder}/benchmark.parquet")
     earlier, own = f"{boilerplate} {' '.join(item.split()[:15])}", prose(3, 30)
     rows = [(1, earlier), (2, f"{boilerplate} {item}"), (3, f"{item} {own}")]
-    docs, before = with_clashes(documents(spark, rows), "uncut", "has_remnant"), spark.conf.getAll
+    docs = with_clashes(documents(spark, rows), "uncut", "has_remnant")
 
     cut = corpus_pipeline.cut_repeated_passages(spark, docs, folder)
     kept = corpus_pipeline.drop_benchmark_leaks(spark, cut, folder)
     assert rows_of(kept) == [(1, earlier, *docs.columns[2:]), (3, own, *docs.columns[2:])]
-    assert spark.conf.getAll == before
 
 
 def test_no_documents_pass_through_every_stage(spark, small_export):
     assert [kept.count() for kept in stage_results(spark, frame(spark, DOCUMENTS, []), small_export)] == 5 * [0]
 
 
-def test_most_of_the_sample_corpus_ends_up_in_sequences(spark, small_export):
-    packed = corpus_pipeline.run(spark, small_export)
+def test_most_of_the_sample_corpus_ends_up_in_sequences_and_no_setting_changes(spark, small_export):
+    session = spark.newSession()
+    for key in SMALL_ARROW_BATCHES:
+        session.conf.unset(key)
+    before = session.conf.getAll
+    packed = corpus_pipeline.run(session, small_export)
+    assert session.conf.getAll == before
     share = packed.select("doc_id").distinct().count() / read_table(spark, small_export, "documents").count()
     assert 0.7 < share < 0.95
     assert packed.where("length(ids) <> 4 * length OR offset + length > 4096").isEmpty()
