@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.llm.arrays import as_binaries, as_lists, offsets_of
+from shopstrata.llm.arrays import as_binaries, as_lists
 from shopstrata.llm.batches import map_texts, pieces, portions, struct_of
 from shopstrata.llm.maxent import FEATURES, MaxEnt, slots_of
 from shopstrata.llm.saving import load_arrays, save_arrays
@@ -33,7 +33,7 @@ END_TOKEN, UNKNOWN_TOKEN = 0, -1
 _LEARNING_RATE = 4
 _INITIAL_EVIDENCE = 20
 _PIECE_BYTES = 1 << 20
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 32 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
@@ -69,7 +69,8 @@ class TextModel:
         if classes % 2 or classes < 2:
             raise ValueError("The number of classes must be even and positive.")
         with _releasing_shuffles(docs.sparkSession):
-            tallies = docs.select("text").mapInArrow(_tally, "token long, count long")
+            # The tallies are partial sums already, so adding them again before the shuffle would save little.
+            tallies = docs.select("text").mapInArrow(_tally, "token long, count long").repartition("token")
             counts = materialise(tallies.groupBy("token").agg(F.sum("count").alias("count")), "counts")
             total, distinct = counts.selectExpr("zeroifnull(sum(count))", "count(*)").first()
             maxent = MaxEnt.from_frequencies(_slot_frequencies(counts, slot_bits), classes, bits)
@@ -101,13 +102,13 @@ class TextModel:
         Every row is scored by itself, whatever its id; other columns pass through unless they have one of
         those five names.
 
-        Texts are taken in blocks of about ``block_bytes``, and a block asks the count table once for each
-        different token in it. So no token is frequent in that join, and the blocks change no result.
+        Texts are taken in blocks of up to ``block_bytes`` and one text, and a block asks the count table once
+        for each different token in it. So no token is frequent in that join. The blocks change no result.
         """
         row, found = (spare_name(docs, name) for name in ("row", "found"))
         encoded = map_texts(_encode, "place long, codes binary, tokens array<long>", "text", size=block_bytes)
         stored = docs.withColumn(found, encoded).drop("text").withColumn(row, F.monotonically_increasing_id())
-        stored = materialise(stored, "tokens")
+        stored = materialise(stored, "tokens", compression="zstd")
 
         texts = stored.select(F.col(row).alias("row"), f"{found}.*").withColumn("block", F.expr("row - place"))
         asked = texts.select(F.col("row").alias("block"), F.posexplode("tokens").alias("code", "token"))
@@ -127,7 +128,8 @@ def tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_at_white_space(some, lower_ascii=True)
         hashes.append(words.hashes().view(np.int64))
         np.add.at(words_per_text, rows, words.per_text)
-    return np.insert(np.concatenate(hashes), np.cumsum(words_per_text), END_TOKEN), words_per_text + 1
+    hashes = np.concatenate(hashes)
+    return np.insert(hashes, np.cumsum(words_per_text), END_TOKEN), words_per_text + 1
 
 
 @contextmanager
@@ -166,7 +168,7 @@ def _mix(share: DataFrame, maxent: MaxEnt, evidence: np.ndarray, learners: int)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, known = MaxEnt(*common.value[0]), common.value[1]
-        model, own = start._replace(weights=start.weights.copy()), known.copy()
+        model, own = start.copy(), known.copy()
         for batch in batches:
             for (texts,) in portions(batch["text"]):
                 model.learn(*tokenise(texts), own, _LEARNING_RATE)

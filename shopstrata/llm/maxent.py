@@ -21,7 +21,8 @@ FEATURES = ((1,), (1, 2), (2,))
 
 _REACH = max(map(max, FEATURES))
 _BEFORE_TEXT = np.uint64(1 << 63)
-_TOKENS_PER_STEP = 2048
+_TOKENS_PER_STEP = 4096
+_CACHE_LINE = 64
 # Within this range no odds and no probability leave single precision.
 _LARGEST_LOGIT = 40
 
@@ -64,6 +65,13 @@ class MaxEnt(NamedTuple):
     def slot_bits(self) -> int:
         return (len(self.cells) - len(self.priors)).bit_length() - 1
 
+    def copy(self) -> "MaxEnt":
+        """The model with weights of its own. They start on a cache line, so that reading a row misses fewer."""
+        room = np.empty(self.weights.nbytes + _CACHE_LINE, np.uint8)
+        weights = np.ndarray(self.weights.shape, np.float32, room, offset=-room.ctypes.data % _CACHE_LINE)
+        weights[:] = self.weights
+        return self._replace(weights=weights)
+
     def log_gains(self, tokens: np.ndarray, per_text: np.ndarray) -> np.ndarray:
         """The natural logarithm of how much likelier the earlier tokens of its text make each token."""
         gains = np.zeros(len(tokens))
@@ -117,14 +125,13 @@ class MaxEnt(NamedTuple):
 
 
 def _add_rows(weights: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
-    """Add each step to its row. One step per row is added whole; only the others need slow scattered additions."""
-    places, chosen = np.arange(len(rows), dtype=np.int32), np.empty(len(weights), np.int32)
-    chosen[rows] = places
-    whole = chosen[rows] == places
-    single, others = np.flatnonzero(whole), np.flatnonzero(~whole)
-    sums, as_row = weights.take(rows[single], axis=0), f"V{weights.strides[0]}"
-    sums += steps.take(single, axis=0)
-    weights.view(as_row).put(rows[single], sums.view(as_row))
+    """Add each step to its row. A row's last step is added whole; only the others need slow scattered additions."""
+    sums, as_row = weights.take(rows, axis=0), f"V{weights.strides[0]}"
+    sums += steps
+    weights.view(as_row).put(rows, sums.view(as_row))
+    places, last = np.arange(len(rows), dtype=np.int32), np.empty(len(weights), np.int32)
+    last.put(rows, places)
+    others = np.flatnonzero(last[rows] != places)
 
     # Adding pairs of weights as complex numbers halves the scattered additions.
     pairs = weights.view(np.complex64)
