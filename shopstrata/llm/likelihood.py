@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.llm.arrays import as_binaries, as_lists
@@ -26,7 +26,7 @@ from shopstrata.llm.saving import load_arrays, save_arrays
 from shopstrata.llm.sums import BLOCK_COLUMNS, as_blocks, collect_sums
 from shopstrata.llm.words import raw_bytes, split_at_white_space
 from shopstrata.operators.joins import spare_name
-from shopstrata.session import materialise
+from shopstrata.session import materialise, shuffle_partitions
 
 END_TOKEN, UNKNOWN_TOKEN = 0, -1
 
@@ -34,6 +34,8 @@ _LEARNING_RATE = 4
 _INITIAL_EVIDENCE = 20
 _PIECE_BYTES = 1 << 20
 _BLOCK_BYTES = 32 << 20
+# monotonically_increasing_id keeps the partition's number above this many bits.
+_ROW_BITS = 33
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
@@ -112,9 +114,8 @@ class TextModel:
 
         texts = stored.select(F.col(row).alias("row"), f"{found}.*").withColumn("block", F.expr("row - place"))
         asked = texts.select(F.col("row").alias("block"), F.posexplode("tokens").alias("code", "token"))
-        known = asked.join(self.counts, "token").groupBy("block")
+        blocks = _by_block(texts.select("block", "row", "codes")).cogroup(_by_block(asked.join(self.counts, "token")))
         model = docs.sparkSession.sparkContext.broadcast((self.train_tokens, self.distinct_tokens, *self.maxent))
-        blocks = texts.select("block", "row", "codes").groupBy("block").cogroup(known)
         scores = blocks.applyInArrow(lambda rows, counts: _score(rows, counts, *model.value), f"row long, {_SCORES}")
 
         scored = stored.drop(found).join(scores.select("row", F.struct("*")).toDF(row, found), row)
@@ -188,6 +189,12 @@ def _mix(share: DataFrame, maxent: MaxEnt, evidence: np.ndarray, learners: int)
     maxent.weights[:] += sums[:, :-1]
 
 
+def _by_block(rows: DataFrame) -> GroupedData:
+    """Blocks are few and large, so they are dealt out by the partition that they came from. A hash would be uneven."""
+    dealt = rows.withColumn("source", F.shiftright("block", _ROW_BITS).cast("int"))
+    return dealt.repartitionById(shuffle_partitions(rows.sparkSession), "source").groupBy("source", "block")
+
+
 def _encode(texts: pa.Array) -> pa.StructArray:
     """A block's different tokens, held by its first text, and each text as their numbers."""
     tokens, per_text = tokenise(texts)

@@ -76,9 +76,9 @@ class MaxEnt(NamedTuple):
         """The natural logarithm of how much likelier the earlier tokens of its text make each token."""
         gains = np.zeros(len(tokens))
         for places, cells, rows in self._choices(tokens, per_text):
-            chances = self._chances(cells, rows)[np.arange(len(cells)), cells % self.priors.shape[1]]
+            odds, totals, chosen = self._odds(cells, rows)
             priors = np.maximum(self.priors.take(cells), -_LARGEST_LOGIT)
-            np.add.at(gains, places, np.log(chances, dtype=float) - priors)
+            np.add.at(gains, places, (np.log(odds.take(chosen) / totals) - priors).astype(float))
         return gains
 
     def learn(self, tokens: np.ndarray, per_text: np.ndarray, evidence: np.ndarray, rate: float) -> None:
@@ -87,12 +87,13 @@ class MaxEnt(NamedTuple):
         ``evidence`` holds each row's sum of squared gradients. Steps are divided by it, as in Newton's method.
         """
         for _, cells, rows in self._choices(tokens, per_text):
-            errors = self._chances(cells, rows)
-            errors[np.arange(len(cells)), cells % self.priors.shape[1]] -= 1
+            errors, totals, chosen = self._odds(cells, rows)
+            errors /= totals[:, None]
+            errors.ravel()[chosen] -= 1
             squares = np.einsum("ij,ij->i", errors, errors)
             for feature_rows in rows:
                 np.add.at(evidence, feature_rows, squares)
-                _add_rows(self.weights, feature_rows, errors * (-rate / evidence[feature_rows])[:, None])
+                _add_rows(self.weights, feature_rows, errors * (-rate / evidence.take(feature_rows))[:, None])
 
     def _choices(self, tokens: np.ndarray, per_text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """In batches that mix the texts, every choice to be made: the token's place, the cell and the weight rows."""
@@ -108,20 +109,21 @@ class MaxEnt(NamedTuple):
 
     def _paths(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All choices that lead to the slots: for which of them each is made, and its cell."""
-        levels = [(np.arange(len(slots)), self.cells[slots])]
+        levels = [(np.arange(len(slots)), self.cells.take(slots))]
         while len(owners := levels[-1][0]):
             classes = levels[-1][1] // self.priors.shape[1]
-            below_top = classes < len(self.priors) - 1
-            levels.append((owners[below_top], self.cells[classes[below_top] + (1 << self.slot_bits)]))
+            below_top = np.flatnonzero(classes < len(self.priors) - 1)
+            levels.append((owners.take(below_top), self.cells.take(classes.take(below_top) + (1 << self.slot_bits))))
         return tuple(map(np.concatenate, zip(*levels)))
 
-    def _chances(self, cells: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        logits = self.priors.take(cells // self.priors.shape[1], axis=0)
+    def _odds(self, cells: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each choice the odds of all outcomes and their sum, and where in all the odds the right outcome is."""
+        width = self.priors.shape[1]
+        logits = self.priors.take(softmaxes := cells // width, axis=0)
         for feature_rows in rows:
             logits += self.weights.take(feature_rows, axis=0)
         odds = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
-        odds /= np.einsum("ij->i", odds)[:, None]
-        return odds
+        return odds, np.einsum("ij->i", odds), cells + (np.arange(len(cells)) - softmaxes) * width
 
 
 def _add_rows(weights: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
