@@ -40,6 +40,17 @@ def repair_conversations(rows: DataFrame, turns_per_part: int = TURNS_PER_PART)
     return chosen.select("conv_id", "part", "parts", _edited().alias("turns"), "edits.audit", "edits.cost", "findings")
 
 
+def repaired_rows(repaired: DataFrame) -> DataFrame:
+    """The repaired turns as rows: ``conv_id``, ``turn``, numbered anew from 0, ``role``, ``text`` and ``edit``."""
+    keyed, size = repaired.select("*", conversation_key()), F.size("turns")
+    earlier = F.sum(size).over(Window.partitionBy("key").orderBy("part")) - size
+    starts = keyed.where("parts > 1").select("key", "part", earlier.alias("start"))
+    long = keyed.where("parts > 1").join(starts, ["key", "part"])
+    parts = keyed.where("parts = 1").withColumn("start", F.lit(0)).unionByName(long)
+    turns = parts.select("conv_id", "start", F.posexplode("turns").alias("place", "said"))
+    return turns.selectExpr("conv_id", "start + place turn", "said.role", "said.text", "said.edit")
+
+
 def repair_report(repaired: DataFrame, with_digest: bool = False) -> DataFrame:
     """Per conversation its ``gaps``, each of ``FAULTS``, its ``illegal`` pairs of roles, ``cost`` and ``audit``.
 

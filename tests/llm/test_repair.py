@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from shopstrata.llm.alignment import Aligner, cheapest_edits
 from shopstrata.llm.queries import repair_digests
-from shopstrata.llm.repair import repair_conversations, repair_report
+from shopstrata.llm.repair import repair_conversations, repair_report, repaired_rows
 from tests.llm.samples import ODD_TEXTS, TURNS, sha256, turns_by_conversation, with_clashes
 from tests.support import frame, in_order, listed, rows_of
 
@@ -115,6 +115,14 @@ def test_reports_equal_the_plain_ones_whether_or_not_conversations_are_split(spa
     assert rows_of(report) == in_order(plain_report(*each) for each in turns_by_conversation(rows).items())
 
 
+def test_repaired_rows_are_numbered_through_the_parts_and_alternate(spark):
+    rows = [*((None, turn, "user", f"Line {turn}.") for turn in range(9)), (2, 5, "assistant", "Alone.")]
+    found = rows_of(repaired_rows(repair_conversations(frame(spark, TURNS, rows), turns_per_part=4)))
+    assert [row[:3] for row in found[:-2]] == [(None, turn, ROLES["ua"[turn % 2]]) for turn in range(10)]
+    assert [row[3] for row in found if row[3]] == [row[3] for row in rows]
+    assert found[-2:] == [(2, 0, "user", "", "I"), (2, 1, "assistant", "Alone.", "K")]
+
+
 def test_an_expected_conversation_without_rows_is_reported_as_empty(spark):
     nothing, expected = frame(spark, TURNS, []), frame(spark, "conv_id long", [(4,), (4,)])
     assert repair_conversations(nothing).count() == 0
