@@ -70,7 +70,14 @@ def register(spark: SparkSession) -> None:
     """Make ``format("warc")`` known to the session, and let Python sources take over predicates."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     default = spark._jsparkSession.sessionState().newHadoopConf().get("fs.defaultFS")
-    spark.dataSource.register(type(WarcSource.__name__, (WarcSource,), {"default_file_system": default}))
+    # Spark looks for a source of the same name in the thread's active session, which need not be this one.
+    sessions = spark._jvm.org.apache.spark.sql.classic.SparkSession
+    active = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        spark.dataSource.register(type(WarcSource.__name__, (WarcSource,), {"default_file_system": default}))
+    finally:
+        sessions.setActiveSession(active.get() if active.isDefined() else None)
 
 
 def qualified(location: str, default_file_system: str) -> str:
