@@ -13,15 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shopstrata.llm.arrays import as_binaries, offsets_of, owners_of, ranges
 from shopstrata.llm.batches import portions, valid_text
 from shopstrata.llm.tokens import ID_TYPE, Encoder
-from shopstrata.operators.joins import lookup_join
+from shopstrata.operators.joins import lookup_join, spare_name
 from shopstrata.session import materialise
 
 # Pools of tiny documents are bounded by their number of pieces rather than by their tokens.
@@ -42,9 +40,9 @@ class Part(NamedTuple):
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096) -> DataFrame:
     """Each document's ids, followed by ``end_id``, cut after every ``capacity`` of them.
 
-    A piece has ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens`` and
-    ``ids``. A null or empty text gives ``end_id`` alone, and a long one is encoded whole. Every row is
-    a document of its own, even with a null or repeated id. Other columns are ignored.
+    A piece has ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens``, ``ids``
+    and their checksum ``ids_crc32``. A null or empty text gives ``end_id`` alone, and a long one is encoded
+    whole. Every row is a document of its own, even with a null or repeated id. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
@@ -59,7 +57,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
                 yield _pieces(owners, np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
 
     texts = docs.select(valid_text(), F.col("doc_id").cast("long"))
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    pieces = texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def place(pieces: DataFrame, capacity: int = 4096, windows_per_pool: int = 1024, padding: float = 0.01) -> DataFrame:
@@ -69,46 +68,58 @@ def place(pieces: DataFrame, capacity: int = 4096, windows_per_pool: int = 1024,
     ``windows_per_pool`` windows, which mixes the sources and makes the layout independent of the input's
     order. Pieces that many rows repeat are dealt by row number instead, so they cannot overfill a pool.
 
-    Each pool is packed by :func:`fill_windows`. A piece that it cuts comes back as several rows, each with
-    its own ``start``, ``length`` and binary ``ids``, if there are any, and with the other columns unchanged.
+    Each pool is packed by :func:`fill_windows`, which sees only the lengths. A piece that it cuts comes back as
+    several rows, each with its own ``start`` and ``length``, and ``ids`` and ``ids_crc32`` if there are any.
+    Other columns stay as they are. Only if the result's ids are read are those of whole pieces shuffled.
 
     Sequence ids are unique but have gaps. Equal lengths are ordered by id and start. No pieces give no
     rows, and a piece longer than ``capacity`` is an error.
     """
-    part = F.col("piece").withField("start", F.expr("piece.start + skip")).withField("length", F.col("length"))
+    pieces, row = pieces.drop("sequence_id", "offset"), spare_name(pieces, "row")
+    stored = materialise(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces", compression="zstd")
+    narrow = stored.select("doc_id", "start", "length", F.col(row).alias("row"))
+    layout = materialise(_layout(narrow, capacity, windows_per_pool, padding), "layout")
+
+    name = spare_name(stored, "spot")
+    spot, sides = F.col(name), (layout.where("NOT cut"), materialise(layout.where("cut"), "cuts"))
+    whole, parts = (stored.join(side.select("row", F.struct("*")).toDF(row, name), row) for side in sides)
+    parts = parts.withColumns({"start": F.col("start") + spot.skip, "length": spot.length})
     if ("ids", "binary") in pieces.dtypes:
-        first, size = (F.col(name).cast("int") * ID_TYPE.itemsize for name in ("skip", "length"))
-        part = part.withField("ids", F.substring("piece.ids", first + 1, size))
+        skipped, size = (tokens.cast("int") * ID_TYPE.itemsize for tokens in (spot.skip, spot.length))
+        parts = parts.withColumn("ids", F.substring("ids", skipped + 1, size))
+        parts = parts.withColumn("ids_crc32", F.crc32("ids")) if "ids_crc32" in pieces.columns else parts
+    return whole.union(parts).withColumns({"sequence_id": spot.sequence_id, "offset": spot.offset}).drop(row, name)
 
-    pieces = pieces.drop("sequence_id", "offset").select("doc_id", "start", "length", F.struct("*").alias("piece"))
-    stored = materialise(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces", compression="zstd")
-    count, tokens, longest = stored.agg(F.count("*"), F.sum("length"), F.max("length")).fillna(0).first()
+
+def _layout(pieces: DataFrame, capacity: int, windows_per_pool: int, padding: float) -> DataFrame:
+    """For each ``row``, or for each of its parts if it is ``cut``, where it goes."""
+    count, tokens, longest = pieces.agg(F.count("*"), F.sum("length"), F.max("length")).fillna(0).first()
     if longest > capacity:
         raise ValueError(f"A piece of {longest} tokens does not fit a window of {capacity}.")
     pools = max(1, math.ceil(max(tokens / capacity, count / _PIECES_PER_WINDOW) / windows_per_pool))
 
-    keyed = stored.withColumn("key", F.xxhash64("doc_id", "start"))
+    keyed = pieces.withColumn("key", F.xxhash64("doc_id", "start"))
     repeated = materialise(keyed.groupBy("key").count().where(F.col("count") > _PIECES_PER_WINDOW), "repeated")
     keyed = lookup_join(keyed, repeated, "key", "left", spread_by="row")
     dealt = keyed.withColumn("pool", F.expr(f"int(pmod(if(count IS NULL, key, xxhash64(row)), {pools}))"))
 
     def pack(members: pa.Table) -> pa.Table:
-        order = pc.sort_indices(members, [(name, "ascending") for name in ("doc_id", "start", "length")])
-        windows = fill_windows(members["length"].take(order).to_pylist(), capacity, padding)
+        members = members.sort_by([(name, "ascending") for name in ("doc_id", "start", "length")])
+        windows = fill_windows(members["length"].to_pylist(), capacity, padding)
         (positions, skips, lengths), sizes = np.concatenate(windows).T, np.array(list(map(len, windows)))
         before = offsets_of(lengths)
-        layout = {
+        spots = {
+            "row": members["row"].take(positions),
+            "cut": lengths < members["length"].to_numpy()[positions],
             "skip": skips,
             "length": lengths,
             "sequence_id": owners_of(sizes) * pools + members["pool"][0].as_py(),
             "offset": before[:-1] - np.repeat(before[offsets_of(sizes)[:-1]], sizes),
         }
-        return pa.table({"piece": members["piece"].take(order.take(positions)), **layout})
+        return pa.table(spots)
 
-    layout = StructType.fromDDL("skip long, length long, sequence_id long, offset long")
     pooled = dealt.repartitionById(pools, "pool").groupBy("pool")
-    placed = pooled.applyInArrow(pack, StructType([stored.schema["piece"], *layout]))
-    return placed.withColumn("piece", part).select("piece.*", "sequence_id", "offset")
+    return pooled.applyInArrow(pack, "row long, cut boolean, skip long, length long, sequence_id long, offset long")
 
 
 def assemble(placed: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:

@@ -44,8 +44,7 @@ def placed_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     The folder of the vocabulary defaults to ``TOKENIZER_DIR``.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = packing.cut_into_pieces(docs, tokenizer, END_ID, SEQUENCE_TOKENS)
-    return packing.place(pieces, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+    return packing.place(packing.cut_into_pieces(docs, tokenizer, END_ID, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -75,13 +76,13 @@ def test_documents_of_middling_length_leave_little_padding_and_are_seldom_cut(sp
     draw = random.Random(0)
     docs = {doc_id: draw.randbytes(4 * draw.randint(shortest, longest)) for doc_id in range(400)}
     pieces = frame(spark, f"{PIECES}, ids binary", [(doc_id, 0, len(ids) // 4, ids) for doc_id, ids in docs.items()])
-    placed = rows_of(place(pieces))
+    placed = rows_of(place(pieces.selectExpr("*", "crc32(ids) ids_crc32")))
 
     restored, filled = dict.fromkeys(docs, b""), Counter()
-    for doc_id, start, length, ids, _, _ in placed:
-        assert (4 * start, 4 * length) == (len(restored[doc_id]), len(ids))
+    for doc_id, start, length, ids, checksum, _, _ in placed:
+        assert (4 * start, 4 * length, checksum) == (len(restored[doc_id]), len(ids), zlib.crc32(ids))
         restored[doc_id] += ids
-    for sequence_id, offset, length in sorted((row[4], row[5], row[2]) for row in placed):
+    for sequence_id, offset, length in sorted((*row[-2:], row[2]) for row in placed):
         assert offset == filled[sequence_id]
         filled[sequence_id] += length
     assert restored == docs and len(placed) < 2.2 * len(docs)
