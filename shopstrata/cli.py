@@ -115,7 +115,7 @@ def merge(call: Invocation) -> None:
 
 def delete(call: Invocation) -> None:
     """Delete orders together with their lines."""
-    order_ids = call.spark.range(1).select(F.explode(F.lit(call.options.order_ids)).alias("order_id"))
+    order_ids = call.spark.createDataFrame(zip(call.options.order_ids), "order_id long")
     upkeep.delete_orders(call.updated_shop, call.warehouse, order_ids)
 
 
