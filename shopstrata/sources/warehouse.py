@@ -17,7 +17,6 @@ from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopstrata.session import hadoop_path, run_together, scratch_folder
