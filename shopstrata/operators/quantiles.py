@@ -99,8 +99,11 @@ def with_quintiles_sql(table: str, measures: Sequence[str], tie_breaker: str, ru
     """:func:`with_quintiles` over a whole table as one statement, for views that must follow their tables.
 
     A statement cannot loop, so it always narrows three times. That bounds a tie over any 64-bit ids.
+    Nor can it store anything, so the passes share one shuffle of the measures instead of each computing ``table``.
     """
-    values = f"(SELECT {', '.join(_unpivoted(measures, tie_breaker))} FROM {table})"
+    columns = ", ".join(f"`{name}`" for name in (tie_breaker, *measures))
+    shuffled = f"(SELECT /*+ REBALANCE(`{tie_breaker}`) */ {columns} FROM {table})"
+    values = f"(SELECT {', '.join(_unpivoted(measures, tie_breaker))} FROM {shuffled})"
     brackets = _first_brackets(values, (), rule, QUINTILES)
     for last in (False, False, False, True):
         members = f"(SELECT /*+ BROADCAST(brackets) */ * FROM {values} JOIN ({brackets}) brackets USING (measure))"

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from shopstrata.jobs.reporting import register_scored_customers
 from shopstrata.operators import rfm
 from shopstrata.operators.quantiles import EQUAL_COUNT, INTERPOLATED, MOST_SORTED, WHOLE_TABLE, cut_points
 from shopstrata.plans import dashboard, enrichment, loads, marketing, reports
@@ -26,6 +27,12 @@ def test_the_mean_revenue_reuses_the_shuffle_of_the_orders(spark, small_export):
     assert "ReusedExchange" in executed_plan(reports.above_average_customers(spark, small_export))
 
 
+def test_the_passes_of_the_scored_view_share_one_join_with_the_customers(spark, small_export):
+    with settings(spark, NO_BROADCASTS):
+        plan = executed_plan(register_scored_customers(Export(spark, small_export)))
+    assert 1 <= len(re.findall(r"Join \[customer_id", plan)) <= 2
+
+
 def test_no_task_gets_a_large_tie_even_among_huge_consecutive_ids(spark):
     size, first_id, tie = 1_200_000, 1_700_000_000_000_000_000, 300_001
     rows = spark.range(size, numPartitions=2).selectExpr(f"id + {first_id} key", f"if(id % 3 = 0, {tie}, id) amount")
