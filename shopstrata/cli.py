@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.functions.dates import month_ends
 from shopstrata.functions.segments import SEGMENTS, register_segment_function
-from shopstrata.jobs import application, dashboard, loads, lookups, reporting, scoring, upkeep
+from shopstrata.jobs import application, dashboard, erasure, loads, lookups, reporting, scoring, upkeep
 from shopstrata.operators import maintenance
 from shopstrata.plans.catalogue import all_queries
 from shopstrata.session import start_session
@@ -119,6 +119,15 @@ def delete(call: Invocation) -> None:
     upkeep.delete_orders(call.updated_shop, call.warehouse, order_ids)
 
 
+def erase(call: Invocation) -> None:
+    """Erase the names, contact details and scores of the customers who have been silent since a day."""
+    target = Warehouse(call.spark, call.options.into) if call.options.into else call.warehouse
+    erased = erasure.erase_silent_customers(call.updated_shop, target, call.options.cut_off)
+    print(f"Erased {erased.count()} customers in {target.root}.")
+    if folders := erasure.earlier_copies(target):
+        print("Their earlier values stay on disk until these folders are cleared:", *folders, sep="\n")
+
+
 def totals(call: Invocation) -> None:
     """Set every order's total to the sum of its lines."""
     corrected = upkeep.synchronise_order_totals(call.updated_shop, call.warehouse)
@@ -245,6 +254,10 @@ def parser() -> argparse.ArgumentParser:
     for job in (reports, everything):
         command(job)("--date", **day)
 
+    option = command(erase)
+    option("cut_off", type=date.fromisoformat, help="customers who signed up or ordered from this day on are kept")
+    option("--into", metavar="FOLDER", help="write the erased customers and history to this new warehouse instead")
+
     option = command(lookup)
     option("endpoint", help="address of the search service")
     option("--connections", type=int, default=ProductSearch.connections)

@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.jobs import loads, upkeep
+from shopstrata.jobs.erasure import erase_silent_customers
+from shopstrata.jobs.scoring import backfill_history
 from shopstrata.operators import maintenance
-from shopstrata.plans.year_end import JANUARY_DELIVERY
-from shopstrata.sources.shop import Export
+from shopstrata.operators.erasure import silent_customers, with_erased
+from shopstrata.plans.year_end import DASHBOARD_DATES, JANUARY_DELIVERY
+from shopstrata.session import scratch_scope
+from shopstrata.sources.history import read_history
+from shopstrata.sources.shop import Export, Overlay
 from shopstrata.sources.warehouse import Warehouse
 from shopstrata.tables import CATEGORIES, CUSTOMERS, PRODUCTS
 
 FIRST_TRADING_DAY = date(2023, 1, 1)
+ERASURE_CUT_OFF = date(2024, 1, 1)
 
 
 def order_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,6 +64,25 @@ def restricted_delete(spark: SparkSession, data_dir: str, output_dir: str | None
     return decisions.withColumn("table_name", F.concat(F.lit("shop_"), "table_name"))
 
 
+def customer_erasure(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Erase the customers who have been silent for two years, and show what is then stored of every customer.
+
+    The customers and two dates of scores are stored in a scratch warehouse and erased into another. The first
+    is removed at once, so no earlier copy is left.
+    """
+    shop, warehouse = Export(spark, data_dir), Warehouse(spark, output_dir)
+    with scratch_scope(spark):
+        original = Warehouse(spark)
+        original.replace({CUSTOMERS: shop.customers})
+        backfill_history(shop.orders, original, DASHBOARD_DATES)
+        erase_silent_customers(Overlay(original.current(), shop), warehouse, ERASURE_CUT_OFF)
+
+    customers, history = warehouse.customers, read_history(warehouse)
+    kept = history.groupBy("customer_id").agg(F.expr("count(*) history_rows"), F.expr("sum(rfm_score) history_score"))
+    marked = with_erased(customers, silent_customers(customers, shop.orders, ERASURE_CUT_OFF))
+    return marked.join(kept, "customer_id", "left").fillna(0, ["history_rows", "history_score"])
+
+
 def stored_tables_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored rows that break a relationship, a unique text or an order's total."""
     return maintenance.audit(Export(spark, data_dir).read_all())

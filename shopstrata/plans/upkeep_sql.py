@@ -76,3 +76,18 @@ SELECT customer_id, n.last_order_date, coalesce(n.frequency, 0) AS frequency, co
 FROM {sql.measures("2026-01-31", sql.MERGED_ORDERS)} n FULL JOIN {sql.measures("2026-01-31")} o USING (customer_id)
 WHERE n.last_order_date IS DISTINCT FROM o.last_order_date OR frequency_change <> 0 OR monetary_change <> 0
 """
+
+CUSTOMER_ERASURE = f"""
+WITH judged AS (
+    SELECT *, coalesce(signup_date < DATE '2024-01-01', false) AND NOT EXISTS (
+        SELECT 1 FROM shop_orders o WHERE o.customer_id = c.customer_id AND order_date >= DATE '2024-01-01'
+    ) AS erased
+    FROM shop_customers c
+),
+scored AS (SELECT customer_id, count(*) AS dates, sum(rfm_score) AS points FROM {sql.DASHBOARD_HISTORY} GROUP BY 1)
+SELECT customer_id, if(erased, '', last_name) AS last_name, if(erased, '', first_name) AS first_name,
+       if(erased, customer_id || '@erased.invalid', email) AS email, if(erased, NULL, phone) AS phone, city,
+       if(erased, NULL, postal_code) AS postal_code, signup_date, erased,
+       if(erased, 0, coalesce(dates, 0)) AS history_rows, if(erased, 0, coalesce(points, 0)) AS history_score
+FROM judged LEFT JOIN scored USING (customer_id)
+"""

@@ -70,6 +70,12 @@ def upsert_scores(warehouse: Warehouse, scores: DataFrame, customers: DataFrame
         stage_scores(change, scores, customers)
 
 
+def replace_history(change: Change, scores: DataFrame) -> None:
+    """Make ``scores`` the whole history as part of ``change``. A date without any is no longer stored."""
+    change.drop(RFM_SNAPSHOTS)
+    change.put_split(RFM_SNAPSHOTS, scores, _by_date_and_segment)
+
+
 def _by_date_and_segment(scores: DataFrame, folder: str) -> None:
     in_order = scores.withColumn("part", F.col("snapshot_date")).sortWithinPartitions("part", "segment", "recency")
     in_order.write.partitionBy("part").options(**_SMALL_ROW_GROUPS).parquet(folder)
