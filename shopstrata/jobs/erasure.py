@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from shopstrata.operators.erasure import anonymised, silent_customers
-from shopstrata.session import materialise, run_together
+from shopstrata.session import hadoop_path, materialise, run_together
 from shopstrata.sources.history import replace_history
 from shopstrata.sources.shop import Shop
 from shopstrata.sources.warehouse import Warehouse
@@ -37,5 +37,10 @@ def erase_silent_customers(shop: Shop, warehouse: Warehouse, cut_off: date) -> D
 
 def earlier_copies(warehouse: Warehouse) -> list[str]:
     """The replaced or never committed folders of the customers and the history, for a retention job to clear."""
+
+    def holds_data(folder: str) -> bool:
+        files, path = hadoop_path(warehouse.spark, folder)
+        return files.getContentSummary(path).getLength() > 0
+
     tables = tuple(f"{warehouse.root}/tables/{table.name}/" for table in (CUSTOMERS, RFM_SNAPSHOTS))
-    return [folder for folder in warehouse.unused_folders() if folder.startswith(tables)]
+    return [folder for folder in warehouse.unused_folders() if folder.startswith(tables) and holds_data(folder)]
