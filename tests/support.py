@@ -100,7 +100,9 @@ def rows_shuffled(spark: SparkSession):
     written, store = [], spark.sparkContext._jsc.sc().statusStore()
     with stages_run(spark) as stages:
         yield written
-    written += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+    # Skipped stages write nothing, and in a long session Spark may forget them at any moment.
+    known = filter(None, map(spark.sparkContext.statusTracker().getStageInfo, stages))
+    written += [store.lastStageAttempt(info.stageId).shuffleWriteRecords() for info in known if info.numCompletedTasks]
 
 
 def duck(export: str) -> duckdb.DuckDBPyConnection:
