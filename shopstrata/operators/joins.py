@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.operators.bloom import possibly_among
+from shopstrata.operators.spans import within_spans
 from shopstrata.session import shuffle_partitions
 
 _SAMPLE_SHARE = 0.01
@@ -111,12 +112,15 @@ def batch_join(
 ) -> DataFrame:
     """A :func:`lookup_join` of a batch that names only a small share of the stored keys.
 
-    Where neither side can be broadcast, a Bloom filter of the batch's keys keeps nearly all other stored
-    keys out of the shuffle. The join itself stays exact.
+    Of a large stored table, only the stretches around the batch's ids are read. Where neither side can be
+    broadcast, a Bloom filter of the batch's keys keeps nearly all other stored keys out of the shuffle.
+    The join itself stays exact.
     """
     sent = batch if profile is None else profile
-    if not fits_broadcast(stored) and not fits_broadcast(sent):
-        stored = narrowed_to(stored, [on], sent)
+    if not fits_broadcast(stored):
+        stored = within_spans(stored, on, sent)
+        if not fits_broadcast(sent):
+            stored = narrowed_to(stored, [on], sent)
     return lookup_join(batch, stored, on, how, spread_by=spread_by, profile=profile)
 
 

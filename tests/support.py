@@ -94,15 +94,24 @@ def rows_per_task(spark: SparkSession):
             largest.append(summary.get().shuffleReadMetrics().readRecords().apply(0))
 
 
-@contextmanager
 def rows_shuffled(spark: SparkSession):
     """Yields a list that gets, for each stage of the block, the rows that it wrote to a shuffle."""
-    written, store = [], spark.sparkContext._jsc.sc().statusStore()
+    return _stage_metric(spark, "shuffleWriteRecords")
+
+
+def rows_read(spark: SparkSession):
+    """Yields a list that gets, for each stage of the block, the rows that it read from its sources."""
+    return _stage_metric(spark, "inputRecords")
+
+
+@contextmanager
+def _stage_metric(spark: SparkSession, name: str):
+    values, store = [], spark.sparkContext._jsc.sc().statusStore()
     with stages_run(spark) as stages:
-        yield written
+        yield values
     # Skipped stages write nothing, and in a long session Spark may forget them at any moment.
     known = filter(None, map(spark.sparkContext.statusTracker().getStageInfo, stages))
-    written += [store.lastStageAttempt(info.stageId).shuffleWriteRecords() for info in known if info.numCompletedTasks]
+    values += [getattr(store.lastStageAttempt(info.stageId), name)() for info in known if info.numCompletedTasks]
 
 
 def duck(export: str) -> duckdb.DuckDBPyConnection:
