@@ -23,13 +23,16 @@ REFUSED_CHANGES = Table("refused_changes", *ORDER_CHANGES.fields)
 
 _CHILD_OF = {field.parent: table for table in SHOP_TABLES for field in table.references}
 _CORRECTED_ORDERS = Table(ORDERS.name, *ORDERS.fields, Field("correction", MONEY))
+# Delivered lines go into the buckets once they make files of this share of the full size.
+_FILLING_FOR_LINES = 1 / 16
 
 
 def synchronise_order_totals(shop: Shop, warehouse: Warehouse) -> DataFrame:
     """Store every order with the sum of its lines as its total, and return them with the ``correction``.
 
     The correction is kept as a further column in the files, which readers of the orders skip. In place,
-    each task reads, adds up and writes one bucket, and only loose rows are shuffled.
+    each task reads, adds up and writes one bucket, and only loose rows are shuffled. Deliveries are moved into
+    the buckets in the same commit as they pile up, so that shuffle does not grow with the shop's age.
     """
     with warehouse.change() as change, _orders_with_lines(shop, change) as (orders, lines):
         like, synchronised = shop.orders, maintenance.synchronised_totals(orders, *lines)
@@ -46,6 +49,7 @@ def _orders_with_lines(shop: Shop, change: Change) -> Iterator[tuple[DataFrame,
         yield shop.orders, [shop.order_lines]
         return
     order_layout.take_in_loose(change, ORDERS)
+    order_layout.take_in_loose(change, ORDER_LINES, _FILLING_FOR_LINES)
     with (
         order_layout.in_buckets(change, ORDERS) as orders,
         order_layout.in_buckets(change, ORDER_LINES) as lines,

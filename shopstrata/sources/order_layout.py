@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.operators.joins import narrowed_to
 from shopstrata.operators.ranges import MOST_RANGES, range_bounds, with_range
+from shopstrata.operators.spans import within_spans
 from shopstrata.session import run_together, scratch_folder, shuffle_partitions
 from shopstrata.sources.shop import Shop
 from shopstrata.sources.warehouse import BASE_PART, Change, Version
@@ -30,6 +31,7 @@ ROWS_PER_PART_SETTING = "spark.shopstrata.orders.rowsPerPart"
 
 _ROWS_PER_PART = 1 << 23
 _BUCKETED_PART = re.compile(r"[0-9a-f]{12}-range\d+-bucket\d+of(\d+)")
+_PART_OF_HUGE_ORDERS = re.compile(r"[0-9a-f]{12}-large")
 _FOLDER_OF_PART = r"tables/[^/]+/[0-9a-f]{32}(?:/part=[^/]+)?"
 # Bounds are drawn this many times finer than parts, so that an order as large as a part shows among them twice.
 _BOUNDS_PER_PART = 2
@@ -47,9 +49,8 @@ def add(change: Change, contents: Mapping[Table, DataFrame], like: Mapping[Table
     enough buckets to keep a cluster busy, and fewer ranges than buckets: a million parts are 100 by 10,000.
     """
     spark, like = change.spark, {**contents, **(like or {})}
-    rows_per_part = int(spark.conf.get(ROWS_PER_PART_SETTING, str(_ROWS_PER_PART)))
     sizes = run_together(spark, *(like[table].count for table in contents))
-    parts = {table: math.ceil(size / rows_per_part) for table, size in zip(contents, sizes)}
+    parts = {table: math.ceil(size / _rows_per_part(spark)) for table, size in zip(contents, sizes)}
     fewest = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     buckets = bucket_count(change) or max(fewest, round(max(parts.values(), default=0) ** (2 / 3)))
     writes = (partial(_add, change, table, contents[table], like[table], parts[table], buckets) for table in contents)
@@ -59,7 +60,8 @@ def add(change: Change, contents: Mapping[Table, DataFrame], like: Mapping[Table
 def take_out(change: Change, shop: Shop, table: Table, order_ids: DataFrame) -> DataFrame:
     """Remove the parts that hold any of these orders, and return their rows, for :func:`add` to put back.
 
-    Only the id column is read to find them. A table that is not stored in this warehouse yet comes out whole.
+    To find them, only the id column is read, and only around those ids. A table that is not stored in this
+    warehouse yet comes out whole.
     """
     if not is_stored(shop, change, table):
         rows = shop.read(table)
@@ -71,10 +73,16 @@ def take_out(change: Change, shop: Shop, table: Table, order_ids: DataFrame) ->
     return rows
 
 
-def take_in_loose(change: Change, table: Table) -> None:
-    """Move the table's loose rows into buckets, as far as they are not those of huge orders."""
-    if loose := _loose_parts(change, table):
-        rows = change.read(table, loose)
+def take_in_loose(change: Change, table: Table, filling: float = 0) -> None:
+    """Move the table's loose rows into buckets, as far as they are not those of huge orders.
+
+    That makes a file in every bucket, so the rows stay loose until they give each the share ``filling`` of a part.
+    """
+    loose = [part for part in _loose_parts(change, table) if not _PART_OF_HUGE_ORDERS.fullmatch(part)]
+    if not loose:
+        return
+    rows = change.read(table, loose)
+    if not filling or rows.count() >= filling * _rows_per_part(change.spark) * (bucket_count(change) or 1):
         change.drop_parts(table, loose)
         add(change, {table: rows})
 
@@ -111,6 +119,10 @@ def in_buckets(version: Version, table: Table) -> Iterator[tuple[DataFrame, Data
         _forget(spark, name)
 
 
+def _rows_per_part(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_PART_SETTING, str(_ROWS_PER_PART)))
+
+
 def _loose_parts(version: Version, table: Table) -> list[str]:
     return [part for part in version.parts(table) if not _BUCKETED_PART.fullmatch(part)]
 
@@ -142,11 +154,10 @@ def _add(change: Change, table: Table, rows: DataFrame, like: DataFrame, parts:
 
 
 def _parts_holding(version: Version, table: Table, order_ids: DataFrame) -> list[str]:
-    lowest, highest = order_ids.select(F.min("order_id"), F.max("order_id")).first()
-    if lowest is None or not version.has(table):
+    if not version.has(table):
         return []
-    located = version.read(table).where(F.col("order_id").between(lowest, highest))
-    located = narrowed_to(located.select("order_id", "_metadata.file_path"), ["order_id"], order_ids)
+    located = version.read(table).select("order_id", "_metadata.file_path")
+    located = narrowed_to(within_spans(located, "order_id", order_ids), ["order_id"], order_ids)
     files = located.distinct().join(order_ids, "order_id", "left_semi").select("file_path").distinct()
     folders = files.select(F.regexp_extract("file_path", f"({_FOLDER_OF_PART})/[^/]+$", 1)).distinct()
     found = {f"{version.root}/{folder}" for (folder,) in folders.collect()}

@@ -12,7 +12,16 @@ from shopstrata.sources import order_layout
 from shopstrata.sources.shop import Overlay
 from shopstrata.sources.warehouse import Warehouse
 from shopstrata.tables import ORDER_CHANGES, ORDER_LINES, ORDERS
-from tests.support import NO_BROADCASTS, frame, rows_of, rows_per_task, rows_shuffled, settings, stopping_at_commit
+from tests.support import (
+    NO_BROADCASTS,
+    frame,
+    rows_of,
+    rows_per_task,
+    rows_read,
+    rows_shuffled,
+    settings,
+    stopping_at_commit,
+)
 from tests.worked_example import AS_OF
 
 ORDER_COUNT, FAR, HUGE_ORDER = 8000, 1 << 40, 77
@@ -83,6 +92,32 @@ def test_totals_shuffle_only_a_delivery_and_the_partial_sums_of_a_huge_order(spa
     assert all(table.isTemporary for table in spark.catalog.listTables())
 
 
+def test_delivered_lines_that_pile_up_are_shuffled_once_and_then_lie_in_buckets(spark, stocked):
+    with stocked.change() as change:
+        for number, month in enumerate(("february", "march")):
+            lines = [(-1 - key - 300 * number, key, 1, 1, 4) for key in range(300)]
+            change.put(ORDER_LINES, frame(spark, ORDER_LINES, lines), month)
+    before = stocked.current()
+    expected = rows_of(synchronised_totals(before.orders, before.order_lines))
+
+    assert rows_of(upkeep.synchronise_order_totals(stocked, stocked)) == expected
+    assert before.parts(ORDER_LINES).keys() - stocked.current().parts(ORDER_LINES).keys() == {"february", "march"}
+    assert rows_of(stocked.order_lines) == rows_of(before.order_lines)
+    with rows_shuffled(spark) as shuffled:
+        again = upkeep.synchronise_order_totals(stocked, stocked)
+    assert sum(shuffled) < 100 and again.where("correction <> 0").isEmpty()
+
+
+def test_finding_the_oldest_and_the_newest_order_reads_none_of_the_years_between(spark, tables, warehouse):
+    change, named = warehouse.change(), frame(spark, "order_id long", [(0,), (FAR + ORDER_COUNT - 1,)])
+    for era in ("< 100", f"BETWEEN 100 AND {FAR + 7899}", f"> {FAR + 7899}"):
+        order_layout.add(change, {ORDERS: tables[ORDERS].where(f"order_id {era}")})
+    with rows_read(spark) as read:
+        taken = order_layout.take_out(change, change, ORDERS, named)
+    assert 0 < sum(read) < 300
+    assert taken.join(named, "order_id").count() == 2 and change.orders.join(named, "order_id").isEmpty()
+
+
 def test_no_task_writes_a_huge_order_alone_and_it_can_be_deleted(spark, tables, warehouse):
     small_partitions = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, small_partitions), rows_per_task(spark) as largest, warehouse.change() as change:
