@@ -53,13 +53,13 @@ def hashed_if_whole(text: Column) -> Column:
     return F.when(F.col("parts") == 1, _sha256(text)).otherwise(text)
 
 
-def digest(column: str, separator: str = "") -> Column:
-    """Aggregate :func:`hashed_if_whole` into the SHA-256 of a conversation's texts, joined but for the null ones.
+def digest(column: str) -> Column:
+    """Aggregate :func:`hashed_if_whole` into the SHA-256 of a conversation's texts, one after the other.
 
-    That hash cannot be computed in pieces, so asking for it does bring the parts of a long conversation together.
+    Spark cannot compute that hash in pieces, so asking for it does bring the parts of a long conversation together.
     """
     in_order = F.sort_array(F.collect_list(F.struct("part", column)))[column]
-    joined = F.array_join(in_order, separator)
+    joined = F.array_join(in_order, "")
     return F.when(F.max("parts") == 1, joined).otherwise(_sha256(joined)).alias(column)
 
 

@@ -3,17 +3,19 @@
 A turn has at most one fault, the first that applies. It is ``blank`` if its text is only ASCII white space,
 a ``duplicate`` if an earlier turn has its role and text, and ``truncated`` unless it ends in ``.``, ``!`` or
 ``?``. Blank and duplicate turns must go. :mod:`shopstrata.llm.alignment` finds the cheapest other edits. It
-sees one letter per turn, so the texts never leave the JVM. Roles are told apart by their initials.
+sees one letter per turn, so a repair's texts stay in the JVM. Roles are told apart by their initials.
 """
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstrata.llm.alignment import Aligner, cheapest_route
-from shopstrata.llm.conversations import TURNS_PER_PART, conversation_key, digest, hashed_if_whole, in_parts
+from shopstrata.llm.conversations import TURNS_PER_PART, conversation_key, in_parts
 
 FAULTS = ("blank", "duplicate", "truncated")
 
@@ -55,7 +57,7 @@ def repair_report(repaired: DataFrame, with_digest: bool = False) -> DataFrame:
     """Per conversation its ``gaps``, each of ``FAULTS``, its ``illegal`` pairs of roles, ``cost`` and ``audit``.
 
     Gaps are the numbers missing between its first and last turn. ``with_digest`` adds ``repaired_sha256``, of
-    one line ``role:text`` per repaired turn.
+    one line ``role:text`` per repaired turn. No conversation's text is ever held whole for that, if it has parts.
     """
     findings = F.col("findings")
     neighbours = F.arrays_zip(findings.alias("earlier"), F.slice(findings, 2, F.size(findings)).alias("later"))
@@ -69,13 +71,41 @@ def repair_report(repaired: DataFrame, with_digest: bool = False) -> DataFrame:
         {fault: F.size(findings) - F.size(F.array_remove(findings.fault, fault)) for fault in FAULTS}
         | {name: inside(measure) for name, measure in measures.items()}
         | {"first": findings[0], "last": F.element_at(findings, -1)}
-        | {"repaired_sha256": hashed_if_whole(F.when(F.size("turns") > 0, lines))}
+        | {"hash": F.when(F.col("parts") == 1, F.sha2(lines, 256))}
     )
     parts = parts.withColumn("previous", F.lag("last").over(Window.partitionBy("conv_id").orderBy("part")))
     seams = {name: F.col(name) + measure(F.col("previous"), F.col("first")) for name, measure in measures.items()}
     totals = [F.sum(name).alias(name) for name in ("gaps", *FAULTS, "illegal", "cost")]
     totals.append(F.expr("listagg(audit) WITHIN GROUP (ORDER BY part) audit"))
-    return parts.withColumns(seams).groupBy("conv_id").agg(*totals, *[digest("repaired_sha256", "\n")] * with_digest)
+    conversations = parts.withColumns(seams).groupBy("conv_id")
+    if not with_digest:
+        return conversations.agg(*totals)
+
+    long = _streamed_digests(repaired.where("parts > 1"), lines)
+    report = conversations.agg(*totals, F.max("hash").alias("hash")).join(long, F.expr("conv_id <=> id"), "left")
+    return report.withColumn("repaired_sha256", F.coalesce("hash", "streamed")).drop("hash", *long.columns)
+
+
+def _streamed_digests(parts: DataFrame, lines: Column) -> DataFrame:
+    """Each conversation's ``id``, and as ``streamed`` the SHA-256 of the ``lines`` of those parts that have any.
+
+    That hash is sequential, so the parts pass one task in order. Spark sorts them on disk, and the task
+    holds one batch at a time.
+    """
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        for conv_id, own in groupby(rows, lambda row: row[0]):
+            state, separator = hashlib.sha256(), b""
+            for text in filter(len, (scalar.as_buffer() for _, scalar in own)):
+                state.update(separator)
+                state.update(text)
+                separator = b"\n"
+            yield pa.record_batch({"id": pa.repeat(conv_id, 1), "streamed": [state.hexdigest()]})
+
+    texts = parts.select(F.col("conv_id").alias("id"), "part", lines.alias("streamed"))
+    in_order = texts.repartition("id").sortWithinPartitions("id", "part").drop("part")
+    return in_order.mapInArrow(hashed, in_order.schema)
 
 
 def _missing_between(earlier: Column, later: Column) -> Column:

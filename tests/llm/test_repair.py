@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 from shopstrata.llm.alignment import Aligner, cheapest_edits
 from shopstrata.llm.queries import repair_digests
 from shopstrata.llm.repair import repair_conversations, repair_report, repaired_rows
+from shopstrata.session import default_settings, materialise
 from tests.llm.samples import ODD_TEXTS, TURNS, sha256, turns_by_conversation, with_clashes
-from tests.support import frame, in_order, listed, rows_of
+from tests.support import executed_plan, frame, in_order, listed, rows_of
 
 ROLES = {"u": "user", "a": "assistant"}
 
@@ -115,6 +116,16 @@ def test_reports_equal_the_plain_ones_whether_or_not_conversations_are_split(spa
     assert rows_of(report) == in_order(plain_report(*each) for each in turns_by_conversation(rows).items())
 
 
+def test_the_digest_of_a_long_conversation_is_streamed_across_batches_and_empty_parts(spark):
+    said = [(turn, ROLES["ua"[turn % 2]], "" if 4 <= turn < 8 else f"Lïne {turn}.") for turn in range(14)]
+    rows = [*((conv_id, *turn) for conv_id in (None, 1) for turn in said), *((2, n, "user", "") for n in range(6))]
+    repaired = materialise(repair_conversations(frame(spark, TURNS, rows), turns_per_part=4), "repaired")
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        report = repair_report(repaired, with_digest=True)
+        assert rows_of(report) == in_order(plain_report(*each) for each in turns_by_conversation(rows).items())
+        assert "collect_list" not in executed_plan(report)
+
+
 def test_repaired_rows_are_numbered_through_the_parts_and_alternate(spark):
     rows = [*((None, turn, "user", f"Line {turn}.") for turn in range(9)), (2, 5, "assistant", "Alone.")]
     found = rows_of(repaired_rows(repair_conversations(frame(spark, TURNS, rows), turns_per_part=4)))
