@@ -68,8 +68,8 @@ class TextModel:
         A softmax chooses among ``classes``, each feature has ``2**bits`` rows of weights, and there are
         ``2**slot_bits`` slots: 33 MB in all by default. An empty table gives every text probability one.
         """
-        if classes % 2 or classes < 2:
-            raise ValueError("The number of classes must be even and positive.")
+        if classes < 2:
+            raise ValueError("A softmax needs at least two classes.")
         with _releasing_shuffles(docs.sparkSession):
             # The tallies are partial sums already, so adding them again before the shuffle would save little.
             tallies = docs.select("text").mapInArrow(_tally, "token long, count long").repartition("token")

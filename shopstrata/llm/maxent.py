@@ -9,7 +9,7 @@ row of weights (Mikolov et al., 2011). The unigram feature is fixed at the log-f
 give the unigram model. No array's size depends on the corpus.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -74,71 +74,87 @@ class MaxEnt(NamedTuple):
 
     def log_gains(self, tokens: np.ndarray, per_text: np.ndarray) -> np.ndarray:
         """The natural logarithm of how much likelier the earlier tokens of its text make each token."""
-        gains = np.zeros(len(tokens))
-        for places, cells, rows in self._choices(tokens, per_text):
-            odds, totals, chosen = self._odds(cells, rows)
+        gains, before = np.zeros(len(tokens)), _tokens_before(per_text)
+        for first in range(0, len(tokens), _TOKENS_PER_STEP):
+            places = np.arange(first, min(first + _TOKENS_PER_STEP, len(tokens)))
+            owners, cells, rows = self._choices(tokens, before, places)
+            odds, totals, chosen = self._odds(cells, map(self._fetch, rows))
             priors = np.maximum(self.priors.take(cells), -_LARGEST_LOGIT)
-            np.add.at(gains, places, (np.log(odds.take(chosen) / totals) - priors).astype(float))
+            gains[places] = np.bincount(owners, np.log(odds.take(chosen) / totals) - priors)
         return gains
 
     def learn(self, tokens: np.ndarray, per_text: np.ndarray, evidence: np.ndarray, rate: float) -> None:
-        """One pass of mini-batch gradient descent, in place.
+        """One pass of gradient descent, in place, in mini-batches that mix the texts.
 
         ``evidence`` holds each row's sum of squared gradients. Steps are divided by it, as in Newton's method.
         """
-        for _, cells, rows in self._choices(tokens, per_text):
-            errors, totals, chosen = self._odds(cells, rows)
-            errors /= totals[:, None]
+        before, steps = _tokens_before(per_text), -(-len(tokens) // _TOKENS_PER_STEP)
+        for step in range(steps):
+            _, cells, rows = self._choices(tokens, before, np.arange(step, len(tokens), steps))
+            fetched = list(map(self._fetch, rows))
+            errors, totals, chosen = self._odds(cells, fetched)
+            errors = _scaled(errors, 1 / totals)
             errors.ravel()[chosen] -= 1
             squares = np.einsum("ij,ij->i", errors, errors)
-            for feature_rows in rows:
+            for feature_rows, current in zip(rows, fetched):
                 np.add.at(evidence, feature_rows, squares)
-                _add_rows(self.weights, feature_rows, errors * (-rate / evidence.take(feature_rows))[:, None])
-
-    def _choices(self, tokens: np.ndarray, per_text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """In batches that mix the texts, every choice to be made: the token's place, the cell and the weight rows."""
-        tokens, before = tokens.view(np.uint64), _tokens_before(per_text)
-        rows_per_feature, steps = len(self.weights) // len(FEATURES), -(-len(tokens) // _TOKENS_PER_STEP)
-        first_rows, shift = np.arange(len(FEATURES))[:, None] * rows_per_feature, 65 - rows_per_feature.bit_length()
-        for step in range(steps):
-            places = np.arange(step, len(tokens), steps)
-            owners, cells = self._paths(slots_of(tokens[places], self.slot_bits))
-            softmaxes = (cells // self.priors.shape[1]).astype(np.uint64)
-            hashes = (_contexts(tokens, before, places).take(owners, axis=1) + softmaxes) * GOLDEN
-            yield places[owners], cells, (hashes >> shift).view(np.int64) + first_rows
+                _add_rows(self.weights, feature_rows, current, _scaled(errors, -rate / evidence.take(feature_rows)))
+
+    def _choices(self, tokens: np.ndarray, before: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Every choice to be made at the places: for which of them it is made, its cell and its weight rows."""
+        tokens, rows_per_feature = tokens.view(np.uint64), len(self.weights) // len(FEATURES)
+        owners, cells = self._paths(slots_of(tokens.take(places), self.slot_bits))
+        hashes = (_contexts(tokens, before, places) * GOLDEN).take(owners, axis=1)
+        hashes += (cells // self.priors.shape[1]).view(np.uint64) * GOLDEN
+        hashes >>= 65 - rows_per_feature.bit_length()
+        hashes += np.arange(len(FEATURES), dtype=np.uint64)[:, None] * rows_per_feature
+        return owners, cells, hashes.view(np.int64)
 
     def _paths(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All choices that lead to the slots: for which of them each is made, and its cell."""
-        levels = [(np.arange(len(slots)), self.cells.take(slots))]
-        while len(owners := levels[-1][0]):
-            classes = levels[-1][1] // self.priors.shape[1]
-            below_top = np.flatnonzero(classes < len(self.priors) - 1)
-            levels.append((owners.take(below_top), self.cells.take(classes.take(below_top) + (1 << self.slot_bits))))
-        return tuple(map(np.concatenate, zip(*levels)))
-
-    def _odds(self, cells: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        owners, cells, class_cells = [np.arange(len(slots))], [self.cells.take(slots)], self.cells[-len(self.priors) :]
+        while len(owners[-1]):
+            classes = cells[-1] // self.priors.shape[1]
+            (below_top,) = (classes < len(self.priors) - 1).nonzero()
+            owners.append(owners[-1].take(below_top))
+            cells.append(class_cells.take(classes.take(below_top)))
+        return np.concatenate(owners), np.concatenate(cells, dtype=np.int64)
+
+    def _fetch(self, rows: np.ndarray) -> np.ndarray:
+        return self.weights.take(rows, axis=0, mode="wrap")
+
+    def _odds(self, cells: np.ndarray, weights: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each choice the odds of all outcomes and their sum, and where in all the odds the right outcome is."""
         width = self.priors.shape[1]
         logits = self.priors.take(softmaxes := cells // width, axis=0)
-        for feature_rows in rows:
-            logits += self.weights.take(feature_rows, axis=0)
+        for addends in weights:
+            logits += addends
         odds = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
         return odds, np.einsum("ij->i", odds), cells + (np.arange(len(cells)) - softmaxes) * width
 
 
-def _add_rows(weights: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
-    """Add each step to its row. A row's last step is added whole; only the others need slow scattered additions."""
-    sums, as_row = weights.take(rows, axis=0), f"V{weights.strides[0]}"
-    sums += steps
-    weights.view(as_row).put(rows, sums.view(as_row))
-    places, last = np.arange(len(rows), dtype=np.int32), np.empty(len(weights), np.int32)
-    last.put(rows, places)
-    others = np.flatnonzero(last[rows] != places)
+def _scaled(rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Each row times its factor. For rows this short, repeating the factors is faster than broadcasting them."""
+    products = factors.repeat(rows.shape[1]).reshape(rows.shape)
+    products *= rows
+    return products
+
+
+def _add_rows(weights: np.ndarray, rows: np.ndarray, current: np.ndarray, changes: np.ndarray) -> None:
+    """Add each change to its row. ``current`` holds those rows already, which saves fetching them, and is used up.
+
+    A row's last change is added whole; only the others need slow scattered additions.
+    """
+    places, last_of_row = np.arange(len(rows), dtype=np.int32), np.empty(len(weights), np.int32)
+    last_of_row[rows] = places
+    last, width = last_of_row.take(rows), weights.shape[1]
+    others = np.flatnonzero(last != places)
 
-    # Adding pairs of weights as complex numbers halves the scattered additions.
-    pairs = weights.view(np.complex64)
-    cells = rows[others, None] * pairs.shape[1] + np.arange(pairs.shape[1])
-    np.add.at(pairs.ravel(), cells.ravel(), steps.take(others, axis=0).view(np.complex64).ravel())
+    current += changes
+    cells = np.add.outer(np.arange(width), last.take(others) * width)
+    np.add.at(current.ravel(), cells.ravel(), changes.take(others, axis=0).T.ravel())
+    as_row = f"V{weights.strides[0]}"
+    weights.view(as_row).put(rows, current.view(as_row))
 
 
 def _tokens_before(per_text: np.ndarray) -> np.ndarray:

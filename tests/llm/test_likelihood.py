@@ -47,6 +47,36 @@ def test_probabilities_sum_to_one_in_every_context_after_learning():
         assert context != [4, 5] or slots[chances.argmax()] == 6
 
 
+def weight_row(feature: int, earlier: list[int], softmax: int) -> int:
+    context = np.array([feature + 1], np.uint64)
+    for distance in FEATURES[feature]:
+        context = chain_hashes(context, np.array([earlier[-distance] % (1 << 64)], np.uint64))
+    return (feature << SMALL["bits"]) + int(((context + softmax) * GOLDEN)[0] >> 64 - SMALL["bits"])
+
+
+def test_a_learning_step_equals_the_gradient_added_up_one_choice_at_a_time():
+    draw, maxent = np.random.default_rng(0), MaxEnt.from_frequencies(np.arange(1.0, 17), width=3, bits=SMALL["bits"])
+    maxent.weights[:] = draw.normal(size=maxent.weights.shape)
+    texts, (softmaxes, width) = draw.integers(16, size=(20, 15)), maxent.priors.shape
+
+    gradients, squares = np.zeros(maxent.weights.shape), np.ones(len(maxent.weights))
+    for text in texts.tolist():
+        for place, node in enumerate(text):
+            earlier = [1 << 63, 1 << 63, *(slot << 60 for slot in text[:place])]
+            while node < len(maxent.cells) - 1:
+                softmax, outcome = divmod(int(maxent.cells[node]), width)
+                rows = [weight_row(feature, earlier, softmax) for feature in range(len(FEATURES))]
+                odds = np.exp(maxent.priors[softmax] + maxent.weights[rows].sum(axis=0, dtype=float))
+                error = odds / odds.sum() - np.eye(width)[outcome]
+                gradients[rows] += error
+                squares[rows] += error @ error
+                node = len(maxent.cells) - softmaxes + softmax
+
+    expected, evidence = maxent.weights - 2 * gradients / squares[:, None], np.ones(len(squares), np.float32)
+    maxent.learn(texts.ravel() << 60, np.full(20, 15), evidence, rate=2)
+    assert np.allclose(evidence, squares, rtol=1e-5) and np.allclose(maxent.weights, expected, atol=1e-5)
+
+
 def plain_score(model: TextModel, counts: dict[int, int], text: str | None) -> float:
     """The model's definition, one token, one softmax and one feature at a time."""
     maxent, (softmaxes, width) = model.maxent, model.maxent.priors.shape
@@ -54,12 +84,6 @@ def plain_score(model: TextModel, counts: dict[int, int], text: str | None) -> f
     def slot_of(token: int) -> int:
         return token % (1 << 64) >> 64 - SMALL["slot_bits"]
 
-    def weight_row(feature: int, earlier: list[int], softmax: int) -> int:
-        context = np.array([feature + 1], np.uint64)
-        for distance in FEATURES[feature]:
-            context = chain_hashes(context, np.array([earlier[-distance] % (1 << 64)], np.uint64))
-        return (feature << SMALL["bits"]) + int(((context + softmax) * GOLDEN)[0] >> 64 - SMALL["bits"])
-
     total, earlier = 0, [1 << 63, 1 << 63]
     for token in tokenise(pa.array([text], pa.string()))[0].tolist():
         token = token if token in counts else UNKNOWN_TOKEN
