@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from shopstrata.operators.bloom import possibly_among
 from shopstrata.operators.spans import within_spans
-from shopstrata.session import shuffle_partitions
+from shopstrata.session import parallel_tasks, shuffle_partitions
 
 _SAMPLE_SHARE = 0.01
 _REMEMBERED_PROFILES = 64
 # Pieces land in partitions at random, so they must be much smaller than a partition to even out.
 _PIECES_PER_PARTITION = 16
+# Sorting, joining and grouping this many narrow rows takes a task a few hundred megabytes.
+_ROWS_PER_TASK = 1 << 20
+_MOST_TASKS = 1 << 15
 
 
 def spare_name(rows: DataFrame, wanted: str) -> str:
@@ -59,6 +62,15 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def partitions_for(rows: DataFrame) -> int | None:
+    """How many partitions give each task a bounded share of a stored table. None if one task per core does."""
+    if fits_broadcast(rows):
+        return None
+    spark = rows.sparkSession
+    needed = min(math.ceil(rows.count() / _ROWS_PER_TASK), max(_MOST_TASKS, shuffle_partitions(spark)))
+    return needed if needed > parallel_tasks(spark) else None
+
+
 def lookup_join(
     facts: DataFrame,
     dimension: DataFrame,
@@ -67,6 +79,7 @@ def lookup_join(
     *,
     spread_by: str,
     profile: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """An inner, left, left semi or left anti join in which ``facts`` may have very frequent keys.
 
@@ -80,6 +93,8 @@ def lookup_join(
 
     ``profile`` stands in for ``facts`` when measuring and sampling, where those are costly to
     compute twice. It must hold every key of ``facts``, in about the same proportions.
+
+    ``partitions`` is the number of tasks if the join has to shuffle; see :func:`partitions_for`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
@@ -92,12 +107,17 @@ def lookup_join(
             dimension = dimension.join(profile.select(keys), keys, "left_semi")
         return facts.join(dimension, keys, how)
 
-    if (ways := ways_to_spread(profile, keys)) is None:
-        return facts.join(dimension, keys, how)
+    def shuffled_join(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
+        if partitions:
+            left, right = left.repartition(partitions, *by), right.repartition(partitions, *by)
+        return left.join(right, by, how)
+
+    if (ways := ways_to_spread(profile, keys, partitions)) is None:
+        return shuffled_join(facts, dimension, keys)
     salt = spare_name(facts, "_salt")
     dealt = facts.withColumn(salt, F.pmod(F.hash(spread_by), ways))
     repeated = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.join(repeated, [*keys, salt], how).drop(salt)
+    return shuffled_join(dealt, repeated, [*keys, salt]).drop(salt)
 
 
 def narrowed_to(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
@@ -124,21 +144,21 @@ def batch_join(
     return lookup_join(batch, stored, on, how, spread_by=spread_by, profile=profile)
 
 
-def ways_to_spread(profile: DataFrame, keys: Sequence[str]) -> Column | None:
+def ways_to_spread(profile: DataFrame, keys: Sequence[str], partitions: int | None = None) -> Column | None:
     """Over how many partitions to deal the rows of a key, going by ``profile``. None if no key there is frequent."""
     fingerprint = F.xxhash64(*keys)
-    if not (hot := _hot_keys(profile.select(fingerprint.alias("key")))):
+    if not (hot := _hot_keys(profile.select(fingerprint.alias("key")), partitions)):
         return None
     ways_by_key = F.expr(f"map({', '.join(f'{key}L, {ways}' for key, ways in hot.items())})")
     return F.when(fingerprint.isin(*hot), ways_by_key[fingerprint]).otherwise(1)
 
 
-def _hot_keys(keys: DataFrame) -> dict[int, int]:
+def _hot_keys(keys: DataFrame, partitions: int | None = None) -> dict[int, int]:
     """Each key that would fill over half a shuffle partition, and how many ways to split it.
 
     There are at most two such keys per partition. The same keys of an unchanged table are sampled only once.
     """
-    partitions = shuffle_partitions(keys.sparkSession)
+    partitions = partitions or shuffle_partitions(keys.sparkSession)
     return _profile(_Sampled(keys.semanticHash(), _estimated_bytes(keys), partitions, keys))
 
 

@@ -1,11 +1,13 @@
 """The extracts that most analyses start from: valid orders, their lines and the product catalogue."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.functions.money import line_cents
 from shopstrata.functions.text import folded
-from shopstrata.operators.joins import lookup_join
+from shopstrata.operators.joins import lookup_join, partitions_for
 
 
 def valid(orders: DataFrame) -> DataFrame:
@@ -23,12 +25,14 @@ def sold_lines(lines: DataFrame, orders: DataFrame, products: DataFrame | None =
     """The lines of the given orders, and of the given products, with the columns of both.
 
     ``cents`` is the line's value. Pass only the columns that are needed, so that the size of each
-    side is estimated well. Bestsellers and huge orders are spread over many tasks.
+    side is estimated well. Bestsellers and huge orders are spread over many tasks. The number of
+    tasks grows with the lines, which bounds what each sorts here and holds in a grouping that follows.
     """
+    joined = partial(lookup_join, spread_by="line_id", profile=lines, partitions=partitions_for(lines))
     sold = lines.withColumn("cents", line_cents()).drop("unit_price")
     if products is not None:
-        sold = lookup_join(sold, products, "product_id", spread_by="line_id", profile=lines)
-    return lookup_join(sold, orders, "order_id", spread_by="line_id", profile=lines)
+        sold = joined(sold, products, "product_id")
+    return joined(sold, orders, "order_id")
 
 
 def units_sold(products: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
