@@ -7,7 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.operators.joins import lookup_join
+from shopstrata.operators.joins import lookup_join, partitions_for
 from shopstrata.operators.sales import sold_lines, valid
 from shopstrata.session import materialise, shuffle_partitions
 
@@ -23,12 +23,19 @@ def frequent_product_sets(
     """
     sold = sold_lines(lines, valid(orders).select("order_id"))
     contents = materialise(sold.select("order_id", "product_id").distinct(), "baskets")
-    all_baskets = contents.select("order_id").distinct().count()
+    tasks = partitions_for(contents)
+
+    def by_order(rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks, "order_id") if tasks else rows
+
+    all_baskets = by_order(contents.select("order_id")).distinct().count()
     needed = max(math.ceil(min_support * all_baskets), min_baskets)
 
     frequent = contents.groupBy("product_id").count().where(F.col("count") >= needed).select("product_id")
+    frequent = materialise(frequent, "frequent")
+    kept = lookup_join(contents, frequent, "product_id", spread_by="order_id", partitions=tasks)
     baskets = materialise(
-        lookup_join(contents, materialise(frequent, "frequent"), "product_id", spread_by="order_id")
+        by_order(kept)
         .groupBy("order_id")
         .agg(F.collect_list("product_id").alias("items"))
         .where("size(items) > 1")

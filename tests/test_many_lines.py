@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from shopstrata.operators.baskets import frequent_product_sets
 from shopstrata.operators.rfm import scores_by_category
 from tests.support import NO_BROADCASTS, rows_of, rows_per_task, settings
 
@@ -35,3 +36,11 @@ def test_scores_by_category_give_no_task_more_than_its_share_of_lines(spark, ord
 
     assert found == [(7, buyer, 3, ORDERS // BUYERS, LINES // BUYERS) for buyer in range(BUYERS)]
     assert 0 < max(largest) < 3 * PER_TASK
+
+
+def test_product_sets_give_no_task_more_than_its_share_of_lines(spark, orders_and_lines):
+    with settings(spark, NO_BROADCASTS), rows_per_task(spark) as largest:
+        found = rows_of(frequent_product_sets(*orders_and_lines))
+
+    assert found == [("0,1", 2, ORDERS, 1.0)]
+    assert 0 < max(largest) < 3 * PER_TASK
