@@ -121,8 +121,8 @@ def _pairs_by_subset(terms: DataFrame, entries: DataFrame, longest_term: int, th
     """Similar pairs among short terms, by joining on the very tokens that the pair has in common.
 
     Both sides list the subsets of their tokens that could be such a common part. The key also says
-    how many further tokens the term has, so every pair that meets is similar enough. It is kept
-    where the subset is its whole common part, which happens exactly once.
+    how many further tokens the term has, so every pair that meets is similar enough. A text has many
+    subsets, so only their hashes are shuffled. The pairs that meet are then compared by their tokens.
     """
     shapes = [
         (shared, term_extra, entry_extra)
@@ -131,18 +131,24 @@ def _pairs_by_subset(terms: DataFrame, entries: DataFrame, longest_term: int, th
         for entry_extra in range(_LISTABLE_SIZE - shared + 1)
         if Fraction(shared, shared + term_extra + entry_extra) >= threshold
     ]
+    # Within a struct, a missing id joins like any other.
+    entries = entries.select(F.struct("entry_id").alias("entry"), "tokens")
     term_keys = _subsets(terms, {(shared + term_extra, shared, term_extra) for shared, term_extra, _ in shapes})
     entry_keys = _subsets(entries, {(shared + extra, shared, term_extra) for shared, term_extra, extra in shapes})
-    term_keys = term_keys.withColumnRenamed("tokens", "term_tokens")
+    met = lookup_join(entry_keys, materialise(term_keys, "subsets"), "key", spread_by="entry")
+    pairs = materialise(met.select("search_term", "entry").distinct(), "pairs")
+    compared = lookup_join(pairs, terms.withColumnRenamed("tokens", "term_tokens"), "search_term", spread_by="entry")
+    top, bottom = threshold.as_integer_ratio()
     return (
-        lookup_join(entry_keys, term_keys, ["subset", "term_extra"], spread_by="entry_id")
-        .where("size(array_intersect(tokens, term_tokens)) = size(subset)")
-        .selectExpr("search_term", "entry_id", "size(subset) shared", "size(tokens) + term_extra in_either")
+        lookup_join(compared, entries, "entry", spread_by="search_term", profile=pairs)
+        .withColumn("shared", F.size(F.array_intersect("tokens", "term_tokens")))
+        .selectExpr("search_term", "entry.entry_id", "shared", "size(tokens) + size(term_tokens) - shared in_either")
+        .where(f"shared * {bottom} >= in_either * {top}")
     )
 
 
 def _subsets(rows: DataFrame, wanted: set[tuple[int, int, int]]) -> DataFrame:
-    """For each wanted (size, subset size, term_extra), all such subsets of the rows of that size."""
+    """For each wanted (size, subset size, term_extra), a ``key`` per such subset of the rows of that size."""
     picks = {size: [] for size, _, _ in sorted(wanted)}
     for size, subset_size, term_extra in sorted(wanted):
         masks = (sum(1 << index for index in chosen) for chosen in combinations(range(size), subset_size))
@@ -150,8 +156,8 @@ def _subsets(rows: DataFrame, wanted: set[tuple[int, int, int]]) -> DataFrame:
     by_size = " ".join(f"WHEN {size} THEN array({', '.join(listed)})" for size, listed in picks.items())
     return (
         rows.selectExpr("*", f"inline(CASE size(tokens) {by_size} END)")
-        .selectExpr("*", "filter(tokens, (token, index) -> getbit(mask, index) = 1) subset")
-        .drop("mask")
+        .selectExpr("*", "xxhash64(filter(tokens, (token, index) -> getbit(mask, index) = 1), term_extra) key")
+        .drop("tokens", "mask", "term_extra")
     )
 
 

@@ -99,6 +99,11 @@ def rows_shuffled(spark: SparkSession):
     return _stage_metric(spark, "shuffleWriteRecords")
 
 
+def bytes_shuffled(spark: SparkSession):
+    """Yields a list that gets, for each stage of the block, the bytes that it wrote to a shuffle."""
+    return _stage_metric(spark, "shuffleWriteBytes")
+
+
 def rows_read(spark: SparkSession):
     """Yields a list that gets, for each stage of the block, the rows that it read from its sources."""
     return _stage_metric(spark, "inputRecords")

@@ -18,7 +18,7 @@ from shopstrata.operators.matching import best_matches, candidates, in_order_of_
 from shopstrata.sources.product_search import ProductSearch
 from shopstrata.sources.shop import Export
 from shopstrata.tables import EXTERNAL_CATALOG, LOOKUP_RESPONSES
-from tests.support import frame, listed, rows_of, stopping_at_commit
+from tests.support import NO_BROADCASTS, bytes_shuffled, frame, listed, rows_of, settings, stopping_at_commit
 
 FAILED = (True, None, None, 0)
 GOOD = '{"count": 7, "products": [{"nutriscore_grade": "a", "ecoscore_grade": "b"}]}'
@@ -82,6 +82,18 @@ def test_similar_entries_equal_a_comparison_of_all_pairs(spark, word_sets, thres
     assert rows_of(similar_entries(*as_frames(spark, terms, entries), threshold)) == expected
 
 
+def test_texts_are_not_shuffled_once_for_each_of_their_subsets(spark):
+    rng = random.Random(4)
+    entries = [[rng.randbytes(100).hex() for _ in range(6)] for _ in range(1000)]
+    terms = [entry[:5] for entry in entries[:10]]
+    many_partitions = {**NO_BROADCASTS, "spark.sql.shuffle.partitions": "16"}
+    with settings(spark, many_partitions), bytes_shuffled(spark) as shuffled:
+        found = rows_of(similar_entries(*as_frames(spark, terms, entries)))
+
+    assert found == sorted((" ".join(sorted(term)), key, 5 / 6) for key, term in enumerate(terms))
+    assert sum(shuffled) < 4 * sum(len(word) for entry in entries for word in entry)
+
+
 def test_best_matches_equal_a_comparison_of_all_pairs(spark, word_sets):
     terms, entries = word_sets
     expected = []
