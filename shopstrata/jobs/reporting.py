@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 from shopstrata.functions.money import cents, total
 from shopstrata.functions.segments import register_segment_function, segment_sql
 from shopstrata.operators import reports, rfm
-from shopstrata.operators.joins import union_all
+from shopstrata.operators.joins import fits_broadcast, union_all
 from shopstrata.operators.quantiles import EQUAL_COUNT, QUINTILES, with_quintiles_sql
 from shopstrata.operators.sales import product_catalog
-from shopstrata.session import run_together
+from shopstrata.session import materialise_bucketed, run_together
 from shopstrata.sources.shop import Shop
 from shopstrata.sources.warehouse import Warehouse
 from shopstrata.tables import CUSTOMERS, ORDERS
@@ -72,15 +73,16 @@ def publish_reports(shop: Shop, warehouse: Warehouse, as_of: date | None = None)
 
     Each report's files are written in its sort order. Returns the stored reports and the view.
     """
-    orders, customers = shop.orders, shop.customers
+    orders = shop.orders
+    customers, measures = _by_customer(shop.customers, rfm.customer_measures(orders))
     catalog = product_catalog(shop.products, shop.categories)
     outputs = {
         "large_delivered_orders": reports.large_delivered_orders(orders, customers),
-        "top_customers": reports.top_customers(orders, customers),
-        "repeat_customers": reports.repeat_customers(orders, customers),
+        "top_customers": reports.top_customers(orders, customers, measures=measures),
+        "repeat_customers": reports.repeat_customers(orders, customers, measures=measures),
         "product_sales_by_city": reports.product_sales_by_city(orders, shop.order_lines, customers, catalog),
-        "rfm_metrics": reports.rfm_metrics(orders, customers, as_of or date.today()),
-        "above_average_customers": reports.above_average_customers(orders, customers),
+        "rfm_metrics": reports.rfm_metrics(orders, customers, as_of or date.today(), measures=measures),
+        "above_average_customers": reports.above_average_customers(orders, customers, measures=measures),
     }
     register_segment_function(shop.spark)
     stored, view = run_together(
@@ -89,6 +91,15 @@ def publish_reports(shop: Shop, warehouse: Warehouse, as_of: date | None = None)
     return {**stored, SCORED_CUSTOMERS_VIEW: view}
 
 
+def _by_customer(customers: DataFrame, measures: DataFrame) -> list[DataFrame]:
+    """Store many customers and their measures in like buckets, so that no report shuffles them to join the two."""
+    both = [customers.select("customer_id", "last_name", "first_name", "email", "city"), measures]
+    if fits_broadcast(customers):
+        return both
+    writes = (partial(materialise_bucketed, rows, ["customer_id"], "customers") for rows in both)
+    return run_together(customers.sparkSession, *writes)
+
+
 def control_totals(published: Mapping[str, DataFrame]) -> DataFrame:
     """Per published ``report`` its ``row_count`` and the ``amount`` of money in it."""
 

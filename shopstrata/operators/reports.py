@@ -1,4 +1,8 @@
-"""The six sales reports. Each ends its sort order with a key, so that ties always fall alike."""
+"""The six sales reports. Each ends its sort order with a key, so that ties always fall alike.
+
+Four of them start from the :func:`customer_measures` of the orders. A caller who has stored those
+passes them as ``measures``, and the orders are not added up again.
+"""
 
 from datetime import date
 from decimal import Decimal
@@ -8,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.money import total
 from shopstrata.operators.joins import lookup_join
+from shopstrata.operators.ranking import with_position
 from shopstrata.operators.rfm import customer_measures, with_recency
 from shopstrata.operators.sales import city_spellings, sold_lines, tagged_orders
 from shopstrata.session import materialise
@@ -16,8 +21,12 @@ from shopstrata.tables import MONEY
 _NAMES = ["customer_id", "last_name", "first_name"]
 
 
-def _revenue_per_buyer(orders: DataFrame) -> DataFrame:
-    return customer_measures(orders).selectExpr("customer_id", "frequency order_count", "monetary revenue")
+def _measured(orders: DataFrame, measures: DataFrame | None) -> DataFrame:
+    return customer_measures(orders) if measures is None else measures
+
+
+def _revenue_per_buyer(orders: DataFrame, measures: DataFrame | None) -> DataFrame:
+    return _measured(orders, measures).selectExpr("customer_id", "frequency order_count", "monetary revenue")
 
 
 def large_delivered_orders(orders: DataFrame, customers: DataFrame, above: Decimal | int = 50) -> DataFrame:
@@ -30,10 +39,12 @@ def large_delivered_orders(orders: DataFrame, customers: DataFrame, above: Decim
     )
 
 
-def top_customers(orders: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
+def top_customers(
+    orders: DataFrame, customers: DataFrame, count: int = 10, *, measures: DataFrame | None = None
+) -> DataFrame:
     """The known customers with the highest revenue."""
     return (
-        _revenue_per_buyer(orders)
+        _revenue_per_buyer(orders, measures)
         .join(customers, "customer_id")
         .select(*_NAMES, "city", "order_count", "revenue")
         .orderBy(F.desc("revenue"), "customer_id")
@@ -41,10 +52,12 @@ def top_customers(orders: DataFrame, customers: DataFrame, count: int = 10) -> D
     )
 
 
-def repeat_customers(orders: DataFrame, customers: DataFrame, more_than: int = 3) -> DataFrame:
+def repeat_customers(
+    orders: DataFrame, customers: DataFrame, more_than: int = 3, *, measures: DataFrame | None = None
+) -> DataFrame:
     """Customers with more than a number of valid orders, by their mean basket rounded to cents."""
     return (
-        _revenue_per_buyer(orders)
+        _revenue_per_buyer(orders, measures)
         .where(F.col("order_count") > more_than)
         .join(customers, "customer_id")
         .withColumn("avg_basket", F.round(F.col("revenue") / F.col("order_count"), 2).cast(MONEY))
@@ -60,43 +73,48 @@ def product_sales_by_city(orders: DataFrame, lines: DataFrame, customers: DataFr
     Products of the same name stay separate rows.
     """
     spellings = materialise(city_spellings(customers), "cities")
+    # Every shuffle below carries the city, so it travels as a number that sorts like its key.
+    numbers = with_position(spellings.where("spelling = 1").select("city_key"), ["city_key"], "city_no")
+    spellings = materialise(spellings.join(numbers, "city_key").drop("city_key"), "cities")
     homes = lookup_join(customers.select("customer_id", "city"), spellings, "city", spread_by="customer_id")
     # The smallest of numbers can be found by hashing; for the smallest of texts Spark sorts all lines.
     sales = (
         sold_lines(lines, tagged_orders(orders, homes.drop("city")).drop("customer_id"))
-        .groupBy("product_id", "city_key")
+        .groupBy("product_id", "city_no")
         .agg(
             F.min("spelling").alias("spelling"),
             F.sum("quantity").alias("units_sold"),
             total(F.col("cents")).alias("revenue"),
         )
     )
-    spelled = lookup_join(sales, spellings, ["city_key", "spelling"], spread_by="product_id", profile=homes)
     names = catalog.select("product_id", "product_name", "category_name")
+    named = lookup_join(sales, names, "product_id", spread_by="city_no", profile=lines)
     return (
-        lookup_join(spelled, names, "product_id", spread_by="city_key", profile=lines)
-        .orderBy("city_key", F.desc("revenue"), "product_id")
+        lookup_join(named, spellings, ["city_no", "spelling"], spread_by="product_id", profile=homes)
+        .orderBy("city_no", F.desc("revenue"), "product_id")
         .select("city", "product_name", "category_name", "units_sold", "revenue")
     )
 
 
-def rfm_metrics(orders: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
+def rfm_metrics(
+    orders: DataFrame, customers: DataFrame, as_of: date, *, measures: DataFrame | None = None
+) -> DataFrame:
     """The three RFM measures of every customer. Non-buyers have no recency and zeros otherwise."""
     return (
-        customers.join(with_recency(customer_measures(orders), as_of), "customer_id", "left")
+        customers.join(with_recency(_measured(orders, measures), as_of), "customer_id", "left")
         .select(*_NAMES, "email", "recency", "frequency", "monetary")
         .fillna(0, ["frequency", "monetary"])
         .orderBy(F.desc("monetary"), "customer_id")
     )
 
 
-def above_average_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def above_average_customers(orders: DataFrame, customers: DataFrame, *, measures: DataFrame | None = None) -> DataFrame:
     """Known customers whose revenue is strictly above the mean revenue of all buyers.
 
     A whole number of cents exceeds the mean exactly if it exceeds the mean rounded down to a cent,
     so the comparison has no rounding error.
     """
-    buyers = _revenue_per_buyer(orders.where("customer_id IS NOT NULL")).drop("order_count")
+    buyers = _revenue_per_buyer(orders, measures).where("customer_id IS NOT NULL").drop("order_count")
     mean = (
         buyers.selectExpr("sum(revenue) * 100 all_cents", "count(*) buyers")
         .selectExpr("((all_cents - pmod(all_cents, buyers)) div buyers) * 0.01")

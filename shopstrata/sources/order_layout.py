@@ -24,7 +24,7 @@ from shopstrata.operators.ranges import MOST_RANGES, range_bounds, with_range
 from shopstrata.operators.spans import within_spans
 from shopstrata.session import run_together, scratch_folder, shuffle_partitions
 from shopstrata.sources.shop import Shop
-from shopstrata.sources.warehouse import BASE_PART, Change, Version
+from shopstrata.sources.warehouse import BASE_PART, Change, Version, table_codec
 from shopstrata.tables import ORDER_LINES, ORDERS, Table
 
 ROWS_PER_PART_SETTING = "spark.shopstrata.orders.rowsPerPart"
@@ -144,7 +144,7 @@ def _add(change: Change, table: Table, rows: DataFrame, like: DataFrame, parts:
         label = F.expr(f"'{prefix}-range' || part || '-bucket' || pmod(hash(order_id), {buckets}) || 'of{buckets}'")
         ranged = with_range(typed.repartition(buckets, "order_id"), "order_id", bounds, "part")
         writer = ranged.withColumn("part", label).write.partitionBy("part").bucketBy(buckets, "order_id")
-        writer.sortBy("order_id").saveAsTable(name, "parquet", path=folder)
+        writer.sortBy("order_id").saveAsTable(name, "parquet", path=folder, compression=table_codec(change.spark))
         _forget(change.spark, name)
 
     change.put_split(table, rows, write)

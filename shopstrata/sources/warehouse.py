@@ -29,8 +29,13 @@ BASE_PART = "base"
 Write = Callable[[DataFrame, str], None]
 
 
+def table_codec(spark: SparkSession) -> str:
+    """The compression of stored tables: the session's if the user chose one, else zstd for its smaller files."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def _plainly(rows: DataFrame, folder: str) -> None:
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=table_codec(rows.sparkSession))
 
 
 class ConcurrentChange(RuntimeError):
